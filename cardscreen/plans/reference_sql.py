@@ -1,0 +1,243 @@
+"""Reference SQL (DuckDB dialect) stating what each job returns.
+
+Each constant is one query over views named after the tables (``messages``,
+``cards``, ...). They are written independently of the Spark code: the
+checksums are digit sums rather than ``luhn_check``, and JSON is read with
+DuckDB's own functions. The tests run them in DuckDB and compare the rows with
+the Spark jobs. ``{as_of}`` stands for the business date; :func:`render`
+fills it in.
+"""
+
+from __future__ import annotations
+
+import datetime as _dt
+
+from cardscreen.rules import resolve_as_of
+from cardscreen.schemas import SHORT_FIELDS, SHORT_WIRE_KEYS, TRANSACTION_FIELDS, WIRE_KEYS
+
+
+def render(sql: str, as_of: _dt.date | str | None = None) -> str:
+    """SQL with ``{as_of}`` replaced by a DATE literal (default: today, UTC)."""
+    return sql.replace("{as_of}", f"DATE '{resolve_as_of(as_of).isoformat()}'")
+
+
+def _keys_list(keys) -> str:
+    return "[" + ", ".join(f"'{k}'" for k in keys) + "]"
+
+
+def _fields(keys, fields) -> str:
+    by_field = dict(zip(fields, keys))
+    out = []
+    for f in TRANSACTION_FIELDS:
+        if f in by_field:
+            out.append(f"coalesce(value->>'$.{by_field[f]}', '') AS {f}")
+        else:
+            out.append(f"'' AS {f}")
+    return ",\n    ".join(out)
+
+
+# A JSON object; try() keeps DuckDB from raising on text that is not JSON.
+_IS_OBJECT = "coalesce(value IS NOT NULL AND json_valid(value) AND try(json_type(value)) = 'OBJECT', false)"
+
+
+def _accepted(keys) -> str:
+    return f"({_IS_OBJECT} AND coalesce(list_has_all(try(json_keys(value)), {_keys_list(keys)}), false))"
+
+
+def _ingest(topic: str, keys, fields) -> str:
+    return f"""
+  SELECT topic, kafka_partition, msg_offset, msg_ts,
+    {_fields(keys, fields)}
+  FROM (SELECT DISTINCT topic, kafka_partition, msg_offset, msg_ts, value FROM messages WHERE topic = '{topic}')
+  WHERE {_accepted(keys)}"""
+
+
+def _rejects(topic: str, keys) -> str:
+    return f"""
+  SELECT topic, kafka_partition, msg_offset, value,
+    CASE WHEN {_IS_OBJECT} THEN 'missing_key' ELSE 'malformed' END AS reason
+  FROM (SELECT DISTINCT topic, kafka_partition, msg_offset, value FROM messages WHERE topic = '{topic}')
+  WHERE NOT ({_accepted(keys)})"""
+
+
+# Accepted records of the 19-field topic, one row per distinct coordinates.
+INGEST_JSON_ROWS = _ingest("payments", WIRE_KEYS, TRANSACTION_FIELDS)
+# Accepted records of the 12-field topic, widened with ''.
+INGEST_JSON_SHORT_ROWS = _ingest("payments_v1", SHORT_WIRE_KEYS, SHORT_FIELDS)
+INGEST_JSON_REJECTS = _rejects("payments", WIRE_KEYS)
+INGEST_JSON_SHORT_REJECTS = _rejects("payments_v1", SHORT_WIRE_KEYS)
+
+_TXN_COLUMNS = ", ".join(("topic", "kafka_partition", "msg_offset", *TRANSACTION_FIELDS))
+
+INGEST_JSON = f"SELECT {_TXN_COLUMNS} FROM ({INGEST_JSON_ROWS})"
+INGEST_JSON_SHORT = f"SELECT {_TXN_COLUMNS} FROM ({INGEST_JSON_SHORT_ROWS})"
+INGEST_MIXED_TOPICS = f"SELECT {_TXN_COLUMNS} FROM ({INGEST_JSON_ROWS} UNION ALL {INGEST_JSON_SHORT_ROWS})"
+SQL_OVER_TRANSACTIONS = INGEST_JSON
+
+
+def _nz(c: str) -> str:
+    return f"coalesce({c}, '')"
+
+
+def _match(c: str, pattern: str) -> str:
+    return f"regexp_full_match({_nz(c)}, '{pattern}')"
+
+
+def _digit_sum(c: str, double_even: bool) -> str:
+    """Mod-10 digit sum of a 16-character digit string ``c``; doubles the even
+    positions (1-based, from the left) or the odd ones."""
+    parity = 0 if double_even else 1
+    d = f"cast(substr({c}, i, 1) AS INTEGER)"
+    return (
+        f"list_sum(list_transform(range(1, 17), lambda i: CASE WHEN i % 2 = {parity} "
+        f"THEN (2 * {d}) // 10 + (2 * {d}) % 10 ELSE {d} END))"
+    )
+
+
+_STRIPPED_CARD = r"regexp_replace(coalesce(card, ''), '[ \t\n\r\f\x{0B}-]', '', 'g')"
+
+CARD_OK_COMPAT = (
+    f"CASE WHEN {_match('card', r'\+?0*[1-9][0-9]{15}')} "
+    f"THEN {_digit_sum('right(card, 16)', True)} % 10 = 0 ELSE false END"
+)
+CARD_OK_STANDARD = (
+    f"CASE WHEN regexp_full_match({_STRIPPED_CARD}, '[0-9]{{16}}') "
+    f"THEN {_digit_sum(_STRIPPED_CARD, False)} % 10 = 0 ELSE false END"
+)
+CVV_OK_COMPAT = _match("cvv", r"\+?0*[1-9][0-9]{2}")
+CVV_OK_STANDARD = _match("cvv", "[0-9]{3}")
+ADDRESS_OK_COMPAT = _match("billing_address", "[0-9]* [^ ]+ [^ ]+ (N|NE|E|SE|S|SW|W|NW) *")
+ADDRESS_OK_STANDARD = _match("billing_address", "[0-9]+( [^ ]+){2,}")
+STATE_OK = f"{_nz('billing_state')} <> ''"
+COUNTRY_OK = f"{_nz('billing_country')} <> ''"
+ZIP_OK_COMPAT = _match("billing_zip", r"\+?0*[1-9][0-9]{4}")
+ZIP_OK_STANDARD = _match("billing_zip", "[0-9]{5}")
+_EXPIRY_DATE = "make_date(2000 + cast(substr(expiration, 4, 2) AS INTEGER), cast(substr(expiration, 1, 2) AS INTEGER), 1)"
+EXPIRY_OK_COMPAT = (
+    f"CASE WHEN regexp_full_match({_nz('expiration')}, '(?s)(0[1-9]|1[0-2]).[0-9]{{2}}') "
+    f"THEN {_EXPIRY_DATE} >= {{as_of}} ELSE false END"
+)
+EXPIRY_OK_STANDARD = (
+    f"CASE WHEN regexp_full_match({_nz('expiration')}, '(0[1-9]|1[0-2])/[0-9]{{2}}') "
+    f"THEN last_day({_EXPIRY_DATE}) >= {{as_of}} ELSE false END"
+)
+
+_CHECKS = {
+    "compat": [
+        ("card", CARD_OK_COMPAT), ("cvv", CVV_OK_COMPAT), ("address", ADDRESS_OK_COMPAT),
+        ("state", STATE_OK), ("country", COUNTRY_OK), ("zip", ZIP_OK_COMPAT), ("expiry", EXPIRY_OK_COMPAT),
+    ],
+    "standard": [
+        ("card", CARD_OK_STANDARD), ("cvv", CVV_OK_STANDARD), ("address", ADDRESS_OK_STANDARD),
+        ("state", STATE_OK), ("country", COUNTRY_OK), ("zip", ZIP_OK_STANDARD), ("expiry", EXPIRY_OK_STANDARD),
+    ],
+}
+
+
+def _fail_reason(rules: str) -> str:
+    whens = " ".join(f"WHEN NOT ({cond}) THEN '{name}'" for name, cond in _CHECKS[rules])
+    return f"CASE {whens} ELSE NULL END"
+
+
+PHONE_POINTS_COMPAT = f"CASE WHEN regexp_full_match(replace({_nz('phone')}, '-', ''), '\\+?0*[1-9][0-9]{{9}}') THEN 5 ELSE 0 END"
+PHONE_POINTS_STANDARD = f"CASE WHEN regexp_full_match(replace({_nz('phone')}, '-', ''), '[0-9]{{10}}') THEN 5 ELSE 0 END"
+NAME_POINTS = f"CASE WHEN {_nz('name_on_card')} <> '' THEN 5 ELSE 0 END"
+EMAIL_POINTS = f"CASE WHEN {_nz('email')} <> '' THEN 5 ELSE 0 END"
+MISMATCH_POINTS = (
+    f"CASE WHEN {_nz('shipping_country')} <> '' AND {_nz('shipping_country')} <> {_nz('billing_country')} "
+    "THEN -5 ELSE 0 END"
+)
+
+
+def _base(rules: str) -> str:
+    phone = PHONE_POINTS_COMPAT if rules == "compat" else PHONE_POINTS_STANDARD
+    return f"(80 + {NAME_POINTS} + {phone} + {EMAIL_POINTS} + {MISMATCH_POINTS})"
+
+
+def _verdict(rules: str, source: str, key: str = "topic, kafka_partition, msg_offset") -> str:
+    return f"""
+SELECT {key}, score, score >= 80 AS is_valid, fail_reason FROM (
+  SELECT {key}, fail_reason, CASE WHEN fail_reason IS NULL THEN base ELSE 0 END AS score FROM (
+    SELECT {key}, {_fail_reason(rules)} AS fail_reason, {_base(rules)} AS base FROM ({source})))"""
+
+
+SCORE_TRANSACTIONS = _verdict("compat", INGEST_JSON)
+SCORE_TRANSACTIONS_STANDARD = _verdict("standard", INGEST_JSON)
+SCORE_LEGACY_MESSAGES = _verdict("compat", INGEST_JSON_SHORT)
+
+_KEY = "topic, kafka_partition, msg_offset"
+
+AUDIT_CARD_NUMBERS = f"SELECT {_KEY}, {CARD_OK_COMPAT} AS card_ok_compat, {CARD_OK_STANDARD} AS card_ok_standard FROM ({INGEST_JSON})"
+AUDIT_CVV = f"SELECT {_KEY}, {CVV_OK_COMPAT} AS cvv_ok_compat, {CVV_OK_STANDARD} AS cvv_ok_standard FROM ({INGEST_JSON})"
+AUDIT_ADDRESSES = (
+    f"SELECT {_KEY}, {ADDRESS_OK_COMPAT} AS address_ok_compat, {ADDRESS_OK_STANDARD} AS address_ok_standard "
+    f"FROM ({INGEST_JSON})"
+)
+AUDIT_ZIP = f"SELECT {_KEY}, {ZIP_OK_COMPAT} AS zip_ok_compat, {ZIP_OK_STANDARD} AS zip_ok_standard FROM ({INGEST_JSON})"
+AUDIT_EXPIRY = (
+    f"SELECT {_KEY}, {EXPIRY_OK_COMPAT} AS expiry_ok_compat, {EXPIRY_OK_STANDARD} AS expiry_ok_standard "
+    f"FROM ({INGEST_JSON})"
+)
+AUDIT_REQUIRED_FIELDS = f"""
+SELECT {_KEY}, card_present, state_present, country_present, expiry_present,
+  card_present AND state_present AND country_present AND expiry_present AS all_present
+FROM (SELECT {_KEY}, {_nz('card')} <> '' AS card_present, {STATE_OK} AS state_present,
+        {COUNTRY_OK} AS country_present, {_nz('expiration')} <> '' AS expiry_present FROM ({INGEST_JSON}))"""
+BASIC_GATE = f"""
+SELECT {_KEY}, fail_reason_compat IS NULL AS gate_ok_compat, fail_reason_compat,
+  fail_reason_standard IS NULL AS gate_ok_standard, fail_reason_standard
+FROM (SELECT {_KEY}, {_fail_reason('compat')} AS fail_reason_compat,
+        {_fail_reason('standard')} AS fail_reason_standard FROM ({INGEST_JSON}))"""
+IDENTITY_POINTS = (
+    f"SELECT {_KEY}, {NAME_POINTS} AS name_points, {PHONE_POINTS_COMPAT} AS phone_points, "
+    f"{EMAIL_POINTS} AS email_points FROM ({INGEST_JSON})"
+)
+COUNTRY_MISMATCH = f"SELECT {_KEY}, {MISMATCH_POINTS} AS points FROM ({INGEST_JSON})"
+
+FAIL_REASON_SUMMARY = f"""
+SELECT fail_reason, score, score >= 80 AS is_valid, count(*) AS n
+FROM ({SCORE_TRANSACTIONS}) GROUP BY fail_reason, score"""
+
+RULE_SET_DIFF = f"""
+SELECT c.topic, c.kafka_partition, c.msg_offset, c.score AS score_compat, s.score AS score_standard,
+  c.fail_reason AS fail_reason_compat, s.fail_reason AS fail_reason_standard
+FROM ({SCORE_TRANSACTIONS}) c JOIN ({SCORE_TRANSACTIONS_STANDARD}) s USING (topic, kafka_partition, msg_offset)
+WHERE c.score <> s.score"""
+
+REJECT_REASONS = f"""
+SELECT topic, reason, count(*) AS n FROM ({INGEST_JSON_REJECTS} UNION ALL {INGEST_JSON_SHORT_REJECTS})
+GROUP BY topic, reason"""
+
+_CARD_KEY = f"nullif({_STRIPPED_CARD}, '')"
+
+CARD_ATTEMPT_SUMMARY = f"""
+WITH s AS (
+  SELECT t.topic, t.kafka_partition, t.msg_offset, t.msg_ts, t.card, t.cvv, t.expiration, v.is_valid
+  FROM ({INGEST_JSON_ROWS}) t JOIN ({SCORE_TRANSACTIONS}) v USING (topic, kafka_partition, msg_offset)
+)
+SELECT {_CARD_KEY} AS card, count(*) AS attempts, count(*) FILTER (WHERE is_valid) AS valid_attempts,
+  count(DISTINCT cvv) AS distinct_cvvs, count(DISTINCT expiration) AS distinct_expirations,
+  min(msg_ts) AS first_seen, max(msg_ts) AS last_seen
+FROM s WHERE {_CARD_KEY} IS NOT NULL GROUP BY 1"""
+
+# Exact distinct counts; the Spark job's estimates must lie within 5% of them.
+APPROX_DISTINCT_CARDS = f"""
+SELECT cast(timezone('UTC', msg_ts) AS DATE) AS day, cast(count(DISTINCT {_CARD_KEY}) AS DOUBLE) AS distinct_cards
+FROM ({INGEST_JSON_ROWS}) WHERE {_CARD_KEY} IS NOT NULL GROUP BY 1"""
+
+# Exact heavy hitters at the default share of 1%.
+APPROX_TOP_CARDS = f"""
+WITH t AS (SELECT {_CARD_KEY} AS card FROM ({INGEST_JSON_ROWS}))
+SELECT card, cast(count(*) AS DOUBLE) AS est_count FROM t WHERE card IS NOT NULL GROUP BY card
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM t)"""
+
+# Exported line of each transaction: quote fields holding ',', '"', CR or LF.
+_QUOTED = ", ".join(
+    f"CASE WHEN regexp_matches({f}, '[,\"\\r\\n]') THEN '\"' || replace({f}, '\"', '\"\"') || '\"' ELSE {f} END"
+    for f in TRANSACTION_FIELDS
+)
+EXPORT_DELIMITED = f"SELECT {_KEY}, concat_ws(',', {_QUOTED}) AS line FROM ({INGEST_JSON})"
+
+PREVIEW_ROWS = f"""
+SELECT {_KEY}, card, name_on_card FROM ({INGEST_JSON})
+ORDER BY topic, kafka_partition, msg_offset LIMIT 5"""
