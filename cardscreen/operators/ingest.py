@@ -67,24 +67,23 @@ def _by_topic(topics: Sequence[str], values: dict[str, Column]) -> Column:
     return expr
 
 
-def ingest_messages(
+def parse_messages(
     messages: DataFrame,
     topics: Sequence[str] = (PAYMENTS_TOPIC,),
-    dedup: bool = True,
     carry: Sequence[str] = (),
-) -> Ingested:
-    """Parse JSON payment messages of the given topics into transactions.
+) -> DataFrame:
+    """Parse JSON payment messages of the given topics, without splitting.
 
-    A record is accepted when its value is a JSON object holding every key of
-    its topic's format (case-sensitive; other keys are ignored). A JSON string
-    gives its decoded text, a number its literal text, JSON null ''.
-    Rejected records keep their coordinates and raw value, with reason
-    ``malformed`` (NULL, unparseable or not an object) or ``missing_key``.
+    Returns the coordinates, ``carry`` columns, the raw ``value``, the 19
+    transaction fields and ``reject_reason`` (NULL for an accepted record;
+    ``malformed`` for NULL, unparseable or non-object values; ``missing_key``
+    when a key of the topic's format is absent). A JSON string gives its
+    decoded text, a number its literal text, JSON null ''. Keys are
+    case-sensitive and extra keys are ignored.
 
     Each value is parsed once for all topics: one ``from_json`` over the union
     of the formats' keys plus ``json_object_keys`` for the presence test
     (``from_json`` alone cannot tell a missing key from a JSON null).
-    ``carry`` names extra input columns to keep, such as ``msg_ts``.
     """
     topics = list(topics)
     for t in topics:
@@ -92,7 +91,7 @@ def ingest_messages(
             raise ValueError(f"no message format for topic {t!r}")
     all_keys = _unique(k for t in topics for k in MESSAGE_FORMATS[t][0])
     schema = T.StructType([T.StructField(k, T.StringType()) for k in all_keys])
-    source = messages.where(F.col("topic").isin(topics)) if topics else messages
+    source = messages.where(F.col("topic").isin(topics))
     parsed = source.select(
         *MESSAGE_KEY,
         *carry,
@@ -112,8 +111,6 @@ def ingest_messages(
         .when(missing > 0, F.lit(MISSING_KEY))
         .otherwise(F.lit(None).cast("string"))
     )
-    parsed = parsed.withColumn("_reason", reason)
-
     fields = []
     for field in TRANSACTION_FIELDS:
         per_topic = {}
@@ -125,10 +122,26 @@ def ingest_messages(
             else:
                 per_topic[t] = F.lit("")
         fields.append(_by_topic(topics, per_topic).alias(field))
+    return parsed.select(*MESSAGE_KEY, *carry, "value", *fields, reason.alias("reject_reason"))
+
 
-    accepted = parsed.where(F.col("_reason").isNull()).select(*MESSAGE_KEY, *carry, *fields)
-    rejects = parsed.where(F.col("_reason").isNotNull()).select(
-        *MESSAGE_KEY, *carry, "value", F.col("_reason").alias("reason")
+def ingest_messages(
+    messages: DataFrame,
+    topics: Sequence[str] = (PAYMENTS_TOPIC,),
+    dedup: bool = True,
+    carry: Sequence[str] = (),
+) -> Ingested:
+    """Parse JSON payment messages into accepted transactions and rejects.
+
+    A record is accepted when its value is a JSON object holding every key of
+    its topic's format (see :func:`parse_messages`). Rejected records keep
+    their coordinates and raw value, with ``reason``. ``carry`` names extra
+    input columns to keep, such as ``msg_ts``.
+    """
+    parsed = parse_messages(messages, topics, carry)
+    accepted = parsed.where(F.col("reject_reason").isNull()).select(*MESSAGE_KEY, *carry, *TRANSACTION_FIELDS)
+    rejects = parsed.where(F.col("reject_reason").isNotNull()).select(
+        *MESSAGE_KEY, *carry, "value", F.col("reject_reason").alias("reason")
     )
     if dedup:
         accepted = accepted.dropDuplicates(list(MESSAGE_KEY))

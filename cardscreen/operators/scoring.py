@@ -38,32 +38,48 @@ def score_transactions(
     )
 
 
-def score_extended(
-    enriched: DataFrame,
+def gate_and_base(
+    txns: DataFrame,
     as_of: _dt.date | str | None = None,
     rules: RuleSet | str = "compat",
 ) -> DataFrame:
-    """The full intended score of an enriched transaction.
+    """Add ``fail_reason`` and ``base_score`` (the score a transaction earns on
+    its own fields if it passes the gate). Lets a job narrow the rows to key,
+    card and these two columns before joining profiles."""
+    r = rule_set(rules)
+    day = resolve_as_of(as_of)
+    return txns.withColumn("fail_reason", C.fail_reason(C.gate_checks(day, r))).withColumn(
+        "base_score", C.base_points(r)
+    )
+
+
+def extended_from_base(prescored: DataFrame, rules: RuleSet | str = "compat") -> DataFrame:
+    """Finish the extended score from ``fail_reason``, ``base_score``,
+    ``card_known``, ``credit`` and the three history counts.
 
-    Needs the transaction columns plus ``card_known``, ``credit``,
-    ``fraud_count``, ``criminal_count`` and ``chargeback_count``. A gate
-    failure still scores 0. Otherwise, for a known card only: add the credit
+    A gate failure scores 0. Otherwise, for a known card only: add the credit
     points, subtract the chargeback and criminal penalties, and halve (integer
     division) when the card has past fraud.
     """
     r = rule_set(rules)
-    day = resolve_as_of(as_of)
-    reason = C.fail_reason(C.gate_checks(day, r))
-    base = C.base_points(r)
+    base = F.col("base_score")
     extended = C.apply_history(
         base + C.credit_points("credit", r), "chargeback_count", "criminal_count", "fraud_count", r
     )
     passed = F.when(F.coalesce(F.col("card_known"), F.lit(False)), extended).otherwise(base)
-    return (
-        enriched.withColumn("fail_reason", reason)
-        .withColumn("score", F.when(F.col("fail_reason").isNull(), passed).otherwise(F.lit(0)))
-        .withColumn("is_valid", F.col("score") >= F.lit(r.valid_threshold))
-    )
+    return prescored.withColumn(
+        "score", F.when(F.col("fail_reason").isNull(), passed).otherwise(F.lit(0))
+    ).withColumn("is_valid", F.col("score") >= F.lit(r.valid_threshold))
+
+
+def score_extended(
+    enriched: DataFrame,
+    as_of: _dt.date | str | None = None,
+    rules: RuleSet | str = "compat",
+) -> DataFrame:
+    """The full intended score of an enriched transaction (transaction columns
+    plus ``card_known``, ``credit`` and the three history counts)."""
+    return extended_from_base(gate_and_base(enriched, as_of, rules), rules).drop("base_score")
 
 
 def basic_gate(txns: DataFrame, as_of: _dt.date | str | None = None, keep: Sequence[str] = ()) -> DataFrame:

@@ -241,3 +241,301 @@ EXPORT_DELIMITED = f"SELECT {_KEY}, concat_ws(',', {_QUOTED}) AS line FROM ({ING
 PREVIEW_ROWS = f"""
 SELECT {_KEY}, card, name_on_card FROM ({INGEST_JSON})
 ORDER BY topic, kafka_partition, msg_offset LIMIT 5"""
+
+SLICE_ROWS = f"""
+SELECT {_KEY}, card, name_on_card FROM ({INGEST_JSON})
+ORDER BY topic, kafka_partition, msg_offset LIMIT 1 OFFSET 0"""
+
+PROJECT_MATCH_FLAG = (
+    f"SELECT {_KEY}, billing_country AS value, billing_country IS NOT DISTINCT FROM 'US' AS matches "
+    f"FROM ({INGEST_JSON})"
+)
+
+# Scored rows as the live scorer appends them: phone without dashes.
+_SCORED_ROWS = f"""
+SELECT t.*, v.score, v.is_valid, v.fail_reason
+FROM (SELECT {_KEY}, {", ".join(f if f != "phone" else "replace(phone, '-', '') AS phone" for f in TRANSACTION_FIELDS)}
+      FROM ({INGEST_JSON})) t
+JOIN ({SCORE_TRANSACTIONS}) v USING (topic, kafka_partition, msg_offset)"""
+
+SINK_SCORED_CSV = f"SELECT {', '.join(TRANSACTION_FIELDS)}, score, is_valid FROM ({_SCORED_ROWS})"
+SINK_TOPIC_ROWS = (
+    f"SELECT '[' || concat_ws(',', {', '.join(TRANSACTION_FIELDS)}, cast(score AS VARCHAR), "
+    f"CASE WHEN is_valid THEN 'true' ELSE 'false' END) || ']' AS value FROM ({_SCORED_ROWS})"
+)
+REDACT_SCORED = (
+    f"SELECT {_KEY}, right(regexp_replace(card, '[^0-9]', '', 'g'), 4) AS card, '' AS cvv, score, is_valid "
+    f"FROM ({_SCORED_ROWS})"
+)
+
+# ---- lookup tables ---------------------------------------------------------
+
+_CARD_NUMBER = r"regexp_replace(card, '[ \t\n\r\f\x{0B}-]', '', 'g')"
+_EXPIRY_MMYY = (
+    "CASE WHEN regexp_full_match(expiration, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
+    "THEN lpad(regexp_extract(expiration, '^([0-9]{1,2})/', 1), 2, '0') || '/' || right(expiration, 2) "
+    "WHEN regexp_full_match(expiration, '[0-9]{2}/[0-9]{2}') THEN expiration END"
+)
+LOAD_CARDS = f"SELECT card_id, {_CARD_NUMBER} AS card, {_EXPIRY_MMYY} AS expiration, cvv, zip FROM cards"
+NORMALIZE_CARD_NUMBERS = f"SELECT card_id, {_CARD_NUMBER} AS card FROM cards"
+NORMALIZE_EXPIRY = f"SELECT card_id, {_EXPIRY_MMYY} AS expiration FROM cards"
+LOAD_CARDHOLDERS = """
+SELECT id, card_id, first_name, last_name, replace(phone, '-', '') AS phone, email,
+  CASE WHEN regexp_full_match(trim(credit, ' '), '[0-9]{1,9}') THEN cast(trim(credit, ' ') AS INTEGER) END AS credit
+FROM cardholders"""
+NORMALIZE_PHONES = "SELECT id, replace(phone, '-', '') AS phone FROM cardholders"
+LOAD_ADDRESSES = """
+SELECT id, card_id, ship_address, ship_city, ship_state, ship_zip, ship_country,
+  bill_address, bill_city, bill_state, bill_zip, bill_country FROM addresses"""
+
+
+def _load_history(table: str) -> str:
+    return f"SELECT id, card_id, detail, coalesce(detail, '') <> '' AS is_event FROM {table}"
+
+
+LOAD_FRAUD_HISTORY = _load_history("fraud_history")
+LOAD_CRIMINAL_HISTORY = _load_history("criminal_history")
+LOAD_CHARGEBACK_HISTORY = _load_history("chargeback_history")
+
+_CREDIT_BANDS = (
+    "CASE WHEN credit BETWEEN 550 AND 850 THEN 5 {above} WHEN credit >= 500 THEN 4 WHEN credit >= 450 THEN 3 "
+    "WHEN credit >= 400 THEN 2 WHEN credit >= 350 THEN 1 ELSE 0 END"
+)
+CREDIT_POINTS_COMPAT = _CREDIT_BANDS.format(above="")
+CREDIT_POINTS_STANDARD = _CREDIT_BANDS.format(above="WHEN credit > 850 THEN 0")
+CREDIT_POINTS = (
+    f"SELECT id, card_id, credit, {CREDIT_POINTS_COMPAT} AS points_compat, "
+    f"{CREDIT_POINTS_STANDARD} AS points_standard FROM ({LOAD_CARDHOLDERS})"
+)
+
+_LATEST_EXPIRY = (
+    "expiration IS NULL, cast(substr(expiration, 4, 2) AS INTEGER) DESC, cast(substr(expiration, 1, 2) AS INTEGER) DESC"
+)
+
+
+def _count_events(table: str, name: str) -> str:
+    return f"SELECT card_id, count(*) FILTER (WHERE is_event) AS {name} FROM ({_load_history(table)}) GROUP BY card_id"
+
+
+CARD_PROFILES = f"""
+WITH c AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY {_LATEST_EXPIRY},
+      card DESC NULLS LAST, cvv DESC NULLS LAST, zip DESC NULLS LAST) AS rn FROM ({LOAD_CARDS})) WHERE rn = 1),
+h AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY id DESC) AS rn
+      FROM ({LOAD_CARDHOLDERS})) WHERE rn = 1),
+a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY card_id ORDER BY id DESC) AS rn
+      FROM addresses) WHERE rn = 1),
+f AS ({_count_events('fraud_history', 'n')}),
+r AS ({_count_events('criminal_history', 'n')}),
+b AS ({_count_events('chargeback_history', 'n')})
+SELECT c.card_id, c.card, c.expiration, c.cvv, c.zip, h.first_name, h.last_name, h.phone, h.email, h.credit,
+  a.bill_address, a.bill_city, a.bill_state, a.bill_zip, a.bill_country, a.ship_address, a.ship_country,
+  coalesce(f.n, 0) AS fraud_count, coalesce(r.n, 0) AS criminal_count, coalesce(b.n, 0) AS chargeback_count
+FROM c LEFT JOIN h USING (card_id) LEFT JOIN a USING (card_id) LEFT JOIN f USING (card_id)
+  LEFT JOIN r USING (card_id) LEFT JOIN b USING (card_id)"""
+MATERIALIZE_CARD_PROFILES = CARD_PROFILES
+
+HISTORY_PENALTIES = f"""
+SELECT card_id,
+  CASE WHEN coalesce(b.n, 0) > 0 THEN -10 ELSE 0 END AS chargeback_penalty,
+  CASE WHEN coalesce(r.n, 0) > 0 THEN -10 ELSE 0 END AS criminal_penalty,
+  coalesce(f.n, 0) > 0 AS fraud_halves
+FROM (SELECT DISTINCT card_id FROM cards) c
+  LEFT JOIN ({_count_events('fraud_history', 'n')}) f USING (card_id)
+  LEFT JOIN ({_count_events('criminal_history', 'n')}) r USING (card_id)
+  LEFT JOIN ({_count_events('chargeback_history', 'n')}) b USING (card_id)"""
+
+REPEAT_CHARGEBACKS = f"""
+SELECT card_id, chargeback_count FROM (
+  SELECT card_id, count(*) AS chargeback_count FROM ({LOAD_CHARGEBACK_HISTORY}) WHERE is_event GROUP BY card_id)
+WHERE chargeback_count >= 3"""
+
+CARD_WATCHLIST = f"""
+SELECT card_id, fraud_count > 0 AS has_fraud, criminal_count > 0 AS has_criminal,
+  chargeback_count >= 3 AS repeat_chargebacks
+FROM ({CARD_PROFILES}) WHERE fraud_count > 0 OR criminal_count > 0 OR chargeback_count >= 3"""
+
+JOIN_CARD_RECORDS = f"""
+SELECT c.card_id, c.card, h.id AS holder_id, a.id AS address_id, f.id AS fraud_id, r.id AS criminal_id,
+  b.id AS chargeback_id
+FROM ({LOAD_CARDS}) c JOIN cardholders h USING (card_id) JOIN addresses a USING (card_id)
+  JOIN fraud_history f USING (card_id) JOIN criminal_history r USING (card_id) JOIN chargeback_history b USING (card_id)"""
+
+COUNT_CARD_RECORDS = f"SELECT count(*) AS n FROM ({JOIN_CARD_RECORDS})"
+
+ASSIGN_ROW_IDS = f"SELECT card_id, row_number() OVER (ORDER BY card_id) - 1 AS row_id FROM ({CARD_PROFILES})"
+
+
+def _extended(source: str, key: str) -> str:
+    """Extended verdict of rows holding transaction fields, card_known,
+    credit and the three history counts."""
+    passed = (
+        f"CASE WHEN card_known THEN ((base + {CREDIT_POINTS_COMPAT} "
+        "+ CASE WHEN chargeback_count > 0 THEN -10 ELSE 0 END + CASE WHEN criminal_count > 0 THEN -10 ELSE 0 END) "
+        "// CASE WHEN fraud_count > 0 THEN 2 ELSE 1 END) ELSE base END"
+    )
+    return f"""
+SELECT {key}, score, score >= 80 AS is_valid, fail_reason FROM (
+  SELECT {key}, fail_reason, CASE WHEN fail_reason IS NULL THEN {passed} ELSE 0 END AS score FROM (
+    SELECT *, {_fail_reason('compat')} AS fail_reason, {_base('compat')} AS base FROM ({source})))"""
+
+
+SCORE_CARD_PORTFOLIO = _extended(
+    f"""SELECT card_id, coalesce(first_name, '') || ' ' || coalesce(last_name, '') AS name_on_card,
+      coalesce(card, '') AS card, coalesce(cvv, '') AS cvv, coalesce(expiration, '') AS expiration,
+      coalesce(phone, '') AS phone, coalesce(email, '') AS email, coalesce(bill_address, '') AS billing_address,
+      coalesce(bill_state, '') AS billing_state, coalesce(bill_zip, '') AS billing_zip,
+      coalesce(bill_country, '') AS billing_country, coalesce(ship_country, '') AS shipping_country,
+      true AS card_known, credit, fraud_count, criminal_count, chargeback_count
+    FROM ({CARD_PROFILES})""",
+    "card_id",
+)
+
+SCORE_PORTFOLIO_SUMMARY = f"""
+SELECT fail_reason, score, score >= 80 AS is_valid, count(*) AS n FROM ({SCORE_CARD_PORTFOLIO})
+GROUP BY fail_reason, score"""
+
+_PROFILE_BY_CARD = f"""
+SELECT * FROM (
+  SELECT card AS profile_card, card_id, credit, fraud_count, criminal_count, chargeback_count,
+    row_number() OVER (PARTITION BY card ORDER BY {_LATEST_EXPIRY}, card_id DESC) AS rn
+  FROM ({CARD_PROFILES}) WHERE coalesce(card, '') <> '') WHERE rn = 1"""
+
+_ENRICHED = f"""
+SELECT t.*, p.profile_card IS NOT NULL AS card_known, p.card_id, p.credit,
+  coalesce(p.fraud_count, 0) AS fraud_count, coalesce(p.criminal_count, 0) AS criminal_count,
+  coalesce(p.chargeback_count, 0) AS chargeback_count
+FROM ({INGEST_JSON}) t LEFT JOIN ({_PROFILE_BY_CARD}) p ON nullif({_STRIPPED_CARD}, '') = p.profile_card"""
+
+ENRICH_TRANSACTIONS = (
+    f"SELECT {_KEY}, card_id, card_known, credit, fraud_count, criminal_count, chargeback_count FROM ({_ENRICHED})"
+)
+UNKNOWN_CARD_TRANSACTIONS = f"SELECT {_KEY}, card FROM ({_ENRICHED}) WHERE NOT card_known"
+SCORE_EXTENDED = f"""
+SELECT s.topic, s.kafka_partition, s.msg_offset, e.card_id, e.card_known, s.score, s.is_valid, s.fail_reason
+FROM ({_extended(_ENRICHED, _KEY)}) s JOIN ({_ENRICHED}) e USING (topic, kafka_partition, msg_offset)"""
+
+MATCH_KNOWN_ADDRESSES = f"""
+WITH t AS (
+  SELECT {_KEY}, card_known, card_id,
+    lower(trim(CASE WHEN shipping_address <> '' THEN shipping_address ELSE billing_address END, ' ')) AS street,
+    lower(trim(CASE WHEN shipping_address <> '' THEN shipping_zip ELSE billing_zip END, ' ')) AS zip
+  FROM ({_ENRICHED})),
+k AS (
+  SELECT DISTINCT card_id, lower(trim(street, ' ')) AS street, lower(trim(coalesce(zip, ''), ' ')) AS zip FROM (
+    SELECT card_id, ship_address AS street, ship_zip AS zip FROM addresses
+    UNION ALL SELECT card_id, bill_address, bill_zip FROM addresses) WHERE coalesce(street, '') <> '')
+SELECT {_KEY}, card_known,
+  card_known AND EXISTS (SELECT 1 FROM k WHERE k.card_id = t.card_id AND k.street = t.street AND k.zip = t.zip)
+    AS ship_address_known
+FROM t"""
+
+# ---- checkouts ---------------------------------------------------------------
+
+_FORM_SPACE = r"[\t\n\x{0B}\f\r\x{FEFF}\x{2028}\x{2029}\p{Zs}]"
+
+
+def _form_trim(c: str) -> str:
+    return f"regexp_replace(coalesce({c}, ''), '^{_FORM_SPACE}+|{_FORM_SPACE}+$', '', 'g')"
+
+
+_CHECKOUT_TEXT = [f for f in TRANSACTION_FIELDS if f != "billing_name"]
+_CHECKOUT_ONCE = "(SELECT DISTINCT * FROM checkouts)"
+NORMALIZE_CHECKOUT = f"""
+SELECT checkout_id, {", ".join(f"{_form_trim(f)} AS {f}" for f in _CHECKOUT_TEXT[:6])},
+  {_form_trim('first_name')} || ' ' || {_form_trim('last_name')} AS billing_name,
+  {", ".join(f"{_form_trim(f)} AS {f}" for f in _CHECKOUT_TEXT[6:])}, billing_is_shipping
+FROM {_CHECKOUT_ONCE}"""
+
+_SHIP = ["address", "address2", "city", "country", "state", "zip"]
+DEFAULT_SHIPPING = f"""
+SELECT checkout_id, {", ".join(
+    f"CASE WHEN coalesce(billing_is_shipping, true) THEN billing_{s} ELSE shipping_{s} END AS shipping_{s}"
+    for s in _SHIP)}
+FROM ({NORMALIZE_CHECKOUT})"""
+
+_FORM_OK = {
+    "phone_ok": "coalesce(phone, '') = '' OR regexp_full_match(phone, '[0-9]{3}-[0-9]{3}-[0-9]{4}')",
+    "email_ok": "coalesce(email, '') = '' OR regexp_full_match(email, '[a-z0-9._%+-]+@[a-z0-9.-]+\\.[a-z]{2,}')",
+    "expiry_ok": "coalesce(expiration, '') = '' OR regexp_full_match(expiration, '[0-9]{2}/[0-9]{2}')",
+}
+AUDIT_FORM_FORMATS = f"""
+SELECT checkout_id, phone_ok, email_ok, expiry_ok, phone_ok AND email_ok AND expiry_ok AS form_ok FROM (
+  SELECT checkout_id, {", ".join(f"coalesce({c}, false) AS {n}" for n, c in _FORM_OK.items())}
+  FROM {_CHECKOUT_ONCE})"""
+
+_SENT_CHECKOUTS = f"""
+SELECT n.checkout_id, {", ".join(f"n.{f}" for f in TRANSACTION_FIELDS if not f.startswith("shipping_"))},
+  {", ".join(f"d.shipping_{s}" for s in _SHIP)}
+FROM ({NORMALIZE_CHECKOUT}) n JOIN ({DEFAULT_SHIPPING}) d USING (checkout_id)
+  JOIN ({AUDIT_FORM_FORMATS}) a USING (checkout_id) WHERE a.form_ok"""
+SCORE_CHECKOUTS = _verdict("compat", _SENT_CHECKOUTS, key="checkout_id")
+
+# ---- replay files -------------------------------------------------------------
+
+SCAN_DELIMITED_TEXT = (
+    "SELECT file_name, line_no, string_split(value, ',') AS fields, "
+    "cast(len(string_split(value, ',')) AS INTEGER) AS n_fields FROM replay_lines"
+)
+SCAN_SKIP_HEADER = "SELECT file_name, line_no, value FROM replay_lines WHERE line_no <> 1"
+
+_REPLAY_SPLIT = """
+SELECT file_name, line_no, value, string_split(regexp_replace(value, '\\r$', ''), ',') AS f
+FROM replay_lines WHERE line_no <> 1 AND NOT regexp_full_match(value, ' *')"""
+_SHORT_POS = {f: i + 1 for i, f in enumerate(SHORT_FIELDS)}
+INGEST_DELIMITED = f"""
+SELECT file_name, line_no, {", ".join(
+    f"CASE WHEN len(f) = 19 THEN f[{i + 1}] ELSE {f'f[{_SHORT_POS[fld]}]' if fld in _SHORT_POS else chr(39) * 2} END AS {fld}"
+    for i, fld in enumerate(TRANSACTION_FIELDS))}
+FROM ({_REPLAY_SPLIT}) WHERE len(f) IN (19, 12)"""
+SCORE_REPLAY_FILE = _verdict("compat", INGEST_DELIMITED, key="file_name, line_no")
+
+# ---- identity links ---------------------------------------------------------------
+
+_DIGITS = "regexp_replace(coalesce(phone, ''), '[^0-9]', '', 'g')"
+LINK_SHARED_IDENTITIES = f"""
+WITH RECURSIVE h AS ({LOAD_CARDHOLDERS}),
+k AS (
+  SELECT DISTINCT card_id, key FROM (
+    SELECT card_id, 'e:' || lower(trim(email, ' ')) AS key FROM h WHERE coalesce(trim(email, ' '), '') <> ''
+    UNION ALL
+    SELECT card_id, 'p:' || right({_DIGITS}, 10) FROM h WHERE length({_DIGITS}) >= 10)),
+e AS (SELECT DISTINCT a.card_id AS src, b.card_id AS dst FROM k a JOIN k b USING (key)),
+r(card_id, label) AS (
+  SELECT DISTINCT card_id, card_id FROM h
+  UNION
+  SELECT e.dst, r.label FROM r JOIN e ON r.card_id = e.src),
+c AS (SELECT card_id, min(label) AS component_id FROM r GROUP BY card_id)
+SELECT card_id, component_id, count(*) OVER (PARTITION BY component_id) AS component_size FROM c"""
+
+# ---- streams: their final output over the whole table ------------------------------
+
+STREAM_SOURCE = """
+SELECT DISTINCT topic, kafka_partition, msg_offset, msg_ts, value FROM messages
+WHERE topic IN ('payments', 'payments_v1')"""
+STREAM_SCORE = f"SELECT {_KEY}, {', '.join(TRANSACTION_FIELDS)}, score, is_valid, fail_reason FROM ({_SCORED_ROWS})"
+STREAM_FOREACH_BATCH = SCORE_TRANSACTIONS
+STREAM_SCORE_ENRICHED = SCORE_EXTENDED
+STREAM_PUBLISH_VERDICTS = SINK_TOPIC_ROWS
+
+_OUTCOMES = f"""
+SELECT topic, kafka_partition, msg_offset, msg_ts, CASE WHEN is_valid THEN 'valid' ELSE 'invalid' END AS outcome
+FROM ({INGEST_JSON_ROWS}) JOIN ({SCORE_TRANSACTIONS}) USING (topic, kafka_partition, msg_offset)
+UNION ALL
+SELECT r.topic, r.kafka_partition, r.msg_offset, m.msg_ts, 'rejected'
+FROM ({INGEST_JSON_REJECTS}) r
+JOIN (SELECT DISTINCT topic, kafka_partition, msg_offset, msg_ts FROM messages) m
+  USING (topic, kafka_partition, msg_offset)"""
+STREAM_VALIDITY_COUNTS = f"SELECT outcome, count(*) AS n FROM ({_OUTCOMES}) GROUP BY outcome"
+WINDOWED_VERDICT_COUNTS = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', msg_ts)) AS window_start,
+  time_bucket(INTERVAL 1 HOUR, timezone('UTC', msg_ts)) + INTERVAL 1 HOUR AS window_end,
+  count(*) FILTER (WHERE outcome = 'valid') AS n_valid, count(*) FILTER (WHERE outcome = 'invalid') AS n_invalid,
+  count(*) FILTER (WHERE outcome = 'rejected') AS n_rejected
+FROM ({_OUTCOMES}) GROUP BY 1, 2"""
+BATCH_WORD_COUNT = """
+SELECT word, count(*) AS count FROM (
+  SELECT unnest(string_split(rtrim(value, ' '), ' ')) AS word FROM (
+    SELECT DISTINCT topic, kafka_partition, msg_offset, value FROM messages)
+  WHERE value IS NOT NULL AND NOT regexp_full_match(value, ' +'))
+GROUP BY word"""
