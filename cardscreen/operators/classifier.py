@@ -15,6 +15,7 @@ import datetime as _dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,4 +87,4 @@ def weights(model: PipelineModel) -> list[tuple[str, float]]:
 def fraud_propensity(model: PipelineModel, features: DataFrame) -> DataFrame:
     """``card_id`` with the model's probability of past fraud."""
     scored = model.transform(features)
-    return scored.select("card_id", F.get(F.call_function("vector_to_array", "probability"), 1).alias("propensity"))
+    return scored.select("card_id", vector_to_array("probability").getItem(1).alias("propensity"))
