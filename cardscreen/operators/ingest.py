@@ -8,9 +8,9 @@ Message records are identified by their coordinates (topic, partition,
 offset); redelivered copies are identical rows. ``dedup=True`` keeps one row
 per record. Jobs that project the transactions down to a few columns (scoring,
 reports) pass ``dedup=False`` and drop copies after their own projection, so
-the de-duplicating shuffle moves narrow rows instead of whole messages; the
-aggregation behind ``dropDuplicates`` combines copies map-side first, so even
-a record copied a million times costs one row per task in the shuffle.
+the de-duplicating shuffle moves narrow rows instead of whole messages. The
+hash aggregation behind :func:`drop_copies` combines copies map-side first, so
+even a record copied a million times costs one row per task in the shuffle.
 """
 
 from __future__ import annotations
@@ -67,6 +67,21 @@ def _by_topic(topics: Sequence[str], values: dict[str, Column]) -> Column:
     return expr
 
 
+# JSON reader options: strict JSON only (no single quotes, NaN, comments or
+# leading zeros), and unparseable text or non-objects reported in a column.
+_UNPARSED = "_unparsed_message_text"
+STRICT_JSON = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _UNPARSED,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "allowComments": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowUnquotedControlChars": "false",
+}
+
+
 def parse_messages(
     messages: DataFrame,
     topics: Sequence[str] = (PAYMENTS_TOPIC,),
@@ -81,33 +96,40 @@ def parse_messages(
     decoded text, a number its literal text, JSON null ''. Keys are
     case-sensitive and extra keys are ignored.
 
-    Each value is parsed once for all topics: one ``from_json`` over the union
-    of the formats' keys plus ``json_object_keys`` for the presence test
-    (``from_json`` alone cannot tell a missing key from a JSON null).
+    Each value is parsed once, strictly, by ``from_json`` over the union of
+    the formats' keys. A key that is present holds a value or JSON null, so
+    only rows with a NULL field need the key list (``json_object_keys``) to
+    tell a missing key from a JSON null; the CASE evaluates it for those rows
+    alone.
     """
     topics = list(topics)
     for t in topics:
         if t not in MESSAGE_FORMATS:
             raise ValueError(f"no message format for topic {t!r}")
     all_keys = _unique(k for t in topics for k in MESSAGE_FORMATS[t][0])
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in all_keys])
+    schema = T.StructType(
+        [T.StructField(k, T.StringType()) for k in all_keys] + [T.StructField(_UNPARSED, T.StringType())]
+    )
     source = messages.where(F.col("topic").isin(topics))
-    parsed = source.select(
-        *MESSAGE_KEY,
-        *carry,
-        "value",
-        F.from_json("value", schema).alias("_json"),
-        F.json_object_keys("value").alias("_keys"),
+    parsed = source.select(*MESSAGE_KEY, *carry, "value", F.from_json("value", schema, STRICT_JSON).alias("_json"))
+    json = F.col("_json")
+
+    def required(t: str) -> list[str]:
+        return list(MESSAGE_FORMATS[t][0])
+
+    all_filled = _by_topic(
+        topics, {t: F.greatest(*[json.getField(k).isNull() for k in required(t)]) == F.lit(False) for t in topics}
     )
     missing = _by_topic(
         topics,
         {
-            t: F.size(F.array_except(F.array(*[F.lit(k) for k in MESSAGE_FORMATS[t][0]]), F.col("_keys")))
+            t: F.size(F.array_except(F.array(*[F.lit(k) for k in required(t)]), F.json_object_keys("value")))
             for t in topics
         },
     )
     reason = (
-        F.when(F.col("_keys").isNull(), F.lit(MALFORMED))
+        F.when(json.isNull() | json.getField(_UNPARSED).isNotNull(), F.lit(MALFORMED))
+        .when(all_filled, F.lit(None).cast("string"))
         .when(missing > 0, F.lit(MISSING_KEY))
         .otherwise(F.lit(None).cast("string"))
     )
@@ -117,14 +139,21 @@ def parse_messages(
         for t in topics:
             keys, names = MESSAGE_FORMATS[t]
             if field in names:
-                key = keys[names.index(field)]
-                per_topic[t] = F.coalesce(F.col("_json").getField(key), F.lit(""))
+                per_topic[t] = F.coalesce(json.getField(keys[names.index(field)]), F.lit(""))
             else:
                 per_topic[t] = F.lit("")
         fields.append(_by_topic(topics, per_topic).alias(field))
     return parsed.select(*MESSAGE_KEY, *carry, "value", *fields, reason.alias("reject_reason"))
 
 
+def drop_copies(df: DataFrame) -> DataFrame:
+    """One row per record. Redelivered copies are identical rows, so dropping
+    duplicate rows keeps exactly one row per record; grouping by every column
+    runs as a hash aggregation that combines copies map-side before the
+    shuffle."""
+    return df.distinct()
+
+
 def ingest_messages(
     messages: DataFrame,
     topics: Sequence[str] = (PAYMENTS_TOPIC,),
@@ -144,8 +173,8 @@ def ingest_messages(
         *MESSAGE_KEY, *carry, "value", F.col("reject_reason").alias("reason")
     )
     if dedup:
-        accepted = accepted.dropDuplicates(list(MESSAGE_KEY))
-        rejects = rejects.dropDuplicates(list(MESSAGE_KEY))
+        accepted = drop_copies(accepted)
+        rejects = drop_copies(rejects)
     return Ingested(accepted, rejects)
 
 

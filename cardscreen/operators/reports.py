@@ -49,10 +49,9 @@ def rule_set_diff(txns: DataFrame, as_of: _dt.date | str | None = None, keep: Se
 
 def reject_reasons(rejects: DataFrame) -> DataFrame:
     """Distinct rejected records counted per topic and reason."""
-    key = list(MESSAGE_KEY)
     return (
-        rejects.select(*key, "reason")
-        .dropDuplicates(key)
+        rejects.select(*MESSAGE_KEY, "reason")
+        .distinct()
         .groupBy("topic", "reason")
         .agg(F.count(F.lit(1)).alias("n"))
     )

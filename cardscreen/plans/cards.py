@@ -137,7 +137,7 @@ def _enriched(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> D
     shuffles.
     """
     txns = I.ingest_json(read_table(spark, data_dir, "messages"), dedup=False).accepted
-    narrow = txns.select(*KEY, *columns).dropDuplicates(KEY)
+    narrow = I.drop_copies(txns.select(*KEY, *columns))
     return PR.enrich_transactions(narrow, card_profiles(spark, data_dir))
 
 
@@ -155,7 +155,7 @@ def score_extended(spark: SparkSession, data_dir: str, as_of: _dt.date | str | N
     so the shuffles carry the key, the card number and two small columns.
     """
     txns = I.ingest_json(read_table(spark, data_dir, "messages"), dedup=False).accepted
-    pre = S.gate_and_base(txns, as_of).select(*KEY, "card", "fail_reason", "base_score").dropDuplicates(KEY)
+    pre = I.drop_copies(S.gate_and_base(txns, as_of).select(*KEY, "card", "fail_reason", "base_score"))
     enriched = PR.enrich_transactions(pre, card_profiles(spark, data_dir))
     return S.extended_from_base(enriched).select(*KEY, "card_id", "card_known", "score", "is_valid", "fail_reason")
 

@@ -21,7 +21,7 @@ SHIPPING = ["shipping_address", "shipping_address2", "shipping_city", "shipping_
 
 def _checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkout submissions, one row per checkout_id (stored copies dropped)."""
-    return read_table(spark, data_dir, "checkouts").dropDuplicates(["checkout_id"])
+    return I.drop_copies(read_table(spark, data_dir, "checkouts"))
 
 
 def normalize_checkout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,7 +94,7 @@ def project_match_flag(
     if column not in TRANSACTION_FIELDS:
         raise ValueError(f"{column!r} is not a transaction column")
     txns = I.ingest_json(read_table(spark, data_dir, "messages"), dedup=False).accepted
-    return X.project_match_flag(txns, column, literal, keep=KEY).dropDuplicates(KEY)
+    return I.drop_copies(X.project_match_flag(txns, column, literal, keep=KEY))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

@@ -67,7 +67,7 @@ def _scored(
     the same rows while the shuffle carries six columns instead of the message.
     """
     txns = I.ingest_messages(_messages(spark, data_dir), topics, dedup=False, carry=carry).accepted
-    return S.score_transactions(txns, as_of, rules).select(*KEY, *carry, *VERDICT).dropDuplicates(KEY)
+    return I.drop_copies(S.score_transactions(txns, as_of, rules).select(*KEY, *carry, *VERDICT))
 
 
 def score_transactions(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
@@ -89,7 +89,7 @@ def score_legacy_messages(spark: SparkSession, data_dir: str, as_of: _dt.date |
 
 def _audit(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
     txns = I.ingest_json(_messages(spark, data_dir), dedup=False).accepted
-    return txns.select(*KEY, *columns).dropDuplicates(KEY)
+    return I.drop_copies(txns.select(*KEY, *columns))
 
 
 def audit_card_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,19 +160,19 @@ def audit_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def basic_gate(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
     """The seven-check gate and the first failed check, under both rule sets."""
     txns = I.ingest_json(_messages(spark, data_dir), dedup=False).accepted
-    return S.basic_gate(txns, as_of, keep=KEY).dropDuplicates(KEY)
+    return I.drop_copies(S.basic_gate(txns, as_of, keep=KEY))
 
 
 def identity_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, phone and email points of each transaction."""
     txns = I.ingest_json(_messages(spark, data_dir), dedup=False).accepted
-    return S.identity_points(txns, keep=KEY).dropDuplicates(KEY)
+    return I.drop_copies(S.identity_points(txns, keep=KEY))
 
 
 def country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping-country penalty of each transaction."""
     txns = I.ingest_json(_messages(spark, data_dir), dedup=False).accepted
-    return S.country_mismatch(txns, keep=KEY).dropDuplicates(KEY)
+    return I.drop_copies(S.country_mismatch(txns, keep=KEY))
 
 
 def fail_reason_summary(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
@@ -187,7 +187,7 @@ def rule_set_diff(spark: SparkSession, data_dir: str, as_of: _dt.date | str | No
     message.
     """
     txns = I.ingest_json(_messages(spark, data_dir), dedup=False).accepted
-    return R.rule_set_diff(txns, as_of, keep=KEY).dropDuplicates(KEY)
+    return I.drop_copies(R.rule_set_diff(txns, as_of, keep=KEY))
 
 
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,19 +200,19 @@ def card_attempt_summary(spark: SparkSession, data_dir: str, as_of: _dt.date | s
     """Per card number: attempts, passes, distinct CVVs and expiries tried."""
     txns = I.ingest_json(_messages(spark, data_dir), dedup=False, carry=("msg_ts",)).accepted
     scored = S.score_transactions(txns, as_of).select(*KEY, "msg_ts", "card", "cvv", "expiration", "is_valid")
-    return R.card_attempt_summary(scored.dropDuplicates(KEY))
+    return R.card_attempt_summary(I.drop_copies(scored))
 
 
 def approx_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct card numbers per UTC day (HyperLogLog++)."""
     txns = I.ingest_json(_messages(spark, data_dir), dedup=False, carry=("msg_ts",)).accepted
-    return R.approx_distinct_cards(txns.select(*KEY, "msg_ts", "card").dropDuplicates(KEY))
+    return R.approx_distinct_cards(I.drop_copies(txns.select(*KEY, "msg_ts", "card")))
 
 
 def approx_top_cards(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Card numbers making up at least ``share`` of all payment messages."""
     txns = I.ingest_json(_messages(spark, data_dir), dedup=False).accepted
-    return R.top_cards(txns.select(*KEY, "card").dropDuplicates(KEY), share)
+    return R.top_cards(I.drop_copies(txns.select(*KEY, "card")), share)
 
 
 def transactions_view_sql(spark: SparkSession, data_dir: str, query: str = "SELECT * FROM transactions") -> DataFrame:

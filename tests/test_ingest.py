@@ -86,3 +86,17 @@ def test_delimited_lines(spark):
     assert accepted[3].shipping_zip == BASE["shipping_zip"]
     assert accepted[6].billing_address == "1 A St NE" and accepted[6].phone == ""
     assert {(r.line_no, r.reason) for r in out.rejects.collect()} == {(7, "field_count"), (8, "field_count")}
+
+
+def test_lenient_json_is_rejected_as_malformed(spark):
+    good = wire(BASE)
+    values = [
+        good.replace('"Jo Doe"', '"Jo\nDoe"', 1),  # raw line break inside a string
+        good.replace('"123"', "NaN", 1),
+        good.replace('"', "'"),
+        good.replace('"123"', "0123", 1),
+        good.replace('"123"', "123", 1),
+    ]
+    out = I.ingest_json(message_frame(spark, values))
+    assert {r.msg_offset: r.reason for r in out.rejects.collect()} == {0: "malformed", 1: "malformed", 2: "malformed", 3: "malformed"}
+    assert [r.cvv for r in out.accepted.collect()] == ["123"]
