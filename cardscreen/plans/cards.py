@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardscreen.operators import cleaning as CL
 from cardscreen.operators import explore as X
+from cardscreen.operators import generate as GEN
 from cardscreen.operators import ingest as I
 from cardscreen.operators import profiles as PR
 from cardscreen.operators import reports as R
@@ -171,3 +172,10 @@ def match_known_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def unknown_card_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose card number matches no card on file."""
     return _enriched(spark, data_dir, ("card",)).where(~F.col("card_known")).select(*KEY, "card")
+
+
+def generate_transactions(
+    spark: SparkSession, data_dir: str, per_card: int = 2, valid_share: float = 0.5, seed: int = 42
+) -> DataFrame:
+    """Seeded load-test transactions made from every card on file."""
+    return GEN.generate_transactions(card_profiles(spark, data_dir), per_card, valid_share, seed)

@@ -104,3 +104,20 @@ def test_top_cards_law(spark):
     df = spark.createDataFrame([(c,) for c in cards], "card STRING")
     got = {r.card: r.est_count for r in R.top_cards(df, share=0.05).collect()}
     assert got == {"1111": 30.0, "2222": 6.0}
+
+
+def test_generated_transactions_are_seeded_and_broken_rows_fail(spark, small_dir):
+    from cardscreen.operators import ingest as I
+    from cardscreen.operators import scoring as S
+    from cardscreen.plans import cards
+
+    made = cards.generate_transactions(spark, small_dir, per_card=3, valid_share=0.6, seed=5)
+    again = cards.generate_transactions(spark, small_dir, per_card=3, valid_share=0.6, seed=5)
+    assert made.count() == 3 * cards.card_profiles(spark, small_dir).count()
+    assert sorted(map(tuple, made.collect())) == sorted(map(tuple, again.collect()))
+    assert made.select("txn_id").distinct().count() == made.count()
+    # a row differing from its card's first row in a gate field was broken
+    scored = S.score_transactions(made.withColumn("topic", F.lit("payments")), "2026-01-01")
+    by_card = scored.groupBy("card_id").agg(F.countDistinct("score").alias("k"))
+    assert by_card.where("k > 2").count() == 0
+    assert I.drop_copies(made).count() == made.count()
