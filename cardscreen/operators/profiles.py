@@ -9,9 +9,10 @@ card with a huge history costs one partial row per task.
 ``enrich_transactions`` matches transactions to profiles by normalized card
 number with a left join; the profile side is first reduced to one row per card
 number. Spark's adaptive execution broadcasts that side only when its measured
-size is under the broadcast threshold, and otherwise splits skewed partitions
-(one card number in a card-testing burst, or the many transactions with an
-empty card) across several tasks.
+size is under the broadcast threshold, and otherwise splits a skewed partition
+(one card number in a card-testing burst) across several tasks. Transactions
+with an empty card, which can match nothing, are spread over many partitions
+by a salt instead of meeting in one.
 """
 
 from __future__ import annotations
@@ -113,13 +114,35 @@ def profiles_by_card_number(profiles: DataFrame) -> DataFrame:
     )
 
 
+# Rows whose join key is NULL can never match, but a sort-merge outer join
+# would still send all of them to one partition. They are spread over this many
+# salt values instead (the other side only holds salt 0, so nothing matches).
+NULL_KEY_SPREAD = 1024
+
+
+def spread_null_key(df: DataFrame, key: Column) -> Column:
+    """Join salt: 0 for rows with a key, 1..NULL_KEY_SPREAD by row hash for
+    rows without one. Only rows without a key compute the hash."""
+    return F.when(key.isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEY_SPREAD)) + 1).otherwise(F.lit(0))
+
+
 def join_profiles(txns: DataFrame, by_card: DataFrame) -> DataFrame:
     """Left-join transactions to a per-card-number profile lookup (the output
     of :func:`profiles_by_card_number`) by card number with white space and
     '-' removed; unknown cards are kept with ``card_known`` false, NULL
-    card_id and credit, and zero counts. Works on a stream too."""
-    joined = txns.withColumn("_txn_card", card_key("card")).join(
-        by_card, F.col("_txn_card") == F.col("_profile_card"), "left"
+    card_id and credit, and zero counts. Works on a stream too.
+
+    Transactions with an empty card are spread over many partitions by a
+    salt; a card number shared by a large share of transactions is split by
+    adaptive execution's skew-join handling.
+    """
+    key = card_key("card")
+    probe = txns.withColumns({"_txn_card": F.coalesce(key, F.lit("")), "_txn_spread": spread_null_key(txns, key)})
+    lookup = by_card.withColumn("_profile_spread", F.lit(0))
+    joined = probe.join(
+        lookup,
+        (F.col("_txn_card") == F.col("_profile_card")) & (F.col("_txn_spread") == F.col("_profile_spread")),
+        "left",
     )
     return joined.select(
         *txns.columns,
@@ -175,17 +198,19 @@ def match_known_addresses(enriched: DataFrame, addresses: DataFrame) -> DataFram
             "_ship_zip": F.lower(F.trim(F.coalesce(zip_code, F.lit("")))),
         }
     )
-    on_file = known_addresses(addresses)
+    on_file = known_addresses(addresses).withColumn("_addr_spread", F.lit(0))
+    probe = probe.withColumn("_ship_spread", spread_null_key(enriched, F.col("card_id")))
     joined = probe.join(
         on_file,
         (F.col("card_id") == F.col("_addr_card_id"))
+        & (F.col("_ship_spread") == F.col("_addr_spread"))
         & (F.col("_ship_street") == F.col("_addr_street"))
         & (F.col("_ship_zip") == F.col("_addr_zip")),
         "left",
     )
     return joined.withColumn(
         "ship_address_known", F.col("card_known") & F.col("_addr_card_id").isNotNull()
-    ).drop("_ship_street", "_ship_zip", "_addr_card_id", "_addr_street", "_addr_zip")
+    ).drop("_ship_street", "_ship_zip", "_ship_spread", "_addr_card_id", "_addr_street", "_addr_zip", "_addr_spread")
 
 
 def join_card_records(lookups: Lookups) -> DataFrame:

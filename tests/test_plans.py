@@ -40,3 +40,30 @@ def test_count_card_records_does_not_build_the_join(spark, small_dir):
     n = cards.count_card_records(spark, small_dir).first().n
     assert n == cards.join_card_records(spark, small_dir).count()
     assert os.path.isdir(small_dir)
+
+
+def test_profile_join_spreads_empty_cards_and_keeps_rows(spark):
+    from cardscreen.operators import profiles as PR
+    from tests.helpers import txn, txn_frame
+
+    # made-up skew: half the rows have no card, a third share one hot card
+    rows = [txn(card="") for _ in range(300)] + [txn(card="5555 5555 5555 4444") for _ in range(200)]
+    rows += [txn(card=f"4000{i:012d}") for i in range(100)]
+    txns = txn_frame(spark, rows)
+    by_card = spark.createDataFrame(
+        [("5555555555554444", 7, 700, 0, 0, 1), ("4000000000000001", 8, None, 1, 0, 0)],
+        "_profile_card STRING, card_id BIGINT, credit INT, fraud_count BIGINT, criminal_count BIGINT, chargeback_count BIGINT",
+    )
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = PR.join_profiles(txns, by_card)
+        plan = _plan(joined)
+        result = joined.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan and "_txn_spread" in plan
+    assert len(result) == len(rows)
+    known = [r for r in result if r.card_known]
+    assert len(known) == 201 and {r.card_id for r in known} == {7, 8}
+    assert all(r.fraud_count == 0 and r.credit is None for r in result if not r.card_known)
