@@ -91,6 +91,11 @@ def form_check(c: Column | str, pattern: str) -> Column:
     return (nz(c) == "") | full_match(c, pattern)
 
 
+def form_ok() -> Column:
+    """All three form checks pass on the raw fields."""
+    return form_check("phone", FORM_PHONE) & form_check("email", FORM_EMAIL) & form_check("expiration", FORM_EXPIRY)
+
+
 def audit_form_formats(checkouts: DataFrame) -> DataFrame:
     """Raw phone, email and expiry against the form's input patterns."""
     phone = form_check("phone", FORM_PHONE)

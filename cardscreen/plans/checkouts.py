@@ -42,8 +42,7 @@ def audit_form_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 def checkout_messages(checkouts: DataFrame) -> DataFrame:
     """What the web endpoint publishes: submissions passing the form checks,
     cleaned, with shipping defaulted, as JSON payment messages."""
-    audited = checkouts.join(CL.audit_form_formats(checkouts).select("checkout_id", "form_ok"), "checkout_id")
-    sent = audited.where(F.col("form_ok")).drop("form_ok")
+    sent = checkouts.where(CL.form_ok())
     return E.publish_json(CL.default_shipping(CL.normalize_checkout(sent)), keep=["checkout_id"])
 
 
