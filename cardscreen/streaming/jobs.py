@@ -234,24 +234,37 @@ def outcomes(records: DataFrame, as_of: _dt.date) -> DataFrame:
     return scored.select(*KEY, "msg_ts", outcome.alias("outcome"))
 
 
-def _overwrite_each_batch(path: str) -> Callable[[DataFrame, int], None]:
+def _append_changed_rows(path: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch body for update-mode aggregates: the rows a batch changed
+    go to their own batch folder (a replayed batch overwrites it)."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        _write_batch(batch, path, batch_id)
 
     return write
 
 
+def latest_rows(spark: SparkSession, folder: str, key: Sequence[str]) -> DataFrame:
+    """Current totals from update-mode batch folders: for each key, the row
+    written by the latest batch."""
+    batches = spark.read.parquet(folder)
+    values = [c for c in batches.columns if c not in (*key, "batch_id")]
+    latest = batches.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
 def start_validity_counts(
     stream: DataFrame, output: str, as_of: _dt.date | str | None = None, trigger: str | None = "2 seconds"
 ) -> StreamingQuery:
     """Running totals of valid, invalid and rejected records (state: one row
-    per outcome). Each batch rewrites the complete totals to ``output/counts``."""
+    per outcome). Each batch writes the totals it changed to
+    ``output/counts/batch_id=N``; :func:`latest_rows` reads the current ones."""
     day = resolve_as_of(as_of)
     records = distinct_records(subscribe(stream, [PAYMENTS_TOPIC]))
     totals = outcomes(records, day).groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
     writer = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_batch(f"{output}/counts"))
+        totals.writeStream.outputMode("update")
+        .foreachBatch(_append_changed_rows(f"{output}/counts"))
         .option("checkpointLocation", f"{output}/_checkpoint")
     )
     return _with_trigger(writer, trigger).start()
@@ -263,7 +276,7 @@ def stream_validity_counts(
     """Totals of valid, invalid and rejected payment records."""
     out = run_dir or work_dir(spark, "stream_validity_counts")
     _run(start_validity_counts(table_messages(spark, data_dir), out, as_of, None))
-    return spark.read.parquet(f"{out}/counts")
+    return latest_rows(spark, f"{out}/counts", ["outcome"])
 
 
 def start_windowed_counts(
@@ -290,8 +303,8 @@ def start_windowed_counts(
         )
     )
     writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_batch(f"{output}/counts"))
+        counts.writeStream.outputMode("update")
+        .foreachBatch(_append_changed_rows(f"{output}/counts"))
         .option("checkpointLocation", f"{output}/_checkpoint")
     )
     return _with_trigger(writer, trigger).start()
@@ -303,7 +316,7 @@ def windowed_verdict_counts(
     """Hourly valid, invalid and rejected counts of the whole messages table."""
     out = run_dir or work_dir(spark, "windowed_verdict_counts")
     _run(start_windowed_counts(table_messages(spark, data_dir), out, as_of, None))
-    return spark.read.parquet(f"{out}/counts")
+    return latest_rows(spark, f"{out}/counts", ["window_start"])
 
 
 # ---- source, per-batch counts and word counts --------------------------------------

@@ -74,7 +74,7 @@ def test_running_counts_survive_restart(spark, message_rows, scratch):
     J._run(J.start_validity_counts(file_messages(spark, src), out, AS_OF, trigger=None))
     _write_part(message_rows.iloc[n // 2 :]._append(message_rows.iloc[:20]), src, "m2.parquet")
     J._run(J.start_validity_counts(file_messages(spark, src), out, AS_OF, trigger=None))
-    got = {r.outcome: r.n for r in spark.read.parquet(f"{out}/counts").collect()}
+    got = {r.outcome: r.n for r in J.latest_rows(spark, f"{out}/counts", ["outcome"]).collect()}
     payments = spark.read.parquet(src).where("topic = 'payments'").select(*J.KEY).distinct().count()
     assert sum(got.values()) == payments
     parsed = I.ingest_json(spark.read.parquet(src))
@@ -93,7 +93,7 @@ def test_windowed_counts_keep_late_records(spark, message_rows, scratch):
     J._run(J.start_windowed_counts(file_messages(spark, src), out, AS_OF, trigger=None))
     _write_part(early, src, "m2.parquet")
     J._run(J.start_windowed_counts(file_messages(spark, src), out, AS_OF, trigger=None))
-    counts = spark.read.parquet(f"{out}/counts")
+    counts = J.latest_rows(spark, f"{out}/counts", ["window_start"])
     total = counts.select(F.sum(F.col("n_valid") + F.col("n_invalid") + F.col("n_rejected"))).first()[0]
     payments = spark.read.parquet(src).where("topic = 'payments'").select(*J.KEY).distinct().count()
     assert total == payments
