@@ -383,11 +383,12 @@ def word_counts(records: DataFrame) -> DataFrame:
 
 
 def start_batch_word_count(
-    stream: DataFrame, output: str, topics: str | Sequence[str], trigger: str | None = "2 seconds"
+    stream: DataFrame, output: str, topics: str | Sequence[str] | None = None, trigger: str | None = "2 seconds"
 ) -> StreamingQuery:
-    """Count tokens per micro-batch of distinct records; each batch's counts go
-    to ``output/counts/batch_id=N``."""
-    records = distinct_records(subscribe(stream, topics))
+    """Count tokens per micro-batch of distinct records (of ``topics``, or of
+    every topic when None); each batch's counts go to
+    ``output/counts/batch_id=N``."""
+    records = distinct_records(stream if topics is None else subscribe(stream, topics))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(word_counts(batch), f"{output}/counts", batch_id)
@@ -399,10 +400,11 @@ def start_batch_word_count(
 def batch_word_count(
     spark: SparkSession,
     data_dir: str,
-    topics: str = "payments, payments_v1",
+    topics: str | None = None,
     run_dir: str | None = None,
 ) -> DataFrame:
-    """Per-batch token counts of all message values, summed over batches."""
+    """Per-batch token counts of message values (every topic by default),
+    summed over batches."""
     out = run_dir or work_dir(spark, "batch_word_count")
     _run(start_batch_word_count(table_messages(spark, data_dir), out, topics, None))
     per_batch = _read_batches(spark, f"{out}/counts")
