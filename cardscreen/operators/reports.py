@@ -111,3 +111,42 @@ def top_cards(txns: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("card").isNotNull() & (F.col("n") >= F.lit(share * total))).select(
         "card", F.col("n").cast("double").alias("est_count")
     )
+
+
+def bucket_start(ts: str, hours: int) -> F.Column:
+    """Start of the ``hours``-long UTC bucket holding a timestamp (buckets are
+    aligned to the epoch, so 24 hours gives UTC days), whatever the session
+    time zone."""
+    width = hours * 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / width).cast("long") * width)
+
+
+def card_testing_bursts(scored: DataFrame, min_attempts: int = 5, window_hours: int = 24) -> DataFrame:
+    """Card numbers tried at least ``min_attempts`` times within one window.
+
+    Per normalized card number and UTC window of ``msg_ts`` (a day by
+    default): attempts, failed attempts (not valid), and distinct CVV and
+    expiry texts tried. Counts are combined map-side, so one card holding a
+    large share of all rows sends a few partial rows per task.
+    """
+    return (
+        scored.withColumn("_card", card_key("card"))
+        .where(F.col("_card").isNotNull())
+        .groupBy(bucket_start("msg_ts", window_hours).alias("window_start"), F.col("_card").alias("card"))
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.count_if(~F.col("is_valid")).alias("failed_attempts"),
+            F.count_distinct(F.coalesce("cvv", F.lit(""))).alias("distinct_cvvs"),
+            F.count_distinct(F.coalesce("expiration", F.lit(""))).alias("distinct_expirations"),
+        )
+        .where(F.col("attempts") >= min_attempts)
+        .select(
+            "window_start",
+            (F.col("window_start") + F.make_dt_interval(hours=F.lit(window_hours))).alias("window_end"),
+            "card",
+            "attempts",
+            "failed_attempts",
+            "distinct_cvvs",
+            "distinct_expirations",
+        )
+    )

@@ -539,3 +539,14 @@ SELECT word, count(*) AS count FROM (
     SELECT DISTINCT topic, kafka_partition, msg_offset, value FROM messages)
   WHERE value IS NOT NULL AND NOT regexp_full_match(value, ' +'))
 GROUP BY word"""
+
+CARD_TESTING_BURSTS = f"""
+WITH s AS (
+  SELECT t.msg_ts, {_CARD_KEY} AS card, t.cvv, t.expiration, v.is_valid
+  FROM ({INGEST_JSON_ROWS}) t JOIN ({SCORE_TRANSACTIONS}) v USING (topic, kafka_partition, msg_offset)
+)
+SELECT cast(timezone('UTC', msg_ts) AS DATE)::TIMESTAMP AS window_start,
+  cast(timezone('UTC', msg_ts) AS DATE)::TIMESTAMP + INTERVAL 1 DAY AS window_end,
+  card, count(*) AS attempts, count(*) FILTER (WHERE NOT is_valid) AS failed_attempts,
+  count(DISTINCT cvv) AS distinct_cvvs, count(DISTINCT expiration) AS distinct_expirations
+FROM s WHERE card IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) >= 5"""

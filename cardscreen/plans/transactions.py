@@ -225,3 +225,17 @@ def sql_over_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """``SELECT * FROM transactions`` over the registered view."""
     return transactions_view_sql(spark, data_dir)
 
+
+
+def card_testing_bursts(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: _dt.date | str | None = None,
+    min_attempts: int = 5,
+    window_hours: int = 24,
+) -> DataFrame:
+    """Card numbers tried at least ``min_attempts`` times in one UTC window
+    (a day by default)."""
+    txns = I.ingest_json(_messages(spark, data_dir), dedup=False, carry=("msg_ts",)).accepted
+    scored = S.score_transactions(txns, as_of).select(*KEY, "msg_ts", "card", "cvv", "expiration", "is_valid")
+    return R.card_testing_bursts(I.drop_copies(scored), min_attempts, window_hours)
