@@ -12,7 +12,7 @@ number. Spark's adaptive execution broadcasts that side only when its measured
 size is under the broadcast threshold, and otherwise splits a skewed partition
 (one card number in a card-testing burst) across several tasks. Transactions
 with an empty card, which can match nothing, are spread over many partitions
-by a salt instead of meeting in one.
+by a salted key instead of meeting in one.
 """
 
 from __future__ import annotations
@@ -115,15 +115,22 @@ def profiles_by_card_number(profiles: DataFrame) -> DataFrame:
 
 
 # Rows whose join key is NULL can never match, but a sort-merge outer join
-# would still send all of them to one partition. They are spread over this many
-# salt values instead (the other side only holds salt 0, so nothing matches).
+# would still send all of them to one partition. They get one of this many
+# salted keys instead, in a namespace that no real key can reach.
 NULL_KEY_SPREAD = 1024
 
 
-def spread_null_key(df: DataFrame, key: Column) -> Column:
-    """Join salt: 0 for rows with a key, 1..NULL_KEY_SPREAD by row hash for
-    rows without one. Only rows without a key compute the hash."""
-    return F.when(key.isNull(), F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEY_SPREAD)) + 1).otherwise(F.lit(0))
+def join_key(df: DataFrame, key: Column) -> Column:
+    """String join key for a left join whose unmatched NULL keys must not
+    meet in one partition: ``#`` + the key, or ``~`` + a row-hash salt when
+    the key is NULL. Only rows without a key compute the hash."""
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEY_SPREAD)).cast("string")
+    return F.when(key.isNull(), F.concat(F.lit("~"), salt)).otherwise(F.concat(F.lit("#"), key.cast("string")))
+
+
+def lookup_key(key: Column) -> Column:
+    """The lookup side of :func:`join_key`."""
+    return F.concat(F.lit("#"), key.cast("string"))
 
 
 def join_profiles(txns: DataFrame, by_card: DataFrame) -> DataFrame:
@@ -133,17 +140,12 @@ def join_profiles(txns: DataFrame, by_card: DataFrame) -> DataFrame:
     card_id and credit, and zero counts. Works on a stream too.
 
     Transactions with an empty card are spread over many partitions by a
-    salt; a card number shared by a large share of transactions is split by
-    adaptive execution's skew-join handling.
+    salted key; a card number shared by a large share of transactions is
+    split by adaptive execution's skew-join handling.
     """
-    key = card_key("card")
-    probe = txns.withColumns({"_txn_card": F.coalesce(key, F.lit("")), "_txn_spread": spread_null_key(txns, key)})
-    lookup = by_card.withColumn("_profile_spread", F.lit(0))
-    joined = probe.join(
-        lookup,
-        (F.col("_txn_card") == F.col("_profile_card")) & (F.col("_txn_spread") == F.col("_profile_spread")),
-        "left",
-    )
+    probe = txns.withColumn("_txn_key", join_key(txns, card_key("card")))
+    lookup = by_card.withColumn("_lookup_key", lookup_key(F.col("_profile_card")))
+    joined = probe.join(lookup, F.col("_txn_key") == F.col("_lookup_key"), "left")
     return joined.select(
         *txns.columns,
         F.col("_profile_card").isNotNull().alias("card_known"),
@@ -198,19 +200,18 @@ def match_known_addresses(enriched: DataFrame, addresses: DataFrame) -> DataFram
             "_ship_zip": F.lower(F.trim(F.coalesce(zip_code, F.lit("")))),
         }
     )
-    on_file = known_addresses(addresses).withColumn("_addr_spread", F.lit(0))
-    probe = probe.withColumn("_ship_spread", spread_null_key(enriched, F.col("card_id")))
+    on_file = known_addresses(addresses).withColumn("_addr_key", lookup_key(F.col("_addr_card_id")))
+    probe = probe.withColumn("_ship_key", join_key(enriched, F.col("card_id")))
     joined = probe.join(
         on_file,
-        (F.col("card_id") == F.col("_addr_card_id"))
-        & (F.col("_ship_spread") == F.col("_addr_spread"))
+        (F.col("_ship_key") == F.col("_addr_key"))
         & (F.col("_ship_street") == F.col("_addr_street"))
         & (F.col("_ship_zip") == F.col("_addr_zip")),
         "left",
     )
     return joined.withColumn(
         "ship_address_known", F.col("card_known") & F.col("_addr_card_id").isNotNull()
-    ).drop("_ship_street", "_ship_zip", "_ship_spread", "_addr_card_id", "_addr_street", "_addr_zip", "_addr_spread")
+    ).drop("_ship_street", "_ship_zip", "_ship_key", "_addr_card_id", "_addr_street", "_addr_zip", "_addr_key")
 
 
 def join_card_records(lookups: Lookups) -> DataFrame:

@@ -62,8 +62,43 @@ def test_profile_join_spreads_empty_cards_and_keeps_rows(spark):
         result = joined.collect()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert "SortMergeJoin" in plan and "_txn_spread" in plan
+    join_line = next(line for line in plan.split("\n") if "SortMergeJoin" in line)
+    assert "_txn_key" in join_line.split("LeftOuter")[0]
     assert len(result) == len(rows)
     known = [r for r in result if r.card_known]
     assert len(known) == 201 and {r.card_id for r in known} == {7, 8}
     assert all(r.fraud_count == 0 and r.credit is None for r in result if not r.card_known)
+
+
+def test_hot_card_number_is_split_across_tasks(spark):
+    from cardscreen.operators import profiles as PR
+    from tests.helpers import txn, txn_frame
+
+    # made-up skew: one card number holds a third of all transactions
+    rows = [txn(card="5555555555554444") for _ in range(3000)] + [txn(card=f"4000{i:012d}") for i in range(6000)]
+    txns = txn_frame(spark, rows).repartition(8)
+    by_card = spark.createDataFrame(
+        [(f"4000{i:012d}", i, 700, 0, 0, 0) for i in range(6000)] + [("5555555555554444", 99999, 600, 0, 0, 0)],
+        "_profile_card STRING, card_id BIGINT, credit INT, fraud_count BIGINT, criminal_count BIGINT, chargeback_count BIGINT",
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    old = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = PR.join_profiles(txns, by_card)
+        assert joined.where("card_known").count() == 9000
+        rows_out = joined.collect()
+        plan = _plan(joined)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert len(rows_out) == 9000
+    assert "SortMergeJoin(skew=true)" in plan
