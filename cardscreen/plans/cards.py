@@ -17,6 +17,7 @@ from cardscreen.operators import reports as R
 from cardscreen.operators import scoring as S
 from cardscreen.schemas import MESSAGE_KEY
 from cardscreen.session import work_dir
+from cardscreen.sinks.folders import write_version
 from cardscreen.sources import lookups as L
 from cardscreen.sources.tables import read_table
 
@@ -86,13 +87,14 @@ def card_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def materialize_card_profiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the profile table and return it read back.
 
-    ``output`` defaults to a fresh folder under the shared checkpoint folder.
-    An existing table at ``output`` is replaced whole (the write commits only
-    when every task has succeeded), so a rerun on the same input gives the
-    same table.
+    ``output`` (default: a fresh folder under the shared checkpoint folder) is
+    the table's root. Each run writes a whole new version beside the earlier
+    ones and readers take the newest (``read_latest_version``), so a version
+    replaces the earlier table whole, a failed run leaves the old one in use,
+    and nothing is deleted. A rerun on the same input gives the same table.
     """
-    path = output or work_dir(spark, "card_profiles")
-    card_profiles(spark, data_dir).write.mode("overwrite").parquet(path)
+    root = output or work_dir(spark, "card_profiles")
+    path = write_version(card_profiles(spark, data_dir), root)
     return spark.read.parquet(path)
 
 

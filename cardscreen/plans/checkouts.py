@@ -61,8 +61,9 @@ def score_checkouts(
     what the topic holds, ingest it as the stream scorer does and score it.
 
     ``topic_dir`` is the folder standing in for the payments topic (default:
-    a fresh folder under the shared checkpoint folder). The checkout id rides
-    along as the message's offset.
+    a fresh folder under the shared checkpoint folder); messages are appended
+    to it, and everything it holds is scored. The checkout id rides along as
+    the message's offset.
     """
     path = topic_dir or work_dir(spark, "checkout_topic")
     messages = publish_checkouts(spark, data_dir).select(
@@ -71,7 +72,7 @@ def score_checkouts(
         F.col("checkout_id").alias("msg_offset"),
         "value",
     )
-    messages.write.mode("overwrite").parquet(path)
+    messages.write.mode("append").parquet(path)
     delivered = spark.read.parquet(path)
     txns = I.ingest_json(delivered, dedup=False).accepted
     return S.score_transactions(txns, as_of).select(

@@ -11,6 +11,7 @@ from cardscreen.operators import ingest as I
 from cardscreen.operators import scoring as S
 from cardscreen.session import work_dir
 from cardscreen.sinks.encoders import csv_field
+from cardscreen.sinks.folders import write_version
 from cardscreen.sources import text as TX
 from cardscreen.sources.tables import read_table
 
@@ -50,13 +51,13 @@ def score_replay_file(
     """Score replay-file transactions; quarantine bad lines; write both.
 
     Scored rows go to ``<output>/scored`` as CSV (file, line, score, verdict,
-    failed check) and rejected lines to ``<output>/rejects`` as Parquet.
-    Returns the scored CSV read back.
+    failed check) and rejected lines to ``<output>/rejects`` as Parquet, each
+    as a new version beside earlier runs. Returns the scored CSV read back.
     """
     out = output or work_dir(spark, "replay_scores")
     parsed = I.ingest_delimited(_lines(spark, data_dir))
     scored = S.score_transactions(parsed.accepted, as_of).select(*LINE_KEY, "score", "is_valid", "fail_reason")
-    scored.select(
+    lines = scored.select(
         F.concat_ws(
             ",",
             csv_field("file_name"),
@@ -65,15 +66,15 @@ def score_replay_file(
             F.col("is_valid").cast("string"),
             F.coalesce(F.col("fail_reason"), F.lit("")),
         ).alias("value")
-    ).write.mode("overwrite").text(f"{out}/scored")
-    parsed.rejects.write.mode("overwrite").parquet(f"{out}/rejects")
-    back = (
+    )
+    scored_path = write_version(lines, f"{out}/scored", fmt="text")
+    write_version(parsed.rejects, f"{out}/rejects")
+    return (
         spark.read.schema("file_name STRING, line_no BIGINT, score INT, is_valid BOOLEAN, fail_reason STRING")
         .option("quote", '"')
         .option("escape", '"')
-        .csv(f"{out}/scored")
+        .csv(scored_path)
     )
-    return back
 
 
 def scan_csv_infer(spark: SparkSession, data_dir: str, delimiter: str = ",") -> DataFrame:

@@ -36,7 +36,7 @@ def write_files(lines: DataFrame, folder: str) -> None:
         lines.repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "value")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("file_name")
         .text(folder)
     )

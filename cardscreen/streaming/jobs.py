@@ -4,9 +4,9 @@ Every job reads payment messages as a stream, drops redelivered records by
 their coordinates (the de-duplication state holds only the key columns and is
 kept in the checkpoint, so a restart neither repeats nor loses records), and
 writes through a checkpointed sink. Jobs with two outputs (verdicts and
-quarantined rejects) use ``foreachBatch`` and write each micro-batch into a
-folder named after its batch id with overwrite, so a replayed batch replaces
-its own output instead of adding rows.
+quarantined rejects) use ``foreachBatch`` and write each micro-batch attempt
+into its own folder under the batch id; readers keep one attempt per batch, so
+a replayed batch adds no rows and nothing is ever deleted.
 
 Each ``start_*`` function starts a query and returns it (``trigger`` None
 means process what is available and stop; a string such as ``"2 seconds"`` is
@@ -38,6 +38,7 @@ from cardscreen.schemas import MESSAGE_KEY, PAYMENTS_TOPIC, TRANSACTION_FIELDS
 from cardscreen.session import work_dir
 from cardscreen.sinks import encoders as E
 from cardscreen.sinks.files import write_topic
+from cardscreen.sinks.folders import read_batches, write_batch
 from cardscreen.sources import lookups as L
 from cardscreen.streaming.source import subscribe, table_messages
 
@@ -68,11 +69,11 @@ def count_batches(stream: DataFrame) -> DataFrame:
 
 
 def _write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
-    df.write.mode("overwrite").format(fmt).save(f"{folder}/batch_id={batch_id}")
+    write_batch(df, folder, batch_id, fmt)
 
 
 def _read_batches(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(folder).drop("batch_id")
+    return read_batches(spark, folder, fmt)
 
 
 # ---- scoring streams --------------------------------------------------------------
@@ -82,7 +83,7 @@ def scoring_batch_writer(
     output: str, as_of: _dt.date, extended_profiles: DataFrame | None = None
 ) -> Callable[[DataFrame, int], None]:
     """foreachBatch body: parse a batch, score it, write verdicts and rejects
-    under ``output`` for this batch id (overwriting a replayed batch)."""
+    under ``output`` for this batch id (a replayed batch writes a new attempt)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -156,8 +157,8 @@ def materialize_profiles(spark: SparkSession, data_dir: str, path: str) -> DataF
     one-profile-per-card-number lookup that micro-batches join; returns the
     stored lookup read back, so no batch recomputes the profiles."""
     profiles = PR.card_profiles(L.load_all(spark, data_dir))
-    profiles.write.mode("overwrite").parquet(f"{path}/profiles")
-    PR.profiles_by_card_number(spark.read.parquet(f"{path}/profiles")).write.mode("overwrite").parquet(
+    profiles.write.mode("errorifexists").parquet(f"{path}/profiles")
+    PR.profiles_by_card_number(spark.read.parquet(f"{path}/profiles")).write.mode("errorifexists").parquet(
         f"{path}/by_card"
     )
     return spark.read.parquet(f"{path}/by_card")
@@ -215,7 +216,7 @@ def stream_publish_verdicts(
     """Published verdict records of the whole messages table."""
     out = run_dir or work_dir(spark, "stream_publish_verdicts")
     _run(start_publish_verdicts(table_messages(spark, data_dir), out, as_of, None))
-    return spark.read.text(f"{out}/published").select("value")
+    return _read_batches(spark, f"{out}/published", fmt="text").select("value")
 
 
 # ---- running counts ---------------------------------------------------------------
@@ -236,7 +237,7 @@ def outcomes(records: DataFrame, as_of: _dt.date) -> DataFrame:
 
 def _append_changed_rows(path: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch body for update-mode aggregates: the rows a batch changed
-    go to their own batch folder (a replayed batch overwrites it)."""
+    go to their own batch folder (a replayed batch writes a new attempt)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, path, batch_id)
@@ -247,7 +248,7 @@ def _append_changed_rows(path: str) -> Callable[[DataFrame, int], None]:
 def latest_rows(spark: SparkSession, folder: str, key: Sequence[str]) -> DataFrame:
     """Current totals from update-mode batch folders: for each key, the row
     written by the latest batch."""
-    batches = spark.read.parquet(folder)
+    batches = read_batches(spark, folder, keep_batch_id=True)
     values = [c for c in batches.columns if c not in (*key, "batch_id")]
     latest = batches.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])

@@ -57,3 +57,23 @@ def test_topic_rows_and_redaction(spark):
     assert red.card == "4444" and red.cvv == ""
     short = E.redact(txn_frame(spark, [txn(card="a1b2"), txn(card=None)])).orderBy("msg_offset").collect()
     assert [r.card for r in short] == ["12", ""]
+
+
+def test_replayed_batches_and_versions_never_delete(spark, scratch):
+    import os
+
+    from cardscreen.sinks import folders
+
+    one = spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING")
+    two = spark.createDataFrame([(3, "c")], "k INT, v STRING")
+    folders.write_batch(one, f"{scratch}/out", 0)
+    folders.write_batch(one, f"{scratch}/out", 0)  # the same batch replayed
+    folders.write_batch(two, f"{scratch}/out", 1)
+    got = sorted(tuple(r) for r in folders.read_batches(spark, f"{scratch}/out").collect())
+    assert got == [(1, "a"), (2, "b"), (3, "c")]
+    assert len(os.listdir(f"{scratch}/out/batch_id=0")) == 2
+
+    first = folders.write_version(one, f"{scratch}/table")
+    folders.write_version(two, f"{scratch}/table")
+    assert [tuple(r) for r in folders.read_latest_version(spark, f"{scratch}/table").collect()] == [(3, "c")]
+    assert spark.read.parquet(first).count() == 2
