@@ -1,11 +1,17 @@
 """Identity rings: cards whose holders share an email or a phone number.
 
-Cards and contact keys form a bipartite graph; its connected components are
-found by min-label propagation, two hops (card -> key -> card) per round,
-entirely with joins and grouped minimums. Each round's labels are
-checkpointed to the shared checkpoint folder, which cuts the lineage and keeps
-a lost executor from replaying earlier rounds. The loop ends when a round
-changes no label; only that count reaches the Spark driver.
+Each contact key (a normalized email or phone) links the cards of its holders.
+Instead of all pairs within a key, a key adds one star: an edge from each of
+its cards to its smallest card, so the edge count is linear in the rows
+however many cards share a key.
+
+Connected components are found with the alternating large-star / small-star
+rounds of Kiveris et al., "Connected Components in MapReduce and Beyond"
+(SoCC 2014): each round is a few grouped minimums and joins, no round emits
+more edges than it reads, and the number of rounds grows with the logarithm
+of the component size rather than its diameter. Each round's edges are
+checkpointed to the shared checkpoint folder, which cuts the lineage; only an
+edge count per round reaches the Spark driver.
 """
 
 from __future__ import annotations
@@ -29,27 +35,62 @@ def contact_keys(holders: DataFrame) -> DataFrame:
     )
 
 
-def connected_cards(holders: DataFrame, max_rounds: int = 200) -> DataFrame:
+def key_stars(keys: DataFrame) -> DataFrame:
+    """Edges (u, v), u > v: every card of a key to the key's smallest card."""
+    smallest = keys.groupBy("key").agg(F.min("card_id").alias("v"))
+    return (
+        keys.join(smallest, "key")
+        .where(F.col("card_id") != F.col("v"))
+        .select(F.col("card_id").alias("u"), "v")
+        .distinct()
+    )
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour of a node to the node's smallest
+    neighbourhood member (itself included)."""
+    sym = _both_ways(edges)
+    smallest = sym.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
+    return (
+        sym.where(F.col("v") > F.col("u"))
+        .join(smallest, "u")
+        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+        .distinct()
+    )
+
+
+def small_star(edges: DataFrame) -> DataFrame:
+    """Connect a node and its smaller neighbours to the smallest of them."""
+    lower = _both_ways(edges).where(F.col("v") < F.col("u"))
+    smallest = lower.groupBy("u").agg(F.min("v").alias("m"))
+    moved = lower.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    own = smallest.select("u", F.col("m").alias("v"))
+    return moved.unionByName(own).where(F.col("u") != F.col("v")).distinct()
+
+
+def connected_cards(holders: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``card_id, component_id, component_size`` for every distinct card_id of
     the holders; component_id is the smallest card_id of the group."""
-    keys = contact_keys(holders).checkpoint()
-    labels = holders.select("card_id").distinct().withColumn("label", F.col("card_id")).checkpoint()
+    edges = key_stars(contact_keys(holders)).checkpoint()
+    count = edges.count()
     for _ in range(max_rounds):
-        key_label = keys.join(labels, "card_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        reached = keys.join(key_label, "key").groupBy("card_id").agg(F.min("key_label").alias("reached"))
-        updated = (
-            labels.withColumnRenamed("label", "old")
-            .join(reached, "card_id", "left")
-            .select("card_id", "old", F.least("old", F.coalesce("reached", "old")).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("old")).count()
-        labels = updated.select("card_id", "label")
-        if changed == 0:
+        updated = small_star(large_star(edges)).checkpoint()
+        new_count = updated.count()
+        settled = new_count == count and updated.join(edges, ["u", "v"], "left_anti").isEmpty()
+        edges, count = updated, new_count
+        if settled:
             break
     else:
         raise RuntimeError(f"identity links did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "card_id", F.col("label").alias("component_id"), "component_size"
+    # settled: every card of a group links straight to the group's smallest card
+    root = _both_ways(edges).groupBy("u").agg(F.min("v").alias("m"))
+    cards = holders.select("card_id").distinct()
+    labelled = cards.join(root, cards.card_id == root.u, "left").select(
+        "card_id", F.least(F.col("card_id"), F.coalesce(F.col("m"), F.col("card_id"))).alias("component_id")
     )
+    sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "component_id").select("card_id", "component_id", "component_size")

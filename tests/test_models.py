@@ -121,3 +121,14 @@ def test_generated_transactions_are_seeded_and_broken_rows_fail(spark, small_dir
     by_card = scored.groupBy("card_id").agg(F.countDistinct("score").alias("k"))
     assert by_card.where("k > 2").count() == 0
     assert I.drop_copies(made).count() == made.count()
+
+
+def test_identity_links_settle_on_a_long_chain(spark):
+    # made-up holders: card i shares a phone with card i+1, a 300-card chain
+    rows = []
+    for i in range(300):
+        rows.append((2 * i, 5000 + i, "A", "B", f"503555{i:04d}", None, None))
+        rows.append((2 * i + 1, 5000 + i, "A", "B", f"503555{i + 1:04d}", None, None))
+    holders = spark.createDataFrame(rows, CARDHOLDERS)
+    got = ID.connected_cards(holders).collect()
+    assert {(r.component_id, r.component_size) for r in got} == {(5000, 300)}
