@@ -410,3 +410,29 @@ def batch_word_count(
     _run(start_batch_word_count(table_messages(spark, data_dir), out, topics, None))
     per_batch = _read_batches(spark, f"{out}/counts")
     return per_batch.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def start_console(
+    stream: DataFrame,
+    as_of: _dt.date | str | None = None,
+    num_rows: int = 20,
+    trigger: str | None = "2 seconds",
+    checkpoint: str | None = None,
+) -> StreamingQuery:
+    """Print the leading verdicts of each micro-batch to the console, with
+    card numbers cut to their last four digits and no CVV."""
+    day = resolve_as_of(as_of)
+    parsed = I.ingest_json(subscribe(stream, [PAYMENTS_TOPIC]), dedup=False).accepted
+    verdicts = E.redact(S.score_transactions(parsed, day)).select(*KEY, "card", *VERDICT)
+    writer = verdicts.writeStream.format("console").option("numRows", str(num_rows)).option("truncate", "false")
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return _with_trigger(writer, trigger).start()
+
+
+def transactions_view(stream: DataFrame, name: str = "transactions") -> DataFrame:
+    """Register the parsed payment stream as a view, so SQL over ``name``
+    returns a stream (``spark.sql("SELECT ... FROM transactions")``)."""
+    parsed = I.ingest_json(distinct_records(subscribe(stream, [PAYMENTS_TOPIC])), dedup=False).accepted
+    parsed.createOrReplaceTempView(name)
+    return parsed

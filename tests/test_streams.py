@@ -106,3 +106,22 @@ def test_word_counts_split_on_single_spaces(spark):
     )
     got = {r.word: r["count"] for r in J.word_counts(rows).collect()}
     assert got == {"a": 2, "b": 2, "": 2, "A": 1}
+
+
+def test_sql_view_and_console_work_on_a_stream(spark, message_rows, scratch):
+    src = f"{scratch}/src"
+    _write_part(message_rows, src, "m1.parquet")
+    J.transactions_view(file_messages(spark, src), "live_transactions")
+    query = (
+        spark.sql("SELECT topic, kafka_partition, msg_offset, card FROM live_transactions")
+        .writeStream.format("memory")
+        .queryName("view_rows")
+        .option("checkpointLocation", f"{scratch}/view_ck")
+        .trigger(availableNow=True)
+        .start()
+    )
+    J._run(query)
+    batch = I.ingest_json(spark.read.parquet(src)).accepted.count()
+    assert spark.table("view_rows").count() == batch
+    console = J.start_console(file_messages(spark, src), AS_OF, num_rows=3, trigger=None, checkpoint=f"{scratch}/console_ck")
+    J._run(console)
