@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""Expected results of the jobs, stated as SQL (DuckDB dialect).
 
 Each constant is one query over views named after the tables (``messages``,
 ``cards``, ...). They are written independently of the Spark code: the

@@ -2,8 +2,9 @@
 
 Two rule sets ship with the package:
 
-* ``COMPAT`` reproduces the original screening service exactly, quirks
-  included: the checksum doubles the even digit positions counted from the
+* ``COMPAT`` (the default) keeps the verdicts of the long-standing screening
+  rules, oddities included, so results stay comparable with earlier
+  verdicts: the checksum doubles the even digit positions counted from the
   left, CVV and zip are range-checked as integers (so ``033`` fails and
   ``0123`` passes), any character may separate expiry month and year, and a
   card counts as expired from the second day of its expiry month.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cardscreen.operators import classifier as M
 from cardscreen.operators import identity as ID
 from cardscreen.operators import reports as R
-from cardscreen.plans import reference_sql, transactions
+from cardscreen.plans import expected_sql, transactions
 from cardscreen.schemas import CARDHOLDERS
 
 
@@ -94,7 +94,7 @@ def test_distinct_card_estimates_within_five_percent(spark, data_root):
         got = {r.day: r.distinct_cards for r in transactions.approx_distinct_cards(spark, data_dir).collect()}
         con = duckdb.connect()
         con.sql(f"CREATE VIEW messages AS SELECT * FROM '{data_dir}/messages.parquet'")
-        exact = dict(con.sql(reference_sql.APPROX_DISTINCT_CARDS).fetchall())
+        exact = dict(con.sql(expected_sql.APPROX_DISTINCT_CARDS).fetchall())
         assert set(got) == set(exact)
         assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
