@@ -20,15 +20,23 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the screening jobs are designed for. Users can override any of them.
+# Settings the screening jobs are designed for, sized for a large cluster:
+# shuffles start with many partitions and adaptive execution coalesces them to
+# about 256 MB each (or splits skewed ones), so no partition has to fit more
+# than that in memory whatever the input size. Users can override any of them
+# (a laptop session wants far fewer initial partitions).
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -102,3 +102,13 @@ def test_hot_card_number_is_split_across_tasks(spark):
             spark.conf.set(k, v)
     assert len(rows_out) == 9000
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_session_defaults_are_valid_settings(spark):
+    from cardscreen.session import DEFAULT_CONF
+
+    child = spark.newSession()
+    for key, value in DEFAULT_CONF.items():
+        child.conf.set(key, value)
+        assert child.conf.get(key) == value
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) != "8192"
