@@ -77,3 +77,18 @@ def test_replayed_batches_and_versions_never_delete(spark, scratch):
     folders.write_version(two, f"{scratch}/table")
     assert [tuple(r) for r in folders.read_latest_version(spark, f"{scratch}/table").collect()] == [(3, "c")]
     assert spark.read.parquet(first).count() == 2
+
+
+def test_materialized_profiles_are_versions_of_one_table(spark, small_dir, scratch):
+    import os
+
+    from cardscreen.plans import cards
+    from cardscreen.sinks import folders
+
+    first = cards.materialize_card_profiles(spark, small_dir, output=f"{scratch}/profiles")
+    second = cards.materialize_card_profiles(spark, small_dir, output=f"{scratch}/profiles")
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+    assert len([d for d in os.listdir(f"{scratch}/profiles") if d.startswith("version=")]) == 2
+    latest = folders.read_latest_version(spark, f"{scratch}/profiles")
+    assert latest.count() == cards.card_profiles(spark, small_dir).count()
+    assert latest.columns == first.columns
