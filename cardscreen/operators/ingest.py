@@ -178,6 +178,41 @@ def ingest_messages(
     return Ingested(accepted, rejects)
 
 
+ACCEPTED = "accepted"
+
+
+def ingest_outcomes(
+    messages: DataFrame, topics: Sequence[str] = (PAYMENTS_TOPIC,), carry: Sequence[str] = ()
+) -> DataFrame:
+    """Accepted transactions and rejects in one table, one row per record.
+
+    ``outcome`` is ``accepted`` or the reject reason. Accepted rows hold the
+    19 fields and no raw value; rejected rows hold the raw value and no
+    fields. Written partitioned by ``outcome``, it gives both outputs from one
+    parse and one write, and readers of either side read only its partitions.
+    """
+    parsed = parse_messages(messages, topics, carry)
+    accepted = F.col("reject_reason").isNull()
+    return drop_copies(
+        parsed.select(
+            *MESSAGE_KEY,
+            *carry,
+            *[F.when(accepted, F.col(f)).alias(f) for f in TRANSACTION_FIELDS],
+            F.when(~accepted, F.col("value")).alias("value"),
+            F.coalesce(F.col("reject_reason"), F.lit(ACCEPTED)).alias("outcome"),
+        )
+    )
+
+
+def split_outcomes(outcomes: DataFrame, carry: Sequence[str] = ()) -> Ingested:
+    """The accepted and rejected sides of an :func:`ingest_outcomes` table."""
+    accepted = outcomes.where(F.col("outcome") == ACCEPTED).select(*MESSAGE_KEY, *carry, *TRANSACTION_FIELDS)
+    rejects = outcomes.where(F.col("outcome") != ACCEPTED).select(
+        *MESSAGE_KEY, *carry, "value", F.col("outcome").alias("reason")
+    )
+    return Ingested(accepted, rejects)
+
+
 def ingest_json(messages: DataFrame, dedup: bool = True, carry: Sequence[str] = ()) -> Ingested:
     """Current 19-field messages (topic ``payments``) into transactions."""
     return ingest_messages(messages, (PAYMENTS_TOPIC,), dedup, carry)

@@ -14,6 +14,7 @@ from cardscreen.operators import scoring as S
 from cardscreen.schemas import PAYMENTS_TOPIC
 from cardscreen.session import work_dir
 from cardscreen.sinks import encoders as E
+from cardscreen.sinks.files import write_topic
 from cardscreen.sources.tables import read_table
 
 SHIPPING = ["shipping_address", "shipping_address2", "shipping_city", "shipping_country", "shipping_state", "shipping_zip"]
@@ -46,9 +47,24 @@ def checkout_messages(checkouts: DataFrame) -> DataFrame:
     return E.publish_json(CL.default_shipping(CL.normalize_checkout(sent)), keep=["checkout_id"])
 
 
-def publish_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """JSON payment messages of the submissions the form would send."""
-    return checkout_messages(_checkouts(spark, data_dir))
+def publish_checkouts(
+    spark: SparkSession,
+    data_dir: str,
+    bootstrap_servers: str | None = None,
+    topic: str = "payments",
+    topic_dir: str | None = None,
+) -> DataFrame:
+    """Send each checkout whose raw fields pass the form checks as one JSON
+    payment message: to the Kafka topic when ``bootstrap_servers`` is given,
+    otherwise appended to a folder standing in for the topic. Returns the
+    messages with their checkout ids."""
+    messages = checkout_messages(_checkouts(spark, data_dir))
+    if bootstrap_servers:
+        write_topic(messages.select("value"), topic, bootstrap_servers)
+        return messages
+    path = topic_dir or work_dir(spark, "checkout_messages")
+    messages.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def score_checkouts(
@@ -66,7 +82,7 @@ def score_checkouts(
     the message's offset.
     """
     path = topic_dir or work_dir(spark, "checkout_topic")
-    messages = publish_checkouts(spark, data_dir).select(
+    messages = checkout_messages(_checkouts(spark, data_dir)).select(
         F.lit(PAYMENTS_TOPIC).alias("topic"),
         F.lit(0).alias("kafka_partition"),
         F.col("checkout_id").alias("msg_offset"),

@@ -34,9 +34,24 @@ def export_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.export_delimited(I.ingest_json(read_table(spark, data_dir, "messages")).accepted, keep=KEY)
 
 
-def publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each parsed transaction as an unkeyed JSON payment message."""
-    return E.publish_json(I.ingest_json(read_table(spark, data_dir, "messages")).accepted, keep=KEY)
+def publish_json(
+    spark: SparkSession,
+    data_dir: str,
+    bootstrap_servers: str | None = None,
+    topic: str = "payments",
+    output: str | None = None,
+) -> DataFrame:
+    """Encode each parsed transaction as an unkeyed JSON payment message and
+    publish it: to the Kafka topic when ``bootstrap_servers`` is given (the
+    value column only), otherwise appended to a folder standing in for the
+    topic (with the source coordinates). Returns the messages."""
+    messages = E.publish_json(I.ingest_json(read_table(spark, data_dir, "messages")).accepted, keep=KEY)
+    if bootstrap_servers:
+        FS.write_topic(messages.select("value"), topic, bootstrap_servers)
+        return messages
+    path = output or work_dir(spark, "published_json")
+    messages.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def sink_scored_csv(

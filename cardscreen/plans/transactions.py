@@ -17,6 +17,8 @@ from cardscreen.operators import ingest as I
 from cardscreen.operators import reports as R
 from cardscreen.operators import scoring as S
 from cardscreen.schemas import MESSAGE_KEY
+from cardscreen.session import work_dir
+from cardscreen.sinks.folders import write_version
 from cardscreen.sources.tables import read_table
 
 KEY = list(MESSAGE_KEY)
@@ -27,29 +29,44 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "messages")
 
 
-def ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted 19-field payment messages as transactions, one per record."""
-    return I.ingest_json(_messages(spark, data_dir)).accepted
+def ingest_messages_job(
+    spark: SparkSession, data_dir: str, topics: tuple[str, ...], output: str | None = None
+) -> I.Ingested:
+    """Ingest messages of ``topics`` and write the accepted transactions and
+    the rejects (coordinates, raw value, reason) as one new table version
+    partitioned by outcome under ``output`` (default: a fresh folder under the
+    shared checkpoint folder). Returns both sides read back."""
+    root = output or work_dir(spark, "ingest")
+    path = write_version(I.ingest_outcomes(_messages(spark, data_dir), topics), root, partition_by=["outcome"])
+    return I.split_outcomes(spark.read.parquet(path))
 
 
-def ingest_json_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Accepted 19-field payment messages as transactions, one per record;
+    rejects are written beside them."""
+    return ingest_messages_job(spark, data_dir, ("payments",), output).accepted
+
+
+def ingest_json_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Payment messages that could not be ingested, with raw value and reason."""
-    return I.ingest_json(_messages(spark, data_dir)).rejects
+    return ingest_messages_job(spark, data_dir, ("payments",), output).rejects
 
 
-def ingest_json_short(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted older 12-field messages, widened to the 19-column table."""
-    return I.ingest_json_short(_messages(spark, data_dir)).accepted
+def ingest_json_short(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Accepted older 12-field messages, widened to the 19-column table;
+    rejects are written beside them."""
+    return ingest_messages_job(spark, data_dir, ("payments_v1",), output).accepted
 
 
-def ingest_mixed_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both message topics in one transaction table."""
-    return I.ingest_mixed_topics(_messages(spark, data_dir)).accepted
+def ingest_mixed_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Both message topics in one transaction table; the rejects of both go
+    to one rejects output beside it."""
+    return ingest_messages_job(spark, data_dir, ("payments", "payments_v1"), output).accepted
 
 
-def ingest_mixed_topics_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_mixed_topics_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rejects of both message topics in one table."""
-    return I.ingest_mixed_topics(_messages(spark, data_dir)).rejects
+    return ingest_messages_job(spark, data_dir, ("payments", "payments_v1"), output).rejects
 
 
 def _scored(
@@ -216,7 +233,7 @@ def approx_top_cards(spark: SparkSession, data_dir: str, share: float = 0.01) ->
 
 def transactions_view_sql(spark: SparkSession, data_dir: str, query: str = "SELECT * FROM transactions") -> DataFrame:
     """Register parsed transactions as the view ``transactions`` and run SQL."""
-    ingest_json(spark, data_dir).createOrReplaceTempView("transactions")
+    I.ingest_json(_messages(spark, data_dir)).accepted.createOrReplaceTempView("transactions")
     return spark.sql(query)
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,11 +47,14 @@ def read_batches(spark: SparkSession, folder: str, fmt: str = "parquet", keep_ba
     return kept.drop("attempt") if keep_batch_id else kept.drop("attempt", "batch_id")
 
 
-def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
+def write_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
     """Write a whole new version of a table under ``root``; returns its folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     path = f"{root}/version=v{stamp}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").format(fmt).save(path)
+    writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
     return path
 
 

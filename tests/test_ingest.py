@@ -100,3 +100,15 @@ def test_lenient_json_is_rejected_as_malformed(spark):
     out = I.ingest_json(message_frame(spark, values))
     assert {r.msg_offset: r.reason for r in out.rejects.collect()} == {0: "malformed", 1: "malformed", 2: "malformed", 3: "malformed"}
     assert [r.cvv for r in out.accepted.collect()] == ["123"]
+
+
+def test_ingest_job_writes_accepted_and_rejects(spark, small_dir, scratch):
+    from cardscreen.plans import transactions
+    from cardscreen.sources.tables import read_table
+
+    out = transactions.ingest_messages_job(spark, small_dir, ("payments", "payments_v1"), f"{scratch}/ingest")
+    accepted, rejects = out.accepted.count(), out.rejects.count()
+    records = read_table(spark, small_dir, "messages").select("topic", "kafka_partition", "msg_offset").distinct().count()
+    assert accepted + rejects == records
+    assert set(r.reason for r in out.rejects.select("reason").distinct().collect()) <= {"malformed", "missing_key"}
+    assert out.rejects.where("value IS NULL").count() <= rejects
