@@ -20,6 +20,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
 
 _ATTEMPT = re.compile(r"/batch_id=(\d+)/attempt=(a[0-9a-f]+)/")
 _VERSION = re.compile(r"/version=(v[0-9]{20}-[0-9a-f]+)/")
@@ -32,11 +34,25 @@ def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet")
     return path
 
 
-def read_batches(spark: SparkSession, folder: str, fmt: str = "parquet", keep_batch_id: bool = False) -> DataFrame:
+def read_batches(
+    spark: SparkSession,
+    folder: str,
+    fmt: str = "parquet",
+    keep_batch_id: bool = False,
+    empty: StructType | None = None,
+) -> DataFrame:
     """All micro-batch outputs under ``folder``, one committed attempt per
     batch id (the listing of data files is metadata read by the Spark driver;
-    the rows are read by tasks, with the other attempts pruned)."""
-    df = spark.read.format(fmt).load(folder)
+    the rows are read by tasks, with the other attempts pruned).
+
+    When no batch has written anything yet, ``empty`` (a schema) gives an
+    empty table instead of an error."""
+    try:
+        df = spark.read.format(fmt).load(folder)
+    except AnalysisException:
+        if empty is None:
+            raise
+        return spark.createDataFrame([], empty)
     chosen: dict[int, str] = {}
     for path in df.inputFiles():
         found = _ATTEMPT.search(path)

@@ -28,13 +28,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cardscreen.operators import ingest as I
 from cardscreen.operators import profiles as PR
 from cardscreen.operators import scoring as S
 from cardscreen.operators.cleaning import normalize_phones
 from cardscreen.rules import resolve_as_of
-from cardscreen.schemas import MESSAGE_KEY, PAYMENTS_TOPIC, TRANSACTION_FIELDS
+from cardscreen.schemas import MESSAGE_KEY, MESSAGES, PAYMENTS_TOPIC, TRANSACTION_FIELDS
 from cardscreen.session import work_dir
 from cardscreen.sinks import encoders as E
 from cardscreen.sinks.files import write_topic
@@ -72,13 +73,35 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet"
     write_batch(df, folder, batch_id, fmt)
 
 
-def _read_batches(spark: SparkSession, folder: str, fmt: str = "parquet") -> DataFrame:
-    return read_batches(spark, folder, fmt)
+def _read_batches(
+    spark: SparkSession, folder: str, fmt: str = "parquet", empty: StructType | None = None
+) -> DataFrame:
+    return read_batches(spark, folder, fmt, empty=empty)
 
 
 # ---- scoring streams --------------------------------------------------------------
 
 
+def score_batch(
+    batch: DataFrame, as_of: _dt.date, extended_profiles: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Verdicts and rejects of one batch of raw payment records.
+
+    Without ``extended_profiles``: coordinates, the 19 fields (phone without
+    dashes) and the compat verdict. With them: coordinates, card id, whether
+    the card is known, and the extended verdict.
+    """
+    parsed = I.ingest_json(batch, dedup=False)
+    txns = normalize_phones(parsed.accepted)
+    if extended_profiles is None:
+        scored = S.score_transactions(txns, as_of).select(*KEY, *TRANSACTION_FIELDS, *VERDICT)
+    else:
+        pre = S.gate_and_base(txns, as_of).select(*KEY, "card", "fail_reason", "base_score")
+        enriched = PR.join_profiles(pre, extended_profiles)
+        scored = S.extended_from_base(enriched).select(*KEY, "card_id", "card_known", *VERDICT)
+    return scored, parsed.rejects
+
+
 def scoring_batch_writer(
     output: str, as_of: _dt.date, extended_profiles: DataFrame | None = None
 ) -> Callable[[DataFrame, int], None]:
@@ -88,22 +111,20 @@ def scoring_batch_writer(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            parsed = I.ingest_json(batch, dedup=False)
-            txns = normalize_phones(parsed.accepted)
-            if extended_profiles is None:
-                scored = S.score_transactions(txns, as_of).select(*KEY, *TRANSACTION_FIELDS, *VERDICT)
-            else:
-                pre = S.gate_and_base(txns, as_of).select(*KEY, "card", "fail_reason", "base_score")
-                enriched = PR.join_profiles(pre, extended_profiles)
-                scored = S.extended_from_base(enriched).select(*KEY, "card_id", "card_known", *VERDICT)
+            scored, rejects = score_batch(batch, as_of, extended_profiles)
             _write_batch(scored, f"{output}/scored", batch_id)
-            _write_batch(parsed.rejects, f"{output}/rejects", batch_id)
+            _write_batch(rejects, f"{output}/rejects", batch_id)
         finally:
             batch.unpersist()
 
     return write
 
 
+def scored_schema(spark: SparkSession, extended_profiles: DataFrame | None = None) -> StructType:
+    """Schema of the verdicts :func:`score_batch` writes."""
+    return score_batch(spark.createDataFrame([], MESSAGES), resolve_as_of(None), extended_profiles)[0].schema
+
+
 def start_scoring(
     stream: DataFrame,
     output: str,
@@ -128,11 +149,12 @@ def start_scoring(
 
 def _scoring_run(
     spark: SparkSession, data_dir: str, job: str, as_of, run_dir: str | None, extended: bool = False
-) -> str:
+) -> DataFrame:
+    """Run the scorer over the messages table; the verdicts read back."""
     out = run_dir or work_dir(spark, job)
     profiles = materialize_profiles(spark, data_dir, f"{out}/profiles") if extended else None
     _run(start_scoring(table_messages(spark, data_dir), out, as_of, None, profiles))
-    return out
+    return _read_batches(spark, f"{out}/scored", empty=scored_schema(spark, profiles))
 
 
 def stream_score(
@@ -140,16 +162,14 @@ def stream_score(
 ) -> DataFrame:
     """Live scorer over the messages table: every verdict with its 19 fields
     (phone without dashes), valid or not; rejects are quarantined."""
-    out = _scoring_run(spark, data_dir, "stream_score", as_of, run_dir)
-    return _read_batches(spark, f"{out}/scored").select(*KEY, *TRANSACTION_FIELDS, *VERDICT)
+    return _scoring_run(spark, data_dir, "stream_score", as_of, run_dir).select(*KEY, *TRANSACTION_FIELDS, *VERDICT)
 
 
 def stream_foreach_batch(
     spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None, run_dir: str | None = None
 ) -> DataFrame:
     """Scores and rejects written per micro-batch; the final verdicts."""
-    out = _scoring_run(spark, data_dir, "stream_foreach_batch", as_of, run_dir)
-    return _read_batches(spark, f"{out}/scored").select(*KEY, *VERDICT)
+    return _scoring_run(spark, data_dir, "stream_foreach_batch", as_of, run_dir).select(*KEY, *VERDICT)
 
 
 def materialize_profiles(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
@@ -168,8 +188,8 @@ def stream_score_enriched(
     spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None, run_dir: str | None = None
 ) -> DataFrame:
     """Live scorer with stored profiles and history (extended score)."""
-    out = _scoring_run(spark, data_dir, "stream_score_enriched", as_of, run_dir, extended=True)
-    return _read_batches(spark, f"{out}/scored").select(*KEY, "card_id", "card_known", *VERDICT)
+    scored = _scoring_run(spark, data_dir, "stream_score_enriched", as_of, run_dir, extended=True)
+    return scored.select(*KEY, "card_id", "card_known", *VERDICT)
 
 
 # ---- publishing verdicts ----------------------------------------------------------
@@ -216,7 +236,8 @@ def stream_publish_verdicts(
     """Published verdict records of the whole messages table."""
     out = run_dir or work_dir(spark, "stream_publish_verdicts")
     _run(start_publish_verdicts(table_messages(spark, data_dir), out, as_of, None))
-    return _read_batches(spark, f"{out}/published", fmt="text").select("value")
+    empty = StructType.fromDDL("value STRING")
+    return _read_batches(spark, f"{out}/published", fmt="text", empty=empty).select("value")
 
 
 # ---- running counts ---------------------------------------------------------------
@@ -245,10 +266,13 @@ def _append_changed_rows(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_rows(spark: SparkSession, folder: str, key: Sequence[str]) -> DataFrame:
+def latest_rows(spark: SparkSession, folder: str, key: Sequence[str], empty: StructType | None = None) -> DataFrame:
     """Current totals from update-mode batch folders: for each key, the row
-    written by the latest batch."""
-    batches = read_batches(spark, folder, keep_batch_id=True)
+    written by the latest batch (``empty``: the row schema, for a stream that
+    has written nothing yet)."""
+    if empty is not None:
+        empty = StructType(empty.fields + [StructType.fromDDL("batch_id INT").fields[0]])
+    batches = read_batches(spark, folder, keep_batch_id=True, empty=empty)
     values = [c for c in batches.columns if c not in (*key, "batch_id")]
     latest = batches.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
@@ -277,7 +301,7 @@ def stream_validity_counts(
     """Totals of valid, invalid and rejected payment records."""
     out = run_dir or work_dir(spark, "stream_validity_counts")
     _run(start_validity_counts(table_messages(spark, data_dir), out, as_of, None))
-    return latest_rows(spark, f"{out}/counts", ["outcome"])
+    return latest_rows(spark, f"{out}/counts", ["outcome"], StructType.fromDDL("outcome STRING, n BIGINT"))
 
 
 def start_windowed_counts(
@@ -317,7 +341,10 @@ def windowed_verdict_counts(
     """Hourly valid, invalid and rejected counts of the whole messages table."""
     out = run_dir or work_dir(spark, "windowed_verdict_counts")
     _run(start_windowed_counts(table_messages(spark, data_dir), out, as_of, None))
-    return latest_rows(spark, f"{out}/counts", ["window_start"])
+    empty = StructType.fromDDL(
+        "window_start TIMESTAMP, window_end TIMESTAMP, n_valid BIGINT, n_invalid BIGINT, n_rejected BIGINT"
+    )
+    return latest_rows(spark, f"{out}/counts", ["window_start"], empty)
 
 
 # ---- source, per-batch counts and word counts --------------------------------------
@@ -367,7 +394,7 @@ def batch_message_count(spark: SparkSession, data_dir: str, run_dir: str | None
     """Raw messages per micro-batch of the messages table."""
     out = run_dir or work_dir(spark, "batch_message_count")
     _run(start_batch_message_count(table_messages(spark, data_dir), out, None))
-    return _read_batches(spark, f"{out}/counts")
+    return _read_batches(spark, f"{out}/counts", empty=StructType.fromDDL("batch BIGINT, messages BIGINT"))
 
 
 def word_counts(records: DataFrame) -> DataFrame:
@@ -408,7 +435,7 @@ def batch_word_count(
     summed over batches."""
     out = run_dir or work_dir(spark, "batch_word_count")
     _run(start_batch_word_count(table_messages(spark, data_dir), out, topics, None))
-    per_batch = _read_batches(spark, f"{out}/counts")
+    per_batch = _read_batches(spark, f"{out}/counts", empty=StructType.fromDDL("word STRING, count BIGINT"))
     return per_batch.groupBy("word").agg(F.sum("count").alias("count"))
 
 

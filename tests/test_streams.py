@@ -125,3 +125,15 @@ def test_sql_view_and_console_work_on_a_stream(spark, message_rows, scratch):
     assert spark.table("view_rows").count() == batch
     console = J.start_console(file_messages(spark, src), AS_OF, num_rows=3, trigger=None, checkpoint=f"{scratch}/console_ck")
     J._run(console)
+
+
+def test_streams_over_a_table_without_payments(spark, message_rows, scratch):
+    # only older-format messages: the payment scorers see no record at all
+    folder = f"{scratch}/data"
+    legacy = message_rows[message_rows.topic == "payments_v1"]
+    _write_part(legacy, f"{folder}/messages.parquet", "part-0.parquet")
+    assert J.stream_score(spark, folder, AS_OF).count() == 0
+    assert J.stream_validity_counts(spark, folder, AS_OF).count() == 0
+    assert J.windowed_verdict_counts(spark, folder, AS_OF).count() == 0
+    assert J.stream_publish_verdicts(spark, folder, AS_OF).count() == 0
+    assert J.batch_word_count(spark, folder).count() > 0
