@@ -14,6 +14,7 @@ def _row(**changes):
 
 
 def test_json_values_nulls_numbers_and_rejects(spark):
+    # made-up messages: the base transaction and broken variants of it
     good = wire(BASE)
     obj = json.loads(good)
     with_null = dict(obj, email=None)
@@ -53,6 +54,7 @@ def test_json_values_nulls_numbers_and_rejects(spark):
 
 
 def test_legacy_messages_are_widened(spark):
+    # a made-up older-format message, card and cvv sent as JSON numbers
     legacy = {"name": "A B", "card": 5555555555554444, "cvv": 123, "expiration": "06/21",
               "billingAddress": "1 A St NE", "billingCountry": "US", "billingState": "OR",
               "billingZip": "12345", "shippingAddress": "", "shippingCountry": "", "shippingState": "",
@@ -66,6 +68,7 @@ def test_legacy_messages_are_widened(spark):
 
 
 def test_delimited_lines(spark):
+    # made-up replay lines built from the made-up base transaction
     fields19 = ",".join(BASE[f] for f in TRANSACTION_FIELDS)
     fields12 = "A B,5555555555554444,123,06/21,1 A St NE,US,OR,12345,,,,"
     rows = [

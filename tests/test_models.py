@@ -62,6 +62,7 @@ def test_identity_links_match_union_find(spark):
 
 def test_classifier_beats_base_rate_on_held_out_cards(spark):
     rng = random.Random(3)
+    # made-up card profiles whose fraud label follows their history
     rows = []
     for i in range(2000):
         chargebacks = rng.choice([0, 0, 0, 1, 2, 5])
