@@ -104,3 +104,49 @@ def test_extended_totals(spark, data_root, scale, rules):
     scored = S.score_extended(enriched, AS_OF, rules)
     valid, total = scored.agg(F.count_if("is_valid"), F.sum("score")).first()
     assert (valid, total) == EXTENDED[(scale, rules)]
+
+
+# rows of the recipe's history tables, the six-table join and the profiles
+JOIN_TOTALS = {
+    "sf0.001": {"chargeback": 265, "criminal": 111, "fraud": 23, "joined": 99, "profiles": 150},
+    "sf0.01": {"chargeback": 2497, "criminal": 1191, "fraud": 242, "joined": 554, "profiles": 1500},
+}
+
+
+@pytest.mark.parametrize("scale", sorted(JOIN_TOTALS))
+def test_join_and_profile_totals(spark, data_root, scale):
+    from cardscreen.operators import profiles as PR
+    from cardscreen.sources import lookups as L
+
+    data_dir = os.path.join(data_root, scale)
+    customers = spark.read.parquet(os.path.join(data_dir, "customer.parquet")).select(F.col("c_custkey").alias("k"))
+    orders = spark.read.parquet(os.path.join(data_dir, "orders.parquet"))
+    k, o = F.col("o_custkey"), F.col("o_orderkey")
+
+    def history(cond):
+        rows = orders.where(cond).select(o.alias("id"), k.alias("card_id"), F.lit("event").alias("detail"))
+        return L.load_history(rows)
+
+    # made-up lookup tables: one card, holder and address per customer
+    lookups = L.Lookups(
+        cards=customers.select(F.col("k").alias("card_id"), F.lit("x").alias("card"), F.lit("01/30").alias("expiration"),
+                               F.lit("123").alias("cvv"), F.lit("12345").alias("zip")),
+        cardholders=customers.select(F.col("k").alias("id"), F.col("k").alias("card_id"), F.lit("U").alias("first_name"),
+                                     F.col("k").cast("string").alias("last_name"), F.lit("").alias("phone"),
+                                     F.lit("").alias("email"), F.lit(700).alias("credit")),
+        addresses=customers.select(F.col("k").alias("id"), F.col("k").alias("card_id"),
+                                   *[F.lit("").alias(c) for c in ("ship_address", "ship_city", "ship_state", "ship_zip")],
+                                   F.lit("US").alias("ship_country"), F.lit("1 Elm St").alias("bill_address"),
+                                   F.lit("Salem").alias("bill_city"), F.lit("OR").alias("bill_state"),
+                                   F.lit("12345").alias("bill_zip"), F.lit("US").alias("bill_country")),
+        fraud_history=history((k % 13 == 0) & (o % 5 == 0)),
+        criminal_history=history((k % 9 < 2) & (o % 3 == 0)),
+        chargeback_history=history((k % 3 == 0) & (o % 2 == 0)),
+    )
+    want = JOIN_TOTALS[scale]
+    assert lookups.chargeback_history.count() == want["chargeback"]
+    assert lookups.criminal_history.count() == want["criminal"]
+    assert lookups.fraud_history.count() == want["fraud"]
+    assert PR.count_card_records(lookups).first().n == want["joined"]
+    assert PR.join_card_records(lookups).count() == want["joined"]
+    assert PR.card_profiles(lookups).count() == want["profiles"]
