@@ -150,3 +150,36 @@ def test_join_and_profile_totals(spark, data_root, scale):
     assert PR.count_card_records(lookups).first().n == want["joined"]
     assert PR.join_card_records(lookups).count() == want["joined"]
     assert PR.card_profiles(lookups).count() == want["profiles"]
+
+
+def test_sample_history_counts(spark):
+    from cardscreen.operators import profiles as PR
+    from cardscreen.sources import lookups as L
+
+    # made-up events with these rows per card id; cards 0 to 29 are on file
+    counts = {
+        "fraud": {3: 2, 9: 2, 10: 1},
+        "criminal": {3: 2, 4: 1, 9: 2, 10: 1},
+        "chargeback": {0: 2, 1: 1, 2: 1, 6: 4, 10: 2, 11: 2, 16: 1, 29: 5},
+    }
+
+    def history(name):
+        rows = [(i, card, "event") for card, n in counts[name].items() for i in range(n)]
+        return L.load_history(spark.createDataFrame(rows, "id BIGINT, card_id BIGINT, detail STRING"))
+
+    ids = spark.range(30).select(F.col("id").alias("card_id"))
+    lookups = L.Lookups(
+        cards=L.load_cards(ids.select("card_id", F.lit("1").alias("card"), F.lit("1/1/2030").alias("expiration"),
+                                      F.lit("123").alias("cvv"), F.lit("12345").alias("zip"))),
+        cardholders=ids.select(F.col("card_id").alias("id"), "card_id", *[F.lit("x").alias(c) for c in ("first_name", "last_name", "phone", "email")], F.lit(700).alias("credit")),
+        addresses=ids.select(F.col("card_id").alias("id"), "card_id", *[F.lit("").alias(c) for c in (
+            "ship_address", "ship_city", "ship_state", "ship_zip", "ship_country",
+            "bill_address", "bill_city", "bill_state", "bill_zip", "bill_country")]),
+        fraud_history=history("fraud"),
+        criminal_history=history("criminal"),
+        chargeback_history=history("chargeback"),
+    )
+    joined = PR.join_card_records(lookups).collect()
+    assert len(joined) == 2 and {r.card_id for r in joined} == {10}
+    assert PR.card_profiles(lookups).count() == 30
+    assert {r.card_id for r in PR.repeat_chargebacks(lookups.chargeback_history, 3).collect()} == {6, 29}
