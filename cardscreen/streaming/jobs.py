@@ -64,8 +64,9 @@ def distinct_records(stream: DataFrame) -> DataFrame:
 
 
 def count_batches(stream: DataFrame) -> DataFrame:
-    """Count raw messages of each micro-batch (not cumulatively) as the
-    observed metric ``batch_messages``, read from the query's progress."""
+    """Count the raw messages of each micro-batch (not cumulatively; copies
+    included) as the observed metric ``batch_messages``, reported in the
+    query's progress."""
     return stream.observe(BATCH_COUNT_METRIC, F.count(F.lit(1)).alias("messages"))
 
 

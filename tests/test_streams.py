@@ -54,7 +54,10 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, message_rows, scrat
     _write_part(message_rows.iloc[n // 3 : 2 * n // 3], src, "m2.parquet")
     query = J.start_scoring(file_messages(spark, src, max_files_per_trigger=1), out, AS_OF, trigger=None)
     J._run(query)
-    assert query.lastProgress is not None
+    counted = [p["observedMetrics"][J.BATCH_COUNT_METRIC]["messages"] for p in query.recentProgress
+               if J.BATCH_COUNT_METRIC in p.get("observedMetrics", {})]
+    first_two = message_rows.iloc[: 2 * n // 3]
+    assert sum(counted) == int((first_two.topic == "payments").sum()) and len(counted) == 2
     # restart: a new file with the rest plus redelivered copies of earlier records
     again = message_rows.iloc[2 * n // 3 :]
     copies = message_rows.iloc[: n // 10]
