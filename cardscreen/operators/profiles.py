@@ -23,12 +23,6 @@ from pyspark.sql import functions as F
 from cardscreen.functions.text import card_key
 from cardscreen.sources.lookups import Lookups
 
-PROFILE_COLUMNS = (
-    "card_id", "card", "expiration", "cvv", "zip", "first_name", "last_name", "phone", "email", "credit",
-    "bill_address", "bill_city", "bill_state", "bill_zip", "bill_country", "ship_address", "ship_country",
-    "fraud_count", "criminal_count", "chargeback_count",
-)
-
 _HOLDER = ("first_name", "last_name", "phone", "email", "credit")
 _ADDRESS = ("bill_address", "bill_city", "bill_state", "bill_zip", "bill_country", "ship_address", "ship_country")
 
