@@ -123,14 +123,18 @@ def assign_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.assign_row_ids(card_profiles(spark, data_dir).select("card_id"), "card_id")
 
 
-def score_card_portfolio(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+def score_card_portfolio(
+    spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None, rules: str = "compat"
+) -> DataFrame:
     """Extended score of every card on file from its own stored record."""
-    return S.score_card_portfolio(card_profiles(spark, data_dir), as_of)
+    return S.score_card_portfolio(card_profiles(spark, data_dir), as_of, rules)
 
 
-def score_portfolio_summary(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+def score_portfolio_summary(
+    spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None, rules: str = "compat"
+) -> DataFrame:
     """Cards on file counted by extended score and verdict."""
-    return R.outcome_summary(score_card_portfolio(spark, data_dir, as_of))
+    return R.outcome_summary(score_card_portfolio(spark, data_dir, as_of, rules))
 
 
 def _enriched(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
@@ -151,16 +155,18 @@ def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def score_extended(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+def score_extended(
+    spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None, rules: str = "compat"
+) -> DataFrame:
     """Compat gate and points plus credit band and card history.
 
     The gate and the transaction's own points are computed before the join,
     so the shuffles carry the key, the card number and two small columns.
     """
     txns = I.ingest_json(read_table(spark, data_dir, "messages"), dedup=False).accepted
-    pre = I.drop_copies(S.gate_and_base(txns, as_of).select(*KEY, "card", "fail_reason", "base_score"))
+    pre = I.drop_copies(S.gate_and_base(txns, as_of, rules).select(*KEY, "card", "fail_reason", "base_score"))
     enriched = PR.enrich_transactions(pre, card_profiles(spark, data_dir))
-    return S.extended_from_base(enriched).select(*KEY, "card_id", "card_known", "score", "is_valid", "fail_reason")
+    return S.extended_from_base(enriched, rules).select(*KEY, "card_id", "card_known", "score", "is_valid", "fail_reason")
 
 
 def match_known_addresses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -191,9 +191,11 @@ def country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.drop_copies(S.country_mismatch(txns, keep=KEY))
 
 
-def fail_reason_summary(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
+def fail_reason_summary(
+    spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None, rules: str = "compat"
+) -> DataFrame:
     """Transactions counted by failed check, and by score among those passing."""
-    return R.outcome_summary(score_transactions(spark, data_dir, as_of))
+    return R.outcome_summary(_scored(spark, data_dir, as_of, rules))
 
 
 def rule_set_diff(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:

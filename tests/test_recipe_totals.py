@@ -183,3 +183,13 @@ def test_sample_history_counts(spark):
     assert len(joined) == 2 and {r.card_id for r in joined} == {10}
     assert PR.card_profiles(lookups).count() == 30
     assert {r.card_id for r in PR.repeat_chargebacks(lookups.chargeback_history, 3).collect()} == {6, 29}
+
+
+def test_portfolio_jobs_take_a_rule_set(spark, small_dir):
+    from cardscreen.plans import cards
+
+    compat = cards.score_portfolio_summary(spark, small_dir, "2026-11-01")
+    standard = cards.score_portfolio_summary(spark, small_dir, "2026-11-01", rules="standard")
+    total = cards.card_profiles(spark, small_dir).count()
+    assert compat.agg(F.sum("n")).first()[0] == total == standard.agg(F.sum("n")).first()[0]
+    assert sorted(map(tuple, compat.collect()), key=str) != sorted(map(tuple, standard.collect()), key=str)
