@@ -127,6 +127,12 @@ def lookup_key(key: Column) -> Column:
     return F.concat(F.lit("#"), key.cast("string"))
 
 
+def keyed_lookup(by_card: DataFrame) -> DataFrame:
+    """The per-card-number lookup with its join key as a stored column, ready
+    to be written bucketed on ``_lookup_key``."""
+    return by_card.withColumn("_lookup_key", lookup_key(F.col("_profile_card")))
+
+
 def join_profiles(txns: DataFrame, by_card: DataFrame) -> DataFrame:
     """Left-join transactions to a per-card-number profile lookup (the output
     of :func:`profiles_by_card_number`) by card number with white space and
@@ -135,10 +141,16 @@ def join_profiles(txns: DataFrame, by_card: DataFrame) -> DataFrame:
 
     Transactions with an empty card are spread over many partitions by a
     salted key; a card number shared by a large share of transactions is
-    split by adaptive execution's skew-join handling.
+    split by adaptive execution's skew-join handling. A lookup that already
+    holds ``_lookup_key`` (a stored table bucketed on it, see
+    :func:`keyed_lookup`) is joined as it is, so only the transactions are
+    shuffled.
     """
     probe = txns.withColumn("_txn_key", join_key(txns, card_key("card")))
-    lookup = by_card.withColumn("_lookup_key", lookup_key(F.col("_profile_card")))
+    if "_lookup_key" in by_card.columns:
+        lookup = by_card
+    else:
+        lookup = by_card.withColumn("_lookup_key", lookup_key(F.col("_profile_card")))
     joined = probe.join(lookup, F.col("_txn_key") == F.col("_lookup_key"), "left")
     return joined.select(
         *txns.columns,

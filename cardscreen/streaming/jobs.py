@@ -23,6 +23,7 @@ kept, not dropped.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -173,16 +174,31 @@ def stream_foreach_batch(
     return _scoring_run(spark, data_dir, "stream_foreach_batch", as_of, run_dir).select(*KEY, *VERDICT)
 
 
-def materialize_profiles(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    """Build the card profiles once per run and store them with the
-    one-profile-per-card-number lookup that micro-batches join; returns the
-    stored lookup read back, so no batch recomputes the profiles."""
+def materialize_profiles(
+    spark: SparkSession, data_dir: str, path: str, buckets: int | None = None
+) -> DataFrame:
+    """Build the card profiles once per run and store the
+    one-profile-per-card-number lookup that micro-batches join.
+
+    The lookup is written bucketed on its join key (``buckets`` defaults to
+    the session's shuffle partitions) and registered as a table of this run,
+    so a micro-batch join shuffles only the batch's own rows into the
+    matching buckets, never the lookup. Small lookups are broadcast instead,
+    as adaptive execution decides from their size.
+    """
     profiles = PR.card_profiles(L.load_all(spark, data_dir))
     profiles.write.mode("errorifexists").parquet(f"{path}/profiles")
-    PR.profiles_by_card_number(spark.read.parquet(f"{path}/profiles")).write.mode("errorifexists").parquet(
-        f"{path}/by_card"
+    lookup = PR.keyed_lookup(PR.profiles_by_card_number(spark.read.parquet(f"{path}/profiles")))
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"card_lookup_{uuid.uuid4().hex}"
+    (
+        lookup.write.mode("errorifexists")
+        .bucketBy(n, "_lookup_key")
+        .sortBy("_lookup_key")
+        .option("path", f"{path}/by_card")
+        .saveAsTable(table)
     )
-    return spark.read.parquet(f"{path}/by_card")
+    return spark.table(table)
 
 
 def stream_score_enriched(

@@ -112,3 +112,24 @@ def test_session_defaults_are_valid_settings(spark):
         child.conf.set(key, value)
         assert child.conf.get(key) == value
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) != "8192"
+
+
+def test_stored_lookup_is_not_shuffled_per_batch(spark, small_dir, scratch):
+    from cardscreen.operators import ingest as I
+    from cardscreen.operators import profiles as PR
+    from cardscreen.sources.tables import read_table
+    from cardscreen.streaming import jobs as J
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lookup = J.materialize_profiles(spark, small_dir, f"{scratch}/profiles", buckets=4)
+        batch = I.ingest_json(read_table(spark, small_dir, "messages"), dedup=False).accepted.select("topic", "kafka_partition", "msg_offset", "card")
+        joined = PR.join_profiles(batch, lookup)
+        joined.collect()
+        plan = _plan(joined)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan
+    assert plan.count("Exchange hashpartitioning(_txn_key") >= 1
+    assert "Exchange hashpartitioning(_lookup_key" not in plan
