@@ -53,7 +53,8 @@ def _with_trigger(writer, trigger: str | None):
     return writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until a query stops; raise its error if it failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -75,9 +76,10 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet"
     write_batch(df, folder, batch_id, fmt)
 
 
-def _read_batches(
+def read_outputs(
     spark: SparkSession, folder: str, fmt: str = "parquet", empty: StructType | None = None
 ) -> DataFrame:
+    """A stream's per-batch outputs under ``folder``, one attempt per batch."""
     return read_batches(spark, folder, fmt, empty=empty)
 
 
@@ -155,8 +157,8 @@ def _scoring_run(
     """Run the scorer over the messages table; the verdicts read back."""
     out = run_dir or work_dir(spark, job)
     profiles = materialize_profiles(spark, data_dir, f"{out}/profiles") if extended else None
-    _run(start_scoring(table_messages(spark, data_dir), out, as_of, None, profiles))
-    return _read_batches(spark, f"{out}/scored", empty=scored_schema(spark, profiles))
+    run_to_end(start_scoring(table_messages(spark, data_dir), out, as_of, None, profiles))
+    return read_outputs(spark, f"{out}/scored", empty=scored_schema(spark, profiles))
 
 
 def stream_score(
@@ -252,9 +254,9 @@ def stream_publish_verdicts(
 ) -> DataFrame:
     """Published verdict records of the whole messages table."""
     out = run_dir or work_dir(spark, "stream_publish_verdicts")
-    _run(start_publish_verdicts(table_messages(spark, data_dir), out, as_of, None))
+    run_to_end(start_publish_verdicts(table_messages(spark, data_dir), out, as_of, None))
     empty = StructType.fromDDL("value STRING")
-    return _read_batches(spark, f"{out}/published", fmt="text", empty=empty).select("value")
+    return read_outputs(spark, f"{out}/published", fmt="text", empty=empty).select("value")
 
 
 # ---- running counts ---------------------------------------------------------------
@@ -317,7 +319,7 @@ def stream_validity_counts(
 ) -> DataFrame:
     """Totals of valid, invalid and rejected payment records."""
     out = run_dir or work_dir(spark, "stream_validity_counts")
-    _run(start_validity_counts(table_messages(spark, data_dir), out, as_of, None))
+    run_to_end(start_validity_counts(table_messages(spark, data_dir), out, as_of, None))
     return latest_rows(spark, f"{out}/counts", ["outcome"], StructType.fromDDL("outcome STRING, n BIGINT"))
 
 
@@ -357,7 +359,7 @@ def windowed_verdict_counts(
 ) -> DataFrame:
     """Hourly valid, invalid and rejected counts of the whole messages table."""
     out = run_dir or work_dir(spark, "windowed_verdict_counts")
-    _run(start_windowed_counts(table_messages(spark, data_dir), out, as_of, None))
+    run_to_end(start_windowed_counts(table_messages(spark, data_dir), out, as_of, None))
     empty = StructType.fromDDL(
         "window_start TIMESTAMP, window_end TIMESTAMP, n_valid BIGINT, n_invalid BIGINT, n_rejected BIGINT"
     )
@@ -389,7 +391,7 @@ def stream_source(
 ) -> DataFrame:
     """Distinct records of the listed topics, values untouched."""
     out = run_dir or work_dir(spark, "stream_source")
-    _run(start_source(table_messages(spark, data_dir), out, topics, None))
+    run_to_end(start_source(table_messages(spark, data_dir), out, topics, None))
     return spark.read.parquet(f"{out}/records")
 
 
@@ -410,8 +412,8 @@ def start_batch_message_count(stream: DataFrame, output: str, trigger: str | Non
 def batch_message_count(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Raw messages per micro-batch of the messages table."""
     out = run_dir or work_dir(spark, "batch_message_count")
-    _run(start_batch_message_count(table_messages(spark, data_dir), out, None))
-    return _read_batches(spark, f"{out}/counts", empty=StructType.fromDDL("batch BIGINT, messages BIGINT"))
+    run_to_end(start_batch_message_count(table_messages(spark, data_dir), out, None))
+    return read_outputs(spark, f"{out}/counts", empty=StructType.fromDDL("batch BIGINT, messages BIGINT"))
 
 
 def word_counts(records: DataFrame) -> DataFrame:
@@ -451,8 +453,8 @@ def batch_word_count(
     """Per-batch token counts of message values (every topic by default),
     summed over batches."""
     out = run_dir or work_dir(spark, "batch_word_count")
-    _run(start_batch_word_count(table_messages(spark, data_dir), out, topics, None))
-    per_batch = _read_batches(spark, f"{out}/counts", empty=StructType.fromDDL("word STRING, count BIGINT"))
+    run_to_end(start_batch_word_count(table_messages(spark, data_dir), out, topics, None))
+    per_batch = read_outputs(spark, f"{out}/counts", empty=StructType.fromDDL("word STRING, count BIGINT"))
     return per_batch.groupBy("word").agg(F.sum("count").alias("count"))
 
 

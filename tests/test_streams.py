@@ -53,7 +53,7 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, message_rows, scrat
     _write_part(message_rows.iloc[: n // 3], src, "m1.parquet")
     _write_part(message_rows.iloc[n // 3 : 2 * n // 3], src, "m2.parquet")
     query = J.start_scoring(file_messages(spark, src, max_files_per_trigger=1), out, AS_OF, trigger=None)
-    J._run(query)
+    J.run_to_end(query)
     counted = [p["observedMetrics"][J.BATCH_COUNT_METRIC]["messages"] for p in query.recentProgress
                if J.BATCH_COUNT_METRIC in p.get("observedMetrics", {})]
     first_two = message_rows.iloc[: 2 * n // 3]
@@ -62,11 +62,11 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, message_rows, scrat
     again = message_rows.iloc[2 * n // 3 :]
     copies = message_rows.iloc[: n // 10]
     _write_part(again._append(copies), src, "m3.parquet")
-    J._run(J.start_scoring(file_messages(spark, src, max_files_per_trigger=1), out, AS_OF, trigger=None))
-    streamed = J._read_batches(spark, f"{out}/scored")
+    J.run_to_end(J.start_scoring(file_messages(spark, src, max_files_per_trigger=1), out, AS_OF, trigger=None))
+    streamed = J.read_outputs(spark, f"{out}/scored")
     assert streamed.groupBy(*J.KEY).count().where("count > 1").count() == 0
     assert normalize(streamed.select(*J.KEY, *J.VERDICT).collect()) == _batch_scores(spark, src)
-    rejects = J._read_batches(spark, f"{out}/rejects")
+    rejects = J.read_outputs(spark, f"{out}/rejects")
     assert rejects.count() > 0 and rejects.groupBy(*J.KEY).count().where("count > 1").count() == 0
 
 
@@ -74,9 +74,9 @@ def test_running_counts_survive_restart(spark, message_rows, scratch):
     src, out = f"{scratch}/src", f"{scratch}/out"
     n = len(message_rows)
     _write_part(message_rows.iloc[: n // 2], src, "m1.parquet")
-    J._run(J.start_validity_counts(file_messages(spark, src), out, AS_OF, trigger=None))
+    J.run_to_end(J.start_validity_counts(file_messages(spark, src), out, AS_OF, trigger=None))
     _write_part(message_rows.iloc[n // 2 :]._append(message_rows.iloc[:20]), src, "m2.parquet")
-    J._run(J.start_validity_counts(file_messages(spark, src), out, AS_OF, trigger=None))
+    J.run_to_end(J.start_validity_counts(file_messages(spark, src), out, AS_OF, trigger=None))
     got = {r.outcome: r.n for r in J.latest_rows(spark, f"{out}/counts", ["outcome"]).collect()}
     payments = spark.read.parquet(src).where("topic = 'payments'").select(*J.KEY).distinct().count()
     assert sum(got.values()) == payments
@@ -93,9 +93,9 @@ def test_windowed_counts_keep_late_records(spark, message_rows, scratch):
     early = message_rows.iloc[: n // 2]
     # records of later hours first, then records from earlier hours
     _write_part(late, src, "m1.parquet")
-    J._run(J.start_windowed_counts(file_messages(spark, src), out, AS_OF, trigger=None))
+    J.run_to_end(J.start_windowed_counts(file_messages(spark, src), out, AS_OF, trigger=None))
     _write_part(early, src, "m2.parquet")
-    J._run(J.start_windowed_counts(file_messages(spark, src), out, AS_OF, trigger=None))
+    J.run_to_end(J.start_windowed_counts(file_messages(spark, src), out, AS_OF, trigger=None))
     counts = J.latest_rows(spark, f"{out}/counts", ["window_start"])
     total = counts.select(F.sum(F.col("n_valid") + F.col("n_invalid") + F.col("n_rejected"))).first()[0]
     payments = spark.read.parquet(src).where("topic = 'payments'").select(*J.KEY).distinct().count()
@@ -123,11 +123,11 @@ def test_sql_view_and_console_work_on_a_stream(spark, message_rows, scratch):
         .trigger(availableNow=True)
         .start()
     )
-    J._run(query)
+    J.run_to_end(query)
     batch = I.ingest_json(spark.read.parquet(src)).accepted.count()
     assert spark.table("view_rows").count() == batch
     console = J.start_console(file_messages(spark, src), AS_OF, num_rows=3, trigger=None, checkpoint=f"{scratch}/console_ck")
-    J._run(console)
+    J.run_to_end(console)
 
 
 def test_streams_over_a_table_without_payments(spark, message_rows, scratch):
