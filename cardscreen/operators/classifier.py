@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -67,14 +68,23 @@ def profile_features(profiles: DataFrame, as_of: _dt.date | str | None = None) -
 
 
 def fit(features: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
-    """Fit a logistic regression of ``label`` on :data:`FEATURES`."""
+    """Fit a logistic regression of ``label`` on :data:`FEATURES`.
+
+    Training makes one pass over the rows per iteration, so the feature rows
+    are kept (memory, spilling to disk) for the length of the fit instead of
+    being recomputed from the lookup tables each time.
+    """
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter),
         ]
     )
-    return pipeline.fit(features)
+    kept = features.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(kept)
+    finally:
+        kept.unpersist()
 
 
 def weights(model: PipelineModel) -> list[tuple[str, float]]:
