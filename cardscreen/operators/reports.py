@@ -121,23 +121,35 @@ def bucket_start(ts: str, hours: int) -> F.Column:
     return F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / width).cast("long") * width)
 
 
-def card_testing_bursts(scored: DataFrame, min_attempts: int = 5, window_hours: int = 24) -> DataFrame:
-    """Card numbers tried at least ``min_attempts`` times within one window.
+def _burst_columns(window_hours: int) -> list:
+    return [bucket_start("msg_ts", window_hours).alias("window_start"), F.col("_card").alias("card")]
 
-    Per normalized card number and UTC window of ``msg_ts`` (a day by
-    default): attempts, failed attempts (not valid), and distinct CVV and
-    expiry texts tried. Counts are combined map-side, so one card holding a
-    large share of all rows sends a few partial rows per task.
-    """
+
+def burst_partials(scored: DataFrame, window_hours: int = 24) -> DataFrame:
+    """Partial counts for :func:`card_testing_bursts`: attempts and failed
+    attempts per window, normalized card number, CVV and expiry text. Partials
+    of separate slices of the rows (such as micro-batches) add up."""
     return (
         scored.withColumn("_card", card_key("card"))
         .where(F.col("_card").isNotNull())
-        .groupBy(bucket_start("msg_ts", window_hours).alias("window_start"), F.col("_card").alias("card"))
+        .groupBy(
+            *_burst_columns(window_hours),
+            F.coalesce("cvv", F.lit("")).alias("cvv"),
+            F.coalesce("expiration", F.lit("")).alias("expiration"),
+        )
+        .agg(F.count(F.lit(1)).alias("attempts"), F.count_if(~F.col("is_valid")).alias("failed_attempts"))
+    )
+
+
+def bursts_from_partials(partials: DataFrame, min_attempts: int = 5, window_hours: int = 24) -> DataFrame:
+    """Combine :func:`burst_partials` rows into the burst report."""
+    return (
+        partials.groupBy("window_start", "card")
         .agg(
-            F.count(F.lit(1)).alias("attempts"),
-            F.count_if(~F.col("is_valid")).alias("failed_attempts"),
-            F.count_distinct(F.coalesce("cvv", F.lit(""))).alias("distinct_cvvs"),
-            F.count_distinct(F.coalesce("expiration", F.lit(""))).alias("distinct_expirations"),
+            F.sum("attempts").alias("attempts"),
+            F.sum("failed_attempts").alias("failed_attempts"),
+            F.count_distinct("cvv").alias("distinct_cvvs"),
+            F.count_distinct("expiration").alias("distinct_expirations"),
         )
         .where(F.col("attempts") >= min_attempts)
         .select(
@@ -150,3 +162,15 @@ def card_testing_bursts(scored: DataFrame, min_attempts: int = 5, window_hours:
             "distinct_expirations",
         )
     )
+
+
+def card_testing_bursts(scored: DataFrame, min_attempts: int = 5, window_hours: int = 24) -> DataFrame:
+    """Card numbers tried at least ``min_attempts`` times within one window.
+
+    Per normalized card number and UTC window of ``msg_ts`` (a day by
+    default): attempts, failed attempts (not valid), and distinct CVV and
+    expiry texts tried. Rows are first counted per card, CVV and expiry,
+    combined map-side, so one card holding a large share of all rows sends a
+    few partial rows per task.
+    """
+    return bursts_from_partials(burst_partials(scored, window_hours), min_attempts, window_hours)

@@ -550,3 +550,5 @@ SELECT cast(timezone('UTC', msg_ts) AS DATE)::TIMESTAMP AS window_start,
   card, count(*) AS attempts, count(*) FILTER (WHERE NOT is_valid) AS failed_attempts,
   count(DISTINCT cvv) AS distinct_cvvs, count(DISTINCT expiration) AS distinct_expirations
 FROM s WHERE card IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) >= 5"""
+
+STREAM_CARD_TESTING_BURSTS = CARD_TESTING_BURSTS

@@ -33,6 +33,7 @@ from pyspark.sql.types import StructType
 
 from cardscreen.operators import ingest as I
 from cardscreen.operators import profiles as PR
+from cardscreen.operators import reports as R
 from cardscreen.operators import scoring as S
 from cardscreen.operators.cleaning import normalize_phones
 from cardscreen.rules import resolve_as_of
@@ -482,3 +483,50 @@ def transactions_view(stream: DataFrame, name: str = "transactions") -> DataFram
     parsed = I.ingest_json(distinct_records(subscribe(stream, [PAYMENTS_TOPIC])), dedup=False).accepted
     parsed.createOrReplaceTempView(name)
     return parsed
+
+
+def start_card_testing_bursts(
+    stream: DataFrame,
+    output: str,
+    as_of: _dt.date | str | None = None,
+    window_hours: int = 24,
+    trigger: str | None = "2 seconds",
+) -> StreamingQuery:
+    """Keep card-testing burst counts up to date on the payment stream.
+
+    Each micro-batch of distinct records is scored and reduced to partial
+    counts per window, card number, CVV and expiry, written under
+    ``output/partials``; :func:`read_card_testing_bursts` combines them into
+    the current report. Partials are small, add up exactly, and keep no
+    per-card state in the query.
+    """
+    day = resolve_as_of(as_of)
+    records = distinct_records(subscribe(stream, [PAYMENTS_TOPIC]))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        txns = I.ingest_json(batch, dedup=False, carry=("msg_ts",)).accepted
+        scored = S.score_transactions(txns, day)
+        _write_batch(R.burst_partials(scored, window_hours), f"{output}/partials", batch_id)
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", f"{output}/_checkpoint")
+    return _with_trigger(writer, trigger).start()
+
+
+def read_card_testing_bursts(
+    spark: SparkSession, output: str, min_attempts: int = 5, window_hours: int = 24
+) -> DataFrame:
+    """The current burst report of :func:`start_card_testing_bursts`."""
+    empty = StructType.fromDDL(
+        "window_start TIMESTAMP, card STRING, cvv STRING, expiration STRING, attempts BIGINT, failed_attempts BIGINT"
+    )
+    partials = read_outputs(spark, f"{output}/partials", empty=empty)
+    return R.bursts_from_partials(partials, min_attempts, window_hours)
+
+
+def stream_card_testing_bursts(
+    spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None, run_dir: str | None = None
+) -> DataFrame:
+    """Card-testing bursts of the whole messages table, kept by the stream."""
+    out = run_dir or work_dir(spark, "stream_card_testing_bursts")
+    run_to_end(start_card_testing_bursts(table_messages(spark, data_dir), out, as_of, trigger=None))
+    return read_card_testing_bursts(spark, out)

@@ -140,3 +140,21 @@ def test_streams_over_a_table_without_payments(spark, message_rows, scratch):
     assert J.windowed_verdict_counts(spark, folder, AS_OF).count() == 0
     assert J.stream_publish_verdicts(spark, folder, AS_OF).count() == 0
     assert J.batch_word_count(spark, folder).count() > 0
+
+
+def test_burst_partials_over_batches_equal_the_batch_report(spark, message_rows, scratch):
+    from cardscreen.operators import reports as R
+
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    n = len(message_rows)
+    _write_part(message_rows.iloc[: n // 2], src, "m1.parquet")
+    _write_part(message_rows.iloc[n // 2 :], src, "m2.parquet")
+    J.run_to_end(J.start_card_testing_bursts(file_messages(spark, src, max_files_per_trigger=1), out, AS_OF, trigger=None))
+    # a restart with redelivered copies changes nothing
+    _write_part(message_rows.iloc[: n // 4], src, "m3.parquet")
+    J.run_to_end(J.start_card_testing_bursts(file_messages(spark, src, max_files_per_trigger=1), out, AS_OF, trigger=None))
+    streamed = J.read_card_testing_bursts(spark, out, min_attempts=2)
+    txns = I.ingest_json(spark.read.parquet(src), carry=("msg_ts",)).accepted
+    batch = R.card_testing_bursts(S.score_transactions(txns, AS_OF), min_attempts=2)
+    assert normalize(streamed.collect()) == normalize(batch.collect())
+    assert batch.count() > 0
