@@ -57,24 +57,50 @@ def reject_reasons(rejects: DataFrame) -> DataFrame:
     )
 
 
-def card_attempt_summary(scored: DataFrame) -> DataFrame:
-    """Card-testing monitor: per normalized card number, attempts, valid
-    attempts, distinct CVV and expiry texts tried, first and last seen."""
+def attempt_partials(scored: DataFrame) -> DataFrame:
+    """Partial counts for :func:`card_attempt_summary`: per normalized card
+    number, CVV and expiry text, the attempts, valid attempts and first and
+    last ``msg_ts``. Partials of separate slices of the rows add up."""
     return (
         scored.withColumn("_card", card_key("card"))
         .where(F.col("_card").isNotNull())
-        .groupBy(F.col("_card").alias("card"))
+        .groupBy(
+            F.col("_card").alias("card"),
+            F.coalesce("cvv", F.lit("")).alias("cvv"),
+            F.coalesce("expiration", F.lit("")).alias("expiration"),
+        )
         .agg(
             F.count(F.lit(1)).alias("attempts"),
             F.count_if(F.col("is_valid")).alias("valid_attempts"),
-            F.count_distinct(F.coalesce("cvv", F.lit(""))).alias("distinct_cvvs"),
-            F.count_distinct(F.coalesce("expiration", F.lit(""))).alias("distinct_expirations"),
             F.min("msg_ts").alias("first_seen"),
             F.max("msg_ts").alias("last_seen"),
         )
     )
 
 
+def attempts_from_partials(partials: DataFrame) -> DataFrame:
+    """Combine :func:`attempt_partials` rows into the per-card summary."""
+    return partials.groupBy("card").agg(
+        F.sum("attempts").alias("attempts"),
+        F.sum("valid_attempts").alias("valid_attempts"),
+        F.count_distinct("cvv").alias("distinct_cvvs"),
+        F.count_distinct("expiration").alias("distinct_expirations"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
+def card_attempt_summary(scored: DataFrame) -> DataFrame:
+    """Card-testing monitor: per normalized card number, attempts, valid
+    attempts, distinct CVV and expiry texts tried, first and last seen.
+
+    Rows are first counted per card, CVV and expiry (combined map-side), and
+    the distinct counts then run over those partial rows, so a card tried a
+    million times with a few CVVs costs a few rows in the second step.
+    """
+    return attempts_from_partials(attempt_partials(scored))
+
+
 def utc_day(ts: str) -> F.Column:
     """UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / _MICROS_PER_DAY).cast("int"))

@@ -552,3 +552,4 @@ SELECT cast(timezone('UTC', msg_ts) AS DATE)::TIMESTAMP AS window_start,
 FROM s WHERE card IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) >= 5"""
 
 STREAM_CARD_TESTING_BURSTS = CARD_TESTING_BURSTS
+STREAM_CARD_ATTEMPTS = CARD_ATTEMPT_SUMMARY

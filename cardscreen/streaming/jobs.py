@@ -530,3 +530,39 @@ def stream_card_testing_bursts(
     out = run_dir or work_dir(spark, "stream_card_testing_bursts")
     run_to_end(start_card_testing_bursts(table_messages(spark, data_dir), out, as_of, trigger=None))
     return read_card_testing_bursts(spark, out)
+
+
+def start_card_attempts(
+    stream: DataFrame, output: str, as_of: _dt.date | str | None = None, trigger: str | None = "2 seconds"
+) -> StreamingQuery:
+    """Keep the card-testing monitor up to date on the payment stream: each
+    micro-batch of distinct records adds exact partial counts per card, CVV
+    and expiry under ``output/partials``; :func:`read_card_attempts` combines
+    them."""
+    day = resolve_as_of(as_of)
+    records = distinct_records(subscribe(stream, [PAYMENTS_TOPIC]))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        txns = I.ingest_json(batch, dedup=False, carry=("msg_ts",)).accepted
+        _write_batch(R.attempt_partials(S.score_transactions(txns, day)), f"{output}/partials", batch_id)
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", f"{output}/_checkpoint")
+    return _with_trigger(writer, trigger).start()
+
+
+def read_card_attempts(spark: SparkSession, output: str) -> DataFrame:
+    """The current per-card summary of :func:`start_card_attempts`."""
+    empty = StructType.fromDDL(
+        "card STRING, cvv STRING, expiration STRING, attempts BIGINT, valid_attempts BIGINT, "
+        "first_seen TIMESTAMP, last_seen TIMESTAMP"
+    )
+    return R.attempts_from_partials(read_outputs(spark, f"{output}/partials", empty=empty))
+
+
+def stream_card_attempts(
+    spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None, run_dir: str | None = None
+) -> DataFrame:
+    """Per-card attempt summary of the whole messages table, kept by the stream."""
+    out = run_dir or work_dir(spark, "stream_card_attempts")
+    run_to_end(start_card_attempts(table_messages(spark, data_dir), out, as_of, trigger=None))
+    return read_card_attempts(spark, out)

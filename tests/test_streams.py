@@ -158,3 +158,17 @@ def test_burst_partials_over_batches_equal_the_batch_report(spark, message_rows,
     batch = R.card_testing_bursts(S.score_transactions(txns, AS_OF), min_attempts=2)
     assert normalize(streamed.collect()) == normalize(batch.collect())
     assert batch.count() > 0
+
+
+def test_attempt_partials_over_batches_equal_the_batch_summary(spark, message_rows, scratch):
+    from cardscreen.operators import reports as R
+
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    n = len(message_rows)
+    for i, part in enumerate((message_rows.iloc[: n // 3], message_rows.iloc[n // 3 :], message_rows.iloc[: n // 5])):
+        _write_part(part, src, f"m{i}.parquet")
+    J.run_to_end(J.start_card_attempts(file_messages(spark, src, max_files_per_trigger=1), out, AS_OF, trigger=None))
+    streamed = J.read_card_attempts(spark, out)
+    txns = I.ingest_json(spark.read.parquet(src), carry=("msg_ts",)).accepted
+    batch = R.card_attempt_summary(S.score_transactions(txns, AS_OF))
+    assert normalize(streamed.collect()) == normalize(batch.collect())
