@@ -553,3 +553,8 @@ FROM s WHERE card IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) >= 5"""
 
 STREAM_CARD_TESTING_BURSTS = CARD_TESTING_BURSTS
 STREAM_CARD_ATTEMPTS = CARD_ATTEMPT_SUMMARY
+
+SHARED_IDENTITY_SCORES = f"""
+SELECT s.topic, s.kafka_partition, s.msg_offset, s.card_id,
+  CASE WHEN s.card_known THEN coalesce(l.component_size, 1) END AS ring_size, s.score, s.is_valid, s.fail_reason
+FROM ({SCORE_EXTENDED}) s LEFT JOIN ({LINK_SHARED_IDENTITIES}) l USING (card_id)"""
