@@ -92,3 +92,19 @@ def test_materialized_profiles_are_versions_of_one_table(spark, small_dir, scrat
     latest = folders.read_latest_version(spark, f"{scratch}/profiles")
     assert latest.count() == cards.card_profiles(spark, small_dir).count()
     assert latest.columns == first.columns
+
+
+def test_command_line_runner_writes_a_job_result(spark, small_dir, scratch):
+    import pytest
+
+    from cardscreen.__main__ import find_job, run_job
+    from cardscreen.plans import transactions
+
+    out = run_job(spark, "score_transactions", small_dir, f"{scratch}/verdicts", as_of="2026-11-01")
+    written = spark.read.parquet(out)
+    assert written.count() == transactions.score_transactions(spark, small_dir, "2026-11-01").count()
+    assert find_job("stream_score").__name__ == "stream_score"
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
+    with pytest.raises(Exception):
+        run_job(spark, "score_transactions", small_dir, out)  # never overwrites
