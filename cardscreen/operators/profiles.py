@@ -233,49 +233,62 @@ def join_card_records(lookups: Lookups) -> DataFrame:
     )
 
 
+def _stacked_flags(columns: dict[str, DataFrame]) -> DataFrame:
+    """One narrow row per input row: ``card_id`` plus a 0/1 column per named
+    table, set only for rows of that table. Grouping it by card_id once
+    replaces one aggregation and one join per table."""
+    parts = [
+        df.select("card_id", *[F.lit(1 if n == name else 0).cast("long").alias(n) for n in columns])
+        for name, df in columns.items()
+    ]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    return stacked
+
+
 def count_card_records(lookups: Lookups) -> DataFrame:
     """Row count of the six-table join without building it: per card_id the
     product of its row counts in the six tables, summed.
 
     The join multiplies history rows; at scale its output can be far larger
-    than its inputs, so the count is taken from per-table counts instead
-    (one aggregation per table, joined on card_id).
+    than its inputs, so the count is taken from per-card row counts, made in
+    one grouping of the stacked tables (combined map-side).
     """
-    def per_card(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("card_id").agg(F.count(F.lit(1)).alias(name))
-
-    counts = (
-        per_card(lookups.cards, "n_cards")
-        .join(per_card(lookups.cardholders, "n_holders"), "card_id")
-        .join(per_card(lookups.addresses, "n_addresses"), "card_id")
-        .join(per_card(lookups.fraud_history, "n_fraud"), "card_id")
-        .join(per_card(lookups.criminal_history, "n_criminal"), "card_id")
-        .join(per_card(lookups.chargeback_history, "n_chargeback"), "card_id")
-    )
-    product = (
-        F.col("n_cards") * F.col("n_holders") * F.col("n_addresses")
-        * F.col("n_fraud") * F.col("n_criminal") * F.col("n_chargeback")
-    )
-    return counts.agg(F.coalesce(F.sum(product), F.lit(0)).cast("long").alias("n"))
+    tables = {
+        "n_cards": lookups.cards,
+        "n_holders": lookups.cardholders,
+        "n_addresses": lookups.addresses,
+        "n_fraud": lookups.fraud_history,
+        "n_criminal": lookups.criminal_history,
+        "n_chargeback": lookups.chargeback_history,
+    }
+    per_card = _stacked_flags(tables).groupBy("card_id").agg(*[F.sum(n).alias(n) for n in tables])
+    product = F.lit(1).cast("long")
+    for n in tables:
+        product = product * F.col(n)
+    return per_card.agg(F.coalesce(F.sum(product), F.lit(0)).cast("long").alias("n"))
 
 
 def history_penalties(lookups: Lookups) -> DataFrame:
     """Per card of the card master: -10 for any chargeback event, -10 for any
-    criminal event, and whether past fraud halves the score."""
-    def any_event(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("card_id").agg(F.max(F.col("is_event").cast("int")).alias(name))
-
-    cards = lookups.cards.select("card_id").distinct()
-    joined = (
-        cards.join(any_event(lookups.chargeback_history, "_cb"), "card_id", "left")
-        .join(any_event(lookups.criminal_history, "_cr"), "card_id", "left")
-        .join(any_event(lookups.fraud_history, "_fr"), "card_id", "left")
-    )
-    return joined.select(
+    criminal event, and whether past fraud halves the score. One grouping of
+    the stacked card ids and history events."""
+    def events(df: DataFrame) -> DataFrame:
+        return df.where(F.col("is_event"))
+
+    tables = {
+        "_card": lookups.cards,
+        "_cb": events(lookups.chargeback_history),
+        "_cr": events(lookups.criminal_history),
+        "_fr": events(lookups.fraud_history),
+    }
+    flags = _stacked_flags(tables).groupBy("card_id").agg(*[F.max(n).alias(n) for n in tables])
+    return flags.where(F.col("_card") == 1).select(
         "card_id",
         F.when(F.col("_cb") == 1, F.lit(-10)).otherwise(F.lit(0)).alias("chargeback_penalty"),
         F.when(F.col("_cr") == 1, F.lit(-10)).otherwise(F.lit(0)).alias("criminal_penalty"),
-        F.coalesce(F.col("_fr") == 1, F.lit(False)).alias("fraud_halves"),
+        (F.col("_fr") == 1).alias("fraud_halves"),
     )
 
 

@@ -133,3 +133,10 @@ def test_stored_lookup_is_not_shuffled_per_batch(spark, small_dir, scratch):
     assert "SortMergeJoin" in plan
     assert plan.count("Exchange hashpartitioning(_txn_key") >= 1
     assert "Exchange hashpartitioning(_lookup_key" not in plan
+
+
+def test_history_penalties_and_record_count_take_one_shuffle(spark, small_dir):
+    for df in (cards.history_penalties(spark, small_dir), cards.count_card_records(spark, small_dir)):
+        plan = _plan(df)
+        assert plan.count("Exchange hashpartitioning(card_id") == 1
+        assert "Join" not in plan
