@@ -88,7 +88,7 @@ def read_outputs(
 
 
 def score_batch(
-    batch: DataFrame, as_of: _dt.date, extended_profiles: DataFrame | None = None
+    batch: DataFrame, as_of: _dt.date, extended_profiles: DataFrame | None = None, rules: str = "compat"
 ) -> tuple[DataFrame, DataFrame]:
     """Verdicts and rejects of one batch of raw payment records.
 
@@ -99,16 +99,16 @@ def score_batch(
     parsed = I.ingest_json(batch, dedup=False)
     txns = normalize_phones(parsed.accepted)
     if extended_profiles is None:
-        scored = S.score_transactions(txns, as_of).select(*KEY, *TRANSACTION_FIELDS, *VERDICT)
+        scored = S.score_transactions(txns, as_of, rules).select(*KEY, *TRANSACTION_FIELDS, *VERDICT)
     else:
-        pre = S.gate_and_base(txns, as_of).select(*KEY, "card", "fail_reason", "base_score")
+        pre = S.gate_and_base(txns, as_of, rules).select(*KEY, "card", "fail_reason", "base_score")
         enriched = PR.join_profiles(pre, extended_profiles)
-        scored = S.extended_from_base(enriched).select(*KEY, "card_id", "card_known", *VERDICT)
+        scored = S.extended_from_base(enriched, rules).select(*KEY, "card_id", "card_known", *VERDICT)
     return scored, parsed.rejects
 
 
 def scoring_batch_writer(
-    output: str, as_of: _dt.date, extended_profiles: DataFrame | None = None
+    output: str, as_of: _dt.date, extended_profiles: DataFrame | None = None, rules: str = "compat"
 ) -> Callable[[DataFrame, int], None]:
     """foreachBatch body: parse a batch, score it, write verdicts and rejects
     under ``output`` for this batch id (a replayed batch writes a new attempt)."""
@@ -116,7 +116,7 @@ def scoring_batch_writer(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            scored, rejects = score_batch(batch, as_of, extended_profiles)
+            scored, rejects = score_batch(batch, as_of, extended_profiles, rules)
             _write_batch(scored, f"{output}/scored", batch_id)
             _write_batch(rejects, f"{output}/rejects", batch_id)
         finally:
@@ -136,6 +136,7 @@ def start_scoring(
     as_of: _dt.date | str | None = None,
     trigger: str | None = "2 seconds",
     extended_profiles: DataFrame | None = None,
+    rules: str = "compat",
 ) -> StreamingQuery:
     """Start the live scorer: payments topic, per-batch message count,
     de-duplication, then verdicts and quarantined rejects per batch.
@@ -146,7 +147,7 @@ def start_scoring(
     """
     day = resolve_as_of(as_of)
     records = distinct_records(count_batches(subscribe(stream, [PAYMENTS_TOPIC])))
-    writer = records.writeStream.foreachBatch(scoring_batch_writer(output, day, extended_profiles)).option(
+    writer = records.writeStream.foreachBatch(scoring_batch_writer(output, day, extended_profiles, rules)).option(
         "checkpointLocation", f"{output}/_checkpoint"
     )
     return _with_trigger(writer, trigger).start()

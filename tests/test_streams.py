@@ -172,3 +172,14 @@ def test_attempt_partials_over_batches_equal_the_batch_summary(spark, message_ro
     txns = I.ingest_json(spark.read.parquet(src), carry=("msg_ts",)).accepted
     batch = R.card_attempt_summary(S.score_transactions(txns, AS_OF))
     assert normalize(streamed.collect()) == normalize(batch.collect())
+
+
+def test_live_scorer_takes_a_rule_set(spark, message_rows, scratch):
+    src = f"{scratch}/src"
+    _write_part(message_rows, src, "m1.parquet")
+    for rules in ("compat", "standard"):
+        out = f"{scratch}/{rules}"
+        J.run_to_end(J.start_scoring(file_messages(spark, src), out, AS_OF, trigger=None, rules=rules))
+        streamed = J.read_outputs(spark, f"{out}/scored").select(*J.KEY, *J.VERDICT)
+        batch = S.score_transactions(I.ingest_json(spark.read.parquet(src)).accepted, AS_OF, rules)
+        assert normalize(streamed.collect()) == normalize(batch.select(*J.KEY, *J.VERDICT).collect())
