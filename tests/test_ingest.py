@@ -115,3 +115,19 @@ def test_ingest_job_writes_accepted_and_rejects(spark, small_dir, scratch):
     assert accepted + rejects == records
     assert set(r.reason for r in out.rejects.select("reason").distinct().collect()) <= {"malformed", "missing_key"}
     assert out.rejects.where("value IS NULL").count() <= rejects
+
+
+def test_text_files_split_into_fields(spark, small_dir, scratch):
+    from cardscreen.sources import text as TX
+    from cardscreen.sources.tables import Tables
+
+    path = f"{scratch}/lines.txt"
+    with open(path, "w") as handle:
+        # made-up comma lines, one with trailing empty fields, one empty
+        handle.write("a,b,c\nx,,\n\n")
+    fields = TX.split_lines(TX.read_lines(spark, path)).collect()
+    assert sorted(r.n_fields for r in fields) == [1, 3, 3]
+    assert any(r.fields == ["x", "", ""] for r in fields)
+    tables = Tables(spark, small_dir)
+    assert tables.cards.columns == ["card_id", "card", "expiration", "cvv", "zip"]
+    assert tables["messages"].count() > 0
