@@ -90,6 +90,23 @@ def attempts_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+def reject_reasons_by_hour(rejects: DataFrame) -> DataFrame:
+    """Distinct rejected records per UTC hour of ``msg_ts``, topic and reason."""
+    return (
+        rejects.select(*MESSAGE_KEY, "msg_ts", "reason")
+        .distinct()
+        .groupBy(bucket_start("msg_ts", 1).alias("window_start"), "topic", "reason")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(
+            "window_start",
+            (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+            "topic",
+            "reason",
+            "n",
+        )
+    )
+
+
 def card_attempt_summary(scored: DataFrame) -> DataFrame:
     """Card-testing monitor: per normalized card number, attempts, valid
     attempts, distinct CVV and expiry texts tried, first and last seen.

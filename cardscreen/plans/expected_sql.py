@@ -558,3 +558,13 @@ SHARED_IDENTITY_SCORES = f"""
 SELECT s.topic, s.kafka_partition, s.msg_offset, s.card_id,
   CASE WHEN s.card_known THEN coalesce(l.component_size, 1) END AS ring_size, s.score, s.is_valid, s.fail_reason
 FROM ({SCORE_EXTENDED}) s LEFT JOIN ({LINK_SHARED_IDENTITIES}) l USING (card_id)"""
+
+REJECT_REASONS_BY_HOUR = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', m.msg_ts)) AS window_start,
+  time_bucket(INTERVAL 1 HOUR, timezone('UTC', m.msg_ts)) + INTERVAL 1 HOUR AS window_end,
+  r.topic, r.reason, count(*) AS n
+FROM ({INGEST_JSON_REJECTS} UNION ALL {INGEST_JSON_SHORT_REJECTS}) r
+JOIN (SELECT DISTINCT topic, kafka_partition, msg_offset, msg_ts FROM messages) m
+  USING (topic, kafka_partition, msg_offset)
+GROUP BY 1, 2, 3, 4"""
+STREAM_REJECT_REASONS_BY_HOUR = REJECT_REASONS_BY_HOUR

@@ -214,6 +214,12 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.reject_reasons(rejects)
 
 
+def reject_reasons_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per UTC hour of record time, topic and reason."""
+    rejects = I.ingest_mixed_topics(_messages(spark, data_dir), dedup=False, carry=("msg_ts",)).rejects
+    return R.reject_reasons_by_hour(rejects)
+
+
 def card_attempt_summary(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
     """Per card number: attempts, passes, distinct CVVs and expiries tried."""
     txns = I.ingest_json(_messages(spark, data_dir), dedup=False, carry=("msg_ts",)).accepted

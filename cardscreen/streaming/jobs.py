@@ -37,7 +37,7 @@ from cardscreen.operators import reports as R
 from cardscreen.operators import scoring as S
 from cardscreen.operators.cleaning import normalize_phones
 from cardscreen.rules import resolve_as_of
-from cardscreen.schemas import MESSAGE_KEY, MESSAGES, PAYMENTS_TOPIC, TRANSACTION_FIELDS
+from cardscreen.schemas import LEGACY_TOPIC, MESSAGE_KEY, MESSAGES, PAYMENTS_TOPIC, TRANSACTION_FIELDS
 from cardscreen.session import work_dir
 from cardscreen.sinks import encoders as E
 from cardscreen.sinks.files import write_topic
@@ -567,3 +567,35 @@ def stream_card_attempts(
     out = run_dir or work_dir(spark, "stream_card_attempts")
     run_to_end(start_card_attempts(table_messages(spark, data_dir), out, as_of, trigger=None))
     return read_card_attempts(spark, out)
+
+
+def start_reject_reasons_by_hour(
+    stream: DataFrame, output: str, trigger: str | None = "2 seconds"
+) -> StreamingQuery:
+    """Rejected records of both payment topics per UTC hour of record time,
+    topic and reason, updated as records arrive (late ones in their own
+    hour). Each batch writes the counts it changed; :func:`latest_rows` reads
+    the current ones."""
+    records = distinct_records(subscribe(stream, [PAYMENTS_TOPIC, LEGACY_TOPIC]))
+    parsed = I.parse_messages(records, [PAYMENTS_TOPIC, LEGACY_TOPIC], carry=("msg_ts",))
+    counts = (
+        parsed.where(F.col("reject_reason").isNotNull())
+        .groupBy(F.window("msg_ts", "1 hour").alias("w"), "topic", F.col("reject_reason").alias("reason"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "topic", "reason", "n")
+    )
+    writer = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(_append_changed_rows(f"{output}/counts"))
+        .option("checkpointLocation", f"{output}/_checkpoint")
+    )
+    return _with_trigger(writer, trigger).start()
+
+
+def stream_reject_reasons_by_hour(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Hourly reject counts of the whole messages table, kept by the stream."""
+    out = run_dir or work_dir(spark, "stream_reject_reasons_by_hour")
+    run_to_end(start_reject_reasons_by_hour(table_messages(spark, data_dir), out, None))
+    empty = StructType.fromDDL("window_start TIMESTAMP, window_end TIMESTAMP, topic STRING, reason STRING, n BIGINT")
+    latest = latest_rows(spark, f"{out}/counts", ["window_start", "topic", "reason"], empty)
+    return latest.select("window_start", "window_end", "topic", "reason", "n")

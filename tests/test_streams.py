@@ -183,3 +183,20 @@ def test_live_scorer_takes_a_rule_set(spark, message_rows, scratch):
         streamed = J.read_outputs(spark, f"{out}/scored").select(*J.KEY, *J.VERDICT)
         batch = S.score_transactions(I.ingest_json(spark.read.parquet(src)).accepted, AS_OF, rules)
         assert normalize(streamed.collect()) == normalize(batch.select(*J.KEY, *J.VERDICT).collect())
+
+
+def test_hourly_reject_counts_stream_equals_batch(spark, message_rows, scratch):
+    from cardscreen.operators import reports as R
+
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    n = len(message_rows)
+    # later hours first, then the earlier ones, then redelivered copies
+    _write_part(message_rows.iloc[n // 2 :], src, "m1.parquet")
+    J.run_to_end(J.start_reject_reasons_by_hour(file_messages(spark, src), out, trigger=None))
+    _write_part(message_rows.iloc[: n // 2]._append(message_rows.iloc[-30:]), src, "m2.parquet")
+    J.run_to_end(J.start_reject_reasons_by_hour(file_messages(spark, src), out, trigger=None))
+    streamed = J.latest_rows(spark, f"{out}/counts", ["window_start", "topic", "reason"]).select(
+        "window_start", "window_end", "topic", "reason", "n"
+    )
+    rejects = I.ingest_mixed_topics(spark.read.parquet(src), dedup=False, carry=("msg_ts",)).rejects
+    assert normalize(streamed.collect()) == normalize(R.reject_reasons_by_hour(rejects).collect())
