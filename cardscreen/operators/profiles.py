@@ -167,6 +167,38 @@ def enrich_transactions(txns: DataFrame, profiles: DataFrame) -> DataFrame:
     return join_profiles(txns, profiles_by_card_number(profiles))
 
 
+def replaced_expiries(cards: DataFrame) -> DataFrame:
+    """Expiries of reissued cards that a later expiry replaced: for each
+    card_id of the loaded card master with several distinct expiries, every
+    expiry but the latest, with the card number it was on and the latest."""
+    rows = cards.where(F.col("expiration").isNotNull() & (F.coalesce(F.col("card"), F.lit("")) != ""))
+    latest = rows.groupBy("card_id").agg(
+        F.max(F.struct(expiry_rank("expiration").alias("rank"), F.col("expiration").alias("e"))).alias("_l"),
+        F.count_distinct("expiration").alias("_n"),
+    )
+    return (
+        rows.join(latest.where(F.col("_n") > 1), "card_id")
+        .where(F.col("expiration") != F.col("_l.e"))
+        .select("card_id", "card", "expiration", F.col("_l.e").alias("latest_expiration"))
+        .distinct()
+    )
+
+
+def reissued_card_attempts(txns: DataFrame, cards: DataFrame, keep: list[str]) -> DataFrame:
+    """Transactions carrying a reissued card's number with one of its replaced
+    expiries (compared exactly, card separators removed)."""
+    old = replaced_expiries(cards).withColumnRenamed("card", "_old_card").withColumnRenamed("expiration", "_old_exp")
+    probe = txns.withColumn("_txn_card", card_key("card"))
+    return (
+        probe.join(
+            old,
+            (F.col("_txn_card") == F.col("_old_card")) & (F.col("expiration") == F.col("_old_exp")),
+        )
+        .select(*keep, "card_id", "expiration", "latest_expiration")
+        .distinct()
+    )
+
+
 def known_addresses(addresses: DataFrame) -> DataFrame:
     """Distinct (card_id, street, zip) on file, from both the home and the
     shipping columns; streets compared trimmed and lower-cased."""

@@ -187,3 +187,11 @@ def generate_transactions(
 ) -> DataFrame:
     """Seeded load-test transactions made from every card on file."""
     return GEN.generate_transactions(card_profiles(spark, data_dir), per_card, valid_share, seed)
+
+
+def reissued_card_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions using a reissued card's number with an older, replaced
+    expiry, a sign that a stolen old card is being tried."""
+    txns = I.ingest_json(read_table(spark, data_dir, "messages"), dedup=False).accepted
+    narrow = I.drop_copies(txns.select(*KEY, "card", "expiration"))
+    return PR.reissued_card_attempts(narrow, load_cards(spark, data_dir), KEY)

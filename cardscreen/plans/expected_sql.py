@@ -568,3 +568,17 @@ JOIN (SELECT DISTINCT topic, kafka_partition, msg_offset, msg_ts FROM messages)
   USING (topic, kafka_partition, msg_offset)
 GROUP BY 1, 2, 3, 4"""
 STREAM_REJECT_REASONS_BY_HOUR = REJECT_REASONS_BY_HOUR
+
+REISSUED_CARD_ATTEMPTS = f"""
+WITH c AS (SELECT * FROM ({LOAD_CARDS}) WHERE expiration IS NOT NULL AND coalesce(card, '') <> ''),
+l AS (
+  SELECT card_id, expiration AS latest_expiration FROM (
+    SELECT card_id, expiration, row_number() OVER (PARTITION BY card_id ORDER BY
+      cast(substr(expiration, 4, 2) AS INTEGER) DESC, cast(substr(expiration, 1, 2) AS INTEGER) DESC) AS rn
+    FROM c) WHERE rn = 1),
+n AS (SELECT card_id FROM c GROUP BY card_id HAVING count(DISTINCT expiration) > 1),
+o AS (SELECT DISTINCT c.card_id, c.card, c.expiration, l.latest_expiration
+      FROM c JOIN n USING (card_id) JOIN l USING (card_id) WHERE c.expiration <> l.latest_expiration)
+SELECT DISTINCT t.topic, t.kafka_partition, t.msg_offset, o.card_id, t.expiration, o.latest_expiration
+FROM (SELECT *, {_CARD_KEY} AS txn_card FROM ({INGEST_JSON})) t
+JOIN o ON t.txn_card = o.card AND t.expiration = o.expiration"""
