@@ -193,3 +193,37 @@ def test_portfolio_jobs_take_a_rule_set(spark, small_dir):
     total = cards.card_profiles(spark, small_dir).count()
     assert compat.agg(F.sum("n")).first()[0] == total == standard.agg(F.sum("n")).first()[0]
     assert sorted(map(tuple, compat.collect()), key=str) != sorted(map(tuple, standard.collect()), key=str)
+
+
+def test_reissued_card_attempts_use_only_replaced_expiries(spark):
+    from cardscreen.operators import profiles as PR
+    from cardscreen.sources import lookups as L
+    from tests.helpers import txn, txn_frame
+
+    # made-up card master: card 1 reissued (08/25 replaced by 08/28), card 2
+    # exported twice with one expiry, card 3 with a NULL expiry on one row
+    cards = L.load_cards(
+        spark.createDataFrame(
+            [
+                (1, "4000-0000-0000-0001", "8/1/2025", "123", "12345"),
+                (1, "4000 0000 0000 0001", "8/1/2028", "321", "12345"),
+                (2, "4000000000000002", "01/27", "111", "12345"),
+                (2, "4000000000000002", "01/27", "111", "12345"),
+                (3, "4000000000000003", None, "222", "12345"),
+                (3, "4000000000000003", "03/29", "222", "12345"),
+            ],
+            "card_id BIGINT, card STRING, expiration STRING, cvv STRING, zip STRING",
+        )
+    )
+    txns = txn_frame(
+        spark,
+        [
+            txn(card="4000000000000001", expiration="08/25"),  # replaced expiry: flagged
+            txn(card="4000-0000-0000-0001", expiration="08/28"),  # current expiry
+            txn(card="4000000000000002", expiration="01/27"),
+            txn(card="4000000000000003", expiration="03/29"),
+            txn(card="", expiration="08/25"),
+        ],
+    )
+    got = PR.reissued_card_attempts(txns, cards, ["msg_offset"]).collect()
+    assert [(r.msg_offset, r.card_id, r.expiration, r.latest_expiration) for r in got] == [(0, 1, "08/25", "08/28")]
