@@ -5,13 +5,10 @@ Instead of all pairs within a key, a key adds one star: an edge from each of
 its cards to its smallest card, so the edge count is linear in the rows
 however many cards share a key.
 
-Connected components are found with the alternating large-star / small-star
-rounds of Kiveris et al., "Connected Components in MapReduce and Beyond"
-(SoCC 2014): each round is a few grouped minimums and joins, no round emits
-more edges than it reads, and the number of rounds grows with the logarithm
-of the component size rather than its diameter. Each round's edges are
-checkpointed to the shared checkpoint folder, which cuts the lineage; only an
-edge count per round reaches the Spark driver.
+Groups are the connected components of these links
+(:mod:`cardscreen.operators.components`). A placeholder phone number or a
+large ring gives a key with very many rows; the joins are laid out so that
+adaptive execution can split such a key over several tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardscreen.operators.components import connected_components, join_minimum
+
 
 def contact_keys(holders: DataFrame) -> DataFrame:
     """Distinct (card_id, key): ``e:`` + trimmed lower-case email when not
@@ -38,59 +37,23 @@ def contact_keys(holders: DataFrame) -> DataFrame:
 def key_stars(keys: DataFrame) -> DataFrame:
     """Edges (u, v), u > v: every card of a key to the key's smallest card."""
     smallest = keys.groupBy("key").agg(F.min("card_id").alias("v"))
+    # a new key column has both sides shuffled, so that a crowded key can be split
+    probe, lookup = keys.withColumn("_k", F.concat(F.lit("#"), "key")), smallest.select(F.concat(F.lit("#"), "key").alias("_k"), "v")
     return (
-        keys.join(smallest, "key")
+        probe.join(lookup, "_k")
         .where(F.col("card_id") != F.col("v"))
         .select(F.col("card_id").alias("u"), "v")
         .distinct()
     )
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-
-
-def large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of a node to the node's smallest
-    neighbourhood member (itself included)."""
-    sym = _both_ways(edges)
-    smallest = sym.groupBy("u").agg(F.min("v").alias("mv")).select("u", F.least("u", "mv").alias("m"))
-    return (
-        sym.where(F.col("v") > F.col("u"))
-        .join(smallest, "u")
-        .select(F.col("v").alias("u"), F.col("m").alias("v"))
-        .distinct()
-    )
-
-
-def small_star(edges: DataFrame) -> DataFrame:
-    """Connect a node and its smaller neighbours to the smallest of them."""
-    lower = _both_ways(edges).where(F.col("v") < F.col("u"))
-    smallest = lower.groupBy("u").agg(F.min("v").alias("m"))
-    moved = lower.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = smallest.select("u", F.col("m").alias("v"))
-    return moved.unionByName(own).where(F.col("u") != F.col("v")).distinct()
-
-
-def connected_cards(holders: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_cards(holders: DataFrame) -> DataFrame:
     """``card_id, component_id, component_size`` for every distinct card_id of
     the holders; component_id is the smallest card_id of the group."""
-    edges = key_stars(contact_keys(holders)).checkpoint()
-    count = edges.count()
-    for _ in range(max_rounds):
-        updated = small_star(large_star(edges)).checkpoint()
-        new_count = updated.count()
-        settled = new_count == count and updated.join(edges, ["u", "v"], "left_anti").isEmpty()
-        edges, count = updated, new_count
-        if settled:
-            break
-    else:
-        raise RuntimeError(f"identity links did not settle within {max_rounds} rounds")
-    # settled: every card of a group links straight to the group's smallest card
-    root = _both_ways(edges).groupBy("u").agg(F.min("v").alias("m"))
-    cards = holders.select("card_id").distinct()
-    labelled = cards.join(root, cards.card_id == root.u, "left").select(
-        "card_id", F.least(F.col("card_id"), F.coalesce(F.col("m"), F.col("card_id"))).alias("component_id")
+    groups = connected_components(key_stars(contact_keys(holders)))
+    cards = holders.select(F.col("card_id").alias("u")).distinct()
+    labelled = cards.join(groups, "u", "left").select(
+        F.col("u").alias("card_id"), F.coalesce("component", "u").alias("component_id")
     )
     sizes = labelled.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component_id").select("card_id", "component_id", "component_size")
+    return join_minimum(labelled, sizes, "component_id").select("card_id", "component_id", "component_size")

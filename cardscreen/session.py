@@ -18,7 +18,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the screening jobs are designed for, sized for a large cluster:
 # shuffles start with many partitions and adaptive execution coalesces them to
@@ -78,3 +78,11 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     restart a stream from its checkpoint.
     """
     return posixpath.join(shared_dir(spark), "cardscreen", job, run_id or uuid.uuid4().hex)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as a table under the shared checkpoint folder and read back: later steps
+    start from files that every executor reaches, not from the plan that made them."""
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
