@@ -3,8 +3,8 @@
 Alternating large-star / small-star rounds (Kiveris et al., "Connected Components in MapReduce
 and Beyond", SoCC 2014): each round is a few grouped minimums and joins, no round emits more edges
 than it reads, and the number of rounds grows with the logarithm of the component size rather than
-its diameter. Each round's edges are checkpointed to the shared checkpoint folder, which cuts the
-lineage; only an edge count and a hash per round reach the Spark driver.
+its diameter. Each round's edges are written to the shared checkpoint folder and read back, which
+cuts the lineage; only an edge count and a hash per round reach the Spark driver.
 
 A node with very many edges would meet its minimum in a single task. The joins therefore compare
 an expression of the node (its complement) instead of the node, so that both sides are shuffled
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardscreen.session import stored
+
 
 def join_minimum(rows: DataFrame, minimum: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per ``key`` (a whole number) so that a key with very
@@ -58,10 +60,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     def state(df: DataFrame) -> tuple:
         return tuple(df.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))")).first())
 
-    edges = edges.select("u", "v").where(F.col("u") != F.col("v")).distinct().checkpoint()
+    edges = stored(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct(), "components")
     before = state(edges)
     for _ in range(max_rounds):
-        edges = small_star(large_star(edges)).checkpoint()
+        edges = stored(small_star(large_star(edges)), "components")
         now = state(edges)
         if now == before:
             break
