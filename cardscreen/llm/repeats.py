@@ -5,6 +5,8 @@ the suffixes at every byte would cost many times the corpus, so suffixes start a
 bytes where a hash of the next few bytes is least within some window. The choice depends on the
 window's content alone, so every copy of a string has its anchors in the same places.
 
+Texts that occur more than once are found by a digest and enter the comparison once.
+
 1. Anchors whose next ``length / 2`` bytes occur once in the corpus can't lie in a repeated string.
 2. Each task sorts the suffixes of its other anchors and sends them as front-coded runs: only what
    differs from the suffix before is written out.
@@ -23,6 +25,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -114,7 +117,8 @@ def anchor_keys(docs: DataFrame, length: int) -> DataFrame:
 def front_coded_runs(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """Sorted runs of the suffixes at ``places``, by ``bucket``. ``shared`` holds the length of the prefix
     that a suffix shares with the one before, ``rest`` what follows it, ``before`` the bytes
-    before the anchor, and ``about`` the row's id, the place, and the bytes of the text on its two sides."""
+    before the anchor, and ``about`` the row's id, the place, and the bytes of the text on its two sides.
+    Negative buckets have in ``about`` the id and the range of starts of strings found repeated already."""
     half = length // 2
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,14 +132,23 @@ def front_coded_runs(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                 here, own = places[at : at + RUN_ROWS], doc[at : at + RUN_ROWS]
                 rows = _around(data, here, half, length)
                 left, right = np.minimum(here - starts[own], half - 1), np.minimum(starts[own + 1] - here, length)
+                own_ids, own_places = ids[at : at + RUN_ROWS], here - starts[own]
+                # what is met twice here, with all that matters around it, is repeated for certain:
+                # it is settled now, and one of its kind goes on to meet other tasks' suffixes
+                edges = np.stack([left, right], axis=1).astype(np.uint8)
+                _, kept, kind, met = np.unique(_prefix_keys(np.hstack([rows, edges])), return_index=True, return_inverse=True, return_counts=True)
+                low, high = own_places - left, own_places - np.maximum(length - right, 0)
+                sure = (met[kind] > 1) & (low <= high)
+                settled = np.stack([own_ids[sure], low[sure], high[sure]], axis=1).astype(np.int64)
+                rows, left, right, own_ids, own_places = (x[kept] for x in (rows, left, right, own_ids, own_places))
                 suffixes, keys = rows[:, half:], _prefix_keys(rows[:, half : 2 * half])
                 bucket = keys.view(np.uint64) % np.uint64(buckets)
                 texts = np.ascontiguousarray(suffixes).view(f"V{length}").ravel().tolist()
                 order = np.array(sorted(range(len(texts)), key=lambda i: (bucket[i], texts[i])), dtype=np.int64)
-                about = np.stack([ids[at : at + RUN_ROWS], here - starts[own], left, right], axis=1)[order].astype(np.int64)
+                about = np.stack([own_ids, own_places, left, right], axis=1)[order].astype(np.int64)
                 suffixes, before, bucket = suffixes[order], rows[order, :half], bucket[order].astype(np.int64)
                 edges = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(order)]
-                out = []
+                out = [(-1 - TaskContext.get().partitionId(), b"", b"", b"", settled.tobytes())]
                 for a, b in zip(edges, edges[1:]):
                     differ = suffixes[a + 1 : b] != suffixes[a : b - 1]
                     shared = np.r_[0, np.where(differ.any(1), differ.argmax(1), length)].astype(np.int16)
@@ -197,6 +210,8 @@ class LoserTree:
 def _repeated_starts(runs: pd.DataFrame, length: int) -> pd.DataFrame:
     """``id, low, high``: ranges of places where a repeated string starts."""
     half = length // 2
+    if runs["bucket"].iloc[0] < 0:
+        return pd.DataFrame(np.frombuffer(b"".join(runs["about"]), np.int64).reshape(-1, 3), columns=["id", "low", "high"])
 
     def texts(shared: bytes, rest: bytes) -> Iterator[tuple[int, bytes]]:
         at = 0
@@ -245,14 +260,21 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     """
     data = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary").alias("data"))
     named = data.where(F.col("id").isNotNull() & (F.length("data") >= length))
+    # a text that occurs twice goes as a whole; one of its copies stands for all when others are compared
+    alike = Window.partitionBy("digest")
+    digests = named.select("id", F.length("data").alias("bytes"), F.md5("data").alias("digest"))
+    copies = digests.select("id", "bytes", F.count(F.lit(1)).over(alike).alias("times"), F.min("id").over(alike).alias("first"))
+    copies = stored(copies.where("times > 1").select("id", "bytes", "first").distinct(), "text_copies")
     times = F.count(F.lit(1)).over(Window.partitionBy("key"))
     shared = anchor_keys(named, length).withColumn("times", times).where("times > 1")
+    shared = shared.join(copies.where("id != first"), "id", "left_anti")
     places = stored(shared.groupBy("id").agg(F.collect_set("place").alias("places")), "repeat_anchors")
     total = places.agg(F.sum(F.size("places"))).first()[0] or 0
     runs = front_coded_runs(named.join(places, "id"), length, max(1, -(-total // BUCKET_ROWS)))
     schema = "id long, low long, high long"
     ranges = runs.groupBy("bucket").applyInPandas(lambda rows: _repeated_starts(rows, length), schema)
-    of_row = ranges.groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    whole = copies.select("id", F.lit(0).cast("long").alias("low"), (F.col("bytes") - length).cast("long").alias("high"))
+    of_row = ranges.union(whole).groupBy("id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
