@@ -9,7 +9,9 @@ partial row per task, not its rows.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -151,7 +153,8 @@ def top_cards(txns: DataFrame, share: float = 0.01) -> DataFrame:
         raise ValueError("share must be in (0, 1]")
     counts = txns.groupBy(card_key("card").alias("card")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
     total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("card").isNotNull() & (F.col("n") >= F.lit(share * total))).select(
+    least = Decimal(str(share)) * total  # exact: 0.07 * 100 is more than 7 in floating point
+    return counts.where(F.col("card").isNotNull() & (F.col("n") >= F.lit(math.ceil(least)))).select(
         "card", F.col("n").cast("double").alias("est_count")
     )
 

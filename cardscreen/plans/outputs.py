@@ -78,7 +78,7 @@ def sink_topic_rows(
     """Publish every scored row as ``[v1,...,v21]`` text.
 
     With ``bootstrap_servers`` the rows go to the Kafka topic with
-    ``acks=all``; otherwise to text files standing in for the topic. Returns
+    ``acks=all``; otherwise to Parquet files standing in for the topic. Returns
     the published records (read back from the files when files are used).
     """
     records = E.topic_rows(scored_messages(spark, data_dir, as_of))
@@ -86,8 +86,8 @@ def sink_topic_rows(
         FS.write_topic(records, topic, bootstrap_servers)
         return records
     path = output or work_dir(spark, "topic_rows")
-    FS.write_text(records, path, mode="append")
-    return spark.read.text(path)
+    FS.write_records(records, path, mode="append")
+    return spark.read.schema("value STRING").parquet(path)
 
 
 def redact_scored(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:

@@ -37,8 +37,9 @@ def ingest_messages_job(
     partitioned by outcome under ``output`` (default: a fresh folder under the
     shared checkpoint folder). Returns both sides read back."""
     root = output or work_dir(spark, "ingest")
-    path = write_version(I.ingest_outcomes(_messages(spark, data_dir), topics), root, partition_by=["outcome"])
-    return I.split_outcomes(spark.read.parquet(path))
+    outcomes = I.ingest_outcomes(_messages(spark, data_dir), topics)
+    path = write_version(outcomes, root, partition_by=["outcome"])
+    return I.split_outcomes(spark.read.schema(outcomes.schema).parquet(path))
 
 
 def ingest_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -230,7 +231,7 @@ def card_attempt_summary(spark: SparkSession, data_dir: str, as_of: _dt.date | s
 def approx_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct card numbers per UTC day (HyperLogLog++)."""
     txns = I.ingest_json(_messages(spark, data_dir), dedup=False, carry=("msg_ts",)).accepted
-    return R.approx_distinct_cards(I.drop_copies(txns.select(*KEY, "msg_ts", "card")))
+    return R.approx_distinct_cards(txns.select("msg_ts", "card"))  # copies don't change a distinct count
 
 
 def approx_top_cards(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

@@ -37,6 +37,7 @@ def read_scored_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", "true")
+        .option("lineSep", "\n")  # else a file whose first line break is a CR inside a field fails
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "FAILFAST")
@@ -67,9 +68,10 @@ def write_topic(
     writer.save()
 
 
-def write_text(records: DataFrame, path: str, mode: str = "append") -> None:
-    """Write a ``value`` column as text lines: the file stand-in for a topic."""
-    records.select("value").write.mode(mode).text(path)
+def write_records(records: DataFrame, path: str, mode: str = "append") -> None:
+    """Write a ``value`` column as Parquet, the file stand-in for a topic: a
+    value with line breaks stays one record."""
+    records.select("value").write.mode(mode).parquet(path)
 
 
 def show_rows(df: DataFrame, n: int = 20) -> DataFrame:

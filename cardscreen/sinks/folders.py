@@ -1,36 +1,51 @@
 """Writes that never delete: attempts per micro-batch and versions per table.
 
 A replayed micro-batch or a rerun job writes a new folder beside the old one
-instead of overwriting it; readers pick one committed folder. Spark's commit
-protocol moves a write's files into place only when the whole write succeeds,
-so a folder either holds a complete output or no data files at all.
+instead of overwriting it. When all files of a write are in place, one more
+row in the table ``<folder>-finished`` says so, and readers join to that table:
+what a job left unfinished when it died is never read.
 
 * ``batch_id=<n>/attempt=<id>``: every attempt of a micro-batch holds the same
-  rows (a batch covers fixed offsets); readers keep one attempt per batch.
+  rows (a batch covers fixed offsets); readers keep one finished attempt.
 * ``version=<time>-<id>``: every write of a table is a whole new version;
-  readers take the newest.
+  readers take the newest finished one.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import re
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
-_ATTEMPT = re.compile(r"/batch_id=(\d+)/attempt=(a[0-9a-f]+)/")
-_VERSION = re.compile(r"/version=(v[0-9]{20}-[0-9a-f]+)/")
+_FINISHED = "number LONG, name STRING"
+
+
+def _finish(spark: SparkSession, folder: str, number: int, name: str) -> None:
+    row = spark.createDataFrame([(number, name)], _FINISHED).coalesce(1)
+    row.write.mode("append").parquet(f"{folder}-finished")
+
+
+def _finished(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The finished writes under ``folder``; None if there are none yet."""
+    try:
+        return spark.read.schema(_FINISHED).parquet(f"{folder}-finished")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> str:
     """Write one attempt of a micro-batch's output; returns its folder."""
-    path = f"{folder}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex}"
+    attempt = f"a{uuid.uuid4().hex}"
+    path = f"{folder}/batch_id={batch_id}/attempt={attempt}"
     df.write.mode("errorifexists").format(fmt).save(path)
+    _finish(df.sparkSession, folder, batch_id, attempt)
     return path
 
 
@@ -41,43 +56,39 @@ def read_batches(
     keep_batch_id: bool = False,
     empty: StructType | None = None,
 ) -> DataFrame:
-    """All micro-batch outputs under ``folder``, one committed attempt per
-    batch id (the listing of data files is metadata read by the Spark driver;
-    the rows are read by tasks, with the other attempts pruned).
+    """All micro-batch outputs under ``folder``, one finished attempt per batch
+    id, chosen by a join.
 
-    When no batch has written anything yet, ``empty`` (a schema) gives an
-    empty table instead of an error."""
-    try:
-        df = spark.read.format(fmt).load(folder)
-    except AnalysisException:
+    When no batch has finished yet, ``empty`` (a schema) gives an empty table
+    instead of an error. Any other failure to read is raised."""
+    finished = _finished(spark, folder)
+    if finished is None:
         if empty is None:
-            raise
+            raise FileNotFoundError(f"no finished batch under {folder}")
         return spark.createDataFrame([], empty)
-    chosen: dict[int, str] = {}
-    for path in df.inputFiles():
-        found = _ATTEMPT.search(path)
-        if found:
-            batch, attempt = int(found.group(1)), found.group(2)
-            chosen[batch] = min(chosen.get(batch, attempt), attempt)
-    kept = df.where(F.col("attempt").isin(sorted(set(chosen.values()))))
-    return kept.drop("attempt") if keep_batch_id else kept.drop("attempt", "batch_id")
+    chosen = finished.groupBy(F.col("number").alias("batch_id")).agg(F.min("name").alias("attempt"))
+    df = spark.read.format(fmt).load(folder)
+    kept = df.join(chosen.select("attempt"), "attempt", "left_semi").drop("attempt")
+    return kept if keep_batch_id else kept.drop("batch_id")
 
 
 def write_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
     """Write a whole new version of a table under ``root``; returns its folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    path = f"{root}/version=v{stamp}-{uuid.uuid4().hex}"
+    version = f"v{stamp}-{uuid.uuid4().hex}"
+    path = f"{root}/version={version}"
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    _finish(df.sparkSession, root, 0, version)
     return path
 
 
 def read_latest_version(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """The newest committed version of a table written by :func:`write_version`."""
-    df = spark.read.format(fmt).load(root)
-    versions = {m.group(1) for m in (_VERSION.search(p) for p in df.inputFiles()) if m}
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return df.where(F.col("version") == max(versions)).drop("version")
+    """The newest finished version of a table written by :func:`write_version`."""
+    finished = _finished(spark, root)
+    if finished is None:
+        raise FileNotFoundError(f"no finished version under {root}")
+    newest = finished.agg(F.max("name")).first()[0]
+    return spark.read.format(fmt).load(f"{root}/version={newest}")

@@ -23,7 +23,6 @@ kept, not dropped.
 from __future__ import annotations
 
 import datetime as _dt
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +40,7 @@ from cardscreen.schemas import LEGACY_TOPIC, MESSAGE_KEY, MESSAGES, PAYMENTS_TOP
 from cardscreen.session import work_dir
 from cardscreen.sinks import encoders as E
 from cardscreen.sinks.files import write_topic
-from cardscreen.sinks.folders import read_batches, write_batch
+from cardscreen.sinks.folders import read_batches, read_latest_version, write_batch, write_version
 from cardscreen.sources import lookups as L
 from cardscreen.streaming.source import subscribe, table_messages
 
@@ -178,31 +177,20 @@ def stream_foreach_batch(
     return _scoring_run(spark, data_dir, "stream_foreach_batch", as_of, run_dir).select(*KEY, *VERDICT)
 
 
-def materialize_profiles(
-    spark: SparkSession, data_dir: str, path: str, buckets: int | None = None
-) -> DataFrame:
+def materialize_profiles(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Build the card profiles once per run and store the
     one-profile-per-card-number lookup that micro-batches join.
 
-    The lookup is written bucketed on its join key (``buckets`` defaults to
-    the session's shuffle partitions) and registered as a table of this run,
-    so a micro-batch join shuffles only the batch's own rows into the
-    matching buckets, never the lookup. Small lookups are broadcast instead,
-    as adaptive execution decides from their size.
+    A run that starts again from its checkpoint reads the lookup it has. Each
+    join shuffles both sides unless the lookup is small enough to broadcast, so
+    a card that holds a large share of a batch can be split over tasks.
     """
-    profiles = PR.card_profiles(L.load_all(spark, data_dir))
-    profiles.write.mode("errorifexists").parquet(f"{path}/profiles")
-    lookup = PR.keyed_lookup(PR.profiles_by_card_number(spark.read.parquet(f"{path}/profiles")))
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = f"card_lookup_{uuid.uuid4().hex}"
-    (
-        lookup.write.mode("errorifexists")
-        .bucketBy(n, "_lookup_key")
-        .sortBy("_lookup_key")
-        .option("path", f"{path}/by_card")
-        .saveAsTable(table)
-    )
-    return spark.table(table)
+    try:
+        return read_latest_version(spark, f"{path}/by_card")
+    except FileNotFoundError:
+        lookup = PR.profiles_by_card_number(PR.card_profiles(L.load_all(spark, data_dir)))
+        write_version(PR.keyed_lookup(lookup), f"{path}/by_card")
+        return read_latest_version(spark, f"{path}/by_card")
 
 
 def stream_score_enriched(
@@ -227,7 +215,7 @@ def start_publish_verdicts(
     """Score the payments stream and publish ``[v1,...,v21]`` verdict rows.
 
     With ``bootstrap_servers`` each batch goes to the Kafka topic with
-    ``acks=all``; otherwise to text files under ``output/published``.
+    ``acks=all``; otherwise to Parquet files under ``output/published``.
     Rejects go to ``output/rejects``.
     """
     day = resolve_as_of(as_of)
@@ -241,7 +229,7 @@ def start_publish_verdicts(
             if bootstrap_servers:
                 write_topic(records, topic, bootstrap_servers)
             else:
-                _write_batch(records, f"{output}/published", batch_id, fmt="text")
+                _write_batch(records, f"{output}/published", batch_id)
             _write_batch(parsed.rejects, f"{output}/rejects", batch_id)
         finally:
             batch.unpersist()
@@ -258,7 +246,7 @@ def stream_publish_verdicts(
     out = run_dir or work_dir(spark, "stream_publish_verdicts")
     run_to_end(start_publish_verdicts(table_messages(spark, data_dir), out, as_of, None))
     empty = StructType.fromDDL("value STRING")
-    return read_outputs(spark, f"{out}/published", fmt="text", empty=empty).select("value")
+    return read_outputs(spark, f"{out}/published", empty=empty).select("value")
 
 
 # ---- running counts ---------------------------------------------------------------

@@ -108,3 +108,45 @@ def test_command_line_runner_writes_a_job_result(spark, small_dir, scratch):
         find_job("no_such_job")
     with pytest.raises(Exception):
         run_job(spark, "score_transactions", small_dir, out)  # never overwrites
+
+
+def test_unfinished_writes_are_not_read(spark, scratch):
+    import pytest
+
+    from cardscreen.sinks import folders
+
+    whole = spark.range(100)
+    folders.write_batch(whole, f"{scratch}/out", 0)
+    # what a job leaves that dies while its files are moved into place
+    spark.range(5).write.parquet(f"{scratch}/out/batch_id=0/attempt=a0")
+    spark.range(5).write.parquet(f"{scratch}/out/batch_id=1/attempt=a0")
+    assert folders.read_batches(spark, f"{scratch}/out").count() == 100
+    assert folders.read_batches(spark, f"{scratch}/none", empty=whole.schema).count() == 0
+    folders.write_version(whole, f"{scratch}/table")
+    spark.range(5).write.parquet(f"{scratch}/table/version=v99999999999999999999-a")
+    assert folders.read_latest_version(spark, f"{scratch}/table").count() == 100
+    with pytest.raises(FileNotFoundError):
+        folders.read_latest_version(spark, f"{scratch}/none")
+
+
+def test_line_breaks_in_fields_stay_in_one_record(spark, scratch):
+    from cardscreen.schemas import TRANSACTION_FIELDS
+    from cardscreen.sinks import encoders, files
+    from tests.helpers import txn, txn_frame
+
+    for i, broken in enumerate(["a\rb", "a\nb", "a\r\nb"]):  # made-up names, first in their file
+        rows = txn_frame(spark, [txn(name_on_card=broken), txn()]).coalesce(1)
+        scored = rows.selectExpr(*TRANSACTION_FIELDS, "95 AS score", "true AS is_valid")
+        files.write_scored_csv(scored, f"{scratch}/csv{i}")
+        got = {r.name_on_card for r in files.read_scored_csv(spark, f"{scratch}/csv{i}").collect()}
+        assert got == {broken, "Jo Doe"}
+        files.write_records(encoders.topic_rows(scored), f"{scratch}/topic{i}")
+        assert spark.read.parquet(f"{scratch}/topic{i}").count() == 2
+
+
+def test_share_of_top_cards_is_compared_exactly(spark):
+    from cardscreen.operators.reports import top_cards
+    from tests.helpers import txn, txn_frame
+
+    cards = ["5555555555554444"] * 7 + [f"4000{i:012d}" for i in range(93)]
+    assert top_cards(txn_frame(spark, [txn(card=c) for c in cards]), 0.07).count() == 1

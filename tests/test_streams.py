@@ -200,3 +200,8 @@ def test_hourly_reject_counts_stream_equals_batch(spark, message_rows, scratch):
     )
     rejects = I.ingest_mixed_topics(spark.read.parquet(src), dedup=False, carry=("msg_ts",)).rejects
     assert normalize(streamed.collect()) == normalize(R.reject_reasons_by_hour(rejects).collect())
+
+
+def test_enriched_stream_starts_again_in_its_folder(spark, small_dir, scratch):
+    first = J.stream_score_enriched(spark, small_dir, "2026-11-15", run_dir=f"{scratch}/run").count()
+    assert J.stream_score_enriched(spark, small_dir, "2026-11-15", run_dir=f"{scratch}/run").count() == first > 0
