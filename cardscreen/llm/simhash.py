@@ -154,13 +154,16 @@ def drop_near_copies(
     """The rows of ``docs`` without near copies: of each group the row with the smallest id stays.
     Of several rows with that same id one stays; rows without an id all stay."""
     groups = near_copy_groups(docs, shingle_words, max_bits, id_col, text_col).where(F.col(id_col).isNotNull())
-    ids = stored(
-        groups.groupBy(id_col).agg(F.min("component_id").alias("least"), F.count(F.lit(1)).alias("rows")), "near_copies"
-    )
-    stays = F.col(id_col) == F.col("least")
-    single = docs.join(ids.where(~stays | (F.col("rows") > 1)).select(id_col), id_col, "left_anti")
-    repeated = docs.join(ids.where(stays & (F.col("rows") > 1)).select(id_col), id_col, "left_semi")
-    return single.unionByName(repeated.dropDuplicates([id_col]))
+    ids = groups.groupBy(id_col).agg(F.min("component_id").alias("least"), F.count(F.lit(1)).alias("rows"))
+    again = (F.col(id_col) == F.col("least")) & (F.col("rows") > 1)
+    # only ids whose rows don't simply stay: few enough to be broadcast unless copies abound
+    changed = ids.where(again | (F.col(id_col) != F.col("least"))).select(id_col, again.alias("again"))
+    changed = stored(changed.coalesce(8), "near_copies")
+    single = docs.join(changed.select(id_col), id_col, "left_anti").select(*docs.columns)
+    again = changed.where("again").select(id_col)
+    if again.isEmpty():
+        return single
+    return single.unionByName(docs.join(again, id_col, "left_semi").select(*docs.columns).dropDuplicates([id_col]))
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
