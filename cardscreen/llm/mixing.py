@@ -91,7 +91,7 @@ def mix_sources(
     ranges = max(1, -(-docs.count() // RANGE_ROWS))
     place = F.xxhash64(F.col(id_col))
     rows = docs.select(
-        F.struct(*docs.columns).alias("_row"),
+        *docs.columns,
         F.col(source_col).alias("_source"),
         word_count(F.col(text_col)).alias("_size"),
         place.alias("_place"),
@@ -103,29 +103,29 @@ def mix_sources(
     earlier = Window.partitionBy("_source").orderBy("_range")
     carried = sums.withColumn("_carried", F.sum("_words").over(earlier) - F.col("_words"))
     carried = carried.join(targets.withColumnRenamed("_source", "_s"), F.col("_source").eqNullSafe(F.col("_s")))
-    carried = carried.select(F.col("_source").alias("_s"), F.col("_range").alias("_r"), "_carried", "source_size", "target", "begin", "end")
+    carried = carried.select(F.col("_source").alias("_s"), F.col("_range").alias("_r"), F.struct("_carried", "source_size", "target", "begin", "end").alias("_plan"))
 
     in_order = Window.partitionBy("_source", "_range").orderBy("_place", "_size")
     before = F.sum("_size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
     placed = rows.withColumn("_before", before).join(
         carried, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_range") == F.col("_r"))
     )
-    asked = F.round("target").cast("long")
+    asked = F.round("_plan.target").cast("long")
 
     def copy(number: int) -> Column:
         """The source's words are taken round by round; what lies below the target is in."""
-        start = F.col("_carried") + F.col("_before") + number * F.col("source_size")
+        start = F.col("_plan._carried") + F.col("_before") + number * F.col("_plan.source_size")
         words = F.least(F.col("_size"), asked - start)
         # the share of the demand met so far is the schedule's integral up to the time sought
-        area = start / F.col("target") * (F.col("begin") + F.col("end")) / 2
-        time = 2 * area / (F.col("begin") + F.sqrt(F.pow("begin", F.lit(2)) + 2 * (F.col("end") - F.col("begin")) * area))
+        area = start / F.col("_plan.target") * (F.col("_plan.begin") + F.col("_plan.end")) / 2
+        time = 2 * area / (F.col("_plan.begin") + F.sqrt(F.pow("_plan.begin", F.lit(2)) + 2 * (F.col("_plan.end") - F.col("_plan.begin")) * area))
         return F.when(words > 0, F.struct(words.alias("words"), time.alias("time")))
 
     copies = F.array_compact(F.array(*[copy(k) for k in range(max_repeats)]))
     return placed.withColumn("_copies", copies).select(
-        "_row.*",
+        *docs.columns,
         F.struct(
-            F.col("_size").alias("size"), "source_size", "target",
+            F.col("_size").alias("size"), "_plan.source_size", "_plan.target",
             F.aggregate("_copies", F.lit(0).cast("long"), lambda total, c: total + c["words"]).alias("taken"),
             F.col("_copies").alias("copies"),
         ).alias("_mix"),
