@@ -7,7 +7,8 @@ time at which the run reaches it, and a range sort by time puts the documents in
 
 A document's place within its source is a running sum in hash order. Sources can hold a large part
 of all rows, so the sum is taken within ranges of the hash and carried over from a small table with
-one row per source and range.
+one row per source and range. All this works on narrow rows of a place and a number of words; the
+texts are joined to the finished plan once and sorted once.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def source_targets(sizes: DataFrame, schedules: Sequence[Schedule], max_repeats:
     return levelled.select("_source", "source_size", target.alias("target"), "begin", "end")
 
 
-def mix_sources(
+def plan_mix(
     docs: DataFrame,
     schedules: Sequence[Schedule] = CURRICULUM,
     max_repeats: int = MAX_REPEATS,
@@ -79,50 +80,81 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
 ) -> DataFrame:
-    """The rows of ``docs`` with ``_mix``, a struct of ``size`` (words), ``source_size``,
-    ``target``, ``taken`` (words the mix takes, repeats counted) and ``copies``, an array with
-    ``words`` and ``time`` (0 to 1) for each time that the mix takes the row.
-
-    The last copy that a source gives may be cut short, so that its taken words meet the target.
-    A null source is a source of its own, last in order. A null or empty text has size 0 and is
-    never taken. Repeated rows count each by themselves, and an empty table gives an empty result.
-    The order within a source is a hash of the id, so the same table always gives the same mix.
-    """
-    ranges = max(1, -(-docs.count() // RANGE_ROWS))
-    place = F.xxhash64(F.col(id_col))
+    """What the mix takes at each place of each source: ``_source, _place, _plan``, where ``_plan``
+    holds ``source_size``, ``target`` and ``copies``, an array with the ``share`` of the words
+    there and the ``time`` (0 to 1) for each time that the mix takes them."""
     rows = docs.select(
-        *docs.columns,
-        F.col(source_col).alias("_source"),
-        word_count(F.col(text_col)).alias("_size"),
-        place.alias("_place"),
-        F.floor((place / F.lit(2.0**64) + 0.5) * ranges).alias("_range"),
+        F.col(source_col).alias("_source"), document_place(id_col, text_col).alias("_place"), word_count(F.col(text_col)).alias("_size")
     )
-    sums = stored(rows.groupBy("_source", "_range").agg(F.sum("_size").alias("_words")), "mixing")
+    places = stored(rows.groupBy("_source", "_place").agg(F.sum("_size").alias("_words")), "mixing_places")
+    ranges = max(1, -(-places.count() // RANGE_ROWS))
+    places = places.withColumn("_range", F.floor((F.col("_place") / F.lit(2.0**64) + 0.5) * ranges))
+    sums = stored(places.groupBy("_source", "_range").agg(F.sum("_words").alias("_words")), "mixing_ranges")
     sizes = sums.groupBy("_source").agg(F.sum("_words").alias("source_size"))
     targets = source_targets(sizes, schedules, max_repeats)
     earlier = Window.partitionBy("_source").orderBy("_range")
     carried = sums.withColumn("_carried", F.sum("_words").over(earlier) - F.col("_words"))
     carried = carried.join(targets.withColumnRenamed("_source", "_s"), F.col("_source").eqNullSafe(F.col("_s")))
-    carried = carried.select(F.col("_source").alias("_s"), F.col("_range").alias("_r"), F.struct("_carried", "source_size", "target", "begin", "end").alias("_plan"))
+    carried = carried.select(
+        F.col("_source").alias("_s"), F.col("_range").alias("_r"), "_carried", "source_size", "target", "begin", "end"
+    )
 
-    in_order = Window.partitionBy("_source", "_range").orderBy("_place", "_size")
-    before = F.sum("_size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
-    placed = rows.withColumn("_before", before).join(
+    in_order = Window.partitionBy("_source", "_range").orderBy("_place")
+    before = F.sum("_words").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_words")
+    placed = places.withColumn("_before", before).join(
         carried, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_range") == F.col("_r"))
     )
-    asked = F.round("_plan.target").cast("long")
 
     def copy(number: int) -> Column:
         """The source's words are taken round by round; what lies below the target is in."""
-        start = F.col("_plan._carried") + F.col("_before") + number * F.col("_plan.source_size")
-        words = F.least(F.col("_size"), asked - start)
+        start = F.col("_carried") + F.col("_before") + number * F.col("source_size")
+        share = F.least(F.lit(1.0), (F.round("target") - start) / F.col("_words"))
         # the share of the demand met so far is the schedule's integral up to the time sought
-        area = start / F.col("_plan.target") * (F.col("_plan.begin") + F.col("_plan.end")) / 2
-        time = 2 * area / (F.col("_plan.begin") + F.sqrt(F.pow("_plan.begin", F.lit(2)) + 2 * (F.col("_plan.end") - F.col("_plan.begin")) * area))
-        return F.when(words > 0, F.struct(words.alias("words"), time.alias("time")))
+        area = start / F.col("target") * (F.col("begin") + F.col("end")) / 2
+        time = 2 * area / (F.col("begin") + F.sqrt(F.pow("begin", F.lit(2)) + 2 * (F.col("end") - F.col("begin")) * area))
+        return F.when((F.col("_words") > 0) & (start < F.round("target")), F.struct(share.alias("share"), time.alias("time")))
 
     copies = F.array_compact(F.array(*[copy(k) for k in range(max_repeats)]))
-    return placed.withColumn("_copies", copies).select(
+    return placed.select("_source", "_place", F.struct("source_size", "target", copies.alias("copies")).alias("_plan"))
+
+
+def document_place(id_col: str, text_col: str) -> Column:
+    """A row's place in the order of its source: a hash of its id, or of its text if it has none."""
+    return F.when(F.col(id_col).isNull(), F.xxhash64(F.col(text_col))).otherwise(F.xxhash64(F.col(id_col)))
+
+
+def with_plan(docs: DataFrame, plan: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """The rows of ``docs`` that ``plan`` has, with its ``_plan``. The plan has one narrow row per
+    document, so both sides are shuffled at any size, and the texts are not sorted for the join."""
+    same = F.col(source_col).eqNullSafe(F.col("_source")) & (document_place(id_col, text_col) == F.col("_place"))
+    return docs.join(plan.hint("shuffle_hash"), same).select(*docs.columns, "_plan")
+
+
+def mix_sources(
+    docs: DataFrame,
+    schedules: Sequence[Schedule] = CURRICULUM,
+    max_repeats: int = MAX_REPEATS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+) -> DataFrame:
+    """The rows of ``docs`` with ``_mix``, a struct of ``size`` (words), ``source_size``,
+    ``target``, ``taken`` (words the mix takes, repeats counted) and ``copies``, an array with
+    ``words`` and ``time`` (0 to 1) for each time that the mix takes the row.
+
+    The last copy that a source gives may be cut short, so that its taken words meet the target.
+    A null source is a source of its own, last in order. A null or empty text has size 0 and is
+    never taken. Rows of a source that repeat an id share one place: each counts by itself, and all
+    are taken at the same times and cut to the same share. An empty table gives an empty result.
+    The order within a source is a hash of the id, so the same table always gives the same mix.
+    """
+    plan = plan_mix(docs, schedules, max_repeats, id_col, text_col, source_col)
+    sized = docs.withColumn("_size", word_count(F.col(text_col)))
+    planned = with_plan(sized, plan, id_col, text_col, source_col)
+    copies = F.transform(
+        "_plan.copies", lambda c: F.struct(F.round(F.col("_size") * c["share"]).cast("long").alias("words"), c["time"].alias("time"))
+    )
+    return planned.withColumn("_copies", F.filter(copies, lambda c: c["words"] > 0)).select(
         *docs.columns,
         F.struct(
             F.col("_size").alias("size"), "_plan.source_size", "_plan.target",
@@ -139,14 +171,18 @@ def first_words(text: Column, n: Column) -> Column:
     return F.substring(text, F.lit(1), F.length(text) - F.length(rest))
 
 
-def training_order(docs: DataFrame, text_col: str = "text", **settings) -> DataFrame:
+def training_order(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **settings
+) -> DataFrame:
     """The documents as training reads them: each as often as the mix takes it, sorted by time.
     Columns are those of ``docs``; a copy that the mix cuts short has its first words only."""
-    mixed = mix_sources(docs, text_col=text_col, **settings)
-    taken = mixed.select("*", F.explode("_mix.copies").alias("_copy"))
-    whole = F.col("_copy.words") >= F.col("_mix.size")
-    text = F.when(whole, F.col(text_col)).otherwise(first_words(F.col(text_col), F.col("_copy.words")))
-    return taken.withColumn(text_col, text).orderBy("_copy.time").select(*docs.columns)
+    plan = plan_mix(docs, id_col=id_col, text_col=text_col, source_col=source_col, **settings)
+    planned = with_plan(docs, plan.where(F.size("_plan.copies") > 0), id_col, text_col, source_col)
+    taken = planned.select(*docs.columns, F.explode("_plan.copies").alias("_copy"))
+    text, share = F.col(text_col), F.col("_copy.share")
+    words = F.when(share < 1, F.round(word_count(text) * share))  # null for whole texts
+    cut = taken.where((share >= 1) | (words > 0)).withColumn(text_col, F.when(share < 1, first_words(text, words)).otherwise(text))
+    return cut.orderBy("_copy.time").select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
