@@ -68,11 +68,9 @@ def _by_topic(topics: Sequence[str], values: dict[str, Column]) -> Column:
 
 
 # JSON reader options: strict JSON only (no single quotes, NaN, comments or
-# leading zeros), and unparseable text or non-objects reported in a column.
-_UNPARSED = "_unparsed_message_text"
+# leading zeros). Unparseable text gives NULL.
 STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _UNPARSED,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowComments": "false",
@@ -82,6 +80,33 @@ STRICT_JSON = {
 }
 
 
+# The reader stops at the end of the first JSON value and ignores what follows.
+# So a message is read as the first of two array elements, and the second one,
+# which carries a hash of the message, must be found right behind it.
+_END = "_end_of_message"
+
+# The reader rewrites numbers (1.10 as 1.1, 1e2 as 100.0), so those that it
+# could change are put in quotes first. Each match starts where the last one
+# ended and steps over whole strings, so digits inside strings stay untouched.
+_REWRITTEN_NUMBER = r":\s*-?(?:0|\d+[.eE])"
+_NEXT_NUMBER = (
+    r'(?s)\G((?:[^"\-\d]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+\-]?\d++)?+)(?=\s*+[,}\]])"
+)
+
+
+def _mark(value: Column) -> Column:
+    return F.xxhash64(value).cast("string")
+
+
+def _read_elements(value: Column, keys: Sequence[str]) -> Column:
+    """An array of the message, as a struct with the text of each key, and the end mark."""
+    element = T.StructType([T.StructField(k, T.StringType()) for k in [*keys, _END]])
+    quoted = F.when(value.rlike(_REWRITTEN_NUMBER), F.regexp_replace(value, _NEXT_NUMBER, '$1"$2"')).otherwise(value)
+    text = F.concat(F.lit("["), quoted, F.lit(f',{{"{_END}":"'), _mark(value), F.lit('"}]'))
+    return F.from_json(text, T.ArrayType(element), STRICT_JSON)
+
+
 def parse_messages(
     messages: DataFrame,
     topics: Sequence[str] = (PAYMENTS_TOPIC,),
@@ -107,12 +132,10 @@ def parse_messages(
         if t not in MESSAGE_FORMATS:
             raise ValueError(f"no message format for topic {t!r}")
     all_keys = _unique(k for t in topics for k in MESSAGE_FORMATS[t][0])
-    schema = T.StructType(
-        [T.StructField(k, T.StringType()) for k in all_keys] + [T.StructField(_UNPARSED, T.StringType())]
-    )
     source = messages.where(F.col("topic").isin(topics))
-    parsed = source.select(*MESSAGE_KEY, *carry, "value", F.from_json("value", schema, STRICT_JSON).alias("_json"))
-    json = F.col("_json")
+    parsed = source.select(*MESSAGE_KEY, *carry, "value", _read_elements(F.col("value"), all_keys).alias("_json"))
+    json = F.get("_json", F.lit(0))
+    whole = (F.size("_json") == 2) & (F.get("_json", F.lit(1))[_END] == _mark(F.col("value")))
 
     def required(t: str) -> list[str]:
         return list(MESSAGE_FORMATS[t][0])
@@ -128,7 +151,7 @@ def parse_messages(
         },
     )
     reason = (
-        F.when(json.isNull() | json.getField(_UNPARSED).isNotNull(), F.lit(MALFORMED))
+        F.when(json.isNull() | ~F.coalesce(whole, F.lit(False)), F.lit(MALFORMED))
         .when(all_filled, F.lit(None).cast("string"))
         .when(missing > 0, F.lit(MISSING_KEY))
         .otherwise(F.lit(None).cast("string"))

@@ -105,6 +105,31 @@ def test_lenient_json_is_rejected_as_malformed(spark):
     assert [r.cvv for r in out.accepted.collect()] == ["123"]
 
 
+def test_text_around_the_object_is_rejected(spark):
+    # made-up messages: a valid one with something more behind or before it
+    good = wire(BASE)
+    tails = [" trailing", good, "]", "] x", "," + good, ', "a": 1', "}", ',{"_end_of_message":"1"}] x']
+    values = [good + t for t in tails] + ["x" + good, f"[{good}]", f" {good}\n "]
+    for topic, ingest in (("payments", I.ingest_json), ("payments_v1", I.ingest_json_short)):
+        out = ingest(message_frame(spark, values, topic=topic))
+        reasons = {r.msg_offset: r.reason for r in out.rejects.collect()}
+        assert {i: reasons.get(i) for i in range(len(values) - 1)} == dict.fromkeys(range(len(values) - 1), "malformed")
+        assert reasons.get(len(values) - 1) in (None, "missing_key")
+
+
+def test_numbers_keep_their_text(spark):
+    # made-up messages: a CVV sent as a number, beside a name that looks like JSON with numbers
+    name = 'A "b": 1.50, \\ c'
+    numbers = ["1.10", "1e2", "-0", "0", "12345678901234567890123", "1.0E+5", "123", "-1.50"]
+    good = wire(dict(BASE, name_on_card=name))
+    bad = ["01.5", "1.", ".5", "+1.5", "1.5.2", "--1.5", "1.5x"]
+    values = [good.replace('"123"', n, 1) for n in numbers + bad]
+    out = I.ingest_json(message_frame(spark, values))
+    accepted = {r.msg_offset: (r.cvv, r.name_on_card) for r in out.accepted.collect()}
+    assert accepted == {i: (n, name) for i, n in enumerate(numbers)}
+    assert {r.reason for r in out.rejects.collect()} == {"malformed"} and out.rejects.count() == len(bad)
+
+
 def test_ingest_job_writes_accepted_and_rejects(spark, small_dir, scratch):
     from cardscreen.plans import transactions
     from cardscreen.sources.tables import read_table
