@@ -126,8 +126,9 @@ def document_place(id_col: str, text_col: str) -> Column:
 def with_plan(docs: DataFrame, plan: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
     """The rows of ``docs`` that ``plan`` has, with its ``_plan``. The plan has one narrow row per
     document, so both sides are shuffled at any size, and the texts are not sorted for the join."""
-    same = F.col(source_col).eqNullSafe(F.col("_source")) & (document_place(id_col, text_col) == F.col("_place"))
-    return docs.join(plan.hint("shuffle_hash"), same).select(*docs.columns, "_plan")
+    placed = docs.select(*docs.columns, document_place(id_col, text_col).alias("_own_place"))
+    same = F.col(source_col).eqNullSafe(F.col("_source")) & (F.col("_own_place") == F.col("_place"))
+    return placed.join(plan.hint("shuffle_hash"), same).select(*docs.columns, "_plan")
 
 
 def mix_sources(
