@@ -32,14 +32,18 @@ def scan_skip_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return TX.skip_header(_lines(spark, data_dir))
 
 
-def ingest_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay lines of 19 or 12 fields as transactions."""
-    return I.ingest_delimited(_lines(spark, data_dir)).accepted
+def ingest_delimited(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Replay lines of 19 or 12 fields as transactions.
 
-
-def ingest_delimited_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay lines of any other shape, with file, line number and reason."""
-    return I.ingest_delimited(_lines(spark, data_dir)).rejects
+    They are written to ``<output>/accepted``, and lines of any other shape to
+    ``<output>/rejects`` with file, line number, raw line and reason, each as a
+    new version beside earlier runs. Returns the accepted side read back.
+    """
+    out = output or work_dir(spark, "replay_ingest")
+    parsed = I.ingest_delimited(_lines(spark, data_dir))
+    write_version(parsed.rejects, f"{out}/rejects")
+    path = write_version(parsed.accepted, f"{out}/accepted")
+    return spark.read.schema(parsed.accepted.schema).parquet(path)
 
 
 def score_replay_file(

@@ -142,6 +142,19 @@ def test_ingest_job_writes_accepted_and_rejects(spark, small_dir, scratch):
     assert out.rejects.where("value IS NULL").count() <= rejects
 
 
+def test_replay_job_accounts_for_every_line(spark, small_dir, scratch):
+    from cardscreen.plans import replay
+    from cardscreen.sinks.folders import read_latest_version
+    from cardscreen.sources.tables import read_table
+
+    accepted = replay.ingest_delimited(spark, small_dir, f"{scratch}/replay")
+    rejects = read_latest_version(spark, f"{scratch}/replay/rejects")
+    assert rejects.columns == ["file_name", "line_no", "value", "reason"] and rejects.count() > 0
+    lines = read_table(spark, small_dir, "replay_lines")
+    skipped = lines.where("line_no = 1 OR trim(coalesce(value, '')) = ''").count()
+    assert accepted.count() + rejects.count() + skipped == lines.count()
+
+
 def test_text_files_split_into_fields(spark, small_dir, scratch):
     from cardscreen.sources import text as TX
     from cardscreen.sources.tables import Tables
