@@ -4,6 +4,8 @@ only the columns they need, and profiles fold six tables in one shuffle."""
 import os
 import re
 
+import pytest
+
 from cardscreen.operators import ingest as I
 from cardscreen.operators import scoring as S
 from cardscreen.plans import cards, transactions
@@ -70,8 +72,10 @@ def test_profile_join_spreads_empty_cards_and_keeps_rows(spark):
     assert all(r.fraud_count == 0 and r.credit is None for r in result if not r.card_known)
 
 
-def test_hot_card_number_is_split_across_tasks(spark):
+@pytest.mark.parametrize("stored", [False, True], ids=["built", "stored as streams read it"])
+def test_hot_card_number_is_split_across_tasks(spark, scratch, stored):
     from cardscreen.operators import profiles as PR
+    from cardscreen.sinks.folders import read_latest_version, write_version
     from tests.helpers import txn, txn_frame
 
     # made-up skew: one card number holds a third of all transactions
@@ -81,6 +85,9 @@ def test_hot_card_number_is_split_across_tasks(spark):
         [(f"4000{i:012d}", i, 700, 0, 0, 0) for i in range(6000)] + [("5555555555554444", 99999, 600, 0, 0, 0)],
         "_profile_card STRING, card_id BIGINT, credit INT, fraud_count BIGINT, criminal_count BIGINT, chargeback_count BIGINT",
     )
+    if stored:
+        write_version(PR.keyed_lookup(by_card), f"{scratch}/by_card")
+        by_card = read_latest_version(spark, f"{scratch}/by_card")
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -114,27 +121,6 @@ def test_session_defaults_are_valid_settings(spark):
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) != "8192"
 
 
-def test_stored_lookup_is_not_shuffled_per_batch(spark, small_dir, scratch):
-    from cardscreen.operators import ingest as I
-    from cardscreen.operators import profiles as PR
-    from cardscreen.sources.tables import read_table
-    from cardscreen.streaming import jobs as J
-
-    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        lookup = J.materialize_profiles(spark, small_dir, f"{scratch}/profiles", buckets=4)
-        batch = I.ingest_json(read_table(spark, small_dir, "messages"), dedup=False).accepted.select("topic", "kafka_partition", "msg_offset", "card")
-        joined = PR.join_profiles(batch, lookup)
-        joined.collect()
-        plan = _plan(joined)
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
-    assert "SortMergeJoin" in plan
-    assert plan.count("Exchange hashpartitioning(_txn_key") >= 1
-    assert "Exchange hashpartitioning(_lookup_key" not in plan
-
-
 def test_history_penalties_and_record_count_take_one_shuffle(spark, small_dir):
     for df in (cards.history_penalties(spark, small_dir), cards.count_card_records(spark, small_dir)):
         plan = _plan(df)
