@@ -57,10 +57,11 @@ def zip_ok(zip_code: Column | str, rules: RuleSet | str = "compat") -> Column:
 
 def expiry_ok(
     expiration: Column | str,
-    as_of: _dt.date | str | None = None,
+    as_of: _dt.date | str | Column | None = None,
     rules: RuleSet | str = "compat",
 ) -> Column:
-    """Expiry is well formed and not past ``as_of``.
+    """Expiry is well formed and not past ``as_of``, one date for all rows or
+    a date column.
 
     Months are compared as ``year * 12 + month`` integers, so no date is
     parsed and nothing can throw. Compat treats the card as valid only up to
@@ -68,16 +69,15 @@ def expiry_ok(
     day of the month.
     """
     r = rule_set(rules)
-    day = resolve_as_of(as_of)
+    day = as_of if isinstance(as_of, Column) else F.lit(resolve_as_of(as_of))
     value = nz(expiration)
     month = F.substring(value, 1, 2).try_cast("int")
     year = F.substring(value, 4, 2).try_cast("int")
     card_month = (F.lit(2000) + year) * 12 + month
-    as_of_month = day.year * 12 + day.month
-    if r.expiry_through_month_end or day.day == 1:
-        in_date = card_month >= F.lit(as_of_month)
-    else:
-        in_date = card_month > F.lit(as_of_month)
+    as_of_month = F.year(day) * 12 + F.month(day)
+    in_date = card_month >= as_of_month
+    if not r.expiry_through_month_end:
+        in_date = in_date & ((card_month > as_of_month) | (F.day(day) == 1))
     return F.when(full_match(value, r.expiry_pattern, dotall=True), in_date).otherwise(F.lit(False))
 
 
@@ -87,7 +87,7 @@ def phone_ok(phone: Column | str, rules: RuleSet | str = "compat") -> Column:
 
 
 def gate_checks(
-    as_of: _dt.date | str | None = None, rules: RuleSet | str = "compat", prefix: str = ""
+    as_of: _dt.date | str | Column | None = None, rules: RuleSet | str = "compat", prefix: str = ""
 ) -> dict[str, Column]:
     """The seven gate checks over the transaction columns, in gate order."""
     r = rule_set(rules)

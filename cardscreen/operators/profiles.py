@@ -84,6 +84,12 @@ def card_profiles(lookups: Lookups) -> DataFrame:
     )
 
 
+# Schema of the lookup that :func:`profiles_by_card_number` gives.
+PROFILE_BY_CARD = (
+    "_profile_card STRING, card_id BIGINT, credit INT, fraud_count BIGINT, criminal_count BIGINT, chargeback_count BIGINT"
+)
+
+
 def profiles_by_card_number(profiles: DataFrame) -> DataFrame:
     """One profile per card number (latest expiry, then highest card_id),
     keyed by ``card``. Empty or NULL numbers are left out: they match nothing."""

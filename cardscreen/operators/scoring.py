@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.functions import checks as C
@@ -40,15 +40,15 @@ def score_transactions(
 
 def gate_and_base(
     txns: DataFrame,
-    as_of: _dt.date | str | None = None,
+    as_of: _dt.date | str | Column | None = None,
     rules: RuleSet | str = "compat",
 ) -> DataFrame:
     """Add ``fail_reason`` and ``base_score`` (the score a transaction earns on
     its own fields if it passes the gate). Lets a job narrow the rows to key,
-    card and these two columns before joining profiles."""
+    card and these two columns before joining profiles. ``as_of`` may be a date
+    column, to judge each payment on a day of its own."""
     r = rule_set(rules)
-    day = resolve_as_of(as_of)
-    return txns.withColumn("fail_reason", C.fail_reason(C.gate_checks(day, r))).withColumn(
+    return txns.withColumn("fail_reason", C.fail_reason(C.gate_checks(as_of, r))).withColumn(
         "base_score", C.base_points(r)
     )
 

@@ -15,6 +15,7 @@ from cardscreen.operators import ingest as I
 from cardscreen.operators import profiles as PR
 from cardscreen.operators import reports as R
 from cardscreen.operators import scoring as S
+from cardscreen.operators import verification as V
 from cardscreen.schemas import MESSAGE_KEY
 from cardscreen.session import work_dir
 from cardscreen.sinks.folders import write_version
@@ -195,3 +196,21 @@ def reissued_card_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     txns = I.ingest_json(read_table(spark, data_dir, "messages"), dedup=False).accepted
     narrow = I.drop_copies(txns.select(*KEY, "card", "expiration"))
     return PR.reissued_card_attempts(narrow, load_cards(spark, data_dir), KEY)
+
+
+def reissued_card_cvv_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions using a reissued card's number with the CVV of an issue
+    already replaced, a sign that a stolen old card is being tried."""
+    txns = I.ingest_json(read_table(spark, data_dir, "messages"), dedup=False, carry=("msg_ts",)).accepted
+    narrow = I.drop_copies(txns.select(*KEY, "msg_ts", "card", "cvv"))
+    issues = read_table(spark, data_dir, "card_issues")
+    return V.replaced_cvv_attempts(narrow, load_cards(spark, data_dir), issues, KEY)
+
+
+def verify_card_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which details of each payment agree with the records on file for its
+    card, to expose stolen or guessed numbers."""
+    txns = I.ingest_json(read_table(spark, data_dir, "messages"), dedup=False).accepted
+    known = PR.enrich_transactions(txns, card_profiles(spark, data_dir)).where("card_known")
+    on_file = (load_cards(spark, data_dir), load_cardholders(spark, data_dir), load_addresses(spark, data_dir))
+    return V.verify_card_details(known, *on_file, KEY)

@@ -582,3 +582,105 @@ o AS (SELECT DISTINCT c.card_id, c.card, c.expiration, l.latest_expiration
 SELECT DISTINCT t.topic, t.kafka_partition, t.msg_offset, o.card_id, t.expiration, o.latest_expiration
 FROM (SELECT *, {_CARD_KEY} AS txn_card FROM ({INGEST_JSON})) t
 JOIN o ON t.txn_card = o.card AND t.expiration = o.expiration"""
+
+# ---- purchases, addresses and card details --------------------------------------------
+
+_DATED_PURCHASES = f"""
+SELECT p.purchase_id, p.merchant_id, p.amount_cents, nullif({_STRIPPED_CARD}, '') AS number, t.msg_ts
+FROM purchases p JOIN ({INGEST_JSON_ROWS}) t USING (topic, kafka_partition, msg_offset)
+WHERE nullif({_STRIPPED_CARD}, '') IS NOT NULL"""
+
+PURCHASE_VELOCITY = f"""
+WITH d AS ({_DATED_PURCHASES})
+SELECT a.purchase_id,
+  count(*) FILTER (b.msg_ts BETWEEN a.msg_ts - INTERVAL 1 HOUR AND a.msg_ts) AS purchases_1h,
+  sum(coalesce(b.amount_cents, 0)) FILTER (b.msg_ts BETWEEN a.msg_ts - INTERVAL 1 HOUR AND a.msg_ts) AS cents_1h,
+  count(*) FILTER (b.msg_ts BETWEEN a.msg_ts - INTERVAL 24 HOUR AND a.msg_ts) AS purchases_24h,
+  sum(coalesce(b.amount_cents, 0)) FILTER (b.msg_ts BETWEEN a.msg_ts - INTERVAL 24 HOUR AND a.msg_ts) AS cents_24h,
+  count(DISTINCT b.merchant_id) FILTER (b.msg_ts BETWEEN a.msg_ts - INTERVAL 24 HOUR AND a.msg_ts) AS merchants_24h,
+  avg(b.amount_cents) FILTER (b.msg_ts < a.msg_ts) AS mean_cents_before
+FROM d a JOIN d b ON a.number = b.number AND b.msg_ts <= a.msg_ts
+GROUP BY a.purchase_id"""
+
+COMPROMISED_MERCHANTS = f"""
+WITH d AS ({_DATED_PURCHASES}),
+f AS (SELECT number, min(msg_ts) AS first_fraud FROM d JOIN purchase_outcomes USING (purchase_id) WHERE is_fraud GROUP BY number)
+SELECT merchant_id, count(DISTINCT number) AS cards,
+  count(DISTINCT CASE WHEN msg_ts < first_fraud AND msg_ts >= first_fraud - INTERVAL 720 HOUR THEN number END) AS exposed_cards
+FROM d LEFT JOIN f USING (number) WHERE merchant_id IS NOT NULL GROUP BY merchant_id"""
+
+_SHIPS = "trim(shipping_address, ' ') <> ''"
+DROP_ADDRESSES = f"""
+SELECT street, zip, count(DISTINCT number) AS cards, count(*) AS transactions, min(msg_ts) AS first_seen, max(msg_ts) AS last_seen
+FROM (SELECT nullif({_STRIPPED_CARD}, '') AS number, msg_ts,
+    trim(regexp_replace(lower(split_part(CASE WHEN {_SHIPS} THEN shipping_address ELSE billing_address END, ',', 1)), ' +', ' ', 'g'), ' ') AS street,
+    trim(split_part(CASE WHEN {_SHIPS} THEN shipping_zip ELSE billing_zip END, '-', 1), ' ') AS zip
+  FROM ({INGEST_JSON_ROWS}))
+WHERE number IS NOT NULL AND street <> '' GROUP BY street, zip HAVING count(DISTINCT number) >= 3"""
+
+REISSUED_CARD_CVV_ATTEMPTS = f"""
+WITH i AS (
+  SELECT DISTINCT nullif({_STRIPPED_CARD}, '') AS number, s.* FROM ({LOAD_CARDS}) JOIN (SELECT card_id, issue_id, cvv AS code, replaced_at FROM card_issues) s USING (card_id)),
+t AS (SELECT {_KEY}, msg_ts, cvv, nullif({_STRIPPED_CARD}, '') AS number FROM ({INGEST_JSON_ROWS}) WHERE cvv <> '')
+SELECT {_KEY}, card_id, issue_id, replaced_at FROM (
+  SELECT t.*, i.card_id, i.issue_id, i.replaced_at,
+    row_number() OVER (PARTITION BY {_KEY} ORDER BY i.replaced_at DESC, i.issue_id DESC) AS rn
+  FROM t JOIN i ON t.number = i.number AND t.cvv = i.code AND i.replaced_at <= t.msg_ts
+  WHERE NOT EXISTS (SELECT 1 FROM i x WHERE x.number = t.number AND x.code = t.cvv
+    AND (x.replaced_at IS NULL OR x.replaced_at > t.msg_ts)))
+WHERE rn = 1"""
+
+
+def _detail(c: str) -> str:
+    return f"nullif(lower(trim({c}, ' ')), '')"
+
+
+def _zip_detail(c: str) -> str:
+    return f"nullif(regexp_replace(split_part({_detail(c)}, '-', 1), '^0+', ''), '')"
+
+
+def _expiry_detail(c: str) -> str:
+    return f"substr({_detail(c)}, 1, 2) || '/' || substr({_detail(c)}, 4)"
+
+
+def _phone_detail(c: str) -> str:
+    digits = f"regexp_replace({c}, '[^0-9]', '', 'g')"
+    return f"CASE WHEN length({digits}) >= 10 THEN right({digits}, 10) END"
+
+
+# Each check: the value in the payment, the value on file and its table.
+_DETAILS = {
+    "cvv": (_detail("cvv"), _detail("cvv"), LOAD_CARDS),
+    "expiration": (_expiry_detail("expiration"), _expiry_detail("expiration"), LOAD_CARDS),
+    "zip": (_zip_detail("billing_zip"), _zip_detail("zip"), LOAD_CARDS),
+    "address": (_detail("billing_address"), _detail("bill_address"), LOAD_ADDRESSES),
+    "name": (_detail("name_on_card"), f"nullif(concat_ws(' ', {_detail('first_name')}, {_detail('last_name')}), '')", LOAD_CARDHOLDERS),
+    "phone": (_phone_detail("phone"), _phone_detail("phone"), LOAD_CARDHOLDERS),
+    "email": (_detail("email"), _detail("email"), LOAD_CARDHOLDERS),
+}
+_ON_FILE = ", ".join(
+    f"f_{k} AS (SELECT card_id, list({stored}) FILTER ({stored} IS NOT NULL) AS on_file_{k} FROM ({table}) GROUP BY card_id)"
+    for k, (_, stored, table) in _DETAILS.items()
+)
+VERIFY_CARD_DETAILS = f"""
+WITH {_ON_FILE},
+m AS (SELECT {_KEY}, card_id, {", ".join(f"list_contains(on_file_{k}, {said}) AS {k}_match" for k, (said, _, _) in _DETAILS.items())}
+  FROM ({_ENRICHED}) {" ".join(f"LEFT JOIN f_{k} USING (card_id)" for k in _DETAILS)} WHERE card_known)
+SELECT *, {" + ".join(f"coalesce(NOT {k}_match, false)::INTEGER" for k in _DETAILS)} AS mismatches FROM m"""
+
+# The extended verdict of both topics, each message judged on the UTC day it was sent.
+_BOTH_TOPICS = f"({INGEST_JSON_ROWS} UNION ALL {INGEST_JSON_SHORT_ROWS})"
+LIVE_SERVICE = SCORE_EXTENDED.replace(f"({INGEST_JSON})", _BOTH_TOPICS).replace(
+    "{as_of}", "cast(msg_ts AT TIME ZONE 'UTC' AS DATE)"
+)
+VERDICT_PERFORMANCE = f"""
+WITH s AS (
+  SELECT is_fraud, amount_cents, score FROM purchases JOIN purchase_outcomes USING (purchase_id)
+    JOIN ({LIVE_SERVICE}) USING (topic, kafka_partition, msg_offset) WHERE is_fraud IS NOT NULL)
+SELECT t.score AS threshold,
+  count(*) FILTER (is_fraud AND s.score < t.score) AS fraud_rejected,
+  count(*) FILTER (is_fraud AND s.score >= t.score) AS fraud_accepted,
+  count(*) FILTER (NOT is_fraud AND s.score < t.score) AS good_rejected,
+  count(*) FILTER (NOT is_fraud AND s.score >= t.score) AS good_accepted,
+  coalesce(sum(amount_cents) FILTER (is_fraud AND s.score >= t.score), 0) AS fraud_accepted_cents
+FROM (SELECT DISTINCT score FROM s) t CROSS JOIN s GROUP BY t.score"""

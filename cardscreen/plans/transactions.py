@@ -264,3 +264,10 @@ def card_testing_bursts(
     txns = I.ingest_json(_messages(spark, data_dir), dedup=False, carry=("msg_ts",)).accepted
     scored = S.score_transactions(txns, as_of).select(*KEY, "msg_ts", "card", "cvv", "expiration", "is_valid")
     return R.card_testing_bursts(I.drop_copies(scored), min_attempts, window_hours)
+
+
+def drop_addresses(spark: SparkSession, data_dir: str, min_cards: int = 3) -> DataFrame:
+    """Addresses to which many different cards send goods, a sign of a drop
+    point for purchases on stolen cards."""
+    txns = I.ingest_json(_messages(spark, data_dir), dedup=False, carry=("msg_ts",)).accepted
+    return R.drop_addresses(txns, min_cards)

@@ -167,6 +167,34 @@ HISTORY = T.StructType(
     ]
 )
 
+CARD_ISSUES = T.StructType(
+    [
+        T.StructField("issue_id", T.LongType()),
+        T.StructField("card_id", T.LongType()),
+        *_strings("expiration", "cvv"),
+        T.StructField("replaced_at", T.TimestampType()),
+    ]
+)
+
+PURCHASES = T.StructType(
+    [
+        T.StructField("purchase_id", T.LongType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("kafka_partition", T.IntegerType()),
+        T.StructField("msg_offset", T.LongType()),
+        T.StructField("merchant_id", T.LongType()),
+        T.StructField("amount_cents", T.LongType()),
+    ]
+)
+
+PURCHASE_OUTCOMES = T.StructType(
+    [
+        T.StructField("purchase_id", T.LongType()),
+        T.StructField("is_fraud", T.BooleanType()),
+        T.StructField("reported_at", T.TimestampType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "messages": MESSAGES,
     "checkouts": CHECKOUTS,
@@ -177,6 +205,9 @@ TABLE_SCHEMAS = {
     "fraud_history": HISTORY,
     "criminal_history": HISTORY,
     "chargeback_history": HISTORY,
+    "card_issues": CARD_ISSUES,
+    "purchases": PURCHASES,
+    "purchase_outcomes": PURCHASE_OUTCOMES,
 }
 
 HISTORY_TABLES = ("fraud_history", "criminal_history", "chargeback_history")

@@ -40,11 +40,20 @@ def _finished(spark: SparkSession, folder: str) -> DataFrame | None:
         return None
 
 
-def write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> str:
+def _save(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str]) -> None:
+    writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+
+
+def write_batch(
+    df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet", partition_by: Sequence[str] = ()
+) -> str:
     """Write one attempt of a micro-batch's output; returns its folder."""
     attempt = f"a{uuid.uuid4().hex}"
     path = f"{folder}/batch_id={batch_id}/attempt={attempt}"
-    df.write.mode("errorifexists").format(fmt).save(path)
+    _save(df, path, fmt, partition_by)
     _finish(df.sparkSession, folder, batch_id, attempt)
     return path
 
@@ -77,10 +86,7 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     version = f"v{stamp}-{uuid.uuid4().hex}"
     path = f"{root}/version={version}"
-    writer = df.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    _save(df, path, fmt, partition_by)
     _finish(df.sparkSession, root, 0, version)
     return path
 
