@@ -11,6 +11,7 @@ regression, which aggregates gradients across executors.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -67,8 +68,10 @@ def profile_features(profiles: DataFrame, as_of: _dt.date | str | None = None) -
     )
 
 
-def fit(features: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
-    """Fit a logistic regression of ``label`` on :data:`FEATURES`.
+def fit(
+    features: DataFrame, reg_param: float = 0.01, max_iter: int = 50, columns: Sequence[str] = FEATURES
+) -> PipelineModel:
+    """Fit a logistic regression of ``label`` on ``columns``.
 
     Training makes one pass over the rows per iteration, so the feature rows
     are kept (memory, spilling to disk) for the length of the fit instead of
@@ -76,7 +79,7 @@ def fit(features: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> Pip
     """
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
+            VectorAssembler(inputCols=list(columns), outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter),
         ]
     )

@@ -20,13 +20,13 @@ DAY = 24 * HOUR
 
 
 def dated_purchases(purchases: DataFrame, records: DataFrame) -> DataFrame:
-    """Each purchase with ``card_number`` (separators removed) and ``msg_ts`` of
-    its record. Purchases without a record or whose card is empty are left out.
+    """Each purchase with ``card_number`` (separators removed; NULL if empty) and
+    ``msg_ts`` of its record. Purchases without a record are left out.
 
     ``records`` are transactions with ``card`` and ``msg_ts``, copies dropped.
     """
     dated = records.select(*MESSAGE_KEY, "msg_ts", card_key("card").alias("card_number"))
-    return purchases.join(dated.where(F.col("card_number").isNotNull()), list(MESSAGE_KEY)).drop(*MESSAGE_KEY)
+    return purchases.join(dated, list(MESSAGE_KEY)).drop(*MESSAGE_KEY)
 
 
 def _event(at: Column, **changes: Column | int) -> Column:

@@ -1,11 +1,18 @@
-"""Purchase reports on small made-up rows, where each edge case can be read off."""
+"""Purchase reports on small made-up rows, where each edge case can be read off, and the
+quality of the fraud model."""
 
 import datetime as dt
+import os
+
+from pyspark.ml import PipelineModel
 
 from cardscreen.operators import purchases as P
 from cardscreen.operators import reports as R
 from cardscreen.operators import verification as V
+from cardscreen.operators.fraud_model import PRIOR_SHARE
+from cardscreen.plans import purchases as purchases_plan
 from cardscreen.schemas import CARD_ISSUES
+from cardscreen.sinks.folders import read_latest_version
 from tests.helpers import normalize, txn, txn_frame
 
 START = dt.datetime(2026, 10, 1, 23, 30)
@@ -104,3 +111,24 @@ def test_replaced_cvv_counts_only_while_no_issue_in_force_has_it(spark):
     tried = txn_frame(spark, rows).withColumn("msg_ts", R.F.lit(START))
     got = V.replaced_cvv_attempts(tried, cards, issues, ["msg_offset"]).collect()
     assert normalize(got) == [(0, 10, 1, START)]
+
+
+def test_fraud_is_ranked_above_good_purchases_and_the_model_is_stored(spark, data_root, scratch):
+    data = os.path.join(data_root, "sf0.01")
+    got = purchases_plan.predict_purchase_fraud(spark, data, output=scratch)
+    assert got.where("fraud_probability IS NULL OR fraud_probability NOT BETWEEN 0 AND 1").count() == 0
+    outcomes = spark.read.parquet(f"{data}/purchase_outcomes.parquet").where("is_fraud IS NOT NULL")
+    known = got.join(outcomes, "purchase_id").collect()
+    frauds = [r.fraud_probability for r in known if r.is_fraud]
+    goods = [r.fraud_probability for r in known if not r.is_fraud]
+    won = sum((f > g) + (f == g) / 2 for f in frauds for g in goods) / (len(frauds) * len(goods))
+    assert won >= 0.7
+    assert abs(read_latest_version(spark, f"{scratch}/quality").first().ranking_quality - won) < 1e-9
+    assert PipelineModel.load(f"{scratch}/model").stages
+
+
+def test_fraud_prediction_without_anything_to_learn_or_to_predict(spark, small_dir):
+    early, late = dt.datetime(2020, 1, 1), dt.datetime(2030, 1, 1)
+    prior = purchases_plan.predict_purchase_fraud(spark, small_dir, early)
+    assert {r.fraud_probability for r in prior.collect()} == {PRIOR_SHARE}
+    assert purchases_plan.predict_purchase_fraud(spark, small_dir, late).count() == 0
