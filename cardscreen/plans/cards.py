@@ -4,6 +4,7 @@ and the scoring of transactions against stored profiles."""
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from cardscreen.schemas import MESSAGE_KEY
 from cardscreen.session import work_dir
 from cardscreen.sinks.folders import write_version
 from cardscreen.sources import lookups as L
+from cardscreen.sources.csv_tables import read_csv_table
 from cardscreen.sources.tables import read_table
 
 KEY = list(MESSAGE_KEY)
@@ -99,6 +101,22 @@ def materialize_card_profiles(spark: SparkSession, data_dir: str, output: str |
     return spark.read.parquet(path)
 
 
+def profiles_from_csv(spark: SparkSession, csv_dir: str, output: str | None = None, header: bool = False) -> DataFrame:
+    """Build the profile table from the six lookup tables as CSV files
+    (``<csv_dir>/<table>.csv``, a file or a folder of files) and return it read
+    back.
+
+    It is written as ``materialize_card_profiles`` does. Records that cannot be
+    read go to ``<output>-rejects``, with table, file, raw record and reason.
+    """
+    root = output or work_dir(spark, "card_profiles")
+    read = {name: read_csv_table(spark, f"{csv_dir}/{name}.csv", name, header) for name in L.Lookups._fields}
+    rejects = [parsed.rejects.withColumn("table", F.lit(name)) for name, parsed in read.items()]
+    write_version(functools.reduce(DataFrame.unionByName, rejects), f"{root}-rejects")
+    profiles = PR.card_profiles(L.clean_all({name: parsed.accepted for name, parsed in read.items()}))
+    return spark.read.parquet(write_version(profiles, root))
+
+
 def join_card_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner join of the six lookup tables on card id; history rows multiply."""
     return PR.join_card_records(L.load_all(spark, data_dir))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from cardscreen.operators import ingest as I
 from cardscreen.operators import scoring as S
+from cardscreen.schemas import PAYMENTS_TOPIC
 from cardscreen.session import work_dir
+from cardscreen.sinks import encoders as E
 from cardscreen.sinks.encoders import csv_field
 from cardscreen.sinks.folders import write_version
 from cardscreen.sources import text as TX
@@ -91,3 +93,40 @@ def scan_csv_infer(spark: SparkSession, data_dir: str, delimiter: str = ",") ->
     folder = work_dir(spark, "replay_csv")
     TX.write_files(_lines(spark, data_dir), folder)
     return TX.read_csv_infer(spark, folder, delimiter)
+
+
+def replay_load_test(
+    spark: SparkSession, replay_dir: str, as_of: _dt.date | str | None = None, output: str | None = None
+) -> DataFrame:
+    """Publish the lines of replay files as payment messages, score what
+    arrives and account for every line of each file.
+
+    Files of one folder are read from disk. Under ``output`` (default: a fresh
+    folder under the shared checkpoint folder), ``topic`` stands in for the
+    payments topic, each message with the file and line it came from, and
+    ``rejects`` holds the lines of any other shape with the reason.
+    """
+    out = output or work_dir(spark, "replay_load_test")
+    lines = TX.read_lines(spark, replay_dir)
+    lines = spark.read.schema(lines.schema).parquet(write_version(lines, f"{out}/lines"))
+    parsed = I.ingest_delimited(lines)
+    rejects = spark.read.schema(parsed.rejects.schema).parquet(write_version(parsed.rejects, f"{out}/rejects"))
+    messages = E.publish_json(parsed.accepted, keep=LINE_KEY).select(
+        F.lit(PAYMENTS_TOPIC).alias("topic"),
+        F.lit(0).alias("kafka_partition"),
+        F.monotonically_increasing_id().alias("msg_offset"),
+        *LINE_KEY,
+        "value",
+    )
+    topic = spark.read.schema(messages.schema).parquet(write_version(messages, f"{out}/topic"))
+    arrived = I.ingest_json(topic, dedup=False, carry=LINE_KEY).accepted
+    verdicts = S.score_transactions(arrived, as_of).groupBy("file_name").agg(
+        F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid")
+    )
+    counts = {"lines": lines, "rejected": rejects, "sent": topic}
+    account = verdicts
+    for name, rows in counts.items():
+        account = account.join(rows.groupBy("file_name").agg(F.count(F.lit(1)).alias(name)), "file_name", "full")
+    account = account.na.fill(0)
+    blank = F.col("lines") - 1 - F.col("rejected") - F.col("sent")
+    return account.select("file_name", "lines", blank.alias("blank"), "rejected", "sent", "valid", "invalid")

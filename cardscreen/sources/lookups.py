@@ -7,6 +7,7 @@ bound by column name, so no field can shift.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,13 +86,18 @@ class Lookups(NamedTuple):
     chargeback_history: DataFrame
 
 
-def load_all(spark: SparkSession, data_dir: str) -> Lookups:
-    """Read the six lookup tables of a data folder and clean them."""
+def clean_all(tables: Mapping[str, DataFrame]) -> Lookups:
+    """The six raw lookup tables, by name, cleaned."""
     return Lookups(
-        load_cards(read_table(spark, data_dir, "cards")),
-        load_cardholders(read_table(spark, data_dir, "cardholders")),
-        load_addresses(read_table(spark, data_dir, "addresses")),
-        load_history(read_table(spark, data_dir, "fraud_history")),
-        load_history(read_table(spark, data_dir, "criminal_history")),
-        load_history(read_table(spark, data_dir, "chargeback_history")),
+        load_cards(tables["cards"]),
+        load_cardholders(tables["cardholders"]),
+        load_addresses(tables["addresses"]),
+        load_history(tables["fraud_history"]),
+        load_history(tables["criminal_history"]),
+        load_history(tables["chargeback_history"]),
     )
+
+
+def load_all(spark: SparkSession, data_dir: str) -> Lookups:
+    """Read the six lookup tables of a data folder and clean them."""
+    return clean_all({name: read_table(spark, data_dir, name) for name in Lookups._fields})
