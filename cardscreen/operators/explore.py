@@ -6,15 +6,12 @@ order.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Above this many leading rows a slice is cut by global row ids instead of a
-# top-k merge, so no task has to hold offset + n rows.
-TOP_K_LIMIT = 10_000
-
 
 def project_match_flag(df: DataFrame, column: str, literal: str | None, keep: Sequence[str] = ()) -> DataFrame:
     """One named column as ``value`` and whether it equals ``literal`` exactly
@@ -39,23 +36,19 @@ def assign_row_ids(df: DataFrame, order: str | Sequence[str], name: str = "row_i
     keys = [order] if isinstance(order, str) else list(order)
     ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys).checkpoint()
     counts = ranged.groupBy(F.spark_partition_id().alias("p")).count().collect()
-    offsets, running = {}, 0
-    for row in sorted(counts, key=lambda r: r["p"]):
-        offsets[row["p"]] = running
-        running += row["count"]
-    if not offsets:
+    if not counts:
         return ranged.withColumn(name, F.lit(None).cast("long"))
-    offset_of: Column = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))])
+    sizes = {row["p"]: row["count"] for row in counts}
+    offsets = [0, *itertools.accumulate(sizes.get(p, 0) for p in range(max(sizes)))]
     pid = F.spark_partition_id()
     position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33)
-    return ranged.withColumn(name, (offset_of[pid] + position).cast("long"))
+    return ranged.withColumn(name, (F.get(F.lit(offsets), pid) + position).cast("long"))
 
 
 def slice_rows(df: DataFrame, order: Sequence[str], i: int, n: int = 1) -> DataFrame:
-    """Rows at positions i..i+n-1 (from 0) of ``order``."""
+    """Rows at positions i..i+n-1 (from 0) of ``order``, cut by global row ids,
+    so that no task holds the rows before them."""
     if i < 0 or n < 0:
         raise ValueError("i and n must not be negative")
-    if i + n <= TOP_K_LIMIT:
-        return df.orderBy(*order).offset(i).limit(n)
     numbered = assign_row_ids(df, order, "_pos")
     return numbered.where(F.col("_pos").between(i, i + n - 1)).drop("_pos")

@@ -32,12 +32,13 @@ def normalize_checkout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_shipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipping address after applying the same-as-billing flag."""
-    return CL.default_shipping(normalize_checkout(spark, data_dir)).select("checkout_id", *SHIPPING)
+    cleaned = CL.normalize_checkout(read_table(spark, data_dir, "checkouts"))
+    return I.drop_copies(CL.default_shipping(cleaned).select("checkout_id", *SHIPPING))
 
 
 def audit_form_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw phone, email and expiry against the checkout form's patterns."""
-    return CL.audit_form_formats(_checkouts(spark, data_dir))
+    return I.drop_copies(CL.audit_form_formats(read_table(spark, data_dir, "checkouts")))
 
 
 def checkout_messages(checkouts: DataFrame) -> DataFrame:

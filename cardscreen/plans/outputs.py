@@ -90,15 +90,21 @@ def sink_topic_rows(
     return spark.read.schema("value STRING").parquet(path)
 
 
+def _redacted(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None, *columns: str) -> DataFrame:
+    """Key, last card digits and ``columns`` of each verdict; copies are dropped from these alone."""
+    txns = I.ingest_json(read_table(spark, data_dir, "messages"), dedup=False).accepted
+    return I.drop_copies(E.redact(S.score_transactions(txns, as_of)).select(*KEY, "card", *columns))
+
+
 def redact_scored(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None) -> DataFrame:
     """Scored rows with the card cut to its last four digits and no CVV."""
-    return E.redact(scored_messages(spark, data_dir, as_of)).select(*KEY, "card", "cvv", "score", "is_valid")
+    return _redacted(spark, data_dir, as_of, "cvv", "score", "is_valid")
 
 
 def sink_console(spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None, n: int = 20) -> DataFrame:
     """Print the first ``n`` redacted verdicts (in coordinate order) to the
     console and return them."""
-    rows = E.redact(scored_messages(spark, data_dir, as_of)).select(*KEY, "card", "score", "is_valid", "fail_reason")
+    rows = _redacted(spark, data_dir, as_of, "score", "is_valid", "fail_reason")
     return FS.show_rows(rows.orderBy(*KEY), n)
 
 
@@ -112,13 +118,16 @@ def project_match_flag(
     return I.drop_copies(X.project_match_flag(txns, column, literal, keep=KEY))
 
 
+def _names(spark: SparkSession, data_dir: str) -> DataFrame:
+    txns = I.ingest_json(read_table(spark, data_dir, "messages"), dedup=False).accepted
+    return I.drop_copies(txns.select(*KEY, "card", "name_on_card"))
+
+
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` parsed transactions by coordinates."""
-    txns = I.ingest_json(read_table(spark, data_dir, "messages")).accepted
-    return X.preview_rows(txns.select(*KEY, "card", "name_on_card"), KEY, n)
+    return X.preview_rows(_names(spark, data_dir), KEY, n)
 
 
 def slice_rows(spark: SparkSession, data_dir: str, i: int = 0, n: int = 1) -> DataFrame:
     """Parsed transactions at positions i..i+n-1 by coordinates."""
-    txns = I.ingest_json(read_table(spark, data_dir, "messages")).accepted
-    return X.slice_rows(txns.select(*KEY, "card", "name_on_card"), KEY, i, n)
+    return X.slice_rows(_names(spark, data_dir), KEY, i, n)

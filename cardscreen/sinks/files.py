@@ -76,7 +76,7 @@ def write_records(records: DataFrame, path: str, mode: str = "append") -> None:
 
 def show_rows(df: DataFrame, n: int = 20) -> DataFrame:
     """Print the leading ``n`` rows to the console and return them as a
-    DataFrame; the rows are never logged elsewhere."""
-    head = df.limit(n)
+    DataFrame; the rows are computed once and never logged elsewhere."""
+    head = df.sparkSession.createDataFrame(df.take(n), df.schema)
     head.show(n, truncate=False)
     return head

@@ -73,5 +73,12 @@ def write_files(lines: DataFrame, folder: str) -> None:
 
 def read_csv_infer(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
     """Read CSV files with a header line, a chosen delimiter and inferred
-    column types (an extra pass over the data infers the types)."""
-    return spark.read.csv(path, header=True, sep=delimiter, inferSchema=True)
+    column types (an extra pass over the data infers the types).
+
+    A line with another number of fields than the header is kept whole in
+    ``raw_line``, which is NULL for all others.
+    """
+    inferred = spark.read.csv(path, header=True, sep=delimiter, inferSchema=True)
+    schema = inferred.schema.add("raw_line", "string")
+    reader = spark.read.schema(schema).option("columnNameOfCorruptRecord", "raw_line").option("columnPruning", False)
+    return reader.csv(path, header=True, sep=delimiter)

@@ -293,9 +293,8 @@ def start_validity_counts(
     """Running totals of valid, invalid and rejected records (state: one row
     per outcome). Each batch writes the totals it changed to
     ``output/counts/batch_id=N``; :func:`latest_rows` reads the current ones."""
-    day = resolve_as_of(as_of)
-    records = distinct_records(subscribe(stream, [PAYMENTS_TOPIC]))
-    totals = outcomes(records, day).groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
+    records = distinct_records(outcomes(subscribe(stream, [PAYMENTS_TOPIC]), resolve_as_of(as_of)))
+    totals = records.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
     writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(_append_changed_rows(f"{output}/counts"))
@@ -321,10 +320,9 @@ def start_windowed_counts(
     Late records are counted in their own hour however late they come: no
     watermark closes a window (the state is one row per hour).
     """
-    day = resolve_as_of(as_of)
-    records = distinct_records(subscribe(stream, [PAYMENTS_TOPIC]))
+    records = distinct_records(outcomes(subscribe(stream, [PAYMENTS_TOPIC]), resolve_as_of(as_of)))
     counts = (
-        outcomes(records, day)
+        records
         .groupBy(F.window("msg_ts", "1 hour").alias("w"))
         .agg(
             F.count_if(F.col("outcome") == "valid").alias("n_valid"),
@@ -474,6 +472,12 @@ def transactions_view(stream: DataFrame, name: str = "transactions") -> DataFram
     return parsed
 
 
+def _attempts(stream: DataFrame, as_of: _dt.date | str | None) -> DataFrame:
+    """What the card-testing monitors need of each accepted payment, copies included."""
+    txns = I.ingest_json(subscribe(stream, [PAYMENTS_TOPIC]), dedup=False, carry=("msg_ts",)).accepted
+    return S.score_transactions(txns, as_of).select(*KEY, "msg_ts", "card", "cvv", "expiration", "is_valid")
+
+
 def start_card_testing_bursts(
     stream: DataFrame,
     output: str,
@@ -489,13 +493,10 @@ def start_card_testing_bursts(
     the current report. Partials are small, add up exactly, and keep no
     per-card state in the query.
     """
-    day = resolve_as_of(as_of)
-    records = distinct_records(subscribe(stream, [PAYMENTS_TOPIC]))
+    records = distinct_records(_attempts(stream, as_of))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        txns = I.ingest_json(batch, dedup=False, carry=("msg_ts",)).accepted
-        scored = S.score_transactions(txns, day)
-        _write_batch(R.burst_partials(scored, window_hours), f"{output}/partials", batch_id)
+        _write_batch(R.burst_partials(batch, window_hours), f"{output}/partials", batch_id)
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", f"{output}/_checkpoint")
     return _with_trigger(writer, trigger).start()
@@ -528,12 +529,10 @@ def start_card_attempts(
     micro-batch of distinct records adds exact partial counts per card, CVV
     and expiry under ``output/partials``; :func:`read_card_attempts` combines
     them."""
-    day = resolve_as_of(as_of)
-    records = distinct_records(subscribe(stream, [PAYMENTS_TOPIC]))
+    records = distinct_records(_attempts(stream, as_of))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        txns = I.ingest_json(batch, dedup=False, carry=("msg_ts",)).accepted
-        _write_batch(R.attempt_partials(S.score_transactions(txns, day)), f"{output}/partials", batch_id)
+        _write_batch(R.attempt_partials(batch), f"{output}/partials", batch_id)
 
     writer = records.writeStream.foreachBatch(write).option("checkpointLocation", f"{output}/_checkpoint")
     return _with_trigger(writer, trigger).start()
@@ -564,10 +563,10 @@ def start_reject_reasons_by_hour(
     topic and reason, updated as records arrive (late ones in their own
     hour). Each batch writes the counts it changed; :func:`latest_rows` reads
     the current ones."""
-    records = distinct_records(subscribe(stream, [PAYMENTS_TOPIC, LEGACY_TOPIC]))
-    parsed = I.parse_messages(records, [PAYMENTS_TOPIC, LEGACY_TOPIC], carry=("msg_ts",))
+    parsed = I.parse_messages(stream, [PAYMENTS_TOPIC, LEGACY_TOPIC], carry=("msg_ts",))
+    rejected = parsed.where(F.col("reject_reason").isNotNull()).select(*KEY, "msg_ts", "reject_reason")
     counts = (
-        parsed.where(F.col("reject_reason").isNotNull())
+        distinct_records(rejected)
         .groupBy(F.window("msg_ts", "1 hour").alias("w"), "topic", F.col("reject_reason").alias("reason"))
         .agg(F.count(F.lit(1)).alias("n"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "topic", "reason", "n")

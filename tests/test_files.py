@@ -79,3 +79,22 @@ def test_replay_load_test_accounts_for_every_line(spark, small_dir, scratch):
         blank = lines.where(lines.file_name == name).where("line_no > 1 AND trim(value) = ''").count()
         assert row.blank == blank and row.lines == 1 + row.blank + row.rejected + row.sent
     assert read_latest_version(spark, f"{scratch}/out/rejects").count() == sum(r.rejected for r in got.values())
+
+
+def test_inferred_scan_keeps_lines_of_another_shape(spark, scratch):
+    # Made-up lines: one field more and one fewer than the header.
+    os.makedirs(f"{scratch}/in/file_name=a.csv")
+    with open(f"{scratch}/in/file_name=a.csv/part.txt", "w") as file:
+        file.write("name|n\nx|1\ny|2|more\nz\n")
+    got = TX.read_csv_infer(spark, f"{scratch}/in", "|")
+    assert dict(got.dtypes)["n"] == "int"
+    rows = {(r.name, r.n, r.raw_line, r.file_name) for r in got.collect()}
+    assert rows == {("x", 1, None, "a.csv"), ("y", 2, "y|2|more", "a.csv"), ("z", None, "z", "a.csv")}
+
+
+def test_replay_scan_returns_every_line_after_the_header(spark, small_dir):
+    lines = read_table(spark, small_dir, "replay_lines").where("line_no > 1 AND trim(value) <> ''")
+    got = replay.scan_csv_infer(spark, small_dir)
+    whole = {r.raw_line for r in got.collect() if r.raw_line is not None}
+    other_shape = {r.value.rstrip("\r") for r in lines.collect() if r.value.count(",") != 18}
+    assert {w.rstrip("\r") for w in whole} == other_shape

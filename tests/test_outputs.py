@@ -150,3 +150,13 @@ def test_share_of_top_cards_is_compared_exactly(spark):
 
     cards = ["5555555555554444"] * 7 + [f"4000{i:012d}" for i in range(93)]
     assert top_cards(txn_frame(spark, [txn(card=c) for c in cards]), 0.07).count() == 1
+
+
+def test_console_prints_the_first_verdicts_without_card_numbers(spark, small_dir, capfd):
+    from cardscreen.plans import outputs
+
+    shown = outputs.sink_console(spark, small_dir, n=3).collect()
+    every = outputs.redact_scored(spark, small_dir).orderBy(*outputs.KEY).take(3)
+    assert [tuple(r)[:4] for r in shown] == [tuple(r)[:4] for r in every]
+    assert all(len(r.card) <= 4 for r in shown)
+    assert "fail_reason" in capfd.readouterr().out

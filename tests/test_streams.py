@@ -205,3 +205,12 @@ def test_hourly_reject_counts_stream_equals_batch(spark, message_rows, scratch):
 def test_enriched_stream_starts_again_in_its_folder(spark, small_dir, scratch):
     first = J.stream_score_enriched(spark, small_dir, "2026-11-15", run_dir=f"{scratch}/run").count()
     assert J.stream_score_enriched(spark, small_dir, "2026-11-15", run_dir=f"{scratch}/run").count() == first > 0
+
+
+def test_message_counts_hold_one_row_per_micro_batch(spark, message_rows, scratch):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    for name, rows in {"m1": message_rows.iloc[:40], "m2": message_rows.iloc[40:50], "m3": message_rows.iloc[:7]}.items():
+        _write_part(rows, src, f"{name}.parquet")
+        J.run_to_end(J.start_batch_message_count(file_messages(spark, src), out, trigger=None))
+    counts = J.read_outputs(spark, f"{out}/counts").orderBy("batch").collect()
+    assert [(r.batch, r.messages) for r in counts] == [(0, 40), (1, 10), (2, 7)]
