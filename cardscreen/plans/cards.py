@@ -19,7 +19,7 @@ from cardscreen.operators import scoring as S
 from cardscreen.operators import verification as V
 from cardscreen.schemas import MESSAGE_KEY
 from cardscreen.session import work_dir
-from cardscreen.sinks.folders import write_version
+from cardscreen.sinks.folders import read_latest_version, write_version
 from cardscreen.sources import lookups as L
 from cardscreen.sources.csv_tables import read_csv_table
 from cardscreen.sources.tables import read_table
@@ -156,7 +156,15 @@ def score_portfolio_summary(
     return R.outcome_summary(score_card_portfolio(spark, data_dir, as_of, rules))
 
 
-def _enriched(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
+def _profiles(spark: SparkSession, data_dir: str, stored: str | None) -> DataFrame:
+    """The profile table that ``materialize_card_profiles`` wrote to ``stored``,
+    or one built from the lookup tables."""
+    return read_latest_version(spark, stored) if stored else card_profiles(spark, data_dir)
+
+
+def _enriched(
+    spark: SparkSession, data_dir: str, columns: tuple[str, ...], profiles: str | None = None
+) -> DataFrame:
     """Transactions narrowed to ``columns``, de-duplicated, then enriched.
 
     Only the named columns travel through the de-duplication and the join
@@ -164,35 +172,42 @@ def _enriched(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> D
     """
     txns = I.ingest_json(read_table(spark, data_dir, "messages"), dedup=False).accepted
     narrow = I.drop_copies(txns.select(*KEY, *columns))
-    return PR.enrich_transactions(narrow, card_profiles(spark, data_dir))
+    return PR.enrich_transactions(narrow, _profiles(spark, data_dir, profiles))
 
 
-def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each transaction with its card's profile id, credit and history counts."""
-    return _enriched(spark, data_dir, ("card",)).select(
+def enrich_transactions(spark: SparkSession, data_dir: str, profiles: str | None = None) -> DataFrame:
+    """Each transaction with its card's profile id, credit and history counts.
+    ``profiles`` names a stored profile table to use."""
+    return _enriched(spark, data_dir, ("card",), profiles).select(
         *KEY, "card_id", "card_known", "credit", "fraud_count", "criminal_count", "chargeback_count"
     )
 
 
 def score_extended(
-    spark: SparkSession, data_dir: str, as_of: _dt.date | str | None = None, rules: str = "compat"
+    spark: SparkSession,
+    data_dir: str,
+    as_of: _dt.date | str | None = None,
+    rules: str = "compat",
+    profiles: str | None = None,
 ) -> DataFrame:
-    """Compat gate and points plus credit band and card history.
+    """Compat gate and points plus credit band and card history. ``profiles``
+    names a stored profile table to use.
 
     The gate and the transaction's own points are computed before the join,
     so the shuffles carry the key, the card number and two small columns.
     """
     txns = I.ingest_json(read_table(spark, data_dir, "messages"), dedup=False).accepted
     pre = I.drop_copies(S.gate_and_base(txns, as_of, rules).select(*KEY, "card", "fail_reason", "base_score"))
-    enriched = PR.enrich_transactions(pre, card_profiles(spark, data_dir))
+    enriched = PR.enrich_transactions(pre, _profiles(spark, data_dir, profiles))
     return S.extended_from_base(enriched, rules).select(*KEY, "card_id", "card_known", "score", "is_valid", "fail_reason")
 
 
-def match_known_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each transaction ships to an address on file for its card."""
+def match_known_addresses(spark: SparkSession, data_dir: str, profiles: str | None = None) -> DataFrame:
+    """Whether each transaction ships to an address on file for its card.
+    ``profiles`` names a stored profile table to use."""
     columns = ("card", "shipping_address", "shipping_zip", "billing_address", "billing_zip")
     return PR.match_known_addresses(
-        _enriched(spark, data_dir, columns), load_addresses(spark, data_dir)
+        _enriched(spark, data_dir, columns, profiles), load_addresses(spark, data_dir)
     ).select(*KEY, "card_known", "ship_address_known")
 
 

@@ -21,14 +21,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the screening jobs are designed for, sized for a large cluster:
-# shuffles start with many partitions and adaptive execution coalesces them to
-# about 256 MB each (or splits skewed ones), so no partition has to fit more
-# than that in memory whatever the input size. Users can override any of them
-# (a laptop session wants far fewer initial partitions).
+# shuffles start with 8192 partitions, and adaptive execution joins small ones
+# until they hold about 256 MB. It doesn't cut large ones except in skewed joins,
+# so raise the initial number when a shuffle moves more than 2 TB. The number of
+# shuffle partitions is that of a stream's state, which keeps it for as long as
+# its checkpoint lives. Users can override any of them (a laptop session wants
+# far fewer of both).
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.shuffle.partitions": "512",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",

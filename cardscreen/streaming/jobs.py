@@ -60,6 +60,19 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def run_date(spark: SparkSession, output: str, as_of: _dt.date | str | None) -> _dt.date:
+    """The business date of the run in ``output``: the given one, else that of
+    its last start, else today in UTC. It is kept in ``output/as_of``."""
+    try:
+        last = read_latest_version(spark, f"{output}/as_of").first()[0]
+    except FileNotFoundError:
+        last = None
+    day = last if as_of is None and last else resolve_as_of(as_of)
+    if day != last:
+        write_version(spark.createDataFrame([(day,)], "as_of DATE"), f"{output}/as_of")
+    return day
+
+
 def distinct_records(stream: DataFrame) -> DataFrame:
     """One row per record coordinates across the whole stream."""
     return stream.dropDuplicates(KEY)
@@ -140,11 +153,11 @@ def start_scoring(
     """Start the live scorer: payments topic, per-batch message count,
     de-duplication, then verdicts and quarantined rejects per batch.
 
-    ``as_of`` is fixed when the query starts. With ``extended_profiles`` (the
+    ``as_of`` is fixed for the run, restarts included. With ``extended_profiles`` (the
     stored per-card-number lookup of ``materialize_profiles``) the extended
     score is used.
     """
-    day = resolve_as_of(as_of)
+    day = run_date(stream.sparkSession, output, as_of)
     records = distinct_records(count_batches(subscribe(stream, [PAYMENTS_TOPIC])))
     writer = records.writeStream.foreachBatch(scoring_batch_writer(output, day, extended_profiles, rules)).option(
         "checkpointLocation", f"{output}/_checkpoint"
@@ -218,7 +231,7 @@ def start_publish_verdicts(
     ``acks=all``; otherwise to Parquet files under ``output/published``.
     Rejects go to ``output/rejects``.
     """
-    day = resolve_as_of(as_of)
+    day = run_date(stream.sparkSession, output, as_of)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -293,7 +306,7 @@ def start_validity_counts(
     """Running totals of valid, invalid and rejected records (state: one row
     per outcome). Each batch writes the totals it changed to
     ``output/counts/batch_id=N``; :func:`latest_rows` reads the current ones."""
-    records = distinct_records(outcomes(subscribe(stream, [PAYMENTS_TOPIC]), resolve_as_of(as_of)))
+    records = distinct_records(outcomes(subscribe(stream, [PAYMENTS_TOPIC]), run_date(stream.sparkSession, output, as_of)))
     totals = records.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
     writer = (
         totals.writeStream.outputMode("update")
@@ -320,7 +333,7 @@ def start_windowed_counts(
     Late records are counted in their own hour however late they come: no
     watermark closes a window (the state is one row per hour).
     """
-    records = distinct_records(outcomes(subscribe(stream, [PAYMENTS_TOPIC]), resolve_as_of(as_of)))
+    records = distinct_records(outcomes(subscribe(stream, [PAYMENTS_TOPIC]), run_date(stream.sparkSession, output, as_of)))
     counts = (
         records
         .groupBy(F.window("msg_ts", "1 hour").alias("w"))
@@ -472,7 +485,7 @@ def transactions_view(stream: DataFrame, name: str = "transactions") -> DataFram
     return parsed
 
 
-def _attempts(stream: DataFrame, as_of: _dt.date | str | None) -> DataFrame:
+def _attempts(stream: DataFrame, as_of: _dt.date) -> DataFrame:
     """What the card-testing monitors need of each accepted payment, copies included."""
     txns = I.ingest_json(subscribe(stream, [PAYMENTS_TOPIC]), dedup=False, carry=("msg_ts",)).accepted
     return S.score_transactions(txns, as_of).select(*KEY, "msg_ts", "card", "cvv", "expiration", "is_valid")
@@ -493,7 +506,7 @@ def start_card_testing_bursts(
     the current report. Partials are small, add up exactly, and keep no
     per-card state in the query.
     """
-    records = distinct_records(_attempts(stream, as_of))
+    records = distinct_records(_attempts(stream, run_date(stream.sparkSession, output, as_of)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(R.burst_partials(batch, window_hours), f"{output}/partials", batch_id)
@@ -529,7 +542,7 @@ def start_card_attempts(
     micro-batch of distinct records adds exact partial counts per card, CVV
     and expiry under ``output/partials``; :func:`read_card_attempts` combines
     them."""
-    records = distinct_records(_attempts(stream, as_of))
+    records = distinct_records(_attempts(stream, run_date(stream.sparkSession, output, as_of)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         _write_batch(R.attempt_partials(batch), f"{output}/partials", batch_id)

@@ -1,5 +1,6 @@
 """The live service keeps every message once, over micro-batches, restarts and redeliveries."""
 
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 
 from cardscreen.operators import profiles as PR
 from cardscreen.operators import screening as SC
+from cardscreen.plans import cards
 from cardscreen.plans.cards import card_profiles
 from cardscreen.schemas import MESSAGE_KEY
 from cardscreen.streaming import jobs as J
@@ -42,3 +44,17 @@ def test_restart_adds_new_messages_only_and_reuses_the_profiles(spark, small_dir
 
 def test_nothing_written_yet_reads_as_empty(spark, scratch):
     assert live.read_verdicts(spark, scratch).count() == 0
+
+
+def test_stored_profiles_give_the_same_rows_as_the_lookup_tables(spark, small_dir, scratch):
+    cards.materialize_card_profiles(spark, small_dir, f"{scratch}/profiles")
+    for job in (cards.score_extended, cards.enrich_transactions, cards.match_known_addresses):
+        stored = job(spark, small_dir, profiles=f"{scratch}/profiles")
+        assert normalize(stored.collect()) == normalize(job(spark, small_dir).collect())
+
+
+def test_a_restarted_run_keeps_its_date(spark, scratch):
+    first = dt.date(2026, 11, 1)
+    assert J.run_date(spark, scratch, first) == first
+    assert J.run_date(spark, scratch, None) == first
+    assert J.run_date(spark, scratch, "2026-12-01") == J.run_date(spark, scratch, None) == dt.date(2026, 12, 1)
