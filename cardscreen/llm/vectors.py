@@ -5,7 +5,8 @@ centres name the posting lists. Every vector enters the list of its nearest cent
 near a boundary enter the lists of all centres that are almost as near. Centres are found with a
 greedy walk over an in-memory graph of neighbouring centres. A query reads the lists whose centres
 are within a ratio of its nearest centre's distance, and candidates are ranked by the exact
-inner product of the original vectors.
+inner product of the original vectors. The most lists that it reads is a share of all lists: true
+neighbours of vectors without clusters are spread over ever more lists as the table grows.
 
 Inner products become distances by one more dimension that gives all vectors the same length.
 Equal vectors are indexed once, with the smallest of their ids: more than the number of neighbours
@@ -34,6 +35,7 @@ MAX_LISTS = 8_192  # centres, so that they always fit in a task's memory
 CHUNK_ROWS = 20_000  # a longer list is searched in chunks
 REPLICAS, REPLICA_RATIO = 4, 1.1
 LISTS_READ, READ_RATIO = 48, 1.6
+READ_SHARE = 0.1  # of all lists, read where that is more than LISTS_READ
 DEGREE, FAR_LINKS, ENTRIES = 24, 8, 32
 
 
@@ -112,9 +114,18 @@ class CentreGraph:
             pool, far = np.hstack([pool, new]), np.hstack([far, distance])
             followed = np.hstack([followed, np.zeros(new.shape, dtype=bool)])
 
+    def scan(self, points: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+        """The same from the distances to all centres. A walk to a large share of the centres meets
+        nearly all of them, one step at a time."""
+        far = squared_distances(points, self.centres)
+        found = np.argpartition(far, wanted - 1, axis=1)[:, :wanted]
+        found = np.take_along_axis(found, np.argsort(np.take_along_axis(far, found, 1), axis=1, kind="stable"), 1)
+        return found, np.sqrt(np.take_along_axis(far, found, 1))
+
     def lists(self, points: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's number and a list: centres within ``ratio`` of the nearest distance."""
-        found, distance = self.search(points, min(most, len(self.centres)))
+        find = self.search if most <= LISTS_READ else self.scan
+        found, distance = find(points, min(most, len(self.centres)))
         close = distance <= ratio * distance[:, :1] + 1e-12
         return np.nonzero(close)[0], found[close]
 
@@ -213,7 +224,8 @@ def nearest_neighbours(
     asking = usable(queries).where(same_length).distinct().join(narrow, "vector").select("id", "rep")
     asking = stored(asking, "vector_queries")
     asked = narrow.join(asking.select("rep").distinct(), "rep")
-    sent = asked.select("rep", "vector").mapInArrow(assign(as_query, LISTS_READ, READ_RATIO), schema)
+    most_read = max(LISTS_READ, int(np.ceil(READ_SHARE * len(graph.centres))))
+    sent = asked.select("rep", "vector").mapInArrow(assign(as_query, most_read, READ_RATIO), schema)
     sent = sent.withColumn("chunk", F.explode(F.sequence(F.lit(0), in_chunks - 1)))
     found = (
         sent.groupBy("list", "chunk")

@@ -1,6 +1,7 @@
 """Vector search against brute force."""
 
 import numpy as np
+import pandas as pd
 
 from cardscreen.llm import vectors
 
@@ -24,3 +25,15 @@ def test_neighbours_equal_brute_force(spark):
         assert len(found) == 10 and np.allclose([s for _, s in found], score[[i for i, _ in found]])
     assert hits >= 9 * len(got)
     assert vectors.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_recall_holds_with_many_times_the_lists_of_a_small_table(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LIST_ROWS", 10)  # 1,200 lists
+    data = np.random.default_rng(1).normal(size=(12_000, 24))
+    data /= np.linalg.norm(data, axis=1)[:, None]
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(len(data)), "embedding": data.tolist()}))
+    found = vectors.nearest_neighbours(table, table.where("vec_id % 100 = 0")).toPandas()
+    hits = 0
+    for q, own in found.groupby("query_id"):
+        hits += len(set(own["vec_id"]) & set(np.argsort(-(data @ data[q]))[1:21].tolist()))
+    assert found["query_id"].nunique() == 120 and hits >= 0.9 * 120 * 20
