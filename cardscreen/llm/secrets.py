@@ -52,9 +52,19 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", least=16),
     SecretRule("hex", r"[0-9a-f]{32,}"),
 )
+
+# A key from its heading to its closing line; without one, to the end of the base64 text, which may be
+# quoted or have its line breaks written out. Repeats are possessive, so that long keys need no stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\r\n]*+)*+"
+    r"""(?:(?:[\s>#"',]|\\[nr])*+(?:[A-Za-z0-9+/=]{16,}+|[A-Za-z0-9+/=]++(?![\x20\t]*[^\s\\"'])))*+)"""
+)
+
 # Published formats of keys and tokens that carry a fixed prefix.
 PREFIXED_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     SecretRule("chat", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("cloud_api", r"AIza[0-9A-Za-z_-]{35}"),
