@@ -172,18 +172,26 @@ def first_words(text: Column, n: Column) -> Column:
     return F.substring(text, F.lit(1), F.length(text) - F.length(rest))
 
 
-def training_order(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **settings
+def mixed_copies(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", time_col: str = "training_time", **settings
 ) -> DataFrame:
-    """The documents as training reads them: each as often as the mix takes it, sorted by time.
-    Columns are those of ``docs``; a copy that the mix cuts short has its first words only."""
+    """The documents, each as often as the mix takes it, in no order. Columns are those of ``docs``
+    and the ``time_col`` (0 to 1) at which training reads the copy; a copy that the mix cuts short
+    has its first words only."""
     plan = plan_mix(docs, id_col=id_col, text_col=text_col, source_col=source_col, **settings)
     planned = with_plan(docs, plan.where(F.size("_plan.copies") > 0), id_col, text_col, source_col)
     taken = planned.select(*docs.columns, F.explode("_plan.copies").alias("_copy"))
     text, share = F.col(text_col), F.col("_copy.share")
     words = F.when(share < 1, F.round(word_count(text) * share))  # null for whole texts
     cut = taken.where((share >= 1) | (words > 0)).withColumn(text_col, F.when(share < 1, first_words(text, words)).otherwise(text))
-    return cut.orderBy("_copy.time").select(*docs.columns)
+    return cut.select(*docs.columns, F.col("_copy.time").alias(time_col))
+
+
+def training_order(docs: DataFrame, **settings) -> DataFrame:
+    """The documents as training reads them: each as often as the mix takes it, sorted by time.
+    Columns are those of ``docs``. Files don't keep the order: a table that is written and read again
+    needs the times of ``mixed_copies``."""
+    return mixed_copies(docs, time_col="_time", **settings).orderBy("_time").select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Each stage is a function of (spark, docs, data folder) that works on all that the stage before
 kept. Its result is written as Parquet and read again as the next stage's documents, so a lost
-executor repeats one stage at most. All stages but the last return the columns of the documents.
+executor repeats one stage at most. All stages but the last return the columns of the documents. Rows
+read from files come in any order, so mixing adds the time at which training reads each row, and
+packing sorts by it.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardscreen.llm.mixing import training_order
+from cardscreen.llm.mixing import mixed_copies
 from cardscreen.llm.packing import pack_documents
 from cardscreen.llm.quality import assess_quality
 from cardscreen.llm.secrets import redact_secrets
@@ -36,13 +38,15 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat or leave out documents to meet the sources' target weights, in training order."""
-    return _recount(training_order(docs))
+    """Repeat or leave out documents to meet the sources' target weights; ``training_time`` gives
+    their order."""
+    return _recount(mixed_copies(docs, time_col="training_time"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of the documents in training sequences."""
-    return pack_documents(docs, default_tokenizer(), with_ids=True)
+    """Token ids of the documents in training sequences, whose ids ascend in training order."""
+    ordered = docs.select("doc_id", "text", "training_time").orderBy("training_time", "doc_id")
+    return pack_documents(ordered, default_tokenizer(), with_ids=True)
 
 
 def _recount(docs: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cardscreen.llm.packing import pack_documents
 from cardscreen.llm.token_counts import count_tokens, default_tokenizer, load_encoder
 
@@ -51,3 +53,25 @@ def test_pieces_put_together_are_the_documents(spark):
             assert offset == at
             at += length
         assert at <= 2048
+
+
+def test_sequences_follow_the_training_time_over_files_of_unequal_size(spark, scratch):
+    docs = spark.createDataFrame([(i, f"text {i} " * 300, f"s{i % 3}", 0) for i in range(300)], "doc_id long, text string, source string, n_chars int")
+    mixed = corpus_pipeline.mix(spark, docs, "").cache()
+    edges = (0, 0.05, 0.15, 0.5, 0.6, 1.01)
+    for a, b in zip(edges, edges[1:]):
+        mixed.where((F.col("training_time") >= a) & (F.col("training_time") < b)).coalesce(1).write.mode("append").parquet(f"{scratch}/mixed")
+    times = {}
+    for r in mixed.collect():
+        times.setdefault(r.doc_id, set()).add(r.training_time)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        pieces = corpus_pipeline.pack(spark, spark.read.parquet(f"{scratch}/mixed"), "").orderBy("sequence_id", "offset").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({p.sequence_id >> 33 for p in pieces}) > 1 and {p.doc_id for p in pieces} == set(times)
+    now = 0.0
+    for p in pieces:  # a document may be read more than once
+        later = [t for t in times[p.doc_id] if t >= now]
+        assert later
+        now = min(later)
