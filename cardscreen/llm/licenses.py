@@ -1,19 +1,22 @@
 """Licenses of files, from their own headers or the nearest license above them.
 
-Each text's lines that could state a license are compared with templates by TF-IDF cosine. The
-vectors are sparse: a line's terms meet the templates' terms through a join on the term, so only
-terms that a template holds are weighed one by one, and a line's length counts all of its terms.
+Whole license files, the comments that head other files, and single lines that could state a license
+are compared by TF-IDF cosine with full license texts, usual headers, SPDX lines and short statements.
+The vectors are sparse: a text's terms meet the templates' terms through a join on the term, so only
+terms that a template holds are weighed one by one, and a text's length counts all of its terms.
 A file without a license of its own takes that of the nearest folder above it: every file asks for
 each folder on its path, and the longest path that has a license wins.
 """
 
 from __future__ import annotations
 
+import pkgutil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Usual wording by which files and license texts name their license.
-TEMPLATES = (
+# Short wording by which files and license texts name their license.
+STATEMENTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("MIT", "Released under the MIT License"),
@@ -30,15 +33,59 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
 )
+FULL_TEXTS = ("Apache-2.0", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0")
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
+"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+language governing permissions and limitations under the License."""
+MPL_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {0} as
+published by the Free Software Foundation, either version {1} of the License, or (at your option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} for more details. You should have
+received a copy of the GNU {0} along with this program. If not, see <https://www.gnu.org/licenses/>."""
+GNU = (
+    ("GPL-2.0", "General Public License", "2"), ("GPL-3.0", "General Public License", "3"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"), ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+)
+GNU_DATES = {
+    "GPL-2.0": "June 1991", "GPL-3.0": "29 June 2007", "LGPL-2.1": "February 1999", "LGPL-3.0": "29 June 2007", "AGPL-3.0": "19 November 2007",
+}
+# Licenses whose identifiers differ in one part only are all listed, so that none passes for another.
+SPDX = (
+    *("MIT MIT-0 ISC Apache-1.1 Apache-2.0 MPL-1.1 MPL-2.0 0BSD BSD-1-Clause BSD-2-Clause BSD-3-Clause BSD-4-Clause Zlib Unlicense".split()),
+    *("BSL-1.0 EPL-1.0 EPL-2.0 CC0-1.0".split()),
+    *(f"CC-BY{kind}-{version}" for kind in ("", "-SA", "-NC", "-ND", "-NC-SA", "-NC-ND") for version in ("2.0", "3.0", "4.0")),
+)
+GNU_SPDX = ("GPL-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-1.0", "AGPL-3.0")
 MIN_COSINE = 0.8
 # Lines with none of these words can't state a license.
 HINTS = r"(?i)licen[cs]|permission|copyright|public domain"
 # Files that state the license of their folder.
 LICENSE_FILES = r"(?i)^(un)?licen[cs]e|^copying"
+# The comments and blank lines at the top of a file.
+HEADER = r"""^(?:\s++|/\*[\s\S]*?\*/|<!--[\s\S]*?-->|\"{3}[\s\S]*?\"{3}|(?:#|//|--|;|%)[^\n]*+)++"""
+# Who holds the rights says nothing about the license, and rare names would outweigh its words.
+HOLDERS = r"(?im)^\W*(?:copyright\b\W*(?:\(c\)|©|[0-9<\[{]|the regents)|\(c\)\s*[0-9]|©)[^\n]*|\ball rights reserved\b"
+
 
+def templates() -> list[tuple[str, str]]:
+    """License and text of everything that files are compared with."""
+    full = {name: pkgutil.get_data(__package__, f"license_texts/{name}.txt").decode() for name in FULL_TEXTS}
+    # version 3 of the Affero license is that of the general one but for its name and a section
+    full["AGPL-3.0"] = full["GPL-3.0"].replace("GNU General", "GNU Affero General").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    headers = [("Apache-2.0", APACHE_HEADER), ("MPL-2.0", MPL_HEADER)]
+    headers += [(name, GNU_HEADER.format(title, version)) for name, title, version in GNU]
+    titles = [(name, f"GNU {title} Version {version}{date}") for name, title, version in GNU for date in ("", f", {GNU_DATES[name]}")]
+    spdx = [(name, name) for name in SPDX] + [(name, name + end) for name in GNU_SPDX for end in ("", "+", "-only", "-or-later")]
+    return [*STATEMENTS, *full.items(), *headers, *titles, *((name, f"SPDX-License-Identifier: {tag}") for name, tag in spdx)]
 
-def _terms(line: Column) -> Column:
-    return F.filter(F.split(F.lower(line), "[^a-z0-9]+"), lambda t: t != "")
+
+def _terms(text: Column) -> Column:
+    return F.filter(F.split(F.lower(F.regexp_replace(text, HOLDERS, "")), "[^a-z0-9]+"), lambda t: t != "")
 
 
 def _split_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -48,18 +95,19 @@ def _split_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return rows.withColumn("_key", F.concat(F.lit("#"), key)).join(marked, "_key", how).drop("_key")
 
 
-def match_lines(lines: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """``line, license, score`` for the distinct texts in column ``line`` whose TF-IDF cosine to a
-    template is ``min_cosine`` or more. Term weights come from all of these lines."""
+def match_texts(lines: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """``line, license, score`` for the rows of ``lines``, distinct texts in ``text`` and their digests in
+    ``line``, whose TF-IDF cosine to a template is ``min_cosine`` or more. Term weights come from all
+    of these texts."""
     spark = lines.sparkSession
-    templates = spark.createDataFrame([(i, *t) for i, t in enumerate(TEMPLATES)], "template int, license string, line string")
+    known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates())], "template int, license string, text string")
     total = lines.count() + 1
-    terms = lambda df, *keys: df.select(*keys, F.explode(_terms(F.col("line"))).alias("term")).groupBy(*keys, "term").count()
+    terms = lambda df, *keys: df.select(*keys, F.explode(_terms(F.col("text"))).alias("term")).groupBy(*keys, "term").count()
     of_lines = terms(lines, "line")
     common = of_lines.groupBy("term").agg(F.count(F.lit(1)).alias("lines"))
     weight = (F.log((total + 1) / (F.coalesce("lines", F.lit(0)) + 1)) + 1) * F.col("count")
     weighed = _split_join(of_lines, common, "term").select("line", "term", weight.alias("w"))
-    known = terms(templates, "template", "license").join(common, "term", "left")
+    known = terms(known, "template", "license").join(common, "term", "left")
     known = known.select("template", "license", "term", weight.alias("t"))
     lengths = lambda df, key, w: df.groupBy(key).agg(F.sqrt(F.sum(F.col(w) * F.col(w))).alias(f"{w}_length"))
     # the templates are a short constant table
@@ -76,20 +124,25 @@ def file_licenses(
     """``id, path, license, score, stated_in``: the license of each file.
 
     ``stated_in`` is ``file`` for a license of its own, else the folder whose license file gives
-    it, the nearest above; both are null when there is none. Of several licenses in a file or a
-    folder the best match counts, then the first by name. A null text states nothing, a file with
+    it, the nearest above; both are null when there is none. What a whole license file or header
+    matches goes before its single lines. Of several licenses in a file or a folder the best match
+    counts, then the first by name. A null text states nothing, a file with
     a null path inherits nothing, rows with the same id share what they state, and an empty table
     gives an empty result.
     """
     text, path = F.col(text_col).cast("string"), F.col(path_col)
-    in_file = F.filter(F.split(text, "\n"), lambda x: x.rlike(HINTS))
-    hinted = files.select(F.col(id_col).alias("id"), F.explode(in_file).alias("line")).distinct()
-    matched = match_lines(hinted.select("line").distinct(), min_cosine)
-    first = lambda: F.min(F.struct((-F.col("score")).alias("s"), F.col("license"))).alias("_own")
-    own = _split_join(hinted, matched, "line").groupBy("id").agg(first())
+    name = F.regexp_extract(path, r"([^/]*)\z", 1)
+    block = F.when(name.rlike(LICENSE_FILES), text).otherwise(F.regexp_extract(text, HEADER, 0))
+    unit = lambda x, place: F.struct(F.lit(place).alias("place"), x.alias("text"))
+    in_file = F.concat(F.array(unit(block, 1)), F.transform(F.split(text, "\n"), lambda x: unit(x, 2)))
+    in_file = F.filter(in_file, lambda x: x["text"].rlike(HINTS))
+    hinted = files.select(F.col(id_col).alias("id"), F.explode(in_file).alias("x")).select("id", "x.*", F.md5("x.text").alias("line"))
+    matched = match_texts(hinted.select("line", "text").distinct(), min_cosine)
+    first = F.min(F.struct("place", (-F.col("score")).alias("s"), F.col("license"))).alias("_own")
+    own = _split_join(hinted.select("id", "place", "line").distinct(), matched, "line").groupBy("id").agg(first)
+    own = own.select("id", F.struct("_own.s", "_own.license").alias("_own"))
 
     folder = F.regexp_extract(path, r"^(.*)/[^/]*\z", 1)
-    name = F.regexp_extract(path, r"([^/]*)\z", 1)
     rows = files.select(F.col(id_col).alias("id"), path.alias("path"), folder.alias("folder"), name.rlike(LICENSE_FILES).alias("states"))
     rows = rows.join(own, "id", "left")
     stated = rows.where("states and _own is not null").groupBy("folder").agg(F.min("_own").alias("_given"))
