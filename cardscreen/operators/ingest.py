@@ -133,7 +133,10 @@ def parse_messages(
             raise ValueError(f"no message format for topic {t!r}")
     all_keys = _unique(k for t in topics for k in MESSAGE_FORMATS[t][0])
     source = messages.where(F.col("topic").isin(topics))
-    parsed = source.select(*MESSAGE_KEY, *carry, "value", _read_elements(F.col("value"), all_keys).alias("_json"))
+    # A generator's output is computed once. As a plain column the parse would be repeated by every
+    # filter on the columns made from it.
+    once = F.inline_outer(F.array(F.struct(_read_elements(F.col("value"), all_keys).alias("_json"))))
+    parsed = source.select(*MESSAGE_KEY, *carry, "value", once)
     json = F.get("_json", F.lit(0))
     whole = (F.size("_json") == 2) & (F.get("_json", F.lit(1))[_END] == _mark(F.col("value")))
 

@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardscreen.functions import checks as C
@@ -59,6 +59,17 @@ def reject_reasons(rejects: DataFrame) -> DataFrame:
     )
 
 
+def add_up(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partial counts of separate slices of the rows as one row per ``keys``: counts are summed,
+    ``first_...`` and ``last_...`` times keep the earliest and latest."""
+
+    def total(name: str) -> Column:
+        best = F.min if name.startswith("first_") else F.max if name.startswith("last_") else F.sum
+        return best(name).alias(name)
+
+    return partials.groupBy(*keys).agg(*[total(c) for c in partials.columns if c not in (*keys, "batch_id")])
+
+
 def attempt_partials(scored: DataFrame) -> DataFrame:
     """Partial counts for :func:`card_attempt_summary`: per normalized card
     number, CVV and expiry text, the attempts, valid attempts and first and

@@ -1,14 +1,8 @@
-"""Writes that never delete: attempts per micro-batch and versions per table.
+"""Tables written as whole versions, which never delete.
 
-A replayed micro-batch or a rerun job writes a new folder beside the old one
-instead of overwriting it. When all files of a write are in place, one more
-row in the table ``<folder>-finished`` says so, and readers join to that table:
-what a job left unfinished when it died is never read.
-
-* ``batch_id=<n>/attempt=<id>``: every attempt of a micro-batch holds the same
-  rows (a batch covers fixed offsets); readers keep one finished attempt.
-* ``version=<time>-<id>``: every write of a table is a whole new version;
-  readers take the newest finished one.
+A rerun job writes a new folder ``version=<time>-<id>`` beside the old one instead of overwriting
+it. When all files of a version are in place, one more row in the table ``<folder>-finished`` says
+so. Readers take the newest finished version: what a job left unfinished when it died is never read.
 """
 
 from __future__ import annotations
@@ -20,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from cardscreen.sinks import storage
 
 _FINISHED = "number LONG, name STRING"
 
@@ -40,6 +35,11 @@ def _finished(spark: SparkSession, folder: str) -> DataFrame | None:
         return None
 
 
+def finished_versions(spark: SparkSession, root: str) -> list[str]:
+    """Marks of the finished versions under ``root``: a cheap way to see that there is a new one."""
+    return storage.names(spark, f"{root}-finished")
+
+
 def _save(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str]) -> None:
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
@@ -47,40 +47,6 @@ def _save(df: DataFrame, path: str, fmt: str, partition_by: Sequence[str]) -> No
     writer.save(path)
 
 
-def write_batch(
-    df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet", partition_by: Sequence[str] = ()
-) -> str:
-    """Write one attempt of a micro-batch's output; returns its folder."""
-    attempt = f"a{uuid.uuid4().hex}"
-    path = f"{folder}/batch_id={batch_id}/attempt={attempt}"
-    _save(df, path, fmt, partition_by)
-    _finish(df.sparkSession, folder, batch_id, attempt)
-    return path
-
-
-def read_batches(
-    spark: SparkSession,
-    folder: str,
-    fmt: str = "parquet",
-    keep_batch_id: bool = False,
-    empty: StructType | None = None,
-) -> DataFrame:
-    """All micro-batch outputs under ``folder``, one finished attempt per batch
-    id, chosen by a join.
-
-    When no batch has finished yet, ``empty`` (a schema) gives an empty table
-    instead of an error. Any other failure to read is raised."""
-    finished = _finished(spark, folder)
-    if finished is None:
-        if empty is None:
-            raise FileNotFoundError(f"no finished batch under {folder}")
-        return spark.createDataFrame([], empty)
-    chosen = finished.groupBy(F.col("number").alias("batch_id")).agg(F.min("name").alias("attempt"))
-    df = spark.read.format(fmt).load(folder)
-    kept = df.join(chosen.select("attempt"), "attempt", "left_semi").drop("attempt")
-    return kept if keep_batch_id else kept.drop("batch_id")
-
-
 def write_version(df: DataFrame, root: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> str:
     """Write a whole new version of a table under ``root``; returns its folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")

@@ -1,23 +1,18 @@
 """Structured Streaming jobs of the screening service.
 
-Every job reads payment messages as a stream, drops redelivered records by
-their coordinates (the de-duplication state holds only the key columns and is
-kept in the checkpoint, so a restart neither repeats nor loses records), and
-writes through a checkpointed sink. Jobs with two outputs (verdicts and
-quarantined rejects) use ``foreachBatch`` and write each micro-batch attempt
-into its own folder under the batch id; readers keep one attempt per batch, so
-a replayed batch adds no rows and nothing is ever deleted.
+Every job reads payment messages as a stream and drops redelivered records by
+their coordinates (:mod:`cardscreen.streaming.seen`); what it has seen is kept in
+the checkpoint, so a restart neither repeats nor loses records. Each
+micro-batch is parsed once and written once (:mod:`cardscreen.sinks.batches`): a
+batch that runs again adds no rows, and nothing is ever deleted. Scoring jobs
+write accepted and rejected records as one table, partitioned by outcome.
+Counting jobs write the counts of each batch, which add up when read.
 
 Each ``start_*`` function starts a query and returns it (``trigger`` None
 means process what is available and stop; a string such as ``"2 seconds"`` is
 a processing-time trigger for a live service). The functions named after a
 job run it to completion in a fresh folder under the shared checkpoint folder
 and return its final output read back.
-
-The de-duplication state has one entry per distinct record: it is spread over
-the shuffle partitions of the state store and lives in RocksDB on local disk
-with checkpointed copies. No watermark bounds it, because late records must be
-kept, not dropped.
 """
 
 from __future__ import annotations
@@ -25,7 +20,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -34,14 +29,17 @@ from cardscreen.operators import ingest as I
 from cardscreen.operators import profiles as PR
 from cardscreen.operators import reports as R
 from cardscreen.operators import scoring as S
+from cardscreen.operators import screening as SC
 from cardscreen.operators.cleaning import normalize_phones
 from cardscreen.rules import resolve_as_of
 from cardscreen.schemas import LEGACY_TOPIC, MESSAGE_KEY, MESSAGES, PAYMENTS_TOPIC, TRANSACTION_FIELDS
 from cardscreen.session import work_dir
 from cardscreen.sinks import encoders as E
-from cardscreen.sinks.files import write_topic
-from cardscreen.sinks.folders import read_batches, read_latest_version, write_batch, write_version
+from cardscreen.sinks.batches import read_batches, read_last_batch, write_batch
+from cardscreen.sinks.folders import read_latest_version, write_version
 from cardscreen.sources import lookups as L
+from cardscreen.streaming.publishing import FolderTopic, Topic, publish_once
+from cardscreen.streaming.seen import distinct_records
 from cardscreen.streaming.source import subscribe, table_messages
 
 KEY = list(MESSAGE_KEY)
@@ -73,11 +71,6 @@ def run_date(spark: SparkSession, output: str, as_of: _dt.date | str | None) ->
     return day
 
 
-def distinct_records(stream: DataFrame) -> DataFrame:
-    """One row per record coordinates across the whole stream."""
-    return stream.dropDuplicates(KEY)
-
-
 def count_batches(stream: DataFrame) -> DataFrame:
     """Count the raw messages of each micro-batch (not cumulatively; copies
     included) as the observed metric ``batch_messages``, reported in the
@@ -85,61 +78,74 @@ def count_batches(stream: DataFrame) -> DataFrame:
     return stream.observe(BATCH_COUNT_METRIC, F.count(F.lit(1)).alias("messages"))
 
 
-def _write_batch(df: DataFrame, folder: str, batch_id: int, fmt: str = "parquet") -> None:
-    write_batch(df, folder, batch_id, fmt)
-
-
-def read_outputs(
-    spark: SparkSession, folder: str, fmt: str = "parquet", empty: StructType | None = None
-) -> DataFrame:
-    """A stream's per-batch outputs under ``folder``, one attempt per batch."""
-    return read_batches(spark, folder, fmt, empty=empty)
+def start_batches(
+    records: DataFrame, output: str, write: Callable[[DataFrame, int], None], trigger: str | None
+) -> StreamingQuery:
+    """Start a query that hands each micro-batch to ``write``, with its checkpoint in ``output``."""
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", f"{output}/_checkpoint")
+    return _with_trigger(writer, trigger).start()
 
 
 # ---- scoring streams --------------------------------------------------------------
 
 
-def score_batch(
-    batch: DataFrame, as_of: _dt.date, extended_profiles: DataFrame | None = None, rules: str = "compat"
-) -> tuple[DataFrame, DataFrame]:
-    """Verdicts and rejects of one batch of raw payment records.
-
-    Without ``extended_profiles``: coordinates, the 19 fields (phone without
-    dashes) and the compat verdict. With them: coordinates, card id, whether
-    the card is known, and the extended verdict.
-    """
-    parsed = I.ingest_json(batch, dedup=False)
-    txns = normalize_phones(parsed.accepted)
-    if extended_profiles is None:
-        scored = S.score_transactions(txns, as_of, rules).select(*KEY, *TRANSACTION_FIELDS, *VERDICT)
-    else:
-        pre = S.gate_and_base(txns, as_of, rules).select(*KEY, "card", "fail_reason", "base_score")
-        enriched = PR.join_profiles(pre, extended_profiles)
-        scored = S.extended_from_base(enriched, rules).select(*KEY, "card_id", "card_known", *VERDICT)
-    return scored, parsed.rejects
+def score_batch(batch: DataFrame, as_of: _dt.date, rules: str = "compat") -> DataFrame:
+    """Each payment record with its 19 fields (phone without dashes) and verdict, or with its raw
+    ``value`` when it is rejected. ``outcome`` is ``accepted`` or the reject reason."""
+    parsed = normalize_phones(I.parse_messages(batch, [PAYMENTS_TOPIC]))
+    accepted = F.col("reject_reason").isNull()
+    return S.score_transactions(parsed, as_of, rules).select(
+        *KEY,
+        *[F.when(accepted, F.col(c)).alias(c) for c in (*TRANSACTION_FIELDS, *VERDICT)],
+        F.when(~accepted, F.col("value")).alias("value"),
+        F.coalesce("reject_reason", F.lit(I.ACCEPTED)).alias("outcome"),
+    )
 
 
-def scoring_batch_writer(
-    output: str, as_of: _dt.date, extended_profiles: DataFrame | None = None, rules: str = "compat"
+def screening_writer(
+    output: str,
+    screen: Callable[[DataFrame], DataFrame],
+    topic: Topic | None = None,
+    encode: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """foreachBatch body: parse a batch, score it, write verdicts and rejects
-    under ``output`` for this batch id (a replayed batch writes a new attempt)."""
+    """foreachBatch body: ``screen`` a batch into rows with an ``outcome``, and write them.
+
+    With a ``topic``, the rows as written are then published there once each; ``encode`` gives
+    their ``record`` and ``value``.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            scored, rejects = score_batch(batch, as_of, extended_profiles, rules)
-            _write_batch(scored, f"{output}/scored", batch_id)
-            _write_batch(rejects, f"{output}/rejects", batch_id)
-        finally:
-            batch.unpersist()
+        screened = screen(batch)
+        write_batch(screened, f"{output}/screened", batch_id, ["outcome"])
+        if topic is not None:
+            stored = read_last_batch(batch.sparkSession, f"{output}/screened", screened.schema)
+            publish_once(topic, output, batch_id, encode(stored))
 
     return write
 
 
-def scored_schema(spark: SparkSession, extended_profiles: DataFrame | None = None) -> StructType:
-    """Schema of the verdicts :func:`score_batch` writes."""
-    return score_batch(spark.createDataFrame([], MESSAGES), resolve_as_of(None), extended_profiles)[0].schema
+def record_id() -> Column:
+    """The coordinates of a record as one text."""
+    return F.concat_ws("/", *[F.col(c).cast("string") for c in KEY])
+
+
+def _screened(spark: SparkSession, output: str, extended: bool = False) -> DataFrame:
+    nothing = spark.createDataFrame([], MESSAGES)
+    if extended:
+        empty = SC.screen_messages(nothing, spark.createDataFrame([], PR.PROFILE_BY_CARD))
+    else:
+        empty = score_batch(nothing, resolve_as_of(None))
+    return read_batches(spark, f"{output}/screened", empty=empty.schema)
+
+
+def read_scored(spark: SparkSession, output: str, extended: bool = False) -> DataFrame:
+    """All verdicts that a scoring stream has written to ``output``."""
+    return _screened(spark, output, extended).where(F.col("outcome") == I.ACCEPTED).drop("value", "outcome")
+
+
+def read_rejects(spark: SparkSession, output: str, extended: bool = False) -> DataFrame:
+    """All records that a scoring stream has rejected, with raw value and reason."""
+    return SC.rejected_messages(_screened(spark, output, extended))
 
 
 def start_scoring(
@@ -151,18 +157,21 @@ def start_scoring(
     rules: str = "compat",
 ) -> StreamingQuery:
     """Start the live scorer: payments topic, per-batch message count,
-    de-duplication, then verdicts and quarantined rejects per batch.
+    de-duplication, then verdicts and quarantined rejects.
 
     ``as_of`` is fixed for the run, restarts included. With ``extended_profiles`` (the
     stored per-card-number lookup of ``materialize_profiles``) the extended
     score is used.
     """
     day = run_date(stream.sparkSession, output, as_of)
+
+    def screen(batch: DataFrame) -> DataFrame:
+        if extended_profiles is None:
+            return score_batch(batch, day, rules)
+        return SC.screen_messages(batch, extended_profiles, [PAYMENTS_TOPIC], day, rules)
+
     records = distinct_records(count_batches(subscribe(stream, [PAYMENTS_TOPIC])))
-    writer = records.writeStream.foreachBatch(scoring_batch_writer(output, day, extended_profiles, rules)).option(
-        "checkpointLocation", f"{output}/_checkpoint"
-    )
-    return _with_trigger(writer, trigger).start()
+    return start_batches(records, output, screening_writer(output, screen), trigger)
 
 
 def _scoring_run(
@@ -172,7 +181,7 @@ def _scoring_run(
     out = run_dir or work_dir(spark, job)
     profiles = materialize_profiles(spark, data_dir, f"{out}/profiles") if extended else None
     run_to_end(start_scoring(table_messages(spark, data_dir), out, as_of, None, profiles))
-    return read_outputs(spark, f"{out}/scored", empty=scored_schema(spark, profiles))
+    return read_scored(spark, out, extended)
 
 
 def stream_score(
@@ -217,39 +226,28 @@ def stream_score_enriched(
 # ---- publishing verdicts ----------------------------------------------------------
 
 
+def _verdict_rows(screened: DataFrame) -> DataFrame:
+    """Accepted verdicts as ``[v1,...,v21]`` records."""
+    return screened.where(F.col("outcome") == I.ACCEPTED).select(
+        record_id().alias("record"), E.topic_row_value().alias("value")
+    )
+
+
 def start_publish_verdicts(
     stream: DataFrame,
     output: str,
+    topic: Topic,
     as_of: _dt.date | str | None = None,
     trigger: str | None = "2 seconds",
-    bootstrap_servers: str | None = None,
-    topic: str = "payments_scored",
 ) -> StreamingQuery:
-    """Score the payments stream and publish ``[v1,...,v21]`` verdict rows.
+    """Score the payments stream and publish each verdict once, as a ``[v1,...,v21]`` row.
 
-    With ``bootstrap_servers`` each batch goes to the Kafka topic with
-    ``acks=all``; otherwise to Parquet files under ``output/published``.
-    Rejects go to ``output/rejects``.
+    ``topic`` is a Kafka topic, or a folder in its place. Verdicts and rejects are kept in
+    ``output`` as :func:`start_scoring` does.
     """
     day = run_date(stream.sparkSession, output, as_of)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            parsed = I.ingest_json(batch, dedup=False)
-            scored = S.score_transactions(normalize_phones(parsed.accepted), day)
-            records = E.topic_rows(scored)
-            if bootstrap_servers:
-                write_topic(records, topic, bootstrap_servers)
-            else:
-                _write_batch(records, f"{output}/published", batch_id)
-            _write_batch(parsed.rejects, f"{output}/rejects", batch_id)
-        finally:
-            batch.unpersist()
-
-    records = distinct_records(subscribe(stream, [PAYMENTS_TOPIC]))
-    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", f"{output}/_checkpoint")
-    return _with_trigger(writer, trigger).start()
+    write = screening_writer(output, lambda batch: score_batch(batch, day), topic, _verdict_rows)
+    return start_batches(distinct_records(subscribe(stream, [PAYMENTS_TOPIC])), output, write, trigger)
 
 
 def stream_publish_verdicts(
@@ -257,9 +255,9 @@ def stream_publish_verdicts(
 ) -> DataFrame:
     """Published verdict records of the whole messages table."""
     out = run_dir or work_dir(spark, "stream_publish_verdicts")
-    run_to_end(start_publish_verdicts(table_messages(spark, data_dir), out, as_of, None))
-    empty = StructType.fromDDL("value STRING")
-    return read_outputs(spark, f"{out}/published", empty=empty).select("value")
+    topic = FolderTopic(f"{out}/published")
+    run_to_end(start_publish_verdicts(table_messages(spark, data_dir), out, topic, as_of, None))
+    return topic.read(spark).select("value")
 
 
 # ---- running counts ---------------------------------------------------------------
@@ -278,42 +276,45 @@ def outcomes(records: DataFrame, as_of: _dt.date) -> DataFrame:
     return scored.select(*KEY, "msg_ts", outcome.alias("outcome"))
 
 
-def _append_changed_rows(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch body for update-mode aggregates: the rows a batch changed
-    go to their own batch folder (a replayed batch writes a new attempt)."""
+def start_counts(
+    records: DataFrame,
+    output: str,
+    count: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    trigger: str | None,
+) -> StreamingQuery:
+    """Write what ``count`` makes of each micro-batch: partial counts per ``keys``, which
+    :func:`read_counts` adds up. Counts of old batches are added up when they are written
+    together, so the query keeps no totals and the output stays small."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, path, batch_id)
+        write_batch(count(batch), f"{output}/counts", batch_id, combine=lambda rows: R.add_up(rows, keys))
+
+    return start_batches(records, output, write, trigger)
 
-    return write
 
+def read_counts(spark: SparkSession, output: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The current totals of :func:`start_counts`, with the columns of ``schema``."""
+    empty = StructType.fromDDL(schema)
+    return R.add_up(read_batches(spark, f"{output}/counts", empty=empty), keys).select(*empty.names)
 
-def latest_rows(spark: SparkSession, folder: str, key: Sequence[str], empty: StructType | None = None) -> DataFrame:
-    """Current totals from update-mode batch folders: for each key, the row
-    written by the latest batch (``empty``: the row schema, for a stream that
-    has written nothing yet)."""
-    if empty is not None:
-        empty = StructType(empty.fields + [StructType.fromDDL("batch_id INT").fields[0]])
-    batches = read_batches(spark, folder, keep_batch_id=True, empty=empty)
-    values = [c for c in batches.columns if c not in (*key, "batch_id")]
-    latest = batches.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
-    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+VALIDITY_COUNTS = "outcome STRING, n BIGINT"
 
 
 def start_validity_counts(
     stream: DataFrame, output: str, as_of: _dt.date | str | None = None, trigger: str | None = "2 seconds"
 ) -> StreamingQuery:
-    """Running totals of valid, invalid and rejected records (state: one row
-    per outcome). Each batch writes the totals it changed to
-    ``output/counts/batch_id=N``; :func:`latest_rows` reads the current ones."""
-    records = distinct_records(outcomes(subscribe(stream, [PAYMENTS_TOPIC]), run_date(stream.sparkSession, output, as_of)))
-    totals = records.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
-    writer = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(_append_changed_rows(f"{output}/counts"))
-        .option("checkpointLocation", f"{output}/_checkpoint")
+    """Running totals of valid, invalid and rejected records; :func:`read_validity_counts` reads them."""
+    day = run_date(stream.sparkSession, output, as_of)
+    records = distinct_records(outcomes(subscribe(stream, [PAYMENTS_TOPIC]), day))
+    return start_counts(
+        records, output, lambda batch: batch.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")), ["outcome"], trigger
     )
-    return _with_trigger(writer, trigger).start()
+
+
+def read_validity_counts(spark: SparkSession, output: str) -> DataFrame:
+    return read_counts(spark, output, VALIDITY_COUNTS, ["outcome"])
 
 
 def stream_validity_counts(
@@ -322,7 +323,11 @@ def stream_validity_counts(
     """Totals of valid, invalid and rejected payment records."""
     out = run_dir or work_dir(spark, "stream_validity_counts")
     run_to_end(start_validity_counts(table_messages(spark, data_dir), out, as_of, None))
-    return latest_rows(spark, f"{out}/counts", ["outcome"], StructType.fromDDL("outcome STRING, n BIGINT"))
+    return read_validity_counts(spark, out)
+
+
+WINDOW = ["window_start", "window_end"]
+WINDOWED_COUNTS = "window_start TIMESTAMP, window_end TIMESTAMP, n_valid BIGINT, n_invalid BIGINT, n_rejected BIGINT"
 
 
 def start_windowed_counts(
@@ -330,29 +335,25 @@ def start_windowed_counts(
 ) -> StreamingQuery:
     """Valid, invalid and rejected records per UTC hour of record time.
 
-    Late records are counted in their own hour however late they come: no
-    watermark closes a window (the state is one row per hour).
+    Late records are counted in their own hour however late they come.
     """
-    records = distinct_records(outcomes(subscribe(stream, [PAYMENTS_TOPIC]), run_date(stream.sparkSession, output, as_of)))
-    counts = (
-        records
-        .groupBy(F.window("msg_ts", "1 hour").alias("w"))
-        .agg(
-            F.count_if(F.col("outcome") == "valid").alias("n_valid"),
-            F.count_if(F.col("outcome") == "invalid").alias("n_invalid"),
-            F.count_if(F.col("outcome") == "rejected").alias("n_rejected"),
+    records = distinct_records(
+        outcomes(subscribe(stream, [PAYMENTS_TOPIC]), run_date(stream.sparkSession, output, as_of))
+    )
+
+    def count(batch: DataFrame) -> DataFrame:
+        by_hour = batch.groupBy(F.window("msg_ts", "1 hour").alias("w")).agg(
+            *[F.count_if(F.col("outcome") == o).alias(f"n_{o}") for o in ("valid", "invalid", "rejected")]
         )
-        .select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            "n_valid", "n_invalid", "n_rejected",
+        return by_hour.select(
+            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_valid", "n_invalid", "n_rejected"
         )
-    )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_append_changed_rows(f"{output}/counts"))
-        .option("checkpointLocation", f"{output}/_checkpoint")
-    )
-    return _with_trigger(writer, trigger).start()
+
+    return start_counts(records, output, count, WINDOW, trigger)
+
+
+def read_windowed_counts(spark: SparkSession, output: str) -> DataFrame:
+    return read_counts(spark, output, WINDOWED_COUNTS, WINDOW)
 
 
 def windowed_verdict_counts(
@@ -361,10 +362,7 @@ def windowed_verdict_counts(
     """Hourly valid, invalid and rejected counts of the whole messages table."""
     out = run_dir or work_dir(spark, "windowed_verdict_counts")
     run_to_end(start_windowed_counts(table_messages(spark, data_dir), out, as_of, None))
-    empty = StructType.fromDDL(
-        "window_start TIMESTAMP, window_end TIMESTAMP, n_valid BIGINT, n_invalid BIGINT, n_rejected BIGINT"
-    )
-    return latest_rows(spark, f"{out}/counts", ["window_start"], empty)
+    return read_windowed_counts(spark, out)
 
 
 # ---- source, per-batch counts and word counts --------------------------------------
@@ -404,17 +402,21 @@ def start_batch_message_count(stream: DataFrame, output: str, trigger: str | Non
         counted = batch.agg(F.count(F.lit(1)).alias("messages")).select(
             F.lit(batch_id).cast("long").alias("batch"), "messages"
         )
-        _write_batch(counted, f"{output}/counts", batch_id)
+        write_batch(counted, f"{output}/counts", batch_id)
 
-    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{output}/_checkpoint")
-    return _with_trigger(writer, trigger).start()
+    return start_batches(stream, output, write, trigger)
+
+
+def read_batch_message_counts(spark: SparkSession, output: str) -> DataFrame:
+    """One row per micro-batch: its number and its messages."""
+    return read_batches(spark, f"{output}/counts", empty=StructType.fromDDL("batch BIGINT, messages BIGINT"))
 
 
 def batch_message_count(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Raw messages per micro-batch of the messages table."""
     out = run_dir or work_dir(spark, "batch_message_count")
     run_to_end(start_batch_message_count(table_messages(spark, data_dir), out, None))
-    return read_outputs(spark, f"{out}/counts", empty=StructType.fromDDL("batch BIGINT, messages BIGINT"))
+    return read_batch_message_counts(spark, out)
 
 
 def word_counts(records: DataFrame) -> DataFrame:
@@ -434,15 +436,9 @@ def start_batch_word_count(
     stream: DataFrame, output: str, topics: str | Sequence[str] | None = None, trigger: str | None = "2 seconds"
 ) -> StreamingQuery:
     """Count tokens per micro-batch of distinct records (of ``topics``, or of
-    every topic when None); each batch's counts go to
-    ``output/counts/batch_id=N``."""
+    every topic when None)."""
     records = distinct_records(stream if topics is None else subscribe(stream, topics))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(word_counts(batch), f"{output}/counts", batch_id)
-
-    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", f"{output}/_checkpoint")
-    return _with_trigger(writer, trigger).start()
+    return start_counts(records, output, word_counts, ["word"], trigger)
 
 
 def batch_word_count(
@@ -455,8 +451,7 @@ def batch_word_count(
     summed over batches."""
     out = run_dir or work_dir(spark, "batch_word_count")
     run_to_end(start_batch_word_count(table_messages(spark, data_dir), out, topics, None))
-    per_batch = read_outputs(spark, f"{out}/counts", empty=StructType.fromDDL("word STRING, count BIGINT"))
-    return per_batch.groupBy("word").agg(F.sum("count").alias("count"))
+    return read_counts(spark, out, "word STRING, count BIGINT", ["word"])
 
 
 def start_console(
@@ -501,18 +496,13 @@ def start_card_testing_bursts(
     """Keep card-testing burst counts up to date on the payment stream.
 
     Each micro-batch of distinct records is scored and reduced to partial
-    counts per window, card number, CVV and expiry, written under
-    ``output/partials``; :func:`read_card_testing_bursts` combines them into
-    the current report. Partials are small, add up exactly, and keep no
-    per-card state in the query.
+    counts per window, card number, CVV and expiry;
+    :func:`read_card_testing_bursts` combines them into the current report.
+    Partials are small, add up exactly, and keep no per-card state in the query.
     """
     records = distinct_records(_attempts(stream, run_date(stream.sparkSession, output, as_of)))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(R.burst_partials(batch, window_hours), f"{output}/partials", batch_id)
-
-    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", f"{output}/_checkpoint")
-    return _with_trigger(writer, trigger).start()
+    keys = ["window_start", "card", "cvv", "expiration"]
+    return start_counts(records, output, lambda batch: R.burst_partials(batch, window_hours), keys, trigger)
 
 
 def read_card_testing_bursts(
@@ -522,7 +512,7 @@ def read_card_testing_bursts(
     empty = StructType.fromDDL(
         "window_start TIMESTAMP, card STRING, cvv STRING, expiration STRING, attempts BIGINT, failed_attempts BIGINT"
     )
-    partials = read_outputs(spark, f"{output}/partials", empty=empty)
+    partials = read_batches(spark, f"{output}/counts", empty=empty)
     return R.bursts_from_partials(partials, min_attempts, window_hours)
 
 
@@ -540,15 +530,9 @@ def start_card_attempts(
 ) -> StreamingQuery:
     """Keep the card-testing monitor up to date on the payment stream: each
     micro-batch of distinct records adds exact partial counts per card, CVV
-    and expiry under ``output/partials``; :func:`read_card_attempts` combines
-    them."""
+    and expiry; :func:`read_card_attempts` combines them."""
     records = distinct_records(_attempts(stream, run_date(stream.sparkSession, output, as_of)))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(R.attempt_partials(batch), f"{output}/partials", batch_id)
-
-    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", f"{output}/_checkpoint")
-    return _with_trigger(writer, trigger).start()
+    return start_counts(records, output, R.attempt_partials, ["card", "cvv", "expiration"], trigger)
 
 
 def read_card_attempts(spark: SparkSession, output: str) -> DataFrame:
@@ -557,7 +541,7 @@ def read_card_attempts(spark: SparkSession, output: str) -> DataFrame:
         "card STRING, cvv STRING, expiration STRING, attempts BIGINT, valid_attempts BIGINT, "
         "first_seen TIMESTAMP, last_seen TIMESTAMP"
     )
-    return R.attempts_from_partials(read_outputs(spark, f"{output}/partials", empty=empty))
+    return R.attempts_from_partials(read_batches(spark, f"{output}/counts", empty=empty))
 
 
 def stream_card_attempts(
@@ -569,33 +553,29 @@ def stream_card_attempts(
     return read_card_attempts(spark, out)
 
 
+REJECT_COUNTS = "window_start TIMESTAMP, window_end TIMESTAMP, topic STRING, reason STRING, n BIGINT"
+REJECT_KEYS = [*WINDOW, "topic", "reason"]
+
+
 def start_reject_reasons_by_hour(
     stream: DataFrame, output: str, trigger: str | None = "2 seconds"
 ) -> StreamingQuery:
     """Rejected records of both payment topics per UTC hour of record time,
     topic and reason, updated as records arrive (late ones in their own
-    hour). Each batch writes the counts it changed; :func:`latest_rows` reads
-    the current ones."""
+    hour)."""
     parsed = I.parse_messages(stream, [PAYMENTS_TOPIC, LEGACY_TOPIC], carry=("msg_ts",))
-    rejected = parsed.where(F.col("reject_reason").isNotNull()).select(*KEY, "msg_ts", "reject_reason")
-    counts = (
-        distinct_records(rejected)
-        .groupBy(F.window("msg_ts", "1 hour").alias("w"), "topic", F.col("reject_reason").alias("reason"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "topic", "reason", "n")
-    )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_append_changed_rows(f"{output}/counts"))
-        .option("checkpointLocation", f"{output}/_checkpoint")
+    rejected = parsed.where(F.col("reject_reason").isNotNull()).select(
+        *KEY, "msg_ts", F.col("reject_reason").alias("reason")
     )
-    return _with_trigger(writer, trigger).start()
+    return start_counts(distinct_records(rejected), output, R.reject_reasons_by_hour, REJECT_KEYS, trigger)
+
+
+def read_reject_reasons_by_hour(spark: SparkSession, output: str) -> DataFrame:
+    return read_counts(spark, output, REJECT_COUNTS, REJECT_KEYS)
 
 
 def stream_reject_reasons_by_hour(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Hourly reject counts of the whole messages table, kept by the stream."""
     out = run_dir or work_dir(spark, "stream_reject_reasons_by_hour")
     run_to_end(start_reject_reasons_by_hour(table_messages(spark, data_dir), out, None))
-    empty = StructType.fromDDL("window_start TIMESTAMP, window_end TIMESTAMP, topic STRING, reason STRING, n BIGINT")
-    latest = latest_rows(spark, f"{out}/counts", ["window_start", "topic", "reason"], empty)
-    return latest.select("window_start", "window_end", "topic", "reason", "n")
+    return read_reject_reasons_by_hour(spark, out)

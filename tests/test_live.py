@@ -27,7 +27,7 @@ def test_restart_adds_new_messages_only_and_reuses_the_profiles(spark, small_dir
 
     def run(name: str, rows: pa.Table) -> None:
         pq.write_table(rows, f"{src}/{name}.parquet")
-        profiles = live.stored_profiles(spark, small_dir, f"{out}/card_profiles")
+        profiles = live.ensure_profiles(spark, small_dir, f"{out}/card_profiles")
         J.run_to_end(live.start_live_service(file_messages(spark, src), profiles, out, trigger=None))
 
     run("first", table.slice(0, half))

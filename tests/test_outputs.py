@@ -62,21 +62,24 @@ def test_topic_rows_and_redaction(spark):
 def test_replayed_batches_and_versions_never_delete(spark, scratch):
     import os
 
-    from cardscreen.sinks import folders
+    from cardscreen.sinks import batches, folders
 
     one = spark.createDataFrame([(1, "a"), (2, "b")], "k INT, v STRING")
     two = spark.createDataFrame([(3, "c")], "k INT, v STRING")
-    folders.write_batch(one, f"{scratch}/out", 0)
-    folders.write_batch(one, f"{scratch}/out", 0)  # the same batch replayed
-    folders.write_batch(two, f"{scratch}/out", 1)
-    got = sorted(tuple(r) for r in folders.read_batches(spark, f"{scratch}/out").collect())
+    assert batches.write_batch(one, f"{scratch}/out", 0)
+    assert not batches.write_batch(one, f"{scratch}/out", 0)  # the same batch replayed
+    batches.write_batch(two, f"{scratch}/out", 1)
+    got = sorted(tuple(r) for r in batches.read_batches(spark, f"{scratch}/out").collect())
     assert got == [(1, "a"), (2, "b"), (3, "c")]
-    assert len(os.listdir(f"{scratch}/out/batch_id=0")) == 2
+    tags = batches.read_batches(spark, f"{scratch}/out", keep_batch_id=True).select("k", "batch_id")
+    assert sorted(map(tuple, tags.collect())) == [(1, 0), (2, 0), (3, 1)]
+    before = os.listdir(f"{scratch}/out")
 
     first = folders.write_version(one, f"{scratch}/table")
     folders.write_version(two, f"{scratch}/table")
     assert [tuple(r) for r in folders.read_latest_version(spark, f"{scratch}/table").collect()] == [(3, "c")]
     assert spark.read.parquet(first).count() == 2
+    assert os.listdir(f"{scratch}/out") == before
 
 
 def test_materialized_profiles_are_versions_of_one_table(spark, small_dir, scratch):
@@ -111,17 +114,21 @@ def test_command_line_runner_writes_a_job_result(spark, small_dir, scratch):
 
 
 def test_unfinished_writes_are_not_read(spark, scratch):
+    import os
+
     import pytest
 
-    from cardscreen.sinks import folders
+    from cardscreen.sinks import batches, folders
 
     whole = spark.range(100)
-    folders.write_batch(whole, f"{scratch}/out", 0)
-    # what a job leaves that dies while its files are moved into place
-    spark.range(5).write.parquet(f"{scratch}/out/batch_id=0/attempt=a0")
-    spark.range(5).write.parquet(f"{scratch}/out/batch_id=1/attempt=a0")
-    assert folders.read_batches(spark, f"{scratch}/out").count() == 100
-    assert folders.read_batches(spark, f"{scratch}/none", empty=whole.schema).count() == 0
+    batches.write_batch(whole, f"{scratch}/out", 0)
+    # what a job leaves that dies while its files are moved into place, or before it lists them
+    spark.range(5).write.parquet(f"{scratch}/out/part=p0")
+    os.makedirs(f"{scratch}/out/_lists/000/000/001")
+    assert batches.read_batches(spark, f"{scratch}/out").count() == 100
+    assert batches.read_batches(spark, f"{scratch}/none", empty=whole.schema).count() == 0
+    assert batches.write_batch(whole, f"{scratch}/out", 1)
+    assert batches.read_batches(spark, f"{scratch}/out").count() == 200
     folders.write_version(whole, f"{scratch}/table")
     spark.range(5).write.parquet(f"{scratch}/table/version=v99999999999999999999-a")
     assert folders.read_latest_version(spark, f"{scratch}/table").count() == 100
@@ -129,6 +136,25 @@ def test_unfinished_writes_are_not_read(spark, scratch):
         folders.read_latest_version(spark, f"{scratch}/none")
 
 
+def test_many_small_batches_are_read_from_few_folders(spark, scratch, monkeypatch):
+    from cardscreen.operators import reports
+    from cardscreen.sinks import batches
+
+    monkeypatch.setattr(batches, "TOGETHER", 3)
+    for i in range(40):  # the counts of each batch, with nothing in every fifth
+        counts = spark.createDataFrame([("a", 1), ("b", i)] if i % 5 else [], "word STRING, n LONG").coalesce(1)
+        batches.write_batch(counts, f"{scratch}/counts", i, combine=lambda rows: reports.add_up(rows, ["word"]))
+        batches.write_batch(counts, f"{scratch}/rows", i, partition_by=["word"])
+    for folder in ("counts", "rows"):
+        read = batches.read_batches(spark, f"{scratch}/{folder}")
+        folders = {name.split("part=")[1].split("/")[0] for name in read.inputFiles()}
+        assert len(folders) <= 3 * 4  # two or three of each level, not 40
+        totals = reports.add_up(read, ["word"]).collect()
+        assert {r.word: r.n for r in totals} == {"a": 32, "b": sum(i for i in range(40) if i % 5)}
+    assert batches.read_batches(spark, f"{scratch}/rows").count() == 64
+    assert batches.read_batches(spark, f"{scratch}/counts").count() < 30
+
+
 def test_line_breaks_in_fields_stay_in_one_record(spark, scratch):
     from cardscreen.schemas import TRANSACTION_FIELDS
     from cardscreen.sinks import encoders, files

@@ -63,10 +63,10 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, message_rows, scrat
     copies = message_rows.iloc[: n // 10]
     _write_part(again._append(copies), src, "m3.parquet")
     J.run_to_end(J.start_scoring(file_messages(spark, src, max_files_per_trigger=1), out, AS_OF, trigger=None))
-    streamed = J.read_outputs(spark, f"{out}/scored")
+    streamed = J.read_scored(spark, out)
     assert streamed.groupBy(*J.KEY).count().where("count > 1").count() == 0
     assert normalize(streamed.select(*J.KEY, *J.VERDICT).collect()) == _batch_scores(spark, src)
-    rejects = J.read_outputs(spark, f"{out}/rejects")
+    rejects = J.read_rejects(spark, out)
     assert rejects.count() > 0 and rejects.groupBy(*J.KEY).count().where("count > 1").count() == 0
 
 
@@ -77,7 +77,7 @@ def test_running_counts_survive_restart(spark, message_rows, scratch):
     J.run_to_end(J.start_validity_counts(file_messages(spark, src), out, AS_OF, trigger=None))
     _write_part(message_rows.iloc[n // 2 :]._append(message_rows.iloc[:20]), src, "m2.parquet")
     J.run_to_end(J.start_validity_counts(file_messages(spark, src), out, AS_OF, trigger=None))
-    got = {r.outcome: r.n for r in J.latest_rows(spark, f"{out}/counts", ["outcome"]).collect()}
+    got = {r.outcome: r.n for r in J.read_validity_counts(spark, out).collect()}
     payments = spark.read.parquet(src).where("topic = 'payments'").select(*J.KEY).distinct().count()
     assert sum(got.values()) == payments
     parsed = I.ingest_json(spark.read.parquet(src))
@@ -96,7 +96,7 @@ def test_windowed_counts_keep_late_records(spark, message_rows, scratch):
     J.run_to_end(J.start_windowed_counts(file_messages(spark, src), out, AS_OF, trigger=None))
     _write_part(early, src, "m2.parquet")
     J.run_to_end(J.start_windowed_counts(file_messages(spark, src), out, AS_OF, trigger=None))
-    counts = J.latest_rows(spark, f"{out}/counts", ["window_start"])
+    counts = J.read_windowed_counts(spark, out)
     total = counts.select(F.sum(F.col("n_valid") + F.col("n_invalid") + F.col("n_rejected"))).first()[0]
     payments = spark.read.parquet(src).where("topic = 'payments'").select(*J.KEY).distinct().count()
     assert total == payments
@@ -180,7 +180,7 @@ def test_live_scorer_takes_a_rule_set(spark, message_rows, scratch):
     for rules in ("compat", "standard"):
         out = f"{scratch}/{rules}"
         J.run_to_end(J.start_scoring(file_messages(spark, src), out, AS_OF, trigger=None, rules=rules))
-        streamed = J.read_outputs(spark, f"{out}/scored").select(*J.KEY, *J.VERDICT)
+        streamed = J.read_scored(spark, out).select(*J.KEY, *J.VERDICT)
         batch = S.score_transactions(I.ingest_json(spark.read.parquet(src)).accepted, AS_OF, rules)
         assert normalize(streamed.collect()) == normalize(batch.select(*J.KEY, *J.VERDICT).collect())
 
@@ -195,9 +195,7 @@ def test_hourly_reject_counts_stream_equals_batch(spark, message_rows, scratch):
     J.run_to_end(J.start_reject_reasons_by_hour(file_messages(spark, src), out, trigger=None))
     _write_part(message_rows.iloc[: n // 2]._append(message_rows.iloc[-30:]), src, "m2.parquet")
     J.run_to_end(J.start_reject_reasons_by_hour(file_messages(spark, src), out, trigger=None))
-    streamed = J.latest_rows(spark, f"{out}/counts", ["window_start", "topic", "reason"]).select(
-        "window_start", "window_end", "topic", "reason", "n"
-    )
+    streamed = J.read_reject_reasons_by_hour(spark, out)
     rejects = I.ingest_mixed_topics(spark.read.parquet(src), dedup=False, carry=("msg_ts",)).rejects
     assert normalize(streamed.collect()) == normalize(R.reject_reasons_by_hour(rejects).collect())
 
@@ -212,5 +210,5 @@ def test_message_counts_hold_one_row_per_micro_batch(spark, message_rows, scratc
     for name, rows in {"m1": message_rows.iloc[:40], "m2": message_rows.iloc[40:50], "m3": message_rows.iloc[:7]}.items():
         _write_part(rows, src, f"{name}.parquet")
         J.run_to_end(J.start_batch_message_count(file_messages(spark, src), out, trigger=None))
-    counts = J.read_outputs(spark, f"{out}/counts").orderBy("batch").collect()
+    counts = J.read_batch_message_counts(spark, out).orderBy("batch").collect()
     assert [(r.batch, r.messages) for r in counts] == [(0, 40), (1, 10), (2, 7)]
