@@ -9,9 +9,11 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardscreen.operators.joins import join_totals
+
 
 def project_match_flag(df: DataFrame, column: str, literal: str | None, keep: Sequence[str] = ()) -> DataFrame:
     """One named column as ``value`` and whether it equals ``literal`` exactly
@@ -45,10 +47,60 @@ def assign_row_ids(df: DataFrame, order: str | Sequence[str], name: str = "row_i
     return ranged.withColumn(name, (F.get(F.lit(offsets), pid) + position).cast("long"))
 
 
+BLOCK = 1 << 15  # numbers that one bitmap holds
+
+
+def _blocks(df: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """``n``, how many different values ``number`` has, per ``keys`` and block of values.
+
+    Values are marked as bits, so copies count once and a task sends one bitmap for up to 32,768 rows.
+    """
+    seen = F.bitmap_construct_agg(F.pmod(F.col(number), F.lit(BLOCK)))
+    return df.groupBy(*keys, F.floor(F.col(number) / BLOCK).alias("block")).agg(F.bitmap_count(seen).alias("n"))
+
+
+def count_records(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``n``, the number of different records per ``keys``, however many copies ``df`` has of each;
+    no row for an empty table."""
+    blocks = _blocks(df, [*keys, "topic", "kafka_partition"], "msg_offset")
+    return blocks.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") > 0)
+
+
 def slice_rows(df: DataFrame, order: Sequence[str], i: int, n: int = 1) -> DataFrame:
-    """Rows at positions i..i+n-1 (from 0) of ``order``, cut by global row ids,
-    so that no task holds the rows before them."""
+    """Rows at positions i..i+n-1 (from 0) of ``order``.
+
+    ``order`` ends in a whole number, and rows that agree in all of it are copies, which count once.
+    Rows are first counted per range of that number. Only the ranges that hold the positions are then
+    read again and sorted; as they are ranges of the columns themselves, the scan can skip the rest.
+    """
     if i < 0 or n < 0:
         raise ValueError("i and n must not be negative")
-    numbered = assign_row_ids(df, order, "_pos")
+    *major, number = order
+    blocks = _blocks(df, major, number)
+    before = Window.orderBy(*major).rowsBetween(Window.unboundedPreceding, -1)
+    groups = blocks.groupBy(*major).agg(F.sum("n").alias("size"))
+    groups = groups.select(*major, F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    within = Window.partitionBy(*major).orderBy("block")
+    placed = join_totals(blocks.withColumn("end", F.sum("n").over(within)), groups, major).withColumn(
+        "end", F.col("start") + F.col("end")
+    )
+    wanted = placed.where((F.col("end") > i) & (F.col("end") - F.col("n") < i + n))
+    place = F.struct(*major, "block")
+    bounds = wanted.agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.min(F.col("end") - F.col("n")).alias("skipped")
+    ).first()
+    if bounds.first is None:
+        return df.limit(0)
+    first, last = bounds.first, bounds.last
+    held = F.lit(True)
+    for column in major:
+        held &= F.col(column).between(first[column], last[column])
+        if first[column] != last[column]:
+            break
+    else:
+        held &= F.col(number).between(first.block * BLOCK, last.block * BLOCK + BLOCK - 1)
+    own_place = F.struct(*major, F.floor(F.col(number) / BLOCK).alias("block"))
+    low, high = (F.struct(*[F.lit(v).alias(c) for c, v in b.asDict().items()]) for b in (first, last))
+    rows = df.where(held & (own_place >= low) & (own_place <= high)).distinct()
+    numbered = assign_row_ids(rows, order, "_pos").withColumn("_pos", F.col("_pos") + bounds.skipped)
     return numbered.where(F.col("_pos").between(i, i + n - 1)).drop("_pos")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardscreen.functions import checks as C
+from cardscreen.operators.joins import join_totals
 from cardscreen.operators import classifier
 from cardscreen.operators.screening import utc_date
 
@@ -57,7 +58,7 @@ def _with_evidence(purchases: DataFrame, reports: DataFrame, key: str) -> DataFr
         return F.coalesce(F.sum(count).over(earlier), F.lit(0)) + F.lit(prior * PRIOR_REPORTS)
 
     evidence = F.log(known("frauds", PRIOR_SHARE) / known("goods", 1 - PRIOR_SHARE)).alias(f"{key}_evidence")
-    return purchases.join(per_day.select(key, "day", evidence), [key, "day"], "left")
+    return join_totals(purchases, per_day.select(key, "day", evidence), [key, "day"])
 
 
 def purchase_features(purchases: DataFrame, outcomes: DataFrame, cutoff: _dt.datetime) -> DataFrame:

@@ -3,8 +3,8 @@
 A purchase names the record it was charged for by its coordinates. The record
 gives the card number and the time. A single card or merchant may hold a large
 share of all purchases, so nothing here gathers a card or a merchant in one
-task: counts are combined before each shuffle, and running totals are cut into
-days.
+task: counts are combined before each shuffle, running totals are cut into
+slices of time, and joins can be split within a key.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardscreen.functions.text import card_key
+from cardscreen.operators.joins import join_totals
 from cardscreen.schemas import MESSAGE_KEY
 
 HOUR = 3_600_000_000  # microseconds
 DAY = 24 * HOUR
+SLICE = HOUR // 6
 
 
 def dated_purchases(purchases: DataFrame, records: DataFrame) -> DataFrame:
@@ -29,11 +31,32 @@ def dated_purchases(purchases: DataFrame, records: DataFrame) -> DataFrame:
     return purchases.join(dated, list(MESSAGE_KEY)).drop(*MESSAGE_KEY)
 
 
-def _event(at: Column, **changes: Column | int) -> Column:
-    """A change of the running totals at one instant (microseconds)."""
-    fields = ("n_1h", "cents_1h", "n_24h", "cents_24h", "merchants", "n_before", "cents_before")
-    values = [F.lit(changes.get(f, 0)).cast("long").alias(f) for f in fields]
-    return F.struct(at.alias("at"), F.lit(changes.get("purchase_id")).cast("long").alias("purchase_id"), *values)
+def _leaving_times(purchases: DataFrame) -> DataFrame:
+    """Add ``left``: when a purchase stops counting for its merchant. A merchant counts once: from
+    a visit until the next one there, or until the window has passed.
+
+    The next visit is sought within a slice of time. Behind its last visit, each slice has a row
+    with the first visit of a later slice.
+    """
+    place = ["card_number", "merchant_id"]
+    sliced = purchases.withColumn("slice", F.floor(F.col("t") / SLICE))
+    later = Window.partitionBy(*place).orderBy("slice")
+    firsts = sliced.groupBy(*place, "slice").agg(F.min("t").alias("first"))
+    firsts = firsts.select(*place, "slice", F.lead("first").over(later).alias("t")).where(F.col("t").isNotNull())
+    visits = Window.partitionBy(*place, "slice").orderBy("t")
+    both = sliced.unionByName(firsts, allowMissingColumns=True)
+    left = F.least(F.lead("t").over(visits), F.col("t") + DAY + 1)
+    return both.withColumn("left", left).where(F.col("purchase_id").isNotNull()).drop("slice")
+
+
+_TOTALS = ("purchases", "cents", "merchants", "amounts")
+
+
+def _event(at: Column, asks: str | None = None, **changes: Column | int) -> Column:
+    """A change of a card's running totals at one instant, or a question for them."""
+    return F.struct(
+        at.alias("at"), F.lit(asks).alias("asks"), *[F.lit(changes.get(c, 0)).cast("long").alias(c) for c in _TOTALS]
+    )
 
 
 def velocity(dated: DataFrame) -> DataFrame:
@@ -41,75 +64,61 @@ def velocity(dated: DataFrame) -> DataFrame:
     the 24 hours up to it (both ends included), and the mean of all its earlier
     amounts.
 
-    Every purchase enters the running totals of its card when it is made and
-    leaves them when the window has passed, so a window costs one addition per
-    purchase, however many it holds. The timeline of a card is cut into UTC
-    days, each of which also sees the purchases of the day before; what came
-    earlier enters as one row of totals. A busy card is thus spread over as
-    many groups as it has days.
+    A window's count is the card's running total at its end less the total just
+    before its start, so a purchase costs the same however many its windows
+    hold. The timeline of a card is cut into slices of ten minutes, and what came
+    before a slice enters it as one row of totals. A purchase asks for each
+    total in the slice where it lies, so even a card that makes most of a day's
+    purchases is spread over many tasks.
     """
-    day_of = F.floor(F.col("t") / F.lit(DAY))
-    timed = dated.withColumn("t", F.unix_micros("msg_ts")).select(
-        "purchase_id", "card_number", "merchant_id", "amount_cents", "t", day_of.alias("own_day")
+    purchases = dated.select(
+        "purchase_id", "card_number", "merchant_id", "amount_cents", F.unix_micros("msg_ts").alias("t")
     )
-    seen = timed.withColumn("day", F.explode(F.array(F.col("own_day"), F.col("own_day") + 1)))
-    seen = seen.repartition("card_number", "day")
-
-    # A merchant counts once: from a visit until the next one there, or until the window has passed.
-    visits = Window.partitionBy("card_number", "day", "merchant_id").orderBy("t")
-    left_merchant = F.least(F.lead("t").over(visits), F.col("t") + DAY + 1)
-    cents = F.coalesce(F.col("amount_cents"), F.lit(0))
-    has_merchant = F.col("merchant_id").isNotNull().cast("long")
-    own = F.col("own_day") == F.col("day")
-    changes = F.array(
-        _event(
-            F.col("t"), purchase_id=F.when(own, F.col("purchase_id")),
-            n_1h=1, cents_1h=cents, n_24h=1, cents_24h=cents, merchants=has_merchant,
-        ),
-        _event(
-            F.col("t") + 1,
-            n_before=(own & F.col("amount_cents").isNotNull()).cast("long"), cents_before=F.when(own, cents).otherwise(0),
+    cents, at = F.coalesce("amount_cents", F.lit(0)), F.col("t")
+    merchant, amount = F.col("merchant_id").isNotNull().cast("long"), F.col("amount_cents").isNotNull().cast("long")
+    events = _leaving_times(purchases).select(
+        "card_number",
+        "purchase_id",
+        F.inline(
+            F.array(
+                _event(at, "now", purchases=1, cents=cents, merchants=merchant, amounts=amount),
+                _event(F.col("left"), merchants=-merchant),
+                _event(at - HOUR - 1, "hour"),
+                _event(at - DAY - 1, "day"),
+            )
         ),
-        _event(F.col("t") + HOUR + 1, n_1h=-1, cents_1h=-cents),
-        _event(F.col("t") + DAY + 1, n_24h=-1, cents_24h=-cents),
-        _event(F.col("left_merchant"), merchants=-has_merchant),
-    )
-    events = seen.withColumn("left_merchant", left_merchant).select(
-        "card_number", "day", F.explode(changes).alias("e")
-    )
+    ).withColumn("slice", F.floor(F.col("at") / SLICE))
 
-    by_day = timed.groupBy("card_number", F.col("own_day").alias("day")).agg(
-        F.count("amount_cents").alias("n"), F.coalesce(F.sum("amount_cents"), F.lit(0)).alias("cents")
-    )
-    earlier = Window.partitionBy("card_number").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = by_day.select(
-        "card_number",
-        "day",
-        _event(
-            F.col("day") * DAY - DAY,
-            n_before=F.coalesce(F.sum("n").over(earlier), F.lit(0)),
-            cents_before=F.coalesce(F.sum("cents").over(earlier), F.lit(0)),
-        ).alias("e"),
+    earlier = Window.partitionBy("card_number").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = events.groupBy("card_number", "slice").agg(*[F.sum(c).alias(c) for c in _TOTALS])
+    carried = per_slice.select(
+        "card_number", "slice", (F.col("slice") * SLICE - 1).alias("at"), *[F.sum(c).over(earlier).alias(c) for c in _TOTALS]
     )
-
-    timeline = events.unionByName(carried).select("card_number", "day", "e.*").where(F.col("at") < (F.col("day") + 1) * DAY)
-    so_far = (
-        Window.partitionBy("card_number", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    in_slice = Window.partitionBy("card_number", "slice").orderBy("at")
+    so_far, before = (in_slice.rangeBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, -1))
+    answers = events.unionByName(carried, allowMissingColumns=True).select(
+        "purchase_id",
+        "asks",
+        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in _TOTALS],
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("cents", "amounts")],
     )
 
-    def total(name: str) -> Column:
-        return F.sum(name).over(so_far)
-
-    totals = timeline.select(
-        "purchase_id",
-        total("n_1h").alias("purchases_1h"),
-        total("cents_1h").alias("cents_1h"),
-        total("n_24h").alias("purchases_24h"),
-        total("cents_24h").alias("cents_24h"),
-        total("merchants").alias("merchants_24h"),
-        F.try_divide(total("cents_before").cast("double"), total("n_before")).alias("mean_cents_before"),
+    def since(start: str, total: str) -> Column:
+        """The total at the purchase less the total before the window."""
+        sign = F.when(F.col("asks") == "now", 1).when(F.col("asks") == start, -1).otherwise(0)
+        return F.sum(sign * F.col(total))
+
+    def now(total: str) -> Column:
+        return F.sum(F.when(F.col("asks") == "now", F.col(total)))
+
+    return answers.where(F.col("asks").isNotNull()).groupBy("purchase_id").agg(
+        since("hour", "purchases").alias("purchases_1h"),
+        since("hour", "cents").alias("cents_1h"),
+        since("day", "purchases").alias("purchases_24h"),
+        since("day", "cents").alias("cents_24h"),
+        now("merchants").alias("merchants_24h"),
+        F.try_divide(now("cents_before").cast("double"), now("amounts_before")).alias("mean_cents_before"),
     )
-    return totals.where(F.col("purchase_id").isNotNull())
 
 
 def compromised_merchants(dated: DataFrame, outcomes: DataFrame, days: int = 30) -> DataFrame:
@@ -121,7 +130,7 @@ def compromised_merchants(dated: DataFrame, outcomes: DataFrame, days: int = 30)
     exposed = F.coalesce((before > 0) & (before <= F.lit(days * DAY)), F.lit(False))
     cards = (
         dated.where(F.col("merchant_id").isNotNull())
-        .join(first_fraud, "card_number", "left")
+        .transform(join_totals, first_fraud, ["card_number"])
         .groupBy("merchant_id", "card_number")
         .agg(F.max(exposed).alias("exposed"))
     )

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from cardscreen.functions import checks as C
 from cardscreen.functions.text import card_key
+from cardscreen.operators.explore import count_records
 from cardscreen.rules import resolve_as_of
 from cardscreen.schemas import MESSAGE_KEY
+from cardscreen.session import stored
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -152,22 +154,26 @@ def approx_distinct_cards(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def top_cards(txns: DataFrame, share: float = 0.01) -> DataFrame:
-    """Card numbers holding at least ``share`` of all rows, with their counts.
+    """Card numbers holding at least ``share`` of all records, with their counts.
 
-    Counts per normalized card are exact (partial aggregation, then one
-    shuffle of at most one row per card per task). Rows with an empty card
-    count towards the total but are never reported. The per-card counts are
-    checkpointed to the shared checkpoint folder, so the total is read from
-    them instead of recomputing the input.
+    ``txns`` may hold copies of a record; they count once. Rows with an empty
+    card count towards the total but are never reported. A mergeable sketch of
+    frequent items names the cards that can reach the share. Only their records
+    are then counted exactly, so no shuffle has a row for each card.
     """
     if not 0 < share <= 1:
         raise ValueError("share must be in (0, 1]")
-    counts = txns.groupBy(card_key("card").alias("card")).agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    least = Decimal(str(share)) * total  # exact: 0.07 * 100 is more than 7 in floating point
-    return counts.where(F.col("card").isNotNull() & (F.col("n") >= F.lit(math.ceil(least)))).select(
-        "card", F.col("n").cast("double").alias("est_count")
-    )
+    cards = stored(txns.select(*MESSAGE_KEY, card_key("card").alias("card")), "top_cards")
+    total = count_records(cards, []).first()
+    if total is None:
+        return cards.select("card", F.lit(0.0).alias("est_count")).limit(0)
+    least = math.ceil(Decimal(str(share)) * total.n)  # exact: 0.07 * 100 is more than 7 in floating point
+    # The sketch finds every item with more than 7 / tracked of the rows. Copies can make the rows many more.
+    tracked = min(max(10_000, math.ceil(8 * cards.count() / least)), 1_000_000)
+    frequent = cards.select(F.expr(f"approx_top_k(card, {tracked}, {tracked})").alias("items"))
+    candidates = frequent.select(F.inline("items")).select(F.col("item").alias("card"))
+    counted = count_records(cards.join(F.broadcast(candidates), "card", "left_semi"), ["card"])
+    return counted.where(F.col("n") >= least).select("card", F.col("n").cast("double").alias("est_count"))
 
 
 def bucket_start(ts: str, hours: int) -> F.Column:

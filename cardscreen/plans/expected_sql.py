@@ -673,6 +673,11 @@ _BOTH_TOPICS = f"({INGEST_JSON_ROWS} UNION ALL {INGEST_JSON_SHORT_ROWS})"
 LIVE_SERVICE = SCORE_EXTENDED.replace(f"({INGEST_JSON})", _BOTH_TOPICS).replace(
     "{as_of}", "cast(msg_ts AT TIME ZONE 'UTC' AS DATE)"
 )
+ANSWER_PAYMENTS = f"""
+SELECT topic, kafka_partition, msg_offset, score, is_valid, fail_reason AS reason FROM ({LIVE_SERVICE})
+UNION ALL
+SELECT topic, kafka_partition, msg_offset, 0, false, reason
+FROM ({INGEST_JSON_REJECTS} UNION ALL {INGEST_JSON_SHORT_REJECTS})"""
 VERDICT_PERFORMANCE = f"""
 WITH s AS (
   SELECT is_fraud, amount_cents, score FROM purchases JOIN purchase_outcomes USING (purchase_id)

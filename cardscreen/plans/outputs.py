@@ -120,12 +120,12 @@ def project_match_flag(
 
 def _names(spark: SparkSession, data_dir: str) -> DataFrame:
     txns = I.ingest_json(read_table(spark, data_dir, "messages"), dedup=False).accepted
-    return I.drop_copies(txns.select(*KEY, "card", "name_on_card"))
+    return txns.select(*KEY, "card", "name_on_card")
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` parsed transactions by coordinates."""
-    return X.preview_rows(_names(spark, data_dir), KEY, n)
+    return X.preview_rows(I.drop_copies(_names(spark, data_dir)), KEY, n)
 
 
 def slice_rows(spark: SparkSession, data_dir: str, i: int = 0, n: int = 1) -> DataFrame:

@@ -237,7 +237,7 @@ def approx_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_cards(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Card numbers making up at least ``share`` of all payment messages."""
     txns = I.ingest_json(_messages(spark, data_dir), dedup=False).accepted
-    return R.top_cards(I.drop_copies(txns.select(*KEY, "card")), share)
+    return R.top_cards(txns, share)
 
 
 def transactions_view_sql(spark: SparkSession, data_dir: str, query: str = "SELECT * FROM transactions") -> DataFrame:

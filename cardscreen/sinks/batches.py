@@ -87,7 +87,8 @@ def write_batch(
     combine: Callable[[DataFrame], DataFrame] | None = None,
 ) -> bool:
     """Add the rows of a micro-batch, tagged with ``batch_id``. Returns False, and writes nothing,
-    if they are there already.
+    if they are there already. The rows are computed all the same, for the stream's state
+    advances with them.
 
     ``combine`` is applied to rows of several batches when they are written together: partial
     counts can be added up there.
@@ -95,6 +96,7 @@ def write_batch(
     spark = df.sparkSession
     last, parts = _listed(spark, folder)
     if batch_id <= last:
+        df.select(F.lit(None)).write.format("noop").mode("overwrite").save()
         return False
     tagged = df.withColumn(BATCH, F.lit(batch_id).cast("long"))
     while len(parts) >= TOGETHER:

@@ -39,7 +39,7 @@ def distinct_records(stream: DataFrame) -> DataFrame:
             yield frame.loc[new].drop(columns=block)
         state.update((np.packbits(seen).tobytes(),))
 
-    blocks = plain.withColumn(block, F.floor(F.col(offset) / size))
+    blocks = plain.withColumn(block, F.expr(f"{offset} div {size}"))
     new = blocks.groupBy("topic", "kafka_partition", block).applyInPandasWithState(
         unseen, schema, "seen BINARY", "append", GroupStateTimeout.NoTimeout
     )

@@ -12,6 +12,7 @@ from cardscreen.operators import identity as ID
 from cardscreen.operators import reports as R
 from cardscreen.plans import expected_sql, transactions
 from cardscreen.schemas import CARDHOLDERS
+from tests.helpers import txn, txn_frame
 
 
 def _brute_force(rows):
@@ -102,9 +103,12 @@ def test_distinct_card_estimates_within_five_percent(spark, data_root):
 
 def test_top_cards_law(spark):
     cards = ["1111"] * 30 + ["2222"] * 6 + ["3333"] * 1 + [""] * 10 + [f"9{i}" for i in range(53)]
-    df = spark.createDataFrame([(c,) for c in cards], "card STRING")
-    got = {r.card: r.est_count for r in R.top_cards(df, share=0.05).collect()}
-    assert got == {"1111": 30.0, "2222": 6.0}
+    df = txn_frame(spark, [txn(card=c) for c in cards])
+    copies = df.where("msg_offset = 36")  # of the one record with card 3333
+    for records in (df, df.unionByName(copies).unionByName(copies)):
+        got = {r.card: r.est_count for r in R.top_cards(records, share=0.05).collect()}
+        assert got == {"1111": 30.0, "2222": 6.0}
+    assert R.top_cards(df.limit(0)).count() == 0
 
 
 def test_generated_transactions_are_seeded_and_broken_rows_fail(spark, small_dir):

@@ -170,6 +170,20 @@ def test_line_breaks_in_fields_stay_in_one_record(spark, scratch):
         assert spark.read.parquet(f"{scratch}/topic{i}").count() == 2
 
 
+def test_slices_are_those_of_the_sorted_records(spark, monkeypatch):
+    import random
+
+    from cardscreen.operators import explore
+
+    monkeypatch.setattr(explore, "BLOCK", 8)
+    chance = random.Random(3)
+    rows = [(t, p, o, f"{t}{p}{o}") for t in "ab" for p in range(3) for o in chance.sample(range(100), 20)]
+    df = spark.createDataFrame(rows + rows[:30], "t STRING, p INT, o LONG, v STRING")  # some with copies
+    for i, n in [(0, 1), (7, 5), (18, 45), (119, 4), (120, 1), (5, 0)]:
+        got = sorted(map(tuple, explore.slice_rows(df, ["t", "p", "o"], i, n).collect()))
+        assert got == sorted(rows)[i : i + n]
+
+
 def test_share_of_top_cards_is_compared_exactly(spark):
     from cardscreen.operators.reports import top_cards
     from tests.helpers import txn, txn_frame

@@ -32,6 +32,19 @@ def test_scoring_job_shuffles_once_and_prunes_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,payments)]" in plan or "EqualTo(topic,payments)" in plan
 
 
+def test_each_message_is_parsed_once(spark, small_dir):
+    messages = read_table(spark, small_dir, "messages")
+    jobs = [
+        transactions.score_transactions(spark, small_dir, "2026-11-01"),
+        cards.score_extended(spark, small_dir, "2026-11-01"),
+        I.ingest_mixed_topics(messages).accepted,
+        I.ingest_mixed_topics(messages).rejects,
+        I.ingest_outcomes(messages),
+    ]
+    for job in jobs:
+        assert _plan(job).count("from_json") == 1
+
+
 def test_profiles_fold_six_tables_in_one_shuffle(spark, small_dir):
     plan = _plan(cards.card_profiles(spark, small_dir))
     assert plan.count("Exchange hashpartitioning(card_id") == 1
@@ -111,6 +124,36 @@ def test_hot_card_number_is_split_across_tasks(spark, scratch, stored):
     assert "SortMergeJoin(skew=true)" in plan
 
 
+def test_hot_keys_are_split_where_the_other_side_was_grouped(spark):
+    from pyspark.sql import functions as F
+
+    from cardscreen.operators.joins import join_totals
+
+    # made-up skew: one merchant holds a third of all purchases
+    rows = spark.range(9000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("merchant"), "id")
+    rows = rows.repartition(8)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    old = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = join_totals(rows, rows.groupBy("merchant").agg(F.count("id").alias("n")), ["merchant"])
+        got = joined.collect()
+        plan = _plan(joined)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert len(got) == 9000 and {r.n for r in got if r.merchant == -1} == {3000}
+    assert "SortMergeJoin(skew=true)" in plan
+
+
 def test_session_defaults_are_valid_settings(spark):
     from cardscreen.session import DEFAULT_CONF
 
