@@ -1,7 +1,7 @@
 """Toxicity of texts by logistic regression over hashed words and word pairs.
 
-Features are the words of a text, its pairs of neighbours and its pairs with one word between,
-each hashed to one of ``2 ** BITS`` numbers and counted once per text. The weights are learned
+Features are the words of a text and their first letters (which inflected forms share), its pairs of
+neighbours and its pairs with one word between, each hashed to one of ``2 ** BITS`` numbers and counted once per text. The weights are learned
 online by FTRL-proximal: every feature has its own learning rate, which falls as it is met, and an
 L1 penalty keeps the weight of uninformative features at exactly zero. What remains is a short
 list, small enough to send to every task, whatever the size of the corpus.
@@ -28,7 +28,8 @@ from cardscreen.sources.tables import read_table
 BITS = 20
 SAMPLE = 30_000  # labelled texts to learn from, at most
 PASSES = 8
-RATE, SMOOTHING, L1, L2 = 1.0, 1.0, 10.0, 0.1
+STEM = 5  # letters
+RATE, SMOOTHING, L1, L2 = 1.0, 1.0, 10.0, 1.0
 BIAS = -1  # stands for the feature that every text has
 WORDS_APART = r"[^\p{L}\p{N}]+"
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
@@ -43,15 +44,17 @@ class Weights(NamedTuple):
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and hash of every word, pair of neighbours and pair with one word between."""
+    """The row and hash of every word, word stem, pair of neighbours and pair with one word between."""
     words, starts = flattened(pc.split_pattern_regex(pc.utf8_lower(texts), WORDS_APART))
     row = np.repeat(np.arange(len(texts)), np.diff(starts))
     coded = words.dictionary_encode()
     hashes = pd.util.hash_array(np.array(coded.dictionary.to_pylist(), dtype=object), categorize=False)
     word = hashes[coded.indices.to_numpy()] if len(words) else np.zeros(0, np.uint64)
     filled = pc.not_equal(words, "").to_numpy(zero_copy_only=False)  # texts may start or end between words
-    row, word = row[filled], word[filled]
-    rows, found = [row], [word * MIXERS[0]]
+    stems = pd.util.hash_array(np.array([w[:STEM] for w in coded.dictionary.to_pylist()], dtype=object), categorize=False)
+    stem = stems[coded.indices.to_numpy()] if len(words) else word
+    row, word, stem = row[filled], word[filled], stem[filled]
+    rows, found = [row, row], [word * MIXERS[0], stem * MIXERS[1]]
     for gap in (1, 2):
         same = row[gap:] == row[:-gap]
         pair = (word[:-gap] ^ MIXERS[gap]) * MIXERS[0] + word[gap:] * MIXERS[gap]
