@@ -36,6 +36,7 @@ from cardscreen.session import stored
 from cardscreen.sources.tables import read_table
 
 PIECE_FILE = "piece_bpe_32k.model"
+BLOCK_BYTES = 2_000_000
 
 
 class Cuts(NamedTuple):
@@ -67,11 +68,14 @@ def find_cuts(ends_a: np.ndarray, ends_b: np.ndarray, starts: np.ndarray) -> Cut
         covering[at], shared[at] = found, ends_b[found] == ends_a[at]
         cut = np.zeros(len(low), bool)
         cut[inside] = shared[at]
-        more = ~cut & (tried < 2 * (high - low))  # then both directions are used up: a group without a cut
+        more = tried < 2 * (high - low)  # else both directions are used up: a group without a cut
+        kept = np.repeat(np.arange(len(low)), np.where(cut, 2, more))  # in order, which bisection is faster with
+        right = np.append(False, kept[1:] == kept[:-1])
+        halved = cut[kept]
         low, high, tried = (
-            np.concatenate([low[more], low[cut], probe[cut] + 1]),
-            np.concatenate([high[more], probe[cut], high[cut]]),
-            np.concatenate([tried[more] + 1, np.zeros(2 * cut.sum(), np.int64)]),
+            np.where(right, probe[kept] + 1, low[kept]),
+            np.where(halved & ~right, probe[kept], high[kept]),
+            np.where(halved, 0, tried[kept] + 1),
         )
         open_ = low < high
         low, high, tried = low[open_], high[open_], tried[open_]
@@ -153,11 +157,12 @@ class Aligner:
         # Both sides in the order in which they are written: group by group, the first side before the second.
         written = np.empty(len(a) + len(b), np.int64)
         size_a, size_b = len(self.length_a), len(self.length_b)
-        before_b, before_a = np.searchsorted(group_b, group_a), np.searchsorted(group_a, group_b, side="right")
+        until_a, until_b = (np.cumsum(np.bincount(group)) for group in (group_a, group_b))  # tokens up to each group's end
+        before_b = np.append(0, until_b)[group_a]
         written[np.arange(len(a)) + before_b] = a + size_a * shared
         ends_text = np.zeros(len(b), np.int64)
         ends_text[starts_b[1:][np.diff(starts_b) > 0] - 1] = size_b
-        written[np.arange(len(b)) + before_a] = b + 2 * size_a + size_b * last_b + ends_text
+        written[np.arange(len(b)) + until_a[group_b]] = b + 2 * size_a + size_b * last_b + ends_text
         tokens = list(map(self.written.__getitem__, written.tolist()))
         edges = (starts_a + starts_b).tolist()
         digests = [hashlib.sha256(b"".join(tokens[i:j])).hexdigest() if j > i else "" for i, j in zip(edges, edges[1:])]
@@ -188,7 +193,7 @@ def align_blocks(docs: DataFrame, aligner: Aligner, id_col: str, text_col: str)
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
             done = 0
-            for texts in text_groups(batch.column("text")):
+            for texts in text_groups(batch.column("text"), BLOCK_BYTES):
                 block = aligner.align(texts.to_pylist())
                 ids = batch.column("id").slice(done, len(texts))
                 columns = {

@@ -74,7 +74,7 @@ TEXTS = [
 
 
 def test_alignment_equals_comparing_all_ranges(spark, tokenizers, monkeypatch):
-    monkeypatch.setattr(A, "text_groups", lambda texts: A_groups(texts, 100))
+    monkeypatch.setattr(A, "BLOCK_BYTES", 100)
     rows = [(i, text) for i, text in enumerate(TEXTS)] + [(0, TEXTS[0]), (0, "the"), (None, "The")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id LONG, text STRING, pairs STRING").repartition(3)
     folder = os.environ["TOKENIZER_DIR"]
@@ -83,9 +83,6 @@ def test_alignment_equals_comparing_all_ranges(spark, tokenizers, monkeypatch):
     assert A.align_tokens(docs.limit(0), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model").count() == 0
 
 
-A_groups = A.text_groups
-
-
 def test_documents(spark, small_dir, tokenizers):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()]
     short = [row for row in rows if len(row[1] or "") < 2000]
