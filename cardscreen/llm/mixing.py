@@ -143,7 +143,8 @@ def mix_sources(
     ``target``, ``taken`` (words the mix takes, repeats counted) and ``copies``, an array with
     ``words`` and ``time`` (0 to 1) for each time that the mix takes the row.
 
-    The last copy that a source gives may be cut short, so that its taken words meet the target.
+    Of the last copy that a source gives, only the words up to the target are counted as taken;
+    ``mixed_copies`` gives whole texts.
     A null source is a source of its own, last in order. A null or empty text has size 0 and is
     never taken. Rows of a source that repeat an id share one place: each counts by itself, and all
     are taken at the same times and cut to the same share. An empty table gives an empty result.
@@ -165,26 +166,19 @@ def mix_sources(
     )
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """``text`` up to the end of its ``n``-th word, and the white space after it."""
-    lead = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
-    rest = F.element_at(F.split(text, F.lit(WORD_BREAK), (n + 1 + lead).cast("int")), -1)
-    return F.substring(text, F.lit(1), F.length(text) - F.length(rest))
-
-
 def mixed_copies(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", time_col: str = "training_time", **settings
 ) -> DataFrame:
     """The documents, each as often as the mix takes it, in no order. Columns are those of ``docs``
-    and the ``time_col`` (0 to 1) at which training reads the copy; a copy that the mix cuts short
-    has its first words only."""
+    and the ``time_col`` (0 to 1) at which training reads the copy.
+
+    Texts stay whole: where the target lies within a copy, the copy is taken if that brings the
+    source nearer to its target than leaving it out.
+    """
     plan = plan_mix(docs, id_col=id_col, text_col=text_col, source_col=source_col, **settings)
     planned = with_plan(docs, plan.where(F.size("_plan.copies") > 0), id_col, text_col, source_col)
     taken = planned.select(*docs.columns, F.explode("_plan.copies").alias("_copy"))
-    text, share = F.col(text_col), F.col("_copy.share")
-    words = F.when(share < 1, F.round(word_count(text) * share))  # null for whole texts
-    cut = taken.where((share >= 1) | (words > 0)).withColumn(text_col, F.when(share < 1, first_words(text, words)).otherwise(text))
-    return cut.select(*docs.columns, F.col("_copy.time").alias(time_col))
+    return taken.where(F.col("_copy.share") >= 0.5).select(*docs.columns, F.col("_copy.time").alias(time_col))
 
 
 def training_order(docs: DataFrame, **settings) -> DataFrame:

@@ -16,7 +16,6 @@ import time
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +29,6 @@ MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 
-# Frequent function words of English, German, French and Spanish; running text has some of them.
-FUNCTION_WORDS = frozenset(
-    b"the of and to in a is that for it on with as at by this be are or from "
-    b"der die das und ist nicht mit von den zu ein eine auf im "
-    b"le la les de des et un une est dans pour que en du "
-    b"el los las y con por del se no una al".split()
-)
-
 
 class Measures:
     """Counts of one text. Words are runs of characters other than ASCII white space."""
@@ -91,10 +82,6 @@ def _repeated_line_chars(m: Measures) -> int:
     return sum(map(len, m.lines)) - sum(map(len, set(m.lines)))
 
 
-def _few_function_words(m: Measures) -> bool:
-    return len(list(islice((w for w in m.words if w.lower() in FUNCTION_WORDS), 2))) < 2
-
-
 RULES = (
     Rule("symbols", lambda m: m.n_symbols > 0.1 * m.n_words),
     Rule("repeated_lines", lambda m: _repeated_line_chars(m) > 0.3 * m.word_chars),
@@ -102,7 +89,6 @@ RULES = (
     Rule("upper_case", lambda m: sum(map(bytes.isupper, m.words)) > 0.4 * m.n_words),
     Rule("shouting", lambda m: m.text.count("!!") + m.text.count("??") > 0.1 * m.n_words),
     Rule("words_without_letters", lambda m: _words_with_letters(m) < 0.8 * m.n_words),
-    Rule("no_function_words", _few_function_words),
     Rule("ellipsis_lines", lambda m: sum(x.rstrip(SPACES).endswith(("...", "…")) for x in m.lines) > 0.3 * len(m.lines)),
 )
 

@@ -5,8 +5,9 @@ centres name the posting lists. Every vector enters the list of its nearest cent
 near a boundary enter the lists of all centres that are almost as near. Centres are found with a
 greedy walk over an in-memory graph of neighbouring centres. A query reads the lists whose centres
 are within a ratio of its nearest centre's distance, and candidates are ranked by the exact
-inner product of the original vectors. The most lists that it reads is a share of all lists: true
-neighbours of vectors without clusters are spread over ever more lists as the table grows.
+inner product of the original vectors. The ratio is taken from the data: on the sample it must
+reach the lists of nearly all true neighbours. Clustered vectors need few lists, and vectors
+without clusters many.
 
 Inner products become distances by one more dimension that gives all vectors the same length.
 Equal vectors are indexed once, with the smallest of their ids: more than the number of neighbours
@@ -34,8 +35,8 @@ LIST_ROWS = 250  # vectors wanted in a list
 MAX_LISTS = 8_192  # centres, so that they always fit in a task's memory
 CHUNK_ROWS = 20_000  # a longer list is searched in chunks
 REPLICAS, REPLICA_RATIO = 4, 1.1
-LISTS_READ, READ_RATIO = 48, 1.6
-READ_SHARE = 0.1  # of all lists, read where that is more than LISTS_READ
+WALKED_LISTS = 48  # more are found from the distances to all centres
+TRIAL_QUERIES, TRIAL_RECALL = 256, 0.97
 DEGREE, FAR_LINKS, ENTRIES = 24, 8, 32
 
 
@@ -124,12 +125,28 @@ class CentreGraph:
 
     def lists(self, points: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's number and a list: centres within ``ratio`` of the nearest distance."""
-        find = self.search if most <= LISTS_READ else self.scan
-        found, distance = find(points, min(most, len(self.centres)))
+        most = min(most, len(self.centres))
+        found, distance = (self.search if most <= WALKED_LISTS else self.scan)(points, most)
         close = distance <= ratio * distance[:, :1] + 1e-12
         return np.nonzero(close)[0], found[close]
 
 
+def reading_ratio(graph: CentreGraph, held: np.ndarray, asking: np.ndarray, scores: np.ndarray, k: int) -> float:
+    """The least ratio within which some queries find ``TRIAL_RECALL`` of their true neighbours.
+
+    ``held`` are the sample's vectors and ``asking`` the queries, both as points among the centres;
+    ``scores`` are their inner products. Neighbours within a sample lie farther away than those
+    within the whole table, so the ratio rather errs to the wide side.
+    """
+    row, lists = graph.lists(held, REPLICAS, REPLICA_RATIO)
+    starts = np.searchsorted(row, np.arange(len(held)))
+    ratio = np.sqrt(squared_distances(asking, graph.centres))
+    ratio /= np.maximum(ratio.min(1, keepdims=True), 1e-12)
+    near = np.argpartition(-scores, min(k, scores.shape[1]) - 1, axis=1)[:, :k]
+    needed = [np.minimum.reduceat(ratio[i, lists], starts)[found] for i, found in enumerate(near)]
+    return float(np.quantile(np.concatenate(needed), TRIAL_RECALL)) + 1e-9
+
+
 def distinct_vectors(rows: DataFrame, keep: int) -> DataFrame:
     """``rep, ids, vector``: each vector once, with its smallest id and its ``keep`` smallest ids. Ids
     are first gathered in parts, so that a vector shared by many rows is never in one task."""
@@ -148,14 +165,22 @@ def _search_lists(wanted: int):
     def search(queries: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or held.empty:
             return pd.DataFrame({"query": [], "found": [], "score": []})
-        vectors, found = np.stack(held["vector"]).astype(np.float64), []
+        vectors, reps, found = np.stack(held["vector"]).astype(np.float64), held["rep"].to_numpy(), []
+        longest = np.linalg.norm(vectors, axis=1).max()
         for at in range(0, len(queries), 256):
             some = queries.iloc[at : at + 256]
             points = np.stack(some["vector"]).astype(np.float64)
             score = points @ vectors.T
-            top = np.argpartition(-score, min(wanted, score.shape[1]) - 1, axis=1)[:, :wanted]
-            exact = (points[:, None, :] * vectors[top]).sum(-1)
-            found.append((np.repeat(some["rep"].to_numpy(), top.shape[1]), held["rep"].to_numpy()[top].ravel(), exact.ravel()))
+            # All that may tie at the cut stay until they are ranked by exact score and id.
+            doubt = 1e-12 * np.linalg.norm(points, axis=1) * longest
+            least = np.partition(score, -min(wanted, len(reps)), axis=1)[:, -min(wanted, len(reps))] - doubt
+            query, held_at = np.nonzero(score >= least[:, None])
+            parts = range(0, len(query), 1 << 16)
+            exact = np.concatenate([(points[query[i : i + (1 << 16)]] * vectors[held_at[i : i + (1 << 16)]]).sum(1) for i in parts])
+            order = np.lexsort((reps[held_at], -exact, query))
+            query, held_at, exact = query[order], held_at[order], exact[order]
+            top = np.arange(len(query)) - np.searchsorted(query, query) < wanted
+            found.append((some["rep"].to_numpy()[query[top]], reps[held_at[top]], exact[top]))
         query, rep, score = (np.concatenate(x) for x in zip(*found))
         return pd.DataFrame({"query": query, "found": rep, "score": score})
 
@@ -199,7 +224,10 @@ def nearest_neighbours(
         length = np.sqrt((vectors**2).sum(1))[:, None]
         return np.hstack([vectors / length * longest, np.zeros((len(vectors), 1))])
 
-    graph = CentreGraph.build(balanced_centres(level(_matrix(sample)), max(1, min(MAX_LISTS, n // LIST_ROWS))))
+    known = _matrix(sample)
+    graph = CentreGraph.build(balanced_centres(level(known), max(1, min(MAX_LISTS, n // LIST_ROWS))))
+    trial = known[np.linspace(0, len(known) - 1, min(TRIAL_QUERIES, len(known))).astype(int)]
+    ratio = reading_ratio(graph, level(known), as_query(trial), trial @ known.T, k + 1)
 
     def assign(prepare, most: int, ratio: float):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,8 +252,7 @@ def nearest_neighbours(
     asking = usable(queries).where(same_length).distinct().join(narrow, "vector").select("id", "rep")
     asking = stored(asking, "vector_queries")
     asked = narrow.join(asking.select("rep").distinct(), "rep")
-    most_read = max(LISTS_READ, int(np.ceil(READ_SHARE * len(graph.centres))))
-    sent = asked.select("rep", "vector").mapInArrow(assign(as_query, most_read, READ_RATIO), schema)
+    sent = asked.select("rep", "vector").mapInArrow(assign(as_query, len(graph.centres), ratio), schema)
     sent = sent.withColumn("chunk", F.explode(F.sequence(F.lit(0), in_chunks - 1)))
     found = (
         sent.groupBy("list", "chunk")
