@@ -36,7 +36,7 @@ MAX_LISTS = 8_192  # centres, so that they always fit in a task's memory
 CHUNK_ROWS = 20_000  # a longer list is searched in chunks
 REPLICAS, REPLICA_RATIO = 4, 1.1
 WALKED_LISTS = 48  # more are found from the distances to all centres
-TRIAL_QUERIES, TRIAL_RECALL = 256, 0.97
+TRIAL_QUERIES, TRIAL_RECALL = 64, 0.97
 DEGREE, FAR_LINKS, ENTRIES = 24, 8, 32
 
 
@@ -138,12 +138,13 @@ def reading_ratio(graph: CentreGraph, held: np.ndarray, asking: np.ndarray, scor
     ``scores`` are their inner products. Neighbours within a sample lie farther away than those
     within the whole table, so the ratio rather errs to the wide side.
     """
-    row, lists = graph.lists(held, REPLICAS, REPLICA_RATIO)
-    starts = np.searchsorted(row, np.arange(len(held)))
     ratio = np.sqrt(squared_distances(asking, graph.centres))
     ratio /= np.maximum(ratio.min(1, keepdims=True), 1e-12)
-    near = np.argpartition(-scores, min(k, scores.shape[1]) - 1, axis=1)[:, :k]
-    needed = [np.minimum.reduceat(ratio[i, lists], starts)[found] for i, found in enumerate(near)]
+    near = np.argpartition(scores, -min(k, scores.shape[1]), axis=1)[:, -k:]
+    found, at = np.unique(near, return_inverse=True)
+    row, lists = graph.lists(held[found], REPLICAS, REPLICA_RATIO)
+    starts = np.searchsorted(row, np.arange(len(found)))
+    needed = [np.minimum.reduceat(ratio[i, lists], starts)[own] for i, own in enumerate(at.reshape(near.shape))]
     return float(np.quantile(np.concatenate(needed), TRIAL_RECALL)) + 1e-9
 
 
