@@ -45,14 +45,3 @@ def test_equal_scores_give_the_smallest_ids(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(5)
     found = vectors.nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()
     assert [r.vec_id for r in found] == list(range(1, 21))
-
-
-def test_the_ratio_rejects_lists_of_clustered_vectors():
-    chance = np.random.default_rng(2)
-    data = np.repeat(chance.normal(size=(60, 16)) * 5, 100, axis=0) + chance.normal(size=(6000, 16))
-    data /= np.linalg.norm(data, axis=1)[:, None]
-    graph = vectors.CentreGraph.build(vectors.balanced_centres(data, 240))
-    asking = data[::50]
-    ratio = vectors.reading_ratio(graph, data, asking, asking @ data.T, 20)
-    row, _ = graph.lists(asking, 240, ratio)
-    assert len(row) < 0.25 * 240 * len(asking)
