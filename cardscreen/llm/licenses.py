@@ -15,6 +15,8 @@ import pkgutil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardscreen.session import stored
+
 # Short wording by which files and license texts name their license.
 STATEMENTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -127,8 +129,8 @@ def file_licenses(
     it, the nearest above; both are null when there is none. What a whole license file or header
     matches goes before its single lines. Of several licenses in a file or a folder the best match
     counts, then the first by name. A null text states nothing, a file with
-    a null path inherits nothing, rows with the same id share what they state, and an empty table
-    gives an empty result.
+    a null path inherits nothing, rows with the same id share what they state, rows without an id
+    those with the same path and text, and an empty table gives an empty result.
     """
     text, path = F.col(text_col).cast("string"), F.col(path_col)
     name = F.regexp_extract(path, r"([^/]*)\z", 1)
@@ -136,15 +138,18 @@ def file_licenses(
     unit = lambda x, place: F.struct(F.lit(place).alias("place"), x.alias("text"))
     in_file = F.concat(F.array(unit(block, 1)), F.transform(F.split(text, "\n"), lambda x: unit(x, 2)))
     in_file = F.filter(in_file, lambda x: x["text"].rlike(HINTS))
-    hinted = files.select(F.col(id_col).alias("id"), F.explode(in_file).alias("x")).select("id", "x.*", F.md5("x.text").alias("line"))
+    unnamed = F.md5(F.to_json(F.struct(path.alias("path"), text.alias("text"))))
+    file = F.when(F.col(id_col).isNull(), unnamed).otherwise(F.concat(F.lit("#"), F.col(id_col).cast("string"))).alias("file")
+    hinted = files.select(file, F.explode(in_file).alias("x")).select("file", "x.*", F.md5("x.text").alias("line"))
+    hinted = stored(hinted, "license_lines")
     matched = match_texts(hinted.select("line", "text").distinct(), min_cosine)
     first = F.min(F.struct("place", (-F.col("score")).alias("s"), F.col("license"))).alias("_own")
-    own = _split_join(hinted.select("id", "place", "line").distinct(), matched, "line").groupBy("id").agg(first)
-    own = own.select("id", F.struct("_own.s", "_own.license").alias("_own"))
+    own = _split_join(hinted.select("file", "place", "line").distinct(), matched, "line").groupBy("file").agg(first)
+    own = own.select("file", F.struct("_own.s", "_own.license").alias("_own"))
 
     folder = F.regexp_extract(path, r"^(.*)/[^/]*\z", 1)
-    rows = files.select(F.col(id_col).alias("id"), path.alias("path"), folder.alias("folder"), name.rlike(LICENSE_FILES).alias("states"))
-    rows = rows.join(own, "id", "left")
+    rows = files.select(F.col(id_col).alias("id"), file, path.alias("path"), folder.alias("folder"), name.rlike(LICENSE_FILES).alias("states"))
+    rows = rows.join(own, "file", "left")
     stated = rows.where("states and _own is not null").groupBy("folder").agg(F.min("_own").alias("_given"))
     # each folder once asks all folders above it, itself included
     parts = F.split("folder", "/")

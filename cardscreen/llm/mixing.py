@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cardscreen.llm.columns import own_names
 from cardscreen.session import stored
 from cardscreen.sources.tables import read_table
 
@@ -149,7 +150,10 @@ def mix_sources(
     never taken. Rows of a source that repeat an id share one place: each counts by itself, and all
     are taken at the same times and cut to the same share. An empty table gives an empty result.
     The order within a source is a hash of the id, so the same table always gives the same mix.
+    Other columns may have any names; one named ``_mix`` is replaced.
     """
+    docs, own = own_names(docs)
+    id_col, text_col, source_col = own[id_col], own[text_col], own[source_col]
     plan = plan_mix(docs, schedules, max_repeats, id_col, text_col, source_col)
     sized = docs.withColumn("_size", word_count(F.col(text_col)))
     planned = with_plan(sized, plan, id_col, text_col, source_col)
@@ -157,7 +161,7 @@ def mix_sources(
         "_plan.copies", lambda c: F.struct(F.round(F.col("_size") * c["share"]).cast("long").alias("words"), c["time"].alias("time"))
     )
     return planned.withColumn("_copies", F.filter(copies, lambda c: c["words"] > 0)).select(
-        *docs.columns,
+        *[F.col(c).alias(name) for name, c in own.items() if name != "_mix"],
         F.struct(
             F.col("_size").alias("size"), "_plan.source_size", "_plan.target",
             F.aggregate("_copies", F.lit(0).cast("long"), lambda total, c: total + c["words"]).alias("taken"),
@@ -173,19 +177,25 @@ def mixed_copies(
     and the ``time_col`` (0 to 1) at which training reads the copy.
 
     Texts stay whole: where the target lies within a copy, the copy is taken if that brings the
-    source nearer to its target than leaving it out.
+    source nearer to its target than leaving it out. A column of ``docs`` named as ``time_col`` is replaced.
     """
+    docs, own = own_names(docs)
+    id_col, text_col, source_col = own[id_col], own[text_col], own[source_col]
     plan = plan_mix(docs, id_col=id_col, text_col=text_col, source_col=source_col, **settings)
     planned = with_plan(docs, plan.where(F.size("_plan.copies") > 0), id_col, text_col, source_col)
     taken = planned.select(*docs.columns, F.explode("_plan.copies").alias("_copy"))
-    return taken.where(F.col("_copy.share") >= 0.5).select(*docs.columns, F.col("_copy.time").alias(time_col))
+    kept = [F.col(c).alias(name) for name, c in own.items() if name != time_col]
+    return taken.where(F.col("_copy.share") >= 0.5).select(*kept, F.col("_copy.time").alias(time_col))
 
 
 def training_order(docs: DataFrame, **settings) -> DataFrame:
     """The documents as training reads them: each as often as the mix takes it, sorted by time.
     Columns are those of ``docs``. Files don't keep the order: a table that is written and read again
     needs the times of ``mixed_copies``."""
-    return mixed_copies(docs, time_col="_time", **settings).orderBy("_time").select(*docs.columns)
+    time = "_time"
+    while time in docs.columns:
+        time += "_"
+    return mixed_copies(docs, time_col=time, **settings).orderBy(time).drop(time)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,11 +94,15 @@ def _prefix_keys(rows: np.ndarray) -> np.ndarray:
 
 
 def anchor_keys(docs: DataFrame, length: int) -> DataFrame:
-    """``id, place, key`` of every anchor that at least half of ``length`` bytes follow."""
+    """``id, place, key, met`` of every anchor that at least half of ``length`` bytes follow. The sum of
+    ``met`` over a key is the number of its anchors, but for anchors that a task has met with the same
+    key before: these count twice under a key of their own, so that a passage found
+    everywhere sends one row a batch to the task that counts its key."""
     half = length // 2
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids, all_places, all_keys = [], [], []
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 data, starts = _flat(part.column("data"))
@@ -106,12 +110,19 @@ def anchor_keys(docs: DataFrame, length: int) -> DataFrame:
                 doc = np.searchsorted(starts, places, side="right") - 1
                 inside = starts[doc + 1] - places > half
                 places, doc = places[inside], doc[inside]
-                keys = np.concatenate([_prefix_keys(_around(data, places[i : i + 20_000], 0, half)) for i in range(0, len(places), 20_000)] or [np.zeros(0, np.int64)])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(doc)), pa.array(places - starts[doc]), pa.array(keys)], ["id", "place", "key"]
-                )
+                ids.append(part.column("id").to_numpy()[doc])
+                all_places.append(places - starts[doc])
+                all_keys += [_prefix_keys(_around(data, places[i : i + 20_000], 0, half)) for i in range(0, len(places), 20_000)]
+            if not all_keys:
+                continue
+            own_ids, places, keys = np.concatenate(ids), np.concatenate(all_places), np.concatenate(all_keys)
+            _, first, kind, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+            met, again = counts[kind], np.ones(len(keys), dtype=bool)
+            again[first] = False
+            keys[again] = _prefix_keys(np.stack([own_ids[again], places[again]], axis=1).astype(np.int64).view(np.uint8))
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, (own_ids, places, keys, met))), ["id", "place", "key", "met"])
 
-    return docs.mapInArrow(read, "id long, place long, key long")
+    return docs.mapInArrow(read, "id long, place long, key long, met long")
 
 
 def front_coded_runs(docs: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -265,7 +276,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     digests = named.select("id", F.length("data").alias("bytes"), F.md5("data").alias("digest"))
     copies = digests.select("id", "bytes", F.count(F.lit(1)).over(alike).alias("times"), F.min("id").over(alike).alias("first"))
     copies = stored(copies.where("times > 1").select("id", "bytes", "first").distinct(), "text_copies")
-    times = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    times = F.sum("met").over(Window.partitionBy("key"))
     shared = anchor_keys(named, length).withColumn("times", times).where("times > 1")
     shared = shared.join(copies.where("id != first"), "id", "left_anti")
     places = stored(shared.groupBy("id").agg(F.collect_set("place").alias("places")), "repeat_anchors")

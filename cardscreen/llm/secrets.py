@@ -21,6 +21,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardscreen.llm.columns import own_names
 from cardscreen.sources.tables import read_table
 
 # How Python's expression parser names the parts of a pattern.
@@ -177,8 +178,11 @@ def find_secrets(
     ``rule`` is the rule's number in ``rules``.
 
     A null or empty text has no secrets, and neither missing nor repeated ids change what is found
-    in a row. An empty table gives an empty result.
+    in a row. An empty table gives an empty result. Other columns may have any names; one named
+    ``_secrets`` is replaced.
     """
+    docs, own = own_names(docs)
+    id_col, text_col = own[id_col], own[text_col]
     queries = {i: trigram_query(rule.pattern) for i, rule in enumerate(rules)}
     selective = {i: query for i, query in queries.items() if query}
     text, none = F.col(text_col).cast("string"), F.array().cast("array<struct<start:int,rule:int,end:int>>")
@@ -188,7 +192,8 @@ def find_secrets(
         rows = docs.join(marked, F.col(id_col).eqNullSafe(F.col("_id")), "left")
         needed |= {i: F.array_contains("_rules", i) for i in selective}
     found = [F.when(needed[i], spans(text, rule, i)).otherwise(none) for i, rule in enumerate(rules)]
-    return rows.select(*[docs[c] for c in docs.columns], F.array_sort(F.flatten(F.array(*found))).alias("_secrets"))
+    kept = [docs[c].alias(name) for name, c in own.items() if name != "_secrets"]
+    return rows.select(*kept, F.array_sort(F.flatten(F.array(*found))).alias("_secrets"))
 
 
 def redact_secrets(
@@ -196,6 +201,8 @@ def redact_secrets(
 ) -> DataFrame:
     """The rows of ``docs`` with every secret in the text replaced by ``mask``; overlapping spans are
     replaced as one."""
+    docs, own = own_names(docs)
+    id_col, text_col = own[id_col], own[text_col]
     text = F.col(text_col)
 
     def add(done: Column, s: Column) -> Column:
@@ -207,7 +214,8 @@ def redact_secrets(
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     rest = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
     masked = F.when(F.size("_secrets") > 0, F.aggregate("_secrets", start, add, rest)).otherwise(text)
-    return find_secrets(docs, rules, id_col, text_col).withColumn(text_col, masked).drop("_secrets")
+    found = find_secrets(docs, rules, id_col, text_col).withColumn(text_col, masked)
+    return found.select(*[F.col(c).alias(name) for name, c in own.items()])
 
 
 def _listed(found: Column, rules: Sequence[SecretRule]) -> Column:

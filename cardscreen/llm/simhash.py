@@ -3,7 +3,8 @@
 Every pair of distinct fingerprints is compared exactly, tile against tile, with numpy
 exclusive-or and bit counts. Two fingerprints whose numbers of set bits differ by more than the
 radius cannot be that close, so tiles hold fingerprints of one population count and only tiles
-with near counts meet.
+with near counts meet. In large tables the bits of each half or quarter are counted by themselves,
+and tiles meet only if the differences of these counts add up to no more than the radius.
 
 Exact copies share a fingerprint and enter the comparison once. A tile pair does not return its
 links, which could be all pairs of a large group of near copies, but links each fingerprint to one
@@ -13,11 +14,12 @@ root of its group within the pair; the groups are then joined as connected compo
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -100,26 +102,66 @@ def _compare(pair: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"u": members.view(np.int64), "v": roots.view(np.int64)})
 
 
+def _part_counts(bits: Column, parts: int, base: int) -> Column:
+    """The numbers of set bits in equal parts of a fingerprint, as digits of one number."""
+    width = 64 // parts
+    part = lambda i: F.bit_count(F.shiftrightunsigned(F.shiftleft(bits, 64 - width * (i + 1)), 64 - width))
+    return sum((part(i) * base**i for i in range(1, parts)), part(0)).cast("int")
+
+
+def _steps(parts: int, max_bits: int) -> list[tuple[int, ...]]:
+    """By how much the parts' counts of two fingerprints within ``max_bits`` can differ."""
+    every = product(range(-max_bits, max_bits + 1), repeat=parts)
+    return [step for step in every if sum(map(abs, step)) <= max_bits]
+
+
+def choose_cells(sizes: dict[int, int], max_bits: int, tile_rows: int) -> tuple[int, dict[int, int]]:
+    """Into how many parts to cut fingerprints (1, 2 or 4), and the number of fingerprints by the parts'
+    counts. ``sizes`` has the numbers for four parts. Finer parts let each fingerprint skip more
+    of the others, but it meets more groups of them: the choice sends the fewest copies."""
+    base, best = 17 + max_bits, None
+    grid = np.zeros([17 + max_bits] * 4, dtype=np.int64)
+    for cell, n in sizes.items():
+        grid[tuple(cell // base**i % base for i in range(4))] = n
+    at = np.argwhere(grid)
+    for parts in (1, 2, 4):
+        digits = at.reshape(len(at), parts, 4 // parts).sum(axis=2)
+        counts = np.zeros([64 // parts + 1 + max_bits] * parts, dtype=np.int64)
+        np.add.at(counts, tuple(digits.T), grid[tuple(at.T)])
+        tiles = -(-counts // tile_rows)
+        # counts end with ``max_bits`` empty places, which take in what a step moves past an edge
+        copies = sum(int((counts * np.roll(tiles, step, tuple(range(parts)))).sum()) for step in _steps(parts, max_bits))
+        if best is None or copies < best[0]:
+            places = np.argwhere(counts)
+            codes = places @ np.array([counts.shape[0] ** i for i in range(parts)])
+            best = copies, parts, dict(zip(codes.tolist(), counts[tuple(places.T)].tolist()))
+    return best[1:]
+
+
+def tile_pairs(distinct: DataFrame, max_bits: int = MAX_BITS, tile_rows: int = TILE) -> DataFrame:
+    """Each fingerprint once for every tile that its own tile must be compared with: ``bits, tile`` and
+    the pair of tiles ``a, b``."""
+    finest = distinct.select(_part_counts(F.col("bits"), 4, 17 + max_bits).alias("cell"))
+    sizes = {r["cell"]: r["count"] for r in finest.groupBy("cell").count().collect()}  # 17**4 at most
+    parts, cells = choose_cells(sizes, max_bits, tile_rows)
+    base = 64 // parts + 1 + max_bits
+    ends = np.cumsum([0] + [-(-n // tile_rows) for n in cells.values()]).tolist()
+    table = distinct.sparkSession.createDataFrame(
+        list(zip(cells, ends, ends[1:])) or [(-1, 0, 1)], "cell int, start int, end int"
+    )
+    steps = F.array(*[F.lit(sum(d * base**i for i, d in enumerate(step))) for step in _steps(parts, max_bits)])
+    own = distinct.select("bits", _part_counts(F.col("bits"), parts, base).alias("cell")).join(F.broadcast(table), "cell")
+    tile = F.col("start") + F.pmod(F.xxhash64("bits"), F.col("end") - F.col("start")).cast("int")
+    near = own.select("bits", tile.alias("tile"), "cell", F.explode(steps).alias("step"))
+    near = near.select("bits", "tile", (F.col("cell") + F.col("step")).alias("cell")).join(F.broadcast(table), "cell")
+    met = near.select("bits", "tile", F.explode(F.sequence("start", F.col("end") - 1)).alias("other"))
+    return met.select("bits", "tile", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"))
+
+
 def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS, tile_rows: int = TILE) -> DataFrame:
     """Edges ``u, v`` that join all fingerprints within ``max_bits`` of each other into groups.
     ``distinct`` has each fingerprint once, in column ``bits``."""
-    counted = distinct.select("bits", F.bit_count("bits").alias("ones"))
-    sizes = {r["ones"]: r["count"] for r in counted.groupBy("ones").count().collect()}  # 65 at most
-    first_tile = [0]
-    for ones in range(65):
-        first_tile.append(first_tile[-1] + -(-sizes.get(ones, 0) // tile_rows))
-    tiles = F.array(*map(F.lit, first_tile))
-    start, end = tiles[F.col("ones")], tiles[F.col("ones") + 1]
-    tiled = counted.select(
-        "bits",
-        (start + F.pmod(F.xxhash64("bits"), end - start).cast("int")).alias("tile"),
-        tiles[F.greatest(F.col("ones") - max_bits, F.lit(0))].alias("low"),
-        (tiles[F.least(F.col("ones") + max_bits, F.lit(64)) + 1] - 1).alias("high"),
-    )
-    met = tiled.select("bits", "tile", F.explode(F.sequence("low", "high")).alias("other"))
-    pairs = met.select(
-        "bits", "tile", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"), F.lit(max_bits).alias("radius")
-    )
+    pairs = tile_pairs(distinct, max_bits, tile_rows).withColumn("radius", F.lit(max_bits))
     return pairs.groupBy("a", "b").applyInPandas(_compare, "u long, v long")
 
 
