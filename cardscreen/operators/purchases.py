@@ -139,6 +139,21 @@ def compromised_merchants(dated: DataFrame, outcomes: DataFrame, days: int = 30)
     )
 
 
+def reconcile(purchases: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Records whose purchases don't fit their ``verdict``: a valid record has exactly one, any other
+    none. ``verdicts`` has each record once; purchases without a record are ``unknown``."""
+    charged = purchases.groupBy(*MESSAGE_KEY).agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum(F.coalesce("amount_cents", F.lit(0))).alias("charged_cents")
+    )
+    held = verdicts.join(charged, list(MESSAGE_KEY), "full").select(
+        *MESSAGE_KEY,
+        F.coalesce("verdict", F.lit("unknown")).alias("verdict"),
+        F.coalesce("purchases", F.lit(0)).alias("purchases"),
+        F.coalesce("charged_cents", F.lit(0)).alias("charged_cents"),
+    )
+    return held.where(F.col("purchases") != (F.col("verdict") == "valid").cast("int"))
+
+
 def verdict_performance(purchases: DataFrame, outcomes: DataFrame, verdicts: DataFrame) -> DataFrame:
     """What each score threshold rejects and accepts among purchases known to
     be fraud or good. A purchase is rejected when its score is below it.

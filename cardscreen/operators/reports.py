@@ -239,23 +239,32 @@ def card_testing_bursts(scored: DataFrame, min_attempts: int = 5, window_hours:
     return bursts_from_partials(burst_partials(scored, window_hours), min_attempts, window_hours)
 
 
+def shipping_place() -> tuple[Column, Column]:
+    """Street and zip to which a transaction's goods go. The billing address
+    stands in for an empty shipping address. Case, spacing and what follows the
+    first comma of a street, or the first '-' of a zip, do not matter."""
+    ships = F.trim("shipping_address") != ""
+    street = F.when(ships, F.col("shipping_address")).otherwise(F.col("billing_address"))
+    zip_code = F.when(ships, F.col("shipping_zip")).otherwise(F.col("billing_zip"))
+    return (
+        F.trim(F.regexp_replace(F.lower(F.substring_index(street, ",", 1)), " +", " ")),
+        F.trim(F.substring_index(zip_code, "-", 1)),
+    )
+
+
 def drop_addresses(txns: DataFrame, min_cards: int = 3) -> DataFrame:
     """Shipping addresses to which at least ``min_cards`` card numbers send.
 
     ``txns`` are transactions with ``msg_ts``, copies included: they are
-    dropped here, after the addresses are cut down. The billing address stands
-    in for an empty shipping address. Case, spacing and what follows the first
-    comma of a street, or the first '-' of a zip, do not matter.
+    dropped here, after the addresses are cut down.
     """
-    ships = F.trim("shipping_address") != ""
-    street = F.when(ships, F.col("shipping_address")).otherwise(F.col("billing_address"))
-    zip_code = F.when(ships, F.col("shipping_zip")).otherwise(F.col("billing_zip"))
+    street, zip_code = shipping_place()
     sent = txns.select(
         *MESSAGE_KEY,
         "msg_ts",
         card_key("card").alias("card"),
-        F.trim(F.regexp_replace(F.lower(F.substring_index(street, ",", 1)), " +", " ")).alias("street"),
-        F.trim(F.substring_index(zip_code, "-", 1)).alias("zip"),
+        street.alias("street"),
+        zip_code.alias("zip"),
     )
     per_card = (
         sent.where(F.col("card").isNotNull() & (F.col("street") != ""))

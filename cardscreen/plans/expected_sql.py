@@ -689,3 +689,44 @@ SELECT t.score AS threshold,
   count(*) FILTER (NOT is_fraud AND s.score >= t.score) AS good_accepted,
   coalesce(sum(amount_cents) FILTER (is_fraud AND s.score >= t.score), 0) AS fraud_accepted_cents
 FROM (SELECT DISTINCT score FROM s) t CROSS JOIN s GROUP BY t.score"""
+
+_CONTACTS = f"""
+SELECT {_KEY}, msg_ts, nullif({_STRIPPED_CARD}, '') AS card, nullif(lower(trim(email, ' ')), '') AS email,
+  CASE WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 10 THEN right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) END AS phone,
+  nullif(trim(regexp_replace(lower(split_part(CASE WHEN {_SHIPS} THEN shipping_address ELSE billing_address END, ',', 1)), ' +', ' ', 'g'), ' '), '') AS address,
+  trim(split_part(CASE WHEN {_SHIPS} THEN shipping_zip ELSE billing_zip END, '-', 1), ' ') AS zip
+FROM ({INGEST_JSON_ROWS}) WHERE {_STRIPPED_CARD} <> ''"""
+
+
+def _new_detail(c: str) -> str:
+    before = "FROM c e WHERE e.card = c.card AND e.msg_ts < c.msg_ts"
+    return f"""CASE WHEN c.{c} IS NOT NULL AND EXISTS (SELECT 1 {before} AND e.{c} IS NOT NULL)
+    THEN NOT EXISTS (SELECT 1 {before} AND e.{c} = c.{c}) END AS new_{c}"""
+
+
+CHANGED_CONTACT_DETAILS = f"""
+WITH c AS MATERIALIZED ({_CONTACTS})
+SELECT *, coalesce(new_email::INT, 0) + coalesce(new_phone::INT, 0) + coalesce(new_address::INT, 0) AS changes
+FROM (SELECT {_KEY}, (SELECT count(*) FROM c e WHERE e.card = c.card AND e.msg_ts < c.msg_ts) AS earlier,
+  {_new_detail("email")}, {_new_detail("phone")}, {_new_detail("address")} FROM c)"""
+
+CARDS_LINKED_TO_FRAUD = f"""
+WITH c AS MATERIALIZED ({_CONTACTS}),
+f AS (SELECT DISTINCT card FROM c JOIN purchases USING (topic, kafka_partition, msg_offset) JOIN purchase_outcomes USING (purchase_id) WHERE is_fraud),
+d AS (SELECT card, 'email' AS kind, email AS value, '' AS zip FROM c WHERE email IS NOT NULL
+  UNION SELECT card, 'phone', phone, '' FROM c WHERE phone IS NOT NULL
+  UNION SELECT card, 'address', address, zip FROM c WHERE address IS NOT NULL),
+b AS (SELECT kind, value, zip, count(*) AS n FROM d JOIN f USING (card) GROUP BY ALL)
+SELECT card, count(*) AS shared_details, max(n) AS fraud_cards, any_value(last_seen) AS last_seen
+FROM d JOIN b USING (kind, value, zip) JOIN (SELECT card, max(msg_ts) AS last_seen FROM c GROUP BY card) USING (card)
+WHERE card NOT IN (FROM f) GROUP BY card"""
+
+RECONCILE_PURCHASES = f"""
+WITH v AS (
+  SELECT topic, kafka_partition, msg_offset, CASE WHEN is_valid THEN 'valid' ELSE 'invalid' END AS verdict FROM ({LIVE_SERVICE})
+  UNION ALL SELECT topic, kafka_partition, msg_offset, 'rejected' FROM ({INGEST_JSON_REJECTS} UNION ALL {INGEST_JSON_SHORT_REJECTS})),
+p AS (SELECT topic, kafka_partition, msg_offset, count(*) AS purchases, sum(coalesce(amount_cents, 0)) AS charged_cents FROM purchases GROUP BY ALL)
+SELECT topic, kafka_partition, msg_offset, coalesce(verdict, 'unknown') AS verdict, coalesce(purchases, 0) AS purchases,
+  coalesce(charged_cents, 0) AS charged_cents
+FROM v FULL JOIN p USING (topic, kafka_partition, msg_offset)
+WHERE coalesce(purchases, 0) <> CASE WHEN verdict = 'valid' THEN 1 ELSE 0 END"""
