@@ -1,9 +1,9 @@
 """Byte-pair encoding of many words at once with numpy.
 
-A text is cut at its single spaces, where a byte-level tokenizer always cuts as well, so each
-chunk can be encoded by itself and remembered. Chunks not met before are split into pre-tokens,
-laid end to end in one ragged array, and merged in rounds: every round applies, in each
-sequence, all occurrences of that sequence's lowest-ranked pair. A pair made by a merge always
+Texts are laid end to end as one array of characters, and array operations find where the
+tokenizer's pre-tokens start. Each distinct pre-token is encoded once and remembered. Those not
+met before are laid end to end in one ragged array, and merged in rounds: every round applies, in
+each sequence, all occurrences of that sequence's lowest-ranked pair. A pair made by a merge always
 ranks after it, so the rounds give the same symbols as merging one pair at a time.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Iterator
 from functools import cache
 
@@ -19,17 +20,49 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-# The split pattern of byte-level BPE tokenizers.
-PRE_TOKENS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+# Kinds of characters. Byte-level BPE tokenizers split a text by the pattern
+# '(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
+OTHER, SPACE, LETTER, NUMBER = range(4)
+CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 NO_PAIR = np.int32(2**31 - 1)
-REMEMBERED = 600_000  # chunks a worker keeps; the memory is emptied when it is full
-LONG_CHUNK = 64  # longer chunks hardly come again and are not remembered
+REMEMBERED = 600_000  # pre-tokens a worker keeps; the memory is emptied when it is full
+LONG_WORD = 64  # bytes; longer pre-tokens hardly come again and are not remembered
 GROUP_BYTES = 8_000_000
 LONG_PRE_TOKEN = 4_096  # bytes; the tokenizer's own heap is faster on one long sequence
 
 
+@cache
+def character_kinds() -> np.ndarray:
+    """The kind of each Unicode character."""
+    every = "".join(map(chr, range(sys.maxunicode + 1)))
+    kinds = np.full(len(every), OTHER, dtype=np.uint8)
+    for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        for found in regex.finditer(pattern, every):
+            kinds[found.start() : found.end()] = kind
+    return kinds
+
+
+def pre_token_starts(chars: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Whether a pre-token starts at each character of texts laid end to end. ``begins`` tells
+    which characters are the first of a text; no pre-token crosses them."""
+    kinds = character_kinds()[chars]
+    space = kinds == SPACE
+    starts = begins.copy()
+    starts[1:] |= kinds[1:] != kinds[:-1]
+    before_word = space[:-1] & ~space[1:] & ~begins[1:]
+    starts[:-1] |= before_word  # the last of several spaces stands apart from them
+    starts[1:] &= ~(before_word & (chars[:-1] == ord(" ")))  # and a plain one belongs to the word
+    quotes = np.flatnonzero(starts & (chars == ord("'")))
+    for letters in CONTRACTIONS:
+        found = quotes[quotes + len(letters) < len(chars)]
+        for i, letter in enumerate(letters, 1):
+            found = found[(chars[found + i] == ord(letter)) & ~begins[found + i]]
+        starts[found + 1] = False
+        after = found + len(letters) + 1
+        starts[after[after < len(chars)]] = True
+    return starts
+
+
 def _byte_symbols() -> list[str]:
     """The printable character by which vocabulary files write each byte."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -62,7 +95,7 @@ class BytePairEncoder:
         self.merged = np.array([vocab[a + b] for a, b in pairs], dtype=np.int32)
         self.special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self.special_pattern = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
-        self.known: dict[str, dict[str, bytes]] = {"": {}, " ": {}}
+        self.known: dict[bytes, bytes] = {}
         self.library = None
 
     def __reduce__(self) -> tuple:
@@ -111,77 +144,73 @@ class BytePairEncoder:
         order = np.argsort(owner, kind="stable")
         return symbols[order], owner[order]
 
-    def _long(self, text: str) -> bytes:
+    def _long(self, pre_token: bytes) -> bytes:
         if self.library is None:
             from tokenizers import Tokenizer
 
             self.library = Tokenizer.from_str(self.spec)
-        return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """Ids of each chunk as little-endian unsigned 32-bit numbers."""
-        data, lengths, counts, set_apart = [], [], [], {}
-        for i, chunk in enumerate(chunks):
-            if chunk[:1] == " " and chunk[1:].isalpha():
-                parts = (chunk,)
-            elif self.special and self.special_pattern.search(chunk):
-                set_apart[i] = b"".join(self._around_special(chunk))
-                parts = ()
-            else:
-                parts = PRE_TOKENS.findall(chunk)
-            encoded = [p.encode("utf-8", "replace") for p in parts]
-            if encoded and max(map(len, encoded)) > LONG_PRE_TOKEN:
-                set_apart[i] = self._long(chunk)
-                encoded = []
-            data += encoded
-            lengths += map(len, encoded)
-            counts.append(len(encoded))
-        flat = self.of_byte[np.frombuffer(b"".join(data), dtype=np.uint8)]
+        ids = self.library.encode(pre_token.decode(), add_special_tokens=False).ids
+        return np.array(ids, dtype="<u4").tobytes()
+
+    def _merged(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each pre-token as little-endian unsigned 32-bit numbers."""
+        short = [w if len(w) <= LONG_PRE_TOKEN else b"" for w in words]
+        lengths = np.fromiter(map(len, short), np.int64, len(short))
+        flat = self.of_byte[np.frombuffer(b"".join(short), dtype=np.uint8)]
         symbols, owner = self.merge(flat, np.repeat(np.arange(len(lengths), dtype=np.int32), lengths))
-        part_ends = np.cumsum(np.bincount(owner, minlength=len(lengths)))
-        ends = np.r_[0, part_ends][np.cumsum(counts)] if counts else np.zeros(0, dtype=np.int64)
-        raw, ends = symbols.astype("<u4").tobytes(), (4 * ends).tolist()
-        out = [raw[a:b] for a, b in zip([0, *ends], ends)]
-        for i, ids in set_apart.items():
-            out[i] = ids
-        return out
-
-    def _around_special(self, chunk: str) -> Iterator[bytes]:
-        at = 0
-        for found in self.special_pattern.finditer(chunk):
-            if found.start() > at:
-                yield from self.encode_chunks([chunk[at : found.start()]])
-            yield np.array([self.special[found[0]]], dtype="<u4").tobytes()
-            at = found.end()
-        if at < len(chunk):
-            yield from self.encode_chunks([chunk[at:]])
-
-    def _ids(self, chunks: list[str], before: str) -> list[bytes]:
-        """Ids of each of some distinct chunks, with ``before`` put in front."""
-        known = self.known[before]
-        ids = list(map(known.get, chunks))
+        ends = (4 * np.cumsum(np.bincount(owner, minlength=len(lengths)))).tolist()
+        raw = symbols.astype("<u4").tobytes()
+        return [raw[a:b] if s else self._long(w) for w, s, a, b in zip(words, short, [0, *ends], ends)]
+
+    def _ids(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each of some distinct pre-tokens."""
+        ids = list(map(self.known.get, words))
         new = [i for i, x in enumerate(ids) if x is None]
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-        for i, found in zip(new, self.encode_chunks([before + chunks[i] for i in new])):
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+        for i, found in zip(new, self._merged([words[i] for i in new])):
             ids[i] = found
-            if len(chunks[i]) < LONG_CHUNK:
-                known[chunks[i]] = found
+            if len(words[i]) < LONG_WORD:
+                self.known[words[i]] = found
         return ids
 
-    def _group(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """Ids of the distinct chunks, the number of each chunk met, and where texts start."""
-        runs = pc.match_substring(texts, "  ").to_numpy(zero_copy_only=False)
-        lists = pc.split_pattern(texts, " ")
-        if runs.any():  # only the last space of a run belongs to what follows it
-            cut = [re.split(r" (?=\S)", t) if r else None for t, r in zip(texts.to_pylist(), runs)]
-            lists = pa.array([c if c is not None else x for c, x in zip(cut, lists.to_pylist())], lists.type)
-        chunks, starts = lists.flatten().dictionary_encode(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        codes = chunks.indices.to_numpy().astype(np.int64)
-        ids = self._ids(chunks.dictionary.to_pylist(), " ")
-        first = chunks.take(pa.array(starts[:-1])).cast(pa.string()).dictionary_encode()
-        codes[starts[:-1]] = len(ids) + first.indices.to_numpy()
-        return ids + self._ids(first.dictionary.to_pylist(), ""), codes, starts
+    def _specials(self, texts: list[str], at: np.ndarray) -> list[tuple[int, int]]:
+        """Where special strings begin and end in the texts, which begin at ``at``."""
+        return [
+            (start + found.start(), start + found.end())
+            for text, start in zip(texts, at.tolist())
+            if any(s in text for s in self.special)
+            for found in self.special_pattern.finditer(text)
+        ]
+
+    def _group(self, group: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+        """Ids of the distinct pre-tokens, the number of each pre-token met, and where texts start."""
+        texts = group.to_pylist()
+        joined = "".join(texts)
+        chars, data = np.frombuffer(joined.encode("utf-32-le"), dtype="<u4"), joined.encode()
+        at = np.cumsum([0, *map(len, texts)])
+        begins = np.zeros(len(chars) + 1, dtype=bool)
+        begins[at] = True
+        specials = self._specials(texts, at)
+        for edges in specials:
+            begins[list(edges)] = True
+        starts = pre_token_starts(chars, begins[:-1])
+        for a, b in specials:
+            starts[a + 1 : b] = False
+        places = np.flatnonzero(starts)
+        firsts = np.searchsorted(places, at)
+        special = np.searchsorted(places, [a for a, _ in specials])
+        if len(data) > len(chars):  # from characters to bytes, of which -128 to -65 continue a character
+            in_data = np.zeros(len(data), dtype=bool)
+            in_data[np.frombuffer(data, dtype=np.int8) >= -64] = starts
+            places = np.flatnonzero(in_data)
+        offsets = np.append(places, len(data)).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(places), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        words = words.dictionary_encode()
+        ids, codes = self._ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), words.indices.to_numpy()
+        for (a, b), i in zip(specials, special.tolist()):
+            ids[codes[i]] = np.array([self.special[joined[a:b]]], dtype="<u4").tobytes()
+        return ids, codes, firsts
 
     def _groups(self, texts: pa.Array) -> Iterator[pa.Array]:
         """Texts in groups of about ``GROUP_BYTES``, or of one text, which bounds the memory."""
@@ -195,19 +224,19 @@ class BytePairEncoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null text has none."""
         for group in self._groups(texts):
-            ids, codes, starts = self._group(group)
+            ids, codes, firsts = self._group(group)
             lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
             flat, begins = np.frombuffer(b"".join(ids), dtype="<u4"), np.cumsum(lengths) - lengths
             taken = lengths[codes]
-            ends = np.cumsum(taken)
-            flat = flat[np.repeat(begins[codes] - ends + taken, taken) + np.arange(ends[-1])]
-            yield from np.split(flat, ends[starts[1:-1] - 1])
+            ends = np.cumsum(np.append(0, taken))
+            flat = flat[np.repeat(begins[codes] - ends[:-1], taken) + np.arange(ends[-1])]
+            yield from np.split(flat, ends[firsts[1:-1]])
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
         counts = [np.zeros(0, dtype=np.int64)]
         for group in self._groups(texts):
-            ids, codes, starts = self._group(group)
+            ids, codes, firsts = self._group(group)
             lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-            counts.append(np.add.reduceat(lengths[codes], starts[:-1]))
+            counts.append(np.diff(np.cumsum(np.append(0, lengths[codes]))[firsts]))
         return np.concatenate(counts)

@@ -38,11 +38,11 @@ UNPADDED_FROM = 64  # lengths that are a power of two need no padding; shorter o
 
 def sentence_enders(encoder: BytePairEncoder) -> np.ndarray:
     """For each id, whether its token ends a sentence or a line."""
-    marks = [encoder.encode_chunks([s])[0] for s in (".", "!", "?", "\n", "\n\n", ".\n", "...", "!!", " .", '."')]
+    marks = pa.array([".", "!", "?", "\n", "\n\n", ".\n", "...", "!!", " .", '."'])
     ends = np.zeros(encoder.size, dtype=bool)
-    for ids in marks:
-        if len(ids) == 4:
-            ends[int.from_bytes(ids, "little")] = True
+    for ids in encoder.encode(marks):
+        if len(ids) == 1:
+            ends[ids] = True
     return ends
 
 

@@ -1,8 +1,10 @@
 """Token ids against the tokenizers library; packing as an exact round trip."""
 
+import json
 import os
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cardscreen.llm.bpe import BytePairEncoder
 from cardscreen.llm.packing import pack_documents
 from cardscreen.llm.token_counts import count_tokens, default_tokenizer, load_encoder
 
@@ -35,6 +38,28 @@ def test_ids_equal_the_library(spark):
     assert count_tokens(docs.limit(0), default_tokenizer()).count() == 0
 
 
+def test_a_word_is_merged_once_whatever_surrounds_it(monkeypatch):
+    encoder, sizes = BytePairEncoder(Path(default_tokenizer()).read_text(encoding="utf-8")), []
+    merge = encoder.merge
+    monkeypatch.setattr(encoder, "merge", lambda symbols, owner: sizes.append(len(symbols)) or merge(symbols, owner))
+    texts = pa.array(["one word, a word. No word! (word)", "a word; word's word\nword"])
+    for _ in range(2):
+        list(encoder.encode(texts))
+    assert sum(sizes) == sum(map(len, ["one", " word", ",", " a", ".", " No", "!", " (", "word", ")", "a", ";", "'s", "\n"]))
+
+
+def test_a_vocabulary_may_merge_spaces_with_line_breaks():
+    spec = json.loads(Path(default_tokenizer()).read_text(encoding="utf-8"))
+    spec["added_tokens"], vocab = [], spec["model"]["vocab"]
+    pairs = [["Ċ", "Ġ"], ["ĊĠ", "Ċ"], ["Ġ", "Ġ"]]
+    for left, right in pairs:
+        vocab.setdefault(left + right, max(vocab.values()) + 1)
+    spec["model"]["merges"] = pairs + [m for m in spec["model"]["merges"] if m not in pairs and m not in map(" ".join, pairs)]
+    library, texts = Tokenizer.from_str(json.dumps(spec)), [t or "" for t in _texts()] + ["a\n \nb", "a\n \n b", "a\n "]
+    wanted = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in BytePairEncoder(json.dumps(spec)).encode(pa.array(texts))] == wanted
+
+
 def test_pieces_put_together_are_the_documents(spark):
     rng = random.Random(2)
     texts = _texts()[:60] + [" ".join(rng.choice(["some.", "words", "here"]) for _ in range(rng.randrange(3000))) for _ in range(30)]
